@@ -1,0 +1,277 @@
+"""Let vectors that share a hash bucket meet, block against block.
+
+Spark routes each vector to its buckets and cuts crowded buckets into tiles. Within a task, two blocks are compared
+by one matrix product, and only what a `Selector` picks from it leaves the task: candidate pairs are never shuffled.
+A pair belongs to the first table in which it collides, so it is reported once without a `distinct`.
+
+Inputs have a `features` column of finite vectors; their other columns are carried along.
+"""
+
+import math
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass
+from functools import cached_property
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tallyweave.functions.vectors import ZERO_DISTANCE
+from tallyweave.operators.hyperplanes import Hyperplanes
+from tallyweave.plans.batches import arrow_schema, record_batch, to_matrix, vector_values
+from tallyweave.plans.tiles import map_tiles_between, map_tiles_within
+from tallyweave.plans.workspace import checkpoint
+
+BLOCK_SETTING = "spark.tallyweave.blockBytes"
+DEFAULT_BLOCK_BYTES = 8 << 20
+
+# The right block is compared this many rows at a time, which keeps the product in the processor's cache.
+_STRIP_ROWS = 256
+# Up to this many right rows are sent to every task, so that the left side needs no shuffle.
+_MOST_BROADCAST_ROWS = 1024
+# Buckets smaller than this are routed together, as a tile has a fixed cost.
+_FEWEST_CELL_ROWS = 256
+_MOST_PREFIX_TABLES = 8
+_TABLE_SHIFT = 32
+
+
+@dataclass(frozen=True)
+class Block:
+    """Some vectors, with their carried `columns`, their `buckets` and their single-precision `directions`."""
+
+    columns: pa.StructArray
+    vectors: np.ndarray
+    norms: np.ndarray
+    directions: np.ndarray
+    buckets: np.ndarray
+
+    @classmethod
+    def read(cls, rows: pa.RecordBatch, side: str, planes: Hyperplanes) -> "Block":
+        """The block in a batch, hashed now unless it came with its buckets."""
+        vectors = to_matrix(rows["features"], planes.dimension)
+        norms = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
+        directions = (vectors / np.where(norms > 0, norms, 1)[:, None]).astype(np.float32)
+        hashed = "buckets" in rows.schema.names
+        buckets = rows["buckets"].flatten().to_numpy().reshape(-1, planes.tables) if hashed else planes.buckets(vectors)
+        return cls(rows[side], vectors, norms, directions, buckets)
+
+    def __len__(self) -> int:
+        return len(self.vectors)
+
+    def __getitem__(self, part: slice) -> "Block":
+        return Block(self.columns[part], self.vectors[part], self.norms[part], self.directions[part], self.buckets[part])
+
+    def take(self, positions: np.ndarray) -> dict[str, pa.Array]:
+        """The carried columns of the rows at these positions."""
+        return {field.name: self.columns.field(field.name).take(positions) for field in self.columns.type}
+
+
+@dataclass(frozen=True)
+class Pairs:
+    """Pairs as positions in the `left` and `right` block, with exact measures and the `table` of their first collision."""
+
+    left: np.ndarray
+    right: np.ndarray
+    table: np.ndarray
+    dot: np.ndarray
+    distance: np.ndarray
+
+    def where(self, keep: np.ndarray) -> "Pairs":
+        """The pairs for which `keep` is true."""
+        return Pairs(self.left[keep], self.right[keep], self.table[keep], self.dot[keep], self.distance[keep])
+
+
+@dataclass(frozen=True)
+class Comparison:
+    """Two blocks that have met. Matrices have a row per right vector and a column per left one.
+
+    `table` is the hash table that brought them together, or None if they meet regardless of their buckets. With
+    `overlapping`, the right block is the end of the left one, and each pair within it counts in one order only.
+    """
+
+    left: Block
+    right: Block
+    table: int | None = None
+    overlapping: bool = False
+
+    @cached_property
+    def rough_cosines(self) -> np.ndarray:
+        """All cosines in single precision, good for choosing which pairs to measure exactly."""
+        return self.right.directions @ self.left.directions.T
+
+    @property
+    def slack(self) -> float:
+        """More than a rough cosine can be off by."""
+        return (self.left.vectors.shape[1] + 4) * float(np.finfo(np.float32).eps)
+
+    def maybe_above(self, cosine: float | np.ndarray) -> np.ndarray:
+        """A matrix that is true for every pair above this cosine, and for few others."""
+        return self.rough_cosines > cosine - self.slack
+
+    def colliding(self) -> np.ndarray:
+        """A matrix of the pairs that share a bucket in the table that brought them together, or else in any."""
+        tables = slice(None) if self.table is None else slice(self.table, self.table + 1)
+        return collisions(self.left.buckets[:, tables], self.right.buckets[:, tables])
+
+    def measure(self, wanted: np.ndarray) -> Pairs:
+        """Those of the wanted pairs that collide and are this comparison's to report."""
+        right, left = np.divmod(np.flatnonzero(wanted), len(self.left))
+        if self.overlapping:
+            in_order = left <= right + len(self.left) - len(self.right)
+            left, right = left[in_order], right[in_order]
+        left, right, table = self._owned(left, right)
+        dot = self._dots(left, right)
+        lengths = self.left.norms[left] * self.right.norms[right]
+        distance = 1 - dot / np.where(lengths > 0, lengths, 1)
+        return Pairs(left, right, table, dot, np.where(distance < ZERO_DISTANCE, 0.0, distance))
+
+    def closer_than(self, max_distance: float) -> Pairs:
+        """This comparison's pairs at a cosine distance strictly below `max_distance`."""
+        pairs = self.measure(self.maybe_above(1 - max_distance))
+        return pairs.where(pairs.distance < max_distance)
+
+    def columns(self, pairs: Pairs) -> dict[str, pa.Array]:
+        """The carried columns of both sides."""
+        return self.left.take(pairs.left) | self.right.take(pairs.right)
+
+    def _owned(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        if self.table is None:
+            equal = self.left.buckets[left] == self.right.buckets[right]
+            keep = equal.any(axis=1)
+            return left[keep], right[keep], equal[keep].argmax(axis=1)
+        for table in range(self.table + 1):
+            keep = (self.left.buckets[left, table] == self.right.buckets[right, table]) == (table == self.table)
+            left, right = left[keep], right[keep]
+        return left, right, np.full(len(left), self.table)
+
+    def _dots(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        # Gathering a pair's vectors costs about as much as 32 cells of the whole product.
+        if 32 * len(left) > len(self.left) * len(self.right):
+            return (self.right.vectors @ self.left.vectors.T)[right, left]
+        return np.einsum("ij,ij->i", self.left.vectors[left], self.right.vectors[right])
+
+
+# Picks the output columns from a comparison.
+Selector = Callable[[Comparison], Mapping[str, Any]]
+
+
+def collisions(left_buckets: np.ndarray, right_buckets: np.ndarray) -> np.ndarray:
+    """Per right and left vector, whether they share a bucket in any table."""
+    shared = np.zeros((len(right_buckets), len(left_buckets)), bool)
+    for left, right in zip(np.ascontiguousarray(left_buckets.T), right_buckets.T, strict=True):
+        shared |= right[:, None] == left
+    return shared
+
+
+def with_fields(added: str, *tables: DataFrame) -> StructType:
+    """The schema of the tables' carried columns, followed by the fields in the DDL text `added`."""
+    carried = [field for table in tables for field in table.schema if field.name != "features"]
+    return StructType([*carried, *StructType.fromDDL(added)])
+
+
+def compare(left: DataFrame, right: DataFrame, planes: Hyperplanes, select: Selector, schema: StructType) -> DataFrame:
+    """Run `select` on comparisons that together hold every colliding pair of a left and a right row."""
+    output = arrow_schema(schema)
+    block_rows = _block_rows(left, planes)
+    hashed_right = _hashed(right, "right", planes)
+    right_rows = hashed_right.count()
+    if not right_rows:
+        return left.sparkSession.createDataFrame([], schema)
+
+    if right_rows <= min(block_rows, _MOST_BROADCAST_ROWS):
+        few = Block.read(pa.concat_batches(hashed_right.toArrow().to_batches()), "right", planes)
+
+        def meet_few(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from _selected(_strips(Block.read(batch, "left", planes), few), select, output)
+
+        return _packed(left, "left").mapInArrow(meet_few, schema)
+
+    def meet_tile(cell: int, first: pa.RecordBatch, second: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        blocks = Block.read(first, "left", planes), Block.read(second, "right", planes)
+        return _selected(_strips(*blocks, cell >> _TABLE_SHIFT), select, output)
+
+    sides = _hashed(left, "left", planes).unionByName(hashed_right, allowMissingColumns=True)
+    by_prefix = planes.bits == 1 and planes.tables <= _MOST_PREFIX_TABLES
+    code = _prefix_code(planes) if by_prefix else _bucket_code(right_rows)
+    return map_tiles_between(_in_cells(sides.withColumn("is_left", F.isnotnull("left")), code), block_rows, meet_tile, schema)
+
+
+def compare_within(
+    rows: DataFrame, planes: Hyperplanes, select: Selector, schema: StructType, both_orders: bool = False
+) -> DataFrame:
+    """`compare` for a table with itself. Each row meets itself, and each other pair meets in one order or in both."""
+    output = arrow_schema(schema)
+    hashed = _hashed(rows, "carried", planes)
+
+    def comparisons(table: int, first: pa.RecordBatch, second: pa.RecordBatch | None) -> Iterator[Comparison]:
+        block = Block.read(first, "carried", planes)
+        if second is not None:
+            other = Block.read(second, "carried", planes)
+            yield from _strips(block, other, table)
+            if both_orders:
+                yield from _strips(other, block, table)
+        elif both_orders:
+            yield from _strips(block, block, table)
+        else:
+            for start in range(0, len(block), _STRIP_ROWS):
+                end = start + _STRIP_ROWS
+                yield Comparison(block[:end], block[start:end], table, overlapping=True)
+
+    def meet_tile(cell: int, first: pa.RecordBatch, second: pa.RecordBatch | None) -> Iterator[pa.RecordBatch]:
+        return _selected(comparisons(cell >> _TABLE_SHIFT, first, second), select, output)
+
+    members = _in_cells(hashed, _bucket_code(hashed.count()))
+    return map_tiles_within(members, _block_rows(rows, planes), meet_tile, schema)
+
+
+def _strips(left: Block, right: Block, table: int | None = None) -> Iterator[Comparison]:
+    for start in range(0, len(right), _STRIP_ROWS):
+        yield Comparison(left, right[start : start + _STRIP_ROWS], table)
+
+
+def _selected(comparisons: Iterator[Comparison], select: Selector, output: pa.Schema) -> Iterator[pa.RecordBatch]:
+    batches = (record_batch(select(comparison), output) for comparison in comparisons)
+    return (batch for batch in batches if batch.num_rows)
+
+
+def _block_rows(rows: DataFrame, planes: Hyperplanes) -> int:
+    block_bytes = int(rows.sparkSession.conf.get(BLOCK_SETTING, str(DEFAULT_BLOCK_BYTES)))
+    return max(block_bytes // (8 * planes.dimension), 1)
+
+
+def _packed(rows: DataFrame, side: str) -> DataFrame:
+    carried = F.struct(*(name for name in rows.columns if name != "features"))
+    return rows.select(carried.alias(side), vector_values(rows, "features").alias("features"))
+
+
+def _hashed(rows: DataFrame, side: str, planes: Hyperplanes) -> DataFrame:
+    """The rows with their buckets and a number that deals them into blocks, both fixed by the checkpoint."""
+    buckets = planes.buckets_column(F.col("features"))
+    spread = F.xxhash64(F.monotonically_increasing_id())
+    return checkpoint(_packed(rows, side).withColumns({"buckets": buckets, "spread": spread}))
+
+
+def _in_cells(hashed: DataFrame, code: Column) -> DataFrame:
+    per_table = hashed.select("*", F.posexplode("buckets").alias("table", "bucket"))
+    cell = F.shiftleft(F.col("table").cast("bigint"), _TABLE_SHIFT) + code
+    return per_table.select(*hashed.columns, cell.alias("cell"))
+
+
+def _bucket_code(rows: int) -> Column:
+    """As many of the bucket's bits as leave cells of a worthwhile size."""
+    bits = int(math.log2(max(rows / _FEWEST_CELL_ROWS, 1)))
+    return F.col("bucket").bitwiseAND((1 << bits) - 1)
+
+
+def _prefix_code(planes: Hyperplanes) -> Column:
+    """For one-bit tables, a code that two rows share exactly if they first collide in this table.
+
+    They then agree on this table's sign and differ on all earlier ones, so the right side flips those. Routing by
+    bucket alone would compare half of all pairs in every table.
+    """
+    signs = " + ".join(f"shiftleft(buckets[{table}], {table})" for table in range(planes.tables))
+    return F.expr(f"(({signs}) & (shiftleft(2, table) - 1)) ^ if(is_left, 0, shiftleft(1, table) - 1)")

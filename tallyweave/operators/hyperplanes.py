@@ -1,0 +1,96 @@
+"""Random hyperplanes whose signs hash vectors by direction (Charikar, 2002)."""
+
+import hashlib
+import math
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tallyweave.functions.draws import DEFAULT_SEED
+from tallyweave.plans.batches import to_lists, to_matrix
+
+MOST_BITS = 30
+
+# At about this many rows per bucket, comparing a row with its bucket costs as much as shuffling it there.
+_ROWS_PER_BUCKET = 1024
+
+
+def tables_for_recall(chance: float, recall: float) -> int:
+    """How many independent tables find a pair with probability `recall`, if one finds it with this `chance`."""
+    return 1 if chance >= recall else math.ceil(math.log1p(-recall) / math.log1p(-chance))
+
+
+@dataclass(frozen=True, eq=False)
+class Hyperplanes:
+    """Hash `tables` of `bits` planes each; the rows of `normals` are the planes, table by table.
+
+    Two vectors collide if all their signs agree in at least one table. More bits mean fewer chance collisions, and
+    more tables mean fewer missed neighbours.
+    """
+
+    normals: np.ndarray
+    tables: int
+    bits: int
+
+    @classmethod
+    def draw(cls, dimension: int, tables: int, bits: int = 1, seed: int = DEFAULT_SEED) -> "Hyperplanes":
+        """Planes of +1 and -1 entries, taken from the top bit of the MD5 of `seed:plane:entry`.
+
+        A plane depends on nothing else, so a model with fewer tables is the beginning of one with more.
+        """
+        if dimension < 1 or tables < 1 or not 1 <= bits <= MOST_BITS:
+            raise ValueError(f"hashing needs a dimension, at least one table, and 1 to {MOST_BITS} bits per table")
+        first_bytes = [
+            [hashlib.md5(f"{seed}:{plane}:{entry}".encode(), usedforsecurity=False).digest()[0] for entry in range(dimension)]
+            for plane in range(tables * bits)
+        ]
+        return cls(np.where(np.array(first_bytes) >= 0x80, 1.0, -1.0), tables, bits)
+
+    @classmethod
+    def for_recall(
+        cls, dimension: int, rows: int, max_distance: float, recall: float, seed: int = DEFAULT_SEED
+    ) -> "Hyperplanes":
+        """Enough bits to keep the buckets of `rows` vectors small, and enough tables for `recall` at `max_distance`."""
+        bits = min(math.ceil(math.log2(max(rows / _ROWS_PER_BUCKET, 2))), MOST_BITS)
+        same_sign = 1 - math.acos(1 - max_distance) / math.pi
+        return cls.draw(dimension, tables_for_recall(same_sign**bits, recall), bits, seed)
+
+    @classmethod
+    def exhaustive(cls, dimension: int) -> "Hyperplanes":
+        """No planes at all: every two vectors collide, which makes a search exact."""
+        return cls(np.empty((0, dimension)), 1, 0)
+
+    @property
+    def dimension(self) -> int:
+        """The length of the vectors that these planes hash."""
+        return self.normals.shape[1]
+
+    def above(self, vectors: np.ndarray) -> np.ndarray:
+        """Per vector and plane, whether their dot product is at least 0."""
+        return vectors @ self.normals.T >= 0
+
+    def buckets(self, vectors: np.ndarray) -> np.ndarray:
+        """Per vector and table, the table's signs as the bits of a number, the first plane lowest."""
+        bits = self.above(vectors).reshape(len(vectors), self.tables, self.bits)
+        return bits @ (1 << np.arange(self.bits, dtype=np.int32))
+
+    def signature_column(self, vectors: Column) -> Column:
+        """Each vector's signs, +1 or -1, in plane order."""
+
+        @F.arrow_udf("array<int>")
+        def signature(values: pa.Array) -> pa.Array:
+            return to_lists(np.where(self.above(to_matrix(values, self.dimension)), np.int32(1), np.int32(-1)))
+
+        return signature(vectors)
+
+    def buckets_column(self, vectors: Column) -> Column:
+        """Each vector's bucket in every table."""
+
+        @F.arrow_udf("array<int>")
+        def buckets(values: pa.Array) -> pa.Array:
+            return to_lists(self.buckets(to_matrix(values, self.dimension)))
+
+        return buckets(vectors)

@@ -1,0 +1,206 @@
+"""Cosine locality-sensitive hashing as a `pyspark.ml` stage, to go with Spark's Euclidean and MinHash ones.
+
+Names follow `pyspark.ml`, so that the stage fits into pipelines and parameter grids.
+"""
+
+from collections.abc import Sequence
+from typing import Self
+
+import numpy as np
+from pyspark import keyword_only
+from pyspark.ml import Estimator, Model
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vector, VectorUDT
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.param.shared import HasHandleInvalid, HasInputCol, HasOutputCol, HasSeed
+from pyspark.ml.util import (
+    DefaultParamsReadable,
+    DefaultParamsReader,
+    DefaultParamsWritable,
+    DefaultParamsWriter,
+    MLReadable,
+    MLReader,
+    MLWritable,
+    MLWriter,
+)
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyweave.functions.draws import DEFAULT_SEED
+from tallyweave.operators.hyperplanes import Hyperplanes
+from tallyweave.operators.similarity import is_usable, nearest_neighbors, similarity_join
+from tallyweave.plans.batches import small_table, vector_values
+
+_PLANES_SCHEMA = "plane_id int, plane array<double>"
+
+
+class _CosineLSHParams(HasInputCol, HasOutputCol, HasSeed, HasHandleInvalid):
+    numHashTables = Param(Params._dummy(), "numHashTables", "number of hash tables", TypeConverters.toInt)
+    bitsPerTable = Param(Params._dummy(), "bitsPerTable", "number of planes in each table", TypeConverters.toInt)
+    dimension = Param(
+        Params._dummy(), "dimension", "length of the vectors; if unset, the most common one", TypeConverters.toInt
+    )
+
+    def __init__(self) -> None:
+        super().__init__()
+        self._setDefault(
+            inputCol="features",
+            outputCol="signature",
+            numHashTables=1,
+            bitsPerTable=1,
+            seed=DEFAULT_SEED,
+            handleInvalid="error",
+        )
+
+    def getNumHashTables(self) -> int:
+        """The number of hash tables."""
+        return self.getOrDefault(self.numHashTables)
+
+    def getBitsPerTable(self) -> int:
+        """The number of planes in each table."""
+        return self.getOrDefault(self.bitsPerTable)
+
+    def setInputCol(self, value: str) -> Self:
+        """Name the column of vectors, or of arrays of floats."""
+        return self._set(inputCol=value)
+
+    def setOutputCol(self, value: str) -> Self:
+        """Name the column for the signatures."""
+        return self._set(outputCol=value)
+
+    def setHandleInvalid(self, value: str) -> Self:
+        """Fail on (`error`) or leave out (`skip`) vectors that are all zero, not finite or of another length."""
+        return self._set(handleInvalid=value)
+
+
+class CosineLSH(Estimator, _CosineLSHParams, DefaultParamsReadable, DefaultParamsWritable):
+    """Draws seeded random hyperplanes. Only their dimension comes from the data."""
+
+    @keyword_only
+    def __init__(
+        self,
+        *,
+        inputCol: str = "features",
+        outputCol: str = "signature",
+        numHashTables: int = 1,
+        bitsPerTable: int = 1,
+        seed: int = DEFAULT_SEED,
+        handleInvalid: str = "error",
+        dimension: int | None = None,
+    ) -> None:
+        super().__init__()
+        self._set(**{name: value for name, value in self._input_kwargs.items() if value is not None})
+
+    def setNumHashTables(self, value: int) -> Self:
+        """Set the number of hash tables."""
+        return self._set(numHashTables=value)
+
+    def setBitsPerTable(self, value: int) -> Self:
+        """Set the number of planes in each table."""
+        return self._set(bitsPerTable=value)
+
+    def setSeed(self, value: int) -> Self:
+        """Set the seed that the planes are drawn from."""
+        return self._set(seed=value)
+
+    def _fit(self, dataset: DataFrame) -> "CosineLSHModel":
+        planes = Hyperplanes.draw(self._dimension_of(dataset), self.getNumHashTables(), self.getBitsPerTable(), self.getSeed())
+        return self._copyValues(CosineLSHModel(planes))
+
+    def _dimension_of(self, dataset: DataFrame) -> int:
+        name = self.getInputCol()
+        values = vector_values(dataset, name)
+        if self.isSet(self.dimension):
+            return self.getOrDefault(self.dimension)
+        if isinstance(dataset.schema[name].dataType, VectorUDT):
+            values = vector_to_array(F.col(name))
+        usual = dataset.where(F.isnotnull(name)).agg(F.mode(F.array_size(values), deterministic=True)).first()[0]
+        if usual is None:
+            raise ValueError(f"column {name} has no vector to take the dimension from")
+        return usual
+
+
+class CosineLSHModel(Model, _CosineLSHParams, MLReadable, MLWritable):
+    """Hashes vectors with fixed `planes`. `transform` adds each vector's signs, +1 or -1, in plane order."""
+
+    def __init__(self, planes: Hyperplanes) -> None:
+        super().__init__()
+        self.planes = planes
+        self._set(numHashTables=planes.tables, bitsPerTable=planes.bits, dimension=planes.dimension)
+
+    def bucketIndex(self, dataset: DataFrame, *keep: str) -> DataFrame:
+        """One row per vector and table: `table_no`, `bucket` and the columns in `keep`."""
+        buckets = self.planes.buckets_column(vector_values(dataset, self.getInputCol()))
+        return self._valid(dataset).select(F.posexplode(buckets).alias("table_no", "bucket"), *keep)
+
+    def approxSimilarityJoin(
+        self, datasetA: DataFrame, datasetB: DataFrame, threshold: float, distCol: str = "distCol"
+    ) -> DataFrame:
+        """The pairs that share a bucket and lie strictly within `threshold`, as structs `datasetA` and `datasetB`."""
+        pairs = similarity_join(self._whole(datasetA, "datasetA"), self._whole(datasetB, "datasetB"), self.planes, threshold)
+        return pairs.withColumnRenamed("distance", distCol)
+
+    def approxNearestNeighbors(
+        self, dataset: DataFrame, key: Vector | Sequence[float], numNearestNeighbors: int, distCol: str = "distCol"
+    ) -> DataFrame:
+        """The rows nearest to `key` among those that share a bucket with it, nearest first."""
+        values = np.asarray(key.toArray() if isinstance(key, Vector) else key, dtype=float)
+        if values.shape != (self.planes.dimension,) or not np.isfinite(values).all() or not values.any():
+            raise ValueError(f"the key needs {self.planes.dimension} finite entries that are not all zero")
+        probe = small_table(dataset.sparkSession, [(0, values)], "probe int, features array<double>")
+        corpus = self._whole(dataset, "row").withColumn("position", F.monotonically_increasing_id())
+        nearest = nearest_neighbors(corpus, "position", probe, "probe", self.planes, numNearestNeighbors)
+        return nearest.sortWithinPartitions("place").select("row.*", F.col("distance").alias(distCol))
+
+    def write(self) -> MLWriter:
+        """A writer that saves the parameters as metadata and the planes as Parquet."""
+        return _ModelWriter(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        """A reader that refuses anything but a saved model of this kind."""
+        return _ModelReader()
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        if self.getOutputCol() in dataset.columns:
+            raise ValueError(f"column {self.getOutputCol()} exists already")
+        signature = self.planes.signature_column(vector_values(dataset, self.getInputCol()))
+        return self._valid(dataset).withColumn(self.getOutputCol(), signature)
+
+    def _valid(self, dataset: DataFrame) -> DataFrame:
+        usable = is_usable(dataset, self.planes.dimension, self.getInputCol())
+        if self.getHandleInvalid() == "skip":
+            return dataset.where(usable)
+        if self.getHandleInvalid() != "error":
+            raise ValueError(f"handleInvalid must be 'error' or 'skip', not {self.getHandleInvalid()!r}")
+        complaint = f"a vector needs {self.planes.dimension} finite entries that are not all zero"
+        return dataset.where(F.assert_true(usable, complaint).isNull())
+
+    def _whole(self, dataset: DataFrame, name: str) -> DataFrame:
+        return self._valid(dataset).select(F.struct("*").alias(name), F.col(self.getInputCol()).alias("features"))
+
+
+class _ModelWriter(MLWriter):
+    def __init__(self, model: CosineLSHModel) -> None:
+        super().__init__()
+        self._model = model
+
+    def saveImpl(self, path: str) -> None:
+        # The metadata goes last, so that a save which stopped halfway cannot be loaded.
+        planes = small_table(self.sparkSession, enumerate(self._model.planes.normals), _PLANES_SCHEMA)
+        planes.coalesce(1).write.parquet(f"{path}/data")
+        DefaultParamsWriter.saveMetadata(self._model, path, self.sparkSession)
+
+
+class _ModelReader(MLReader):
+    def load(self, path: str) -> CosineLSHModel:
+        metadata = DefaultParamsReader.loadMetadata(path, self.sparkSession)
+        if metadata["class"] != f"{CosineLSHModel.__module__}.{CosineLSHModel.__name__}":
+            raise TypeError(f"{path} holds a {metadata['class']}, not a {CosineLSHModel.__name__}")
+        saved = sorted(self.sparkSession.read.schema(_PLANES_SCHEMA).parquet(f"{path}/data").collect())
+        settings = metadata["paramMap"]
+        normals = np.array([row.plane for row in saved])
+        model = CosineLSHModel(Hyperplanes(normals, settings["numHashTables"], settings["bitsPerTable"]))
+        model._resetUid(metadata["uid"])
+        DefaultParamsReader.getAndSetParams(model, metadata)
+        return model

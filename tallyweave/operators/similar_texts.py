@@ -1,0 +1,124 @@
+"""For each document, another one with nearly the same wording, without comparing all pairs.
+
+Every document draws some of its words, each with a chance in proportion to its squared TF-IDF weight and with the
+same random numbers as all other documents, so that similar documents tend to draw the same words (Moulton and
+Jiang, 2018). Documents that agree on a whole band of draws are candidates, and every candidate pair that is
+reported has had its true cosine computed.
+"""
+
+import math
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyweave.functions.draws import DEFAULT_SEED
+from tallyweave.functions.text import smooth_idf
+from tallyweave.operators.hyperplanes import tables_for_recall
+from tallyweave.operators.tfidf import document_frequencies, term_counts
+from tallyweave.plans.batches import to_lists
+from tallyweave.plans.joins import Lookup, join_many
+from tallyweave.plans.workspace import checkpoint
+
+# An odd 64-bit constant (2^64 over the golden ratio) for combining hashes.
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
+# Each further draw in a band makes chance agreements at least about this many times rarer.
+_CHANCE_FACTOR = 16
+
+
+def find_partners(
+    documents: DataFrame, key: str, min_similarity: float = 0.8, recall: float = 0.97, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """At most one row per document: a `similar_id` whose cosine `similarity` is above `min_similarity`.
+
+    `documents` has a unique `key` and `words`. `recall` is about the chance of finding a pair right at the limit.
+
+    A bucket's members are first compared with its first member only, which settles any group of copies in linear
+    time. Those still without a partner are then compared with all their bucket mates.
+    """
+    total = documents.count()
+    vectors = Lookup(_term_vectors(documents.select(F.col(key).alias("hub"), "words"), total), ["hub"])
+    draws = max(3, math.ceil(math.log(total + 1, _CHANCE_FACTOR)))
+    bands = tables_for_recall((min_similarity / (2 - min_similarity)) ** draws, recall)
+    mates = checkpoint(_bucket_mates(vectors.table, draws, bands, seed))
+
+    settled = checkpoint(_confirm(mates.selectExpr("first AS hub", "member"), vectors, min_similarity))
+    open_mates = mates.where("members > 2")
+    unsettled = open_mates.join(settled, "member", "anti").selectExpr("bucket", "member AS hub")
+    remaining = join_many(open_mates, unsettled, ["bucket"], "member").where("hub != member")
+    partners = _best_partner(settled.unionByName(_confirm(remaining, vectors, min_similarity)))
+    return partners.select(F.col("member").alias(key), "similar_id", "similarity")
+
+
+def _term_vectors(documents: DataFrame, total: int) -> DataFrame:
+    """Each non-zero vector as sorted word hashes, `terms`, and their `weights`."""
+    frequencies = Lookup(document_frequencies(documents).where(F.col("df") < total), ["word"], weight="df")
+    entry = F.struct(F.xxhash64("word").alias("term"), (F.col("tf") * smooth_idf(F.lit(total), "df")).alias("weight"))
+    return (
+        frequencies.join(term_counts(documents, "hub"))
+        .groupBy("hub")
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .selectExpr("hub", "entries.term AS terms", "entries.weight AS weights")
+    )
+
+
+def _bucket_mates(vectors: DataFrame, draws: int, bands: int, seed: int) -> DataFrame:
+    """Every `member` of a `bucket` but its `first`, with the bucket's number of `members`."""
+
+    @F.arrow_udf("array<bigint>")
+    def band_keys(terms: pa.Array, weights: pa.Array) -> pa.Array:
+        return to_lists(_draw_bands(terms, weights, draws, bands, seed))
+
+    keys = F.array_append(band_keys("terms", "weights"), F.xxhash64("terms", "weights"))
+    hashed = checkpoint(vectors.select(F.col("hub").alias("member"), keys.alias("buckets")))
+    members = hashed.select("member", F.explode("buckets").alias("bucket"))
+    shared = members.groupBy("bucket").agg(F.min("member").alias("first"), F.count("*").alias("members"))
+    return Lookup(shared.where("members > 1"), ["bucket"], weight="members").join(members).where("member != first")
+
+
+def _draw_bands(terms: pa.Array, weights: pa.Array, draws: int, bands: int, seed: int) -> np.ndarray:
+    """One key per document and band. A draw is a race in which each word runs at the speed of its squared weight."""
+    runners = terms.flatten().to_numpy().view(np.uint64) >> 32
+    lanes = (runners & 0xFFFF).astype(np.intp)
+    slowness = (weights.flatten().to_numpy() ** -2).astype(np.float32)
+    lengths = terms.value_lengths().to_numpy()
+    starts = np.cumsum(lengths) - lengths
+    random = np.random.default_rng(seed)
+    keys = np.tile(np.arange(bands, dtype=np.uint64), (len(terms), 1))
+    for draw in range(bands * draws):
+        times = random.standard_exponential(0x10000, np.float32)[lanes] * slowness
+        # Positive floats order like their bits, so the minimum of time and runner packed together names the winner.
+        winners = np.minimum.reduceat(times.view(np.uint32).astype(np.uint64) << 32 | runners, starts) & 0xFFFFFFFF
+        keys[:, draw // draws] = keys[:, draw // draws] * _MIXER + winners
+    return keys.view(np.int64)
+
+
+def _confirm(candidates: DataFrame, vectors: Lookup, min_similarity: float) -> DataFrame:
+    """The best true partner of each document in the (`hub`, `member`) pairs. One hub may be in any number of them."""
+    members = vectors.table.toDF("member", "member_terms", "member_weights")
+    paired = vectors.join(candidates.select("hub", "member").distinct()).join(members, "member")
+    # Marked so that Spark does not evaluate it once more for the filter.
+    cosine = F.arrow_udf(_sparse_cosines, "double").asNondeterministic()
+    close = paired.withColumn("similarity", cosine("terms", "weights", "member_terms", "member_weights"))
+    both_ways = close.where(F.col("similarity") > min_similarity).selectExpr(
+        "stack(2, hub, member, member, hub) AS (member, similar_id)", "similarity"
+    )
+    return _best_partner(both_ways)
+
+
+def _best_partner(partners: DataFrame) -> DataFrame:
+    return partners.groupBy("member").agg(F.max(F.struct("similarity", "similar_id")).alias("best")).select("member", "best.*")
+
+
+def _sparse_cosines(terms_a: pa.Array, weights_a: pa.Array, terms_b: pa.Array, weights_b: pa.Array) -> pa.Array:
+    def entries(terms: pa.Array, weights: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        pairs = np.repeat(np.arange(len(terms)), terms.value_lengths().to_numpy())
+        values = weights.flatten().to_numpy()
+        keys = terms.flatten().to_numpy().view(np.uint64) + pairs.astype(np.uint64) * _MIXER
+        return pairs, keys, values / np.sqrt(np.bincount(pairs, values * values))[pairs]
+
+    pairs, keys_a, values_a = entries(terms_a, weights_a)
+    _, keys_b, values_b = entries(terms_b, weights_b)
+    _, in_a, in_b = np.intersect1d(keys_a, keys_b, assume_unique=True, return_indices=True)
+    return pa.array(np.minimum(np.bincount(pairs[in_a], values_a[in_a] * values_b[in_b], len(terms_a)), 1.0))

@@ -1,0 +1,195 @@
+"""Similarity joins and nearest-neighbour search by cosine distance.
+
+Tables have a `features` column of usable vectors (see `usable_vectors`). Where two tables meet, their other columns
+must have different names and all appear in the result.
+"""
+
+import math
+from collections.abc import Sequence
+from typing import Any
+
+import numpy as np
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tallyweave.functions.draws import DEFAULT_SEED
+from tallyweave.functions.vectors import has_direction
+from tallyweave.operators.comparison import Comparison, Pairs, collisions, compare, compare_within, with_fields
+from tallyweave.operators.hyperplanes import Hyperplanes
+from tallyweave.operators.ranking import SCORE_DECIMALS, top_per_group
+from tallyweave.plans.batches import small_table, vector_values
+from tallyweave.plans.joins import Lookup
+from tallyweave.plans.workspace import checkpoint
+
+
+def is_usable(rows: DataFrame, dimension: int, column: str = "features") -> Column:
+    """Whether an array or `pyspark.ml` vector has `dimension` finite entries that are not all zero."""
+    vector = vector_values(rows, column)
+    if not isinstance(rows.schema[column].dataType, VectorUDT):
+        return has_direction(vector, dimension)
+    stored = F.array_size(vector["values"])
+    return has_direction(vector["values"], stored) & (F.coalesce(vector["size"], stored) == dimension)
+
+
+def usable_vectors(rows: DataFrame, dimension: int) -> DataFrame:
+    """The rows whose `features` can be hashed and compared."""
+    return rows.where(is_usable(rows, dimension))
+
+
+def similarity_join(
+    left: DataFrame, right: DataFrame, planes: Hyperplanes, max_distance: float, scaled: bool = False
+) -> DataFrame:
+    """Every colliding pair at a `distance` strictly below `max_distance`, once.
+
+    With `scaled`, the distance is that of `functions.vectors.scaled_distance` instead of 1 - cosine.
+    """
+
+    def by_cosine(blocks: Comparison) -> dict[str, Any]:
+        pairs = blocks.closer_than(max_distance)
+        return blocks.columns(pairs) | {"distance": pairs.distance}
+
+    def by_scaled_cosine(blocks: Comparison) -> dict[str, Any]:
+        pairs = blocks.measure(blocks.maybe_above((1 - max_distance) / np.square(blocks.right.norms)[:, None]))
+        distance = 1 - pairs.dot / blocks.left.norms[pairs.left] * blocks.right.norms[pairs.right]
+        close = distance < max_distance
+        return blocks.columns(pairs.where(close)) | {"distance": distance[close]}
+
+    schema = with_fields("distance double", left, right)
+    return compare(left, right, planes, by_scaled_cosine if scaled else by_cosine, schema)
+
+
+def close_pairs(rows: DataFrame, key: str, planes: Hyperplanes, max_distance: float) -> DataFrame:
+    """Every colliding pair of different rows below `max_distance`, once: `id_a` < `id_b`, and `distance`."""
+
+    def select(blocks: Comparison) -> dict[str, Any]:
+        return _id_pairs(blocks, blocks.closer_than(max_distance), key)
+
+    pairs = compare_within(rows.select(key, "features"), planes, select, _id_pair_schema(rows, key))
+    return pairs.where("id_a != id_b").selectExpr("least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b", "distance")
+
+
+def self_join(rows: DataFrame, key: str, planes: Hyperplanes, max_distance: float) -> DataFrame:
+    """What `similarity_join` gives for a table with itself, at half the work: both orders, and each row with itself."""
+    mirrored = close_pairs(rows, key, planes, max_distance).selectExpr(
+        "stack(2, id_a, id_b, id_b, id_a) AS (id_a, id_b)", "distance"
+    )
+    return mirrored.union(rows.select(key, key, F.lit(0.0)).where(F.lit(max_distance > 0)))
+
+
+def find_close_pairs(
+    rows: DataFrame, key: str, dimension: int, max_distance: float, recall: float = 0.99, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """`close_pairs` with hashing sized to the table. A pair at the limit is found with probability `recall`."""
+    return close_pairs(rows, key, Hyperplanes.for_recall(dimension, rows.count(), max_distance, recall, seed), max_distance)
+
+
+def nearest_neighbors(
+    corpus: DataFrame, corpus_key: str, probes: DataFrame, probe_key: str, planes: Hyperplanes, k: int = 10
+) -> DataFrame:
+    """Each probe's `k` nearest colliding corpus rows, with `place` and `distance`; ties go to the smaller key.
+
+    `Hyperplanes.exhaustive` makes the search exact.
+    """
+
+    def select(blocks: Comparison) -> dict[str, Any]:
+        pairs = _contenders(blocks, k, math.inf)
+        return blocks.columns(pairs) | {"distance": pairs.distance}
+
+    contenders = compare(corpus, probes, planes, select, with_fields("distance double", probes, corpus))
+    return top_per_group(contenders, [probe_key], [F.round("distance", SCORE_DECIMALS), corpus_key], k)
+
+
+def neighbor_lists(
+    rows: DataFrame,
+    key: str,
+    dimension: int,
+    max_distance: float,
+    k: int = 5,
+    recall: float = 0.95,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """About each row's `k` nearest others below `max_distance`: `key`, `neighbor_id` and `distance`.
+
+    Only the first `k` + 1 of any group of equal vectors take part in the search. That loses nothing: no list needs
+    more of them, and the first `k` are a complete list for all the others.
+    """
+    vectors = rows.select(key, "features", F.xxhash64("features").alias("_digest"))
+    same_vector = ["_digest", "features"]
+    searched = checkpoint(top_per_group(vectors, same_vector, [key], k + 1))
+    planes = Hyperplanes.for_recall(dimension, searched.count(), max_distance, recall, seed)
+
+    def select(blocks: Comparison) -> dict[str, Any]:
+        return _id_pairs(blocks, _contenders(blocks, k + 1, max_distance), key)
+
+    pairs = compare_within(searched.select(key, "features"), planes, select, _id_pair_schema(rows, key), both_orders=True)
+    nearest = top_per_group(pairs.where("id_a != id_b"), ["id_b"], [F.round("distance", SCORE_DECIMALS), "id_a"], k)
+    found = nearest.select(F.col("id_b").alias(key), F.col("id_a").alias("neighbor_id"), "distance")
+
+    full = searched.where(F.col("place") == k + 1).select("_digest")
+    if full.isEmpty():
+        return found
+    groups = searched.join(full, "_digest", "semi").groupBy(*same_vector).agg(F.sort_array(F.collect_list(key)).alias("_first"))
+    surplus = Lookup(groups, same_vector).join(vectors).where(F.col(key) > F.array_max("_first"))
+    return found.union(surplus.select(key, F.explode(F.slice("_first", 1, k)), F.lit(0.0)))
+
+
+def pair_distances(corpus: DataFrame, probes: DataFrame, planes: Hyperplanes) -> DataFrame:
+    """`dot`, `cosine_distance` and `hash_distance` of every probe with every corpus row.
+
+    Vectors may be all zero here. Their cosine distance is 1, and their hash distance null.
+    """
+
+    def select(blocks: Comparison) -> dict[str, Any]:
+        pairs = blocks.measure(blocks.colliding())
+        differing = planes.above(blocks.left.vectors)[pairs.left] != planes.above(blocks.right.vectors)[pairs.right]
+        no_direction = (blocks.left.norms[pairs.left] == 0) | (blocks.right.norms[pairs.right] == 0)
+        hash_distance = np.ma.masked_array(differing.mean(axis=1), no_direction)
+        return blocks.columns(pairs) | {"dot": pairs.dot, "cosine_distance": pairs.distance, "hash_distance": hash_distance}
+
+    schema = with_fields("dot double, cosine_distance double, hash_distance double", probes, corpus)
+    return compare(corpus, probes, Hyperplanes.exhaustive(planes.dimension), select, schema)
+
+
+def recall_report(corpus: DataFrame, probes: DataFrame, settings: Sequence[Hyperplanes], max_distance: float) -> DataFrame:
+    """What each hashing setting costs and finds, against an exact comparison of the probes with the corpus.
+
+    One row per setting: `n_pairs`, `n_candidates` that collide, `n_close` below `max_distance`, `n_found` that are
+    both, and `recall`.
+    """
+    counts = ["n_pairs", "n_candidates", "n_close", "n_found"]
+    schema = "num_tables int, bits int, " + ", ".join(f"{name} bigint" for name in counts)
+
+    def select(blocks: Comparison) -> dict[str, Any]:
+        close = blocks.closer_than(max_distance)
+        tallies = []
+        for planes in settings:
+            candidates = collisions(planes.buckets(blocks.left.vectors), planes.buckets(blocks.right.vectors))
+            found = candidates[close.right, close.left]
+            tallies.append((planes.tables, planes.bits, candidates.size, candidates.sum(), found.size, found.sum()))
+        return dict(zip(["num_tables", "bits", *counts], np.array(tallies).T, strict=True))
+
+    tallies = compare(corpus, probes, Hyperplanes.exhaustive(settings[0].dimension), select, StructType.fromDDL(schema))
+    nothing = small_table(corpus.sparkSession, [(planes.tables, planes.bits, 0, 0, 0, 0) for planes in settings], schema)
+    totals = tallies.union(nothing).groupBy("num_tables", "bits").agg(*(F.sum(name).alias(name) for name in counts))
+    return totals.withColumn("recall", F.try_divide("n_found", "n_close"))
+
+
+def _contenders(blocks: Comparison, k: int, max_distance: float) -> Pairs:
+    """The pairs that could be among each right row's `k` nearest: its `k` best in this comparison, and near ties."""
+    wanted = blocks.maybe_above(1 - max_distance) & blocks.colliding()
+    crowded = np.flatnonzero(np.count_nonzero(wanted, axis=1) > k)
+    if crowded.size:
+        cosines = np.where(wanted[crowded], blocks.rough_cosines[crowded], -np.inf)
+        wanted[crowded] = cosines >= np.partition(cosines, -k, axis=1)[:, [-k]] - 2 * blocks.slack
+    pairs = blocks.measure(wanted)
+    return pairs.where(pairs.distance < max_distance)
+
+
+def _id_pairs(blocks: Comparison, pairs: Pairs, key: str) -> dict[str, Any]:
+    return {"id_a": blocks.left.take(pairs.left)[key], "id_b": blocks.right.take(pairs.right)[key], "distance": pairs.distance}
+
+
+def _id_pair_schema(rows: DataFrame, key: str) -> StructType:
+    return with_fields("distance double", rows.select(F.col(key).alias("id_a"), F.col(key).alias("id_b")))

@@ -1,0 +1,154 @@
+"""TF-IDF over exact words.
+
+Every function takes one row per document, with a non-null array column `words` as `functions.text` makes it.
+Documents without words still count towards the inverse document frequency.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyweave.functions.text import smooth_idf
+from tallyweave.functions.vectors import sparse_entries
+from tallyweave.operators.ranking import best_first, largest_first, top, top_per_group
+from tallyweave.plans.joins import Lookup
+from tallyweave.plans.workspace import checkpoint
+
+# A frequent-items sketch with m counters is off by at most this many times 1/m of all that it has counted.
+_SKETCH_ERROR_FACTOR = 3.5
+
+
+def term_counts(documents: DataFrame, *by: str) -> DataFrame:
+    """`tf`, the occurrences of each `word` per value of `by`: a document's id, or any coarser group."""
+    return documents.select(*by, F.explode("words").alias("word")).groupBy(*by, "word").agg(F.count("*").alias("tf"))
+
+
+def document_frequencies(documents: DataFrame) -> DataFrame:
+    """`df`, the number of documents that hold each `word`."""
+    return _distinct_words(documents).groupBy("word").agg(F.count("*").alias("df"))
+
+
+def word_weights(documents: DataFrame) -> DataFrame:
+    """Every `word` with its `df` and smoothed `idf`."""
+    total = documents.agg(F.count("*")).scalar()
+    return document_frequencies(documents).withColumn("idf", smooth_idf(total, "df"))
+
+
+def most_widespread(frequencies: DataFrame, size: int = 100) -> DataFrame:
+    """The `size` words with the highest `df`, ties to the smaller word."""
+    return frequencies.orderBy(*largest_first("df", "word")).limit(size)
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """A fixed list of words and their weights. Scoring with it needs no shuffle and works on streams too."""
+
+    words: Sequence[str]
+    idf: Sequence[float]
+
+    @classmethod
+    def learn(cls, documents: DataFrame, size: int = 100) -> "Vocabulary":
+        """The `size` most widespread words of the documents."""
+        return cls.from_weights(word_weights(documents), size)
+
+    @classmethod
+    def from_weights(cls, weights: DataFrame, size: int = 100) -> "Vocabulary":
+        """The `size` most widespread words of a table that `word_weights` made."""
+        chosen = most_widespread(weights, size).collect()
+        return cls([row.word for row in chosen], [row.idf for row in chosen])
+
+    def scores(self, documents: DataFrame, key: str, binary: bool = False) -> DataFrame:
+        """`tf_idf` per document and vocabulary `word` in it. With `binary`, a word counts once however often it occurs."""
+        entries = self._counted(documents, binary).select(key, sparse_entries("_counts").alias("slot", "tf"))
+        word = F.get(F.lit(list(self.words)).cast("array<string>"), "slot")
+        idf = F.get(F.lit(list(self.idf)).cast("array<double>"), "slot")
+        return entries.select(key, word.alias("word"), (F.col("tf") * idf).alias("tf_idf"))
+
+    def matrix(self, documents: DataFrame, key: str, binary: bool = False) -> DataFrame:
+        """`scores` with one column per word, in alphabetical order, and null where a document lacks the word."""
+        if key.lower() in self.words:
+            raise ValueError(f"the id column {key} would share its name with a word")
+        return self.scores(documents, key, binary).groupBy(key).pivot("word", sorted(self.words)).max("tf_idf")
+
+    def unit_vectors(self, documents: DataFrame) -> DataFrame:
+        """Replace `words` by `features`: the sparse TF-IDF vector, scaled to length 1 unless it is zero."""
+        weighted = ElementwiseProduct(scalingVec=list(self.idf), inputCol="_counts", outputCol="_weighted")
+        unit = Normalizer(inputCol="_weighted", outputCol="features")
+        return unit.transform(weighted.transform(self._counted(documents))).drop("words", "_counts", "_weighted")
+
+    def _counted(self, documents: DataFrame, binary: bool = False) -> DataFrame:
+        # The counter refuses an empty vocabulary. The empty string stands in for one, as it is never a word.
+        counter = CountVectorizerModel.from_vocabulary(list(self.words) or [""], "words", "_counts", binary=binary)
+        return counter.transform(documents)
+
+
+def keywords(documents: DataFrame, key: str, k: int = 5) -> DataFrame:
+    """Each document's `k` words with the highest `tf_idf` over the full vocabulary, with `place` and `tf`."""
+    weights = Lookup(word_weights(documents), ["word"], weight="df")
+    return _best_words(weights.join(term_counts(documents, key)), key, k)
+
+
+def group_keywords(documents: DataFrame, group: str, k: int = 10) -> DataFrame:
+    """`keywords` with all texts of a non-null `group` taken as one document. They are counted, never concatenated."""
+    grouped = documents.where(F.isnotnull(group))
+    counts = checkpoint(term_counts(grouped, group))
+    idf = smooth_idf(grouped.agg(F.count_distinct(group)).scalar(), "df")
+    weights = counts.groupBy("word").agg(F.count("*").alias("df")).withColumn("idf", idf)
+    return _best_words(Lookup(weights, ["word"], weight="df").join(counts), group, k)
+
+
+def search(documents: DataFrame, key: str, wanted: Column, k: int = 10) -> DataFrame:
+    """The `k` documents whose TF-IDF vectors have the highest positive cosine `similarity` to some words.
+
+    `wanted` is a constant array of words. Only documents that hold one of them are scored.
+    """
+    total = F.lit(documents.count())
+    frequencies = Lookup(document_frequencies(documents), ["word"], weight="df")
+    weight = F.col("tf") * smooth_idf(total, F.coalesce("df", F.lit(0)))
+
+    wanted_counts = term_counts(documents.sparkSession.range(1).select(wanted.alias("words")))
+    known = frequencies.table.where(F.array_contains(wanted, F.col("word")))
+    wanted_weights = dict(wanted_counts.join(F.broadcast(known), "word", "left").select("word", weight).collect())
+    wanted_length = sum(value**2 for value in wanted_weights.values()) ** 0.5
+    wanted_weight = F.coalesce(
+        *(F.when(F.col("word") == word, value) for word, value in wanted_weights.items()), F.lit(0.0)
+    )
+
+    candidates = frequencies.join(term_counts(documents.where(F.arrays_overlap("words", wanted)), key))
+    cosine = F.try_divide(F.sum(weight * wanted_weight), F.sqrt(F.sum(weight * weight)) * wanted_length)
+    matches = candidates.groupBy(key).agg(cosine.alias("similarity")).where("similarity > 0")
+    return top(matches, [best_first("similarity"), key], k).select("place", key, "similarity")
+
+
+def estimate_most_widespread(
+    documents: DataFrame, size: int = 100, tolerance: float = 0.05, counters: int = 16_384, shards: int = 32
+) -> DataFrame:
+    """About the `size` most widespread words, with a `df_estimate` that is off by at most `tolerance`.
+
+    Each task sends a few fixed-size frequent-items sketches, not its whole vocabulary. If the words are spread so
+    evenly that the sketches cannot promise the tolerance, they are counted exactly instead.
+    """
+    sketches = (
+        _distinct_words(documents)
+        .groupBy(F.pmod(F.xxhash64("word"), F.lit(shards)))
+        .agg(F.expr(f"approx_top_k(word, {size}, {counters}) AS words"), F.count("*").alias("counted"))
+    )
+    estimates = checkpoint(sketches.select(F.inline("words").alias("word", "df"), "counted"))
+    leaders = most_widespread(estimates, size)
+    found, lowest = leaders.agg(F.count("*"), F.min("df")).first()
+    error = int(_SKETCH_ERROR_FACTOR * (estimates.agg(F.max("counted")).first()[0] or 0) / counters)
+    if not found or (error and (found < size or error > tolerance * (lowest - error))):
+        leaders = most_widespread(document_frequencies(documents), size)
+    return leaders.selectExpr("word", "df AS df_estimate")
+
+
+def _distinct_words(documents: DataFrame) -> DataFrame:
+    return documents.select(F.explode(F.array_distinct("words")).alias("word"))
+
+
+def _best_words(weighted_counts: DataFrame, key: str, k: int) -> DataFrame:
+    scores = weighted_counts.selectExpr(key, "word", "tf", "tf * idf AS tf_idf")
+    return top_per_group(scores, [key], [best_first("tf_idf"), "word"], k).select(key, "place", "word", "tf", "tf_idf")
