@@ -1,4 +1,7 @@
-"""Jobs that learn to predict a review's rating from its wording."""
+"""Jobs that learn to predict a review's rating from its wording.
+
+Each reads a Parquet table of reviews, or CSV files with the header `Review,Rating`.
+"""
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import Normalizer
@@ -8,21 +11,20 @@ from pyspark.sql import functions as F
 
 from tallyweave.functions.aggregates import rmse
 from tallyweave.functions.draws import DEFAULT_SEED, in_sample, split_label
-from tallyweave.functions.numbers import finite_or_null
-from tallyweave.jobs.reviews import distinct_reviews, worded_reviews
+from tallyweave.jobs.reviews import distinct_reviews, read_reviews, review_corpus
 from tallyweave.operators.hashed_tfidf import DEFAULT_BUCKETS, fit_hashed_tfidf
 from tallyweave.operators.hyperplanes import Hyperplanes
 from tallyweave.operators.neighbors import grid_search
 from tallyweave.operators.regression.fitting import GradientDescent
-from tallyweave.operators.regression.summary import summarize
+from tallyweave.operators.sampling import random_split
 from tallyweave.operators.similarity import usable_vectors
 from tallyweave.operators.text_neighbors import estimate_labels
 from tallyweave.operators.tfidf import Vocabulary
 from tallyweave.plans.batches import small_table
+from tallyweave.plans.generators import with_column_once
 from tallyweave.plans.workspace import checkpoint
-from tallyweave.sources.delimited import read_csv
 from tallyweave.sources.notes import write_report
-from tallyweave.sources.tables import is_parquet, write_table
+from tallyweave.sources.tables import write_table
 
 BIAS_TERM = "(bias)"
 
@@ -40,17 +42,18 @@ def search_neighbor_settings(
 ) -> DataFrame:
     """Find the hash table count and distance threshold under which similar reviews predict a rating best.
 
-    Reads a Parquet table of reviews, or CSV files with the header `Review,Rating`. A `fraction` of the reviews is
-    split 80/20, and hashed TF-IDF weights are learned from the train part only. Returns and reports every setting.
+    A `fraction` of the reviews is split 80/20, and hashed TF-IDF weights are learned from the train part only.
+    Returns and reports the result of every setting, and which is best.
     """
-    reviews = _rated_texts(_read_reviews(spark, reviews_path).where(in_sample("review_id", fraction, seed)))
-    sample = checkpoint(reviews.withColumn("split", split_label("review_id", seed=seed)))
-    weighting = fit_hashed_tfidf(sample.where("split = 'train'"), "review", buckets)
-    vectors = usable_vectors(weighting.transform(sample), buckets)
-    train, test = vectors.where("split = 'train'"), vectors.where("split = 'test'")
-    planes = Hyperplanes.draw(buckets, max(tables), bits, seed)
+    sample = read_reviews(spark, reviews_path).where(in_sample("review_id", fraction, seed))
+    train, test = _split_rated_texts(sample, seed)
+    weighting = fit_hashed_tfidf(train, "review", buckets)
 
-    results = checkpoint(grid_search(train, test, "review_id", "rating", planes, tables, thresholds))
+    def vectors(texts: DataFrame) -> DataFrame:
+        return usable_vectors(with_column_once(weighting.transform(texts), "features", F.col("features")), buckets)
+
+    planes = Hyperplanes.draw(buckets, max(tables), bits, seed)
+    results = checkpoint(grid_search(vectors(train), vectors(test), "review_id", "rating", planes, tables, thresholds))
     settings = [row.asDict() for row in results.collect()]
     best = next((setting for setting in settings if setting["is_best"]), None)
     write_report(spark, output_folder, {"settings": settings, "best": best})
@@ -65,8 +68,7 @@ def train_rating_model(
     Vectors are scaled to length 1, so that long reviews do not get extreme predictions. The report sets the holdout
     error beside that of always predicting the mean.
     """
-    reviews = _rated_texts(_read_reviews(spark, reviews_path)).withColumn("split", split_label("review_id", seed=seed))
-    train, test = checkpoint(reviews.where("split = 'train'")), reviews.where("split = 'test'")
+    train, test = _split_rated_texts(read_reviews(spark, reviews_path), seed)
     n_train, mean, deviation = train.agg(F.count("*"), F.avg("rating"), F.stddev_pop("rating")).collect()[0]
     mean_rating = F.lit(mean).cast("double")
     if deviation:
@@ -93,14 +95,13 @@ def weigh_rating_words(
     spark: SparkSession, reviews_path: str, words: int = 100, steps: int = 1001, rate: float = 0.1
 ) -> DataFrame:
     """Learn how far each of the most widespread `words` raises or lowers a rating: `term` and `coefficient`."""
-    reviews = worded_reviews(_read_reviews(spark, reviews_path))
+    reviews = review_corpus(read_reviews(spark, reviews_path), "rating")
     vocabulary = Vocabulary.learn(reviews, words)
     rated = reviews.where("rating IS NOT NULL").selectExpr("words", "rating AS label")
     no_features = F.array().cast("array<double>")
     examples = vocabulary.unit_vectors(rated) if vocabulary.words else rated.withColumn("features", no_features)
-    summary = summarize(examples, len(vocabulary.words))
-    coefficients = GradientDescent(steps, rate).fit(summary).coefficients if summary else []
-    terms = zip([BIAS_TERM, *vocabulary.words], coefficients, strict=False)
+    model = GradientDescent(steps, rate).fit_rows(examples, len(vocabulary.words))
+    terms = zip([BIAS_TERM, *vocabulary.words], model.coefficients, strict=True) if model else []
     return small_table(spark, terms, "term string, coefficient double")
 
 
@@ -109,22 +110,11 @@ def estimate_missing_ratings(spark: SparkSession, reviews_path: str, seed: int =
 
     A fifth of the rated reviews is estimated too instead of being learned from, to show how good the estimates are.
     """
-    reviews = worded_reviews(_read_reviews(spark, reviews_path).where("review IS NOT NULL"))
-    texts = reviews.select("review_id", "words", "rating")
+    texts = review_corpus(read_reviews(spark, reviews_path).where("review IS NOT NULL"), "rating")
     teaches = F.isnotnull("rating") & (split_label("review_id", seed=seed) == "train")
     return estimate_labels(texts.where(teaches), texts.where(~teaches), "review_id", "rating")
 
 
-def _read_reviews(spark: SparkSession, path: str) -> DataFrame:
-    if is_parquet(path):
-        return spark.read.parquet(path)
-    numbered = read_csv(spark, path).select(
-        F.monotonically_increasing_id().alias("review_id"),
-        F.col("Review").cast("string").alias("review"),
-        finite_or_null(F.col("Rating").try_cast("double")).alias("rating"),
-    )
-    return checkpoint(numbered)
-
-
-def _rated_texts(reviews: DataFrame) -> DataFrame:
-    return distinct_reviews(reviews.select("review_id", "review", "rating").where("review IS NOT NULL AND rating IS NOT NULL"))
+def _split_rated_texts(reviews: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    rated = reviews.select("review_id", "review", "rating").where("review IS NOT NULL AND rating IS NOT NULL")
+    return random_split(checkpoint(distinct_reviews(rated)), "review_id", seed=seed)

@@ -1,14 +1,15 @@
 """Jobs that pair numeric files, train linear models and write their predictions."""
 
-from dataclasses import replace
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyweave.functions.aggregates import rmse
 from tallyweave.operators.ordering import ordered_split
 from tallyweave.operators.regression.fitting import GradientDescent
 from tallyweave.operators.regression.model import LinearModel, score_with_newest, usable_rows
-from tallyweave.operators.regression.summary import summarize, summarize_parts
+from tallyweave.operators.regression.summary import summarize
 from tallyweave.plans.batches import small_table
 from tallyweave.plans.workspace import checkpoint
 from tallyweave.sources.lines import read_lines
@@ -55,17 +56,16 @@ def train_with_holdout(
         raise ValueError(f"the feature and target files are not clean: {report}")
 
     examples = ordered_split(pairs.dropna(), "row_no")
-    parts = summarize_parts(examples, width, "split")
-    report |= {"rows": sum(part.n for part in parts.values()), "columns": width}
-    model, holdout = LinearModel.zero(width), examples.limit(0)
-    if "train" in parts:
-        model, holdout = GradientDescent(steps, rate, shrink).fit(parts["train"]), examples.where("split = 'test'")
-        report |= {"weights": model.weights, "bias": model.bias, "rmse": parts["test"].rmse(model)}
-
-    predictions = holdout.select("row_no", "label", model.predict().alias("prediction"))
+    model = GradientDescent(steps, rate, shrink).fit_rows(examples.where("split = 'train'"), width)
+    prediction = F.when(F.col("split") == "test", model.predict() if model else None).cast("double")
+    scored = examples.select("row_no", "label", prediction.alias("prediction"))
+    rows, error = scored.agg(F.count("*"), rmse("label", "prediction")).collect()[0]
+
+    predictions = scored.where("prediction IS NOT NULL")
     write_csv(predictions.drop("label"), f"{output_folder}/predictions")
-    write_report(spark, output_folder, report)
-    return predictions.withColumn("rmse", F.lit(report.get("rmse")).cast("double"))
+    findings = {"rows": rows, "columns": width, "model": model and asdict(model), "rmse": error}
+    write_report(spark, output_folder, report | findings)
+    return predictions.withColumn("rmse", F.lit(error).cast("double"))
 
 
 def train_resumably(

@@ -4,15 +4,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructType
 
+from tallyweave.functions.numbers import finite_or_null
 from tallyweave.functions.text import ascii_words
-from tallyweave.operators.tfidf import term_counts
-from tallyweave.sources.delimited import quoted_records
+from tallyweave.operators.tfidf import Vocabulary, term_counts
+from tallyweave.plans.workspace import checkpoint
+from tallyweave.sources.delimited import quoted_records, read_csv
 from tallyweave.sources.lines import read_lines, skip_headers
-from tallyweave.sources.tables import write_table
+from tallyweave.sources.tables import is_parquet, write_table
 
 REVIEW_CSV_SCHEMA = StructType().add("review", StringType()).add("rating", DoubleType())
 
 
+def read_reviews(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table of reviews, or CSV files with the header `Review,Rating`, whose rows then get a `review_id`."""
+    if is_parquet(path):
+        return spark.read.parquet(path)
+    numbered = read_csv(spark, path).select(
+        F.monotonically_increasing_id().alias("review_id"),
+        F.col("Review").cast("string").alias("review"),
+        finite_or_null(F.col("Rating").try_cast("double")).alias("rating"),
+    )
+    return checkpoint(numbered)
+
+
 def distinct_reviews(reviews: DataFrame) -> DataFrame:
     """Each `review_id` of a table or a stream once; rows that share one are redeliveries."""
     return reviews.dropDuplicates(["review_id"])
@@ -23,6 +37,11 @@ def worded_reviews(reviews: DataFrame) -> DataFrame:
     return distinct_reviews(reviews).withColumn("words", ascii_words("review"))
 
 
+def review_corpus(reviews: DataFrame, *keep: str) -> DataFrame:
+    """`review_id`, `words` and the columns in `keep`, stored so that several passes deduplicate and tokenise once."""
+    return checkpoint(worded_reviews(reviews).select("review_id", "words", *keep))
+
+
 def import_reviews(spark: SparkSession, source_path: str, output_folder: str) -> DataFrame:
     """Store the well-formed records of `Review,Rating` CSV files as a table, each with a new unique `review_id`.
 
@@ -33,5 +52,16 @@ def import_reviews(spark: SparkSession, source_path: str, output_folder: str) ->
 
 
 def index_reviews(spark: SparkSession, reviews_path: str, output_folder: str) -> DataFrame:
-    """Store the inverted index of a Parquet table of reviews: `review_id`, `word` and `tf`."""
-    return write_table(term_counts(worded_reviews(spark.read.parquet(reviews_path)), "review_id"), output_folder)
+    """Store the inverted index of the reviews: `review_id`, `word` and `tf`."""
+    return write_table(term_counts(worded_reviews(read_reviews(spark, reviews_path)), "review_id"), output_folder)
+
+
+def build_tfidf_matrix(
+    spark: SparkSession, reviews_path: str, output_folder: str, words: int = 100, binary: bool = False
+) -> DataFrame:
+    """Store the TF-IDF of the most widespread `words`, with one row per review and one column per word.
+
+    With `binary`, a word counts once in a review however often it occurs.
+    """
+    corpus = review_corpus(read_reviews(spark, reviews_path))
+    return write_table(Vocabulary.learn(corpus, words).matrix(corpus, "review_id", binary), output_folder)

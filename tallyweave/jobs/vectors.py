@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyweave.functions.draws import DEFAULT_SEED
 from tallyweave.operators.lsh import CosineLSH, CosineLSHModel
+from tallyweave.operators.similarity import nearest_neighbors, usable_vectors
+from tallyweave.plans.joins import Lookup
 from tallyweave.sources.tables import write_table
 
 
@@ -43,3 +45,17 @@ def index_vectors(
     index = write_table(model.bucketIndex(vectors, "vec_id"), f"{output_folder}/index")
     model.save(f"{output_folder}/model")
     return index.groupBy("table_no", "bucket").agg(F.count("*").alias("n_vectors"), F.min("vec_id").alias("first_vec_id"))
+
+
+def search_index(spark: SparkSession, index_folder: str, vectors_path: str, probes_path: str, k: int = 10) -> DataFrame:
+    """Each probe's `k` nearest vectors in its buckets of a stored index: `probe_id`, `place`, `vec_id` and `distance`.
+
+    Only the vectors that the index lists in a probe's bucket are hashed and compared.
+    """
+    model = CosineLSHModel.load(f"{index_folder}/model")
+    probes = usable_vectors(spark.read.parquet(probes_path), model.planes.dimension).select("probe_id", "features")
+    wanted = Lookup(model.bucketIndex(probes).distinct(), ["table_no", "bucket"])
+    listed = Lookup(wanted.join(spark.read.parquet(f"{index_folder}/index"), "semi").select("vec_id").distinct(), ["vec_id"])
+    candidates = listed.join(spark.read.parquet(vectors_path).select("vec_id", "features"), "semi")
+    nearest = nearest_neighbors(candidates, "vec_id", probes, "probe_id", model.planes, k)
+    return nearest.select("probe_id", "place", "vec_id", "distance")

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from tallyweave.functions.vectors import ZERO_DISTANCE
 from tallyweave.operators.hyperplanes import Hyperplanes
-from tallyweave.plans.batches import arrow_schema, record_batch, to_matrix, vector_values
+from tallyweave.plans.batches import arrow_schema, compact, record_batch, to_matrix, vector_values
 from tallyweave.plans.tiles import map_tiles_between, map_tiles_within
 from tallyweave.plans.workspace import checkpoint
 
@@ -51,7 +51,7 @@ class Block:
     @classmethod
     def read(cls, rows: pa.RecordBatch, side: str, planes: Hyperplanes) -> "Block":
         """The block in a batch, hashed now unless it came with its buckets."""
-        vectors = to_matrix(rows["features"], planes.dimension)
+        vectors = to_matrix(rows[f"{side}_vector"], planes.dimension)
         norms = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
         directions = (vectors / np.where(norms > 0, norms, 1)[:, None]).astype(np.float32)
         hashed = "buckets" in rows.schema.names
@@ -245,14 +245,19 @@ def _block_rows(rows: DataFrame, planes: Hyperplanes) -> int:
 
 def _packed(rows: DataFrame, side: str) -> DataFrame:
     carried = F.struct(*(name for name in rows.columns if name != "features"))
-    return rows.select(carried.alias(side), vector_values(rows, "features").alias("features"))
+    return rows.select(carried.alias(side), vector_values(rows, "features").alias(f"{side}_vector"))
 
 
 def _hashed(rows: DataFrame, side: str, planes: Hyperplanes) -> DataFrame:
     """The rows with their buckets and a number that deals them into blocks, both fixed by the checkpoint."""
-    buckets = planes.buckets_column(F.col("features"))
-    spread = F.xxhash64(F.monotonically_increasing_id())
-    return checkpoint(_packed(rows, side).withColumns({"buckets": buckets, "spread": spread}))
+    vectors = F.col(f"{side}_vector")
+    hashed = _packed(rows, side).select(
+        side,
+        compact(vectors, rows.schema["features"].dataType).alias(f"{side}_vector"),
+        planes.buckets_column(vectors).alias("buckets"),
+        F.xxhash64(F.monotonically_increasing_id()).alias("spread"),
+    )
+    return checkpoint(hashed)
 
 
 def _in_cells(hashed: DataFrame, code: Column) -> DataFrame:

@@ -37,15 +37,17 @@ def related_tags(rows: DataFrame, owner: str, k: int = 10, widest_listed: int =
 
 
 def _listed_pairs(carried: DataFrame) -> DataFrame:
-    """`shared` for the tag pairs of owners whose lists are known to be short."""
+    """`shared` for the tag pairs of owners whose lists are known to be short. Pairs are counted in one order only."""
     lists = carried.groupBy("owner").agg(F.collect_list(F.struct("tag", "owners")).alias("entries"))
-    return (
-        lists.selectExpr("entries", "inline(entries)")
-        .selectExpr("tag", "owners", "inline(entries) AS (related_tag, related_owners)")
-        .where("tag != related_tag")
-        .groupBy("tag", "owners", "related_tag", "related_owners")
+    counted = (
+        lists.selectExpr("entries", "inline(entries) AS (a, a_owners)")
+        .selectExpr("a", "a_owners", "inline(entries) AS (b, b_owners)")
+        .where("a < b")
+        .groupBy("a", "a_owners", "b", "b_owners")
         .agg(F.count("*").alias("shared"))
     )
+    both_orders = "stack(2, a, a_owners, b, b_owners, b, b_owners, a, a_owners)"
+    return counted.selectExpr(f"{both_orders} AS (tag, owners, related_tag, related_owners)", "shared")
 
 
 def _add_wide_owners(pairs: DataFrame, carried: DataFrame, k: int) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyweave.functions.aggregates import merged_moments, moments
 from tallyweave.functions.draws import DEFAULT_SEED, in_sample
 from tallyweave.functions.numbers import finite_or_null
-from tallyweave.operators.ranking import SCORE_DECIMALS
+from tallyweave.operators.ranking import billionths
 from tallyweave.plans.joins import Lookup
 
 
@@ -54,9 +54,7 @@ def outliers(rows: DataFrame, value: str, by: Sequence[str], deviations: float =
     )
     z_score = F.try_divide(F.col(value) - F.col("_mean"), "_deviation")
     scored = Lookup(groups, by, weight="_rows").join(rows).select(*rows.columns, z_score.alias("z_score"))
-    # Rounding is slow, so the plain comparison goes first and spares it for most rows.
-    size = F.abs("z_score")
-    return scored.where((size > deviations) & (F.round(size, SCORE_DECIMALS) > deviations))
+    return scored.where(billionths(F.abs("z_score")) > billionths(F.lit(deviations)))
 
 
 def summarize_positions(rows: DataFrame, values: str, width: int) -> DataFrame:

@@ -7,12 +7,15 @@ holds at most 65,536 rows, or a bounded number of counts.
 """
 
 import math
+import operator
 from collections.abc import Callable, Sequence
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyweave.plans.batches import small_table
 from tallyweave.plans.joins import join_null_safe
 from tallyweave.plans.workspace import checkpoint
 
@@ -29,7 +32,7 @@ def number_rows(
     None of the columns in `order` and `by` may be null.
     """
     *leading, key = order
-    block = [*by, *leading, "_block"]
+    block = ["_block", *by, *leading]
     blocked = _with_block(rows, key)
     placed = blocked.withColumn(name, F.row_number().over(Window.partitionBy(*block).orderBy(key)))
     offsets = _block_offsets(blocked, by, leading)
@@ -67,7 +70,10 @@ def _part_by_position(rows: DataFrame, key: str, starts: Callable[[int], list[in
         return F.lit(0)
 
     holds_a_start = F.exists(F.lit(positions), lambda at: at.between(F.col("_before"), F.expr("_before + _rows - 1")))
-    nearby = keys.join(F.broadcast(offsets.where(holds_a_start)), "_block")
+    blocks = offsets.where(holds_a_start).select("_block", "_before").collect()
+    ranges = (F.col(key).between(block << _BLOCK_BITS, ((block + 1) << _BLOCK_BITS) - 1) for block, _ in blocks)
+    before = small_table(rows.sparkSession, blocks, "_block bigint, _before bigint")
+    nearby = keys.where(reduce(operator.or_, ranges)).join(F.broadcast(before), "_block")
     position = F.col("_before") + F.row_number().over(Window.partitionBy("_block").orderBy(key)) - 1
     key_at = dict(nearby.select(position.alias("_at"), key).where(F.col("_at").isin(positions)).collect())
     return sum((F.col(key) >= key_at[position]).cast("int") for position in positions)
@@ -81,7 +87,7 @@ def _block_offsets(blocked: DataFrame, by: Sequence[str], leading: Sequence[str]
     """Each block's size, `_rows`, and the number of rows in its group's earlier blocks, `_before`."""
     region = [*by, *leading, "_region"]
     blocks = (
-        blocked.groupBy(*by, *leading, "_block")
+        blocked.groupBy("_block", *by, *leading)
         .agg(F.count("*").alias("_rows"))
         .withColumn("_region", F.shiftright("_block", _REGION_BITS))
     )

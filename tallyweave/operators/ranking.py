@@ -5,15 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyweave.functions import ColumnOrName
+from tallyweave.functions import ColumnOrName, as_column
 
-# Scores are ranked at this many decimals, so that floating-point noise never decides a tie.
-SCORE_DECIMALS = 9
+
+def billionths(score: ColumnOrName) -> Column:
+    """A score in whole billionths. Scores are compared like this, so that floating-point noise never decides a tie."""
+    return F.rint(as_column(score) * 1e9)
 
 
 def best_first(score: ColumnOrName) -> Column:
     """Descending order of a floating-point score."""
-    return F.round(score, SCORE_DECIMALS).desc()
+    return billionths(score).desc()
 
 
 def largest_first(amount: str, name: str) -> list[Column]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyweave.operators.regression.model import LinearModel
-from tallyweave.operators.regression.summary import Summary, batch_rmse, summarize_groups
+from tallyweave.operators.regression.summary import Summary, batch_rmse, summarize, summarize_groups
 from tallyweave.plans.batches import to_lists, to_matrix, vector_values
 from tallyweave.plans.workspace import checkpoint
 
@@ -43,6 +43,16 @@ class GradientDescent:
         coefficients = np.array([(start or LinearModel.zero(summary.width)).coefficients])
         return LinearModel.from_coefficients(self._run(summary.factor[None], np.array([summary.n]), coefficients)[0])
 
+    def fit_rows(self, rows: DataFrame, width: int, widest_summarized: int = 512) -> LinearModel | None:
+        """The model for usable rows, if there are any.
+
+        A summary grows with the square of the width, so rows that are too wide for one take a pass per step instead.
+        """
+        if width > widest_summarized:
+            return self._fit_by_passes(rows, width)
+        summary = summarize(rows, width)
+        return None if summary is None else self.fit(summary)
+
     def fit_groups(self, rows: DataFrame, width: int, by: Sequence[str]) -> DataFrame:
         """One model per group of usable rows: `n`, `weights`, `bias` and `rmse`, the last three null if it diverged."""
         results = StructType.fromDDL("n bigint, weights array<double>, bias double, rmse double")
@@ -63,8 +73,7 @@ class GradientDescent:
         summaries = summarize_groups(rows, width, by)
         return summaries.mapInArrow(fit_batches, StructType([*summaries.select(*by).schema, *results]))
 
-    def fit_wide(self, rows: DataFrame, width: int) -> LinearModel | None:
-        """The same model as `fit` with one pass over the usable rows per step, for features too many to summarise."""
+    def _fit_by_passes(self, rows: DataFrame, width: int) -> LinearModel | None:
         examples = checkpoint(rows.select(vector_values(rows, "features").alias("features"), "label"))
         model = LinearModel.zero(width)
         for _ in range(self.steps):

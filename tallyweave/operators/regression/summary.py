@@ -22,6 +22,7 @@ SUMMARY_SCHEMA = "n bigint, factor array<double>"
 
 # The tasks' summaries of one group are first merged into at most this many.
 _MERGE_LANES = 64
+_MOST_HELD_GROUPS = 4096
 
 
 @dataclass(frozen=True)
@@ -65,13 +66,9 @@ def summarize_groups(rows: DataFrame, width: int, by: Sequence[str]) -> DataFram
     Each task first reduces its own share of every group, so the shuffle moves one summary per task and group.
     """
     schema = StructType([*rows.select(*by).schema, *StructType.fromDDL(SUMMARY_SCHEMA)])
-
-    def reduce_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _merge_runs((_as_summaries(batch, width) for batch in batches), width)
-
     examples = rows.select(*by, vector_values(rows, "features").alias("features"), F.col("label").cast("double"))
-    shares = examples.sortWithinPartitions(*by).mapInArrow(reduce_rows, schema)
-    return shares.repartition(*by).sortWithinPartitions(*by).mapInArrow(partial(_merge_runs, width=width), schema)
+    shares = examples.mapInArrow(partial(_reduce_rows, by=by, width=width), schema)
+    return shares.repartition(*by).sortWithinPartitions(*by).mapInArrow(partial(_merge_sorted, width=width), schema)
 
 
 def summarize_parts(rows: DataFrame, width: int, part: str) -> dict[object, Summary]:
@@ -100,18 +97,29 @@ def _as_summaries(batch: pa.RecordBatch, width: int) -> pa.RecordBatch:
     return keys.append_column("n", pa.array(ones)).append_column("factor", to_lists(matrix))
 
 
-def _merge_runs(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Merge neighbouring summaries that have equal keys, holding only one batch at a time."""
+def _reduce_rows(batches: Iterable[pa.RecordBatch], by: Sequence[str], width: int) -> Iterator[pa.RecordBatch]:
+    """Summarise a task's rows per group, handing the summaries on early whenever they become many."""
+    held = []
+    for batch in batches:
+        together = pa.concat_batches([*held, _as_summaries(batch, width)])
+        held = [_merge_runs(together.sort_by([(key, "ascending") for key in by]), width)]
+        if held[0].num_rows > _MOST_HELD_GROUPS:
+            yield held.pop()
+    yield from held
+
+
+def _merge_sorted(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Merge summaries that arrive sorted by group, holding only one batch at a time."""
     unfinished = []
     for batch in batches:
-        if batch.num_rows:
-            merged = _merge_batch(pa.concat_batches([*unfinished, batch]), width)
-            unfinished = [merged[-1:]]
-            yield merged[:-1]
+        merged = _merge_runs(pa.concat_batches([*unfinished, batch]), width)
+        unfinished = [merged[-1:]]
+        yield merged[:-1]
     yield from unfinished
 
 
-def _merge_batch(batch: pa.RecordBatch, width: int) -> pa.RecordBatch:
+def _merge_runs(batch: pa.RecordBatch, width: int) -> pa.RecordBatch:
+    """Merge neighbouring summaries that have equal keys."""
     keys = batch.drop_columns(["n", "factor"])
     codes = np.column_stack([key.dictionary_encode(null_encoding="encode").indices for key in keys.columns])
     starts = np.flatnonzero(np.diff(codes, axis=0, prepend=-1).any(axis=1))

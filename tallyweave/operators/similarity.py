@@ -18,7 +18,7 @@ from tallyweave.functions.draws import DEFAULT_SEED
 from tallyweave.functions.vectors import has_direction
 from tallyweave.operators.comparison import Comparison, Pairs, collisions, compare, compare_within, with_fields
 from tallyweave.operators.hyperplanes import Hyperplanes
-from tallyweave.operators.ranking import SCORE_DECIMALS, top_per_group
+from tallyweave.operators.ranking import billionths, top_per_group
 from tallyweave.plans.batches import small_table, vector_values
 from tallyweave.plans.joins import Lookup
 from tallyweave.plans.workspace import checkpoint
@@ -98,7 +98,7 @@ def nearest_neighbors(
         return blocks.columns(pairs) | {"distance": pairs.distance}
 
     contenders = compare(corpus, probes, planes, select, with_fields("distance double", probes, corpus))
-    return top_per_group(contenders, [probe_key], [F.round("distance", SCORE_DECIMALS), corpus_key], k)
+    return top_per_group(contenders, [probe_key], [billionths("distance"), corpus_key], k)
 
 
 def neighbor_lists(
@@ -124,7 +124,7 @@ def neighbor_lists(
         return _id_pairs(blocks, _contenders(blocks, k + 1, max_distance), key)
 
     pairs = compare_within(searched.select(key, "features"), planes, select, _id_pair_schema(rows, key), both_orders=True)
-    nearest = top_per_group(pairs.where("id_a != id_b"), ["id_b"], [F.round("distance", SCORE_DECIMALS), "id_a"], k)
+    nearest = top_per_group(pairs.where("id_a != id_b"), ["id_b"], [billionths("distance"), "id_a"], k)
     found = nearest.select(F.col("id_b").alias(key), F.col("id_a").alias("neighbor_id"), "distance")
 
     full = searched.where(F.col("place") == k + 1).select("_digest")

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.operators.ranking import largest_first, top, top_per_group
+from tallyweave.plans.generators import unnest
 from tallyweave.plans.joins import join_null_safe
 
 
 def explode_tags(rows: DataFrame, *keep: str) -> DataFrame:
     """One row per tag occurrence: the columns in `keep`, `tag_no` (its place in the list, from 1) and `tag`."""
-    return rows.select(*keep, F.posexplode("tags").alias("tag_no", "tag")).withColumn("tag_no", F.col("tag_no") + 1)
+    return unnest(rows, "tags", "position", "tag").select(*keep, F.expr("position + 1 AS tag_no"), "tag")
 
 
 def tag_counts(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -15,6 +15,7 @@ from tallyweave.functions.text import smooth_idf
 from tallyweave.functions.vectors import dot
 from tallyweave.operators.ranking import best_first
 from tallyweave.operators.tfidf import Vocabulary
+from tallyweave.plans.generators import with_column_once
 
 # A word's lean is damped as if this many average texts held it too, so that rare words do not stand out by chance.
 _PRIOR_TEXTS = 10
@@ -74,11 +75,11 @@ def _pool_entries(texts: DataFrame, telling: Sequence[Row], bands: int) -> DataF
     """Per text and telling word in it, the text's pool (`band`, `anchor`) and the word's `slot` and `value`."""
     vocabulary = Vocabulary([row.word for row in telling], [row.idf for row in telling])
     leans = [row.lean for row in telling]
-    vectors = vocabulary.unit_vectors(texts).withColumn("features", F.unwrap_udt("features"))
+    vectors = with_column_once(vocabulary.unit_vectors(texts), "features", F.unwrap_udt("features"))
     own_leans = F.transform("features.indices", lambda slot: F.get(F.lit(leans), slot))
     mass = F.aggregate("features.values", F.lit(0.0), lambda total, value: total + value)
     lean = F.try_divide(dot("features.values", own_leans), mass)
     band = F.coalesce(F.width_bucket(lean, F.lit(min(leans)), F.lit(max(leans)), bands), F.lit(0))
-    pooled = vectors.withColumns({"band": band, "anchor": F.get("features.indices", 0)})
+    pooled = with_column_once(vectors, "band", band).withColumn("anchor", F.get("features.indices", 0))
     entries = F.inline_outer(F.arrays_zip("features.indices", "features.values"))
     return pooled.select("*", entries.alias("slot", "value"))

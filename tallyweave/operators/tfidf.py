@@ -1,19 +1,22 @@
 """TF-IDF over exact words.
 
 Every function takes one row per document, with a non-null array column `words` as `functions.text` makes it.
-Documents without words still count towards the inverse document frequency.
+Documents without words still count towards the inverse document frequency. Weighting reads the documents twice, so
+checkpoint them first if they were costly to make.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.functions.text import smooth_idf
 from tallyweave.functions.vectors import sparse_entries
 from tallyweave.operators.ranking import best_first, largest_first, top, top_per_group
+from tallyweave.plans.generators import unnest, with_column_once
 from tallyweave.plans.joins import Lookup
 from tallyweave.plans.workspace import checkpoint
 
@@ -21,9 +24,15 @@ from tallyweave.plans.workspace import checkpoint
 _SKETCH_ERROR_FACTOR = 3.5
 
 
-def term_counts(documents: DataFrame, *by: str) -> DataFrame:
-    """`tf`, the occurrences of each `word` per value of `by`: a document's id, or any coarser group."""
-    return documents.select(*by, F.explode("words").alias("word")).groupBy(*by, "word").agg(F.count("*").alias("tf"))
+def term_counts(documents: DataFrame, *keep: str) -> DataFrame:
+    """One row per document and `word` in it, with the columns in `keep` and `tf`, the word's occurrences.
+
+    Each document is counted within its own row, as the runs in its sorted words, so nothing is shuffled.
+    """
+    in_order = documents.select(*keep, F.sort_array("words").alias("words"))
+    run_ends = F.expr("filter(sequence(0, size(words)), i -> get(words, i) IS DISTINCT FROM get(words, i + 1))")
+    runs = unnest(in_order.withColumn("ends", run_ends), "ends", "run", "last")
+    return runs.selectExpr(*keep, "words[last] AS word", "bigint(last - coalesce(get(ends, run - 1), -1)) AS tf")
 
 
 def document_frequencies(documents: DataFrame) -> DataFrame:
@@ -69,9 +78,18 @@ class Vocabulary:
 
     def matrix(self, documents: DataFrame, key: str, binary: bool = False) -> DataFrame:
         """`scores` with one column per word, in alphabetical order, and null where a document lacks the word."""
-        if key.lower() in self.words:
-            raise ValueError(f"the id column {key} would share its name with a word")
-        return self.scores(documents, key, binary).groupBy(key).pivot("word", sorted(self.words)).max("tf_idf")
+        self._check_not_a_word(key)
+        counted = with_column_once(self._counted(documents, binary), "_counts", vector_to_array(F.col("_counts")))
+        cells = {
+            word: F.expr(f"nullif(_counts[{slot}], 0) * {idf!r}D").alias(word)
+            for slot, (word, idf) in enumerate(zip(self.words, self.idf, strict=True))
+        }
+        return counted.where("array_max(_counts) > 0").select(key, *(cells[word] for word in sorted(cells)))
+
+    def group_matrix(self, documents: DataFrame, group: str) -> DataFrame:
+        """`matrix` with one row per `group` of documents, holding each word's highest score in any of them."""
+        self._check_not_a_word(group)
+        return self.scores(documents, group).groupBy(group).pivot("word", sorted(self.words)).max("tf_idf")
 
     def unit_vectors(self, documents: DataFrame) -> DataFrame:
         """Replace `words` by `features`: the sparse TF-IDF vector, scaled to length 1 unless it is zero."""
@@ -79,6 +97,10 @@ class Vocabulary:
         unit = Normalizer(inputCol="_weighted", outputCol="features")
         return unit.transform(weighted.transform(self._counted(documents))).drop("words", "_counts", "_weighted")
 
+    def _check_not_a_word(self, column: str) -> None:
+        if column.lower() in self.words:
+            raise ValueError(f"the column {column} would share its name with a word")
+
     def _counted(self, documents: DataFrame, binary: bool = False) -> DataFrame:
         # The counter refuses an empty vocabulary. The empty string stands in for one, as it is never a word.
         counter = CountVectorizerModel.from_vocabulary(list(self.words) or [""], "words", "_counts", binary=binary)
@@ -94,7 +116,8 @@ def keywords(documents: DataFrame, key: str, k: int = 5) -> DataFrame:
 def group_keywords(documents: DataFrame, group: str, k: int = 10) -> DataFrame:
     """`keywords` with all texts of a non-null `group` taken as one document. They are counted, never concatenated."""
     grouped = documents.where(F.isnotnull(group))
-    counts = checkpoint(term_counts(grouped, group))
+    occurrences = unnest(grouped, "words", "position", "word")
+    counts = checkpoint(occurrences.groupBy(group, "word").agg(F.count("*").alias("tf")))
     idf = smooth_idf(grouped.agg(F.count_distinct(group)).scalar(), "df")
     weights = counts.groupBy("word").agg(F.count("*").alias("df")).withColumn("idf", idf)
     return _best_words(Lookup(weights, ["word"], weight="df").join(counts), group, k)

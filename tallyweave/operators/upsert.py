@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.plans.joins import Lookup
+from tallyweave.plans.workspace import checkpoint
 
 
 def latest_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
@@ -19,6 +20,7 @@ def upsert(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
 
     Every row of the result has an `outcome`: `kept`, `updated` or `inserted`.
     """
+    changes = checkpoint(changes)
     replaced = stored.groupBy(key).agg(F.count("*").alias("_replaced")).join(changes, key, "semi")
     known = Lookup(replaced, [key])
     kept = known.join(stored, "anti").withColumn("outcome", F.lit("kept"))

@@ -9,7 +9,7 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, DoubleType, FloatType, StructType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, FloatType, StructType
 
 
 def arrow_schema(schema: StructType | str) -> pa.Schema:
@@ -39,8 +39,25 @@ def vector_values(rows: DataFrame, name: str) -> Column:
     raise TypeError(f"column {name} must hold vectors or arrays of floats, not {kind.simpleString()}")
 
 
+def compact(vectors: Column, kind: DataType) -> Column:
+    """Non-null arrays of floats as plain bytes, which Spark hands to Python several times faster. `to_matrix` reads both."""
+    if not isinstance(kind, ArrayType):
+        return vectors
+
+    @F.arrow_udf("binary")
+    def as_bytes(lists: pa.Array) -> pa.Array:
+        values = lists.flatten().to_numpy()
+        offsets = np.r_[0, np.cumsum(lists.value_lengths()) * values.itemsize].astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+    return as_bytes(vectors)
+
+
 def to_matrix(vectors: pa.Array, dimension: int) -> np.ndarray:
     """One row of doubles per vector. Every vector must have `dimension` entries."""
+    if pa.types.is_binary(vectors.type) or pa.types.is_large_binary(vectors.type):
+        cells = np.frombuffer(b"".join(vectors.to_numpy(zero_copy_only=False)), f"f{len(vectors[0].as_py()) // dimension}")
+        return cells.reshape(len(vectors), dimension).astype(np.float64, copy=False)
     sparse_form = pa.types.is_struct(vectors.type)
     lists = vectors.field("values") if sparse_form else vectors
     values = lists.flatten().to_numpy(zero_copy_only=False).astype(np.float64, copy=False)

@@ -6,6 +6,7 @@ Tags are the non-empty pieces of `tags_lastfm` between semicolons, untrimmed and
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyweave.functions.aggregates import weighted_mean
 from tallyweave.jobs import catalog
 from tallyweave.jobs.catalog import ARTIST, FEATURED_COUNTRY, FEATURED_TAG, LISTENERS, PLAYS
 from tallyweave.operators import cooccurrence, tags
@@ -14,6 +15,17 @@ from tallyweave.plans.workspace import new_folder, unique_name
 from tallyweave.sources.delimited import infer_column_types
 from tallyweave.sources.tables import read_table, table_path, write_table
 
+_TOP_COUNTRIES_IN_TOP_TAGS = """
+WITH uses AS (SELECT mbid, country, explode(tags) AS tag FROM {artists}),
+leading_tags AS (SELECT tag FROM uses GROUP BY tag ORDER BY count(*) DESC, tag LIMIT 10)
+SELECT country, count(DISTINCT mbid) AS n_artists
+FROM uses
+WHERE country IS NOT NULL AND tag IN (SELECT tag FROM leading_tags)
+GROUP BY country
+ORDER BY n_artists DESC, country
+LIMIT 10
+"""
+
 
 def artist_table_load(spark: SparkSession, folder: str) -> DataFrame:
     """The typed artist table after loading the export by plain splitting at commas."""
@@ -83,6 +95,22 @@ def top_tags_per_country(spark: SparkSession, folder: str) -> DataFrame:
     return tags.top_tags_per_group(_artists(spark, folder).where("country IS NOT NULL"), ["country"])
 
 
+def top_countries_in_top_tags(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten countries with most artists that carry any of the ten most frequent tags, asked in plain SQL."""
+    return spark.sql(_TOP_COUNTRIES_IN_TOP_TAGS, artists=_artists(spark, folder))
+
+
+def country_audiences(spark: SparkSession, folder: str) -> DataFrame:
+    """Per country: its catalog rows, distinct artists, largest audience, and how often a listener plays an artist."""
+    artists = _artists(spark, folder).where("country IS NOT NULL")
+    return artists.groupBy("country").agg(
+        F.count("*").alias("n_rows"),
+        F.count_distinct("mbid").alias("n_artists"),
+        F.max(LISTENERS).alias("max_listeners"),
+        weighted_mean(F.try_divide(PLAYS, LISTENERS), weight=LISTENERS).alias("plays_per_listener"),
+    )
+
+
 def artist_tag_rows(spark: SparkSession, folder: str) -> DataFrame:
     """A stored table with one row per tag occurrence."""
     return write_table(tags.explode_tags(_artists(spark, folder), "mbid", ARTIST, LISTENERS), new_folder(spark, "tags"))

@@ -114,6 +114,18 @@ SELECT country, CAST(row_number() OVER (PARTITION BY country ORDER BY tag_count
 FROM (SELECT country_lastfm AS country, tag, count(*) AS tag_count FROM tagged WHERE country <> '' GROUP BY ALL)
 QUALIFY place <= 10"""
 
+TOP_COUNTRIES_IN_TOP_TAGS = f"""
+WITH {tag_rows()}
+SELECT country_lastfm AS country, count(DISTINCT mbid) AS n_artists FROM tagged JOIN leading_tags USING (tag)
+WHERE country <> '' GROUP BY country ORDER BY n_artists DESC, country LIMIT 10"""
+
+COUNTRY_AUDIENCES = """
+SELECT country_lastfm AS country, count(*) AS n_rows, count(DISTINCT mbid) AS n_artists,
+    max(listeners_lastfm) AS max_listeners,
+    sum(scrobbles_lastfm) FILTER (listeners_lastfm <> 0)
+        / nullif(sum(listeners_lastfm) FILTER (scrobbles_lastfm IS NOT NULL), 0) AS plays_per_listener
+FROM artists WHERE country <> '' GROUP BY country"""
+
 ARTIST_TAG_ROWS = f"WITH {tag_rows()} SELECT mbid, artist_lastfm, listeners_lastfm, tag_no, tag FROM tagged"
 
 TRIMMED_TAG_STATISTICS = """

@@ -46,14 +46,12 @@ def feature_column_moments(spark: SparkSession, folder: str) -> DataFrame:
 
 def linreg_fit(spark: SparkSession, folder: str) -> DataFrame:
     """The bias (term 0) and the weights that gradient descent reaches."""
-    summary = summarize(_examples(spark, folder), WIDTH)
-    return _terms(spark, summary and GradientDescent().fit(summary))
+    return _terms(spark, GradientDescent().fit_rows(_examples(spark, folder), WIDTH))
 
 
 def linreg_fit_shrink(spark: SparkSession, folder: str) -> DataFrame:
     """`linreg_fit` with the weights divided by the row count at every step."""
-    summary = summarize(_examples(spark, folder), WIDTH)
-    return _terms(spark, summary and GradientDescent(shrink=True).fit(summary))
+    return _terms(spark, GradientDescent(shrink=True).fit_rows(_examples(spark, folder), WIDTH))
 
 
 def linreg_fit_to_convergence(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,13 +10,20 @@ from tallyweave.functions.draws import in_sample, split_label
 from tallyweave.functions.text import ascii_words, unicode_words
 from tallyweave.functions.vectors import sparse_entries
 from tallyweave.jobs import ratings
-from tallyweave.jobs.reviews import distinct_reviews, import_reviews, index_reviews, worded_reviews
+from tallyweave.jobs.reviews import (
+    build_tfidf_matrix,
+    distinct_reviews,
+    import_reviews,
+    index_reviews,
+    review_corpus,
+    worded_reviews,
+)
 from tallyweave.operators import tfidf
 from tallyweave.operators.hashed_tfidf import fit_hashed_tfidf, hashed_counts
 from tallyweave.operators.moments import summarize
 from tallyweave.operators.similar_texts import find_partners
 from tallyweave.operators.tfidf import Vocabulary
-from tallyweave.plans.workspace import new_folder
+from tallyweave.plans.workspace import checkpoint, new_folder
 from tallyweave.sources.tables import read_table, spread, table_path
 
 SEARCH_TEXT = "quiet clean room"
@@ -54,6 +61,11 @@ def word_document_frequency(spark: SparkSession, folder: str) -> DataFrame:
     return tfidf.word_weights(_worded(spark, folder))
 
 
+def top_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100 most widespread words with their document frequencies and weights."""
+    return tfidf.most_widespread(word_document_frequency(spark, folder))
+
+
 def approx_top_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     """About the 100 most widespread words, with document frequencies within 5%."""
     return tfidf.estimate_most_widespread(_worded(spark, folder))
@@ -61,32 +73,37 @@ def approx_top_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
 
 def tfidf_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The TF-IDF of the 100 most widespread words in every review, one row per review and word."""
-    reviews = _worded(spark, folder)
+    reviews = _corpus(spark, folder)
     return Vocabulary.learn(reviews).scores(reviews, "review_id")
 
 
 def tfidf_binary_scores(spark: SparkSession, folder: str) -> DataFrame:
     """`tfidf_scores` by presence alone: a word scores its inverse document frequency however often it occurs."""
-    reviews = _worded(spark, folder)
+    reviews = _corpus(spark, folder)
     return Vocabulary.learn(reviews).scores(reviews, "review_id", binary=True)
 
 
 def tfidf_matrix_named_columns(spark: SparkSession, folder: str) -> DataFrame:
     """`tfidf_scores` with one row per review and one column per word, named after it."""
-    reviews = _worded(spark, folder)
-    return Vocabulary.learn(reviews).matrix(reviews, "review_id")
+    return build_tfidf_matrix(spark, table_path(folder, "reviews"), new_folder(spark, "tfidf_matrix"))
+
+
+def hotel_word_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per hotel and one column per widespread word, with the word's highest TF-IDF in the hotel's reviews."""
+    reviews = review_corpus(read_table(spark, folder, "reviews"), "hotel_id")
+    return Vocabulary.learn(reviews).group_matrix(reviews, "hotel_id")
 
 
 def tfidf_unicode_words(spark: SparkSession, folder: str) -> DataFrame:
     """The TF-IDF of the 100 most widespread words in long documents, keeping words of any script."""
     texts = spread(read_table(spark, folder, "documents").select("doc_id", "text"), "doc_id")
-    documents = texts.withColumn("words", unicode_words("text"))
+    documents = checkpoint(texts.select("doc_id", unicode_words("text").alias("words")))
     return Vocabulary.learn(documents).scores(documents, "doc_id")
 
 
 def review_keywords(spark: SparkSession, folder: str) -> DataFrame:
     """Each review's five most telling words, out of the full vocabulary."""
-    return tfidf.keywords(_worded(spark, folder), "review_id").drop("tf")
+    return tfidf.keywords(_corpus(spark, folder), "review_id").drop("tf")
 
 
 def hotel_keywords(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,12 +113,12 @@ def hotel_keywords(spark: SparkSession, folder: str) -> DataFrame:
 
 def review_search(spark: SparkSession, folder: str) -> DataFrame:
     """The ten reviews closest to the search text."""
-    return tfidf.search(_worded(spark, folder), "review_id", ascii_words(F.lit(SEARCH_TEXT)))
+    return tfidf.search(_corpus(spark, folder), "review_id", ascii_words(F.lit(SEARCH_TEXT)))
 
 
 def similar_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """For nearly every review that has one, another review with a TF-IDF cosine above 0.8."""
-    return find_partners(_worded(spark, folder), "review_id")
+    return find_partners(_corpus(spark, folder), "review_id")
 
 
 def hashed_term_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,3 +165,7 @@ def _texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def _worded(spark: SparkSession, folder: str) -> DataFrame:
     return worded_reviews(read_table(spark, folder, "reviews"))
+
+
+def _corpus(spark: SparkSession, folder: str) -> DataFrame:
+    return review_corpus(read_table(spark, folder, "reviews"))

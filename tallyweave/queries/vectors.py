@@ -6,12 +6,21 @@ Unless said otherwise, vectors that are all zero, not finite or of another lengt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyweave.functions.draws import split_label
-from tallyweave.functions.vectors import is_finite_vector, nonzeros, norm, vector_status
-from tallyweave.jobs.vectors import index_vectors, sign_vectors
+from tallyweave.functions.vectors import (
+    cosine_distance,
+    hash_distance,
+    is_finite_vector,
+    nonzeros,
+    norm,
+    scaled_distance,
+    vector_status,
+)
+from tallyweave.jobs.vectors import index_vectors, search_index, sign_vectors
 from tallyweave.operators import similarity
 from tallyweave.operators.hyperplanes import Hyperplanes
+from tallyweave.operators.lsh import CosineLSH
 from tallyweave.operators.neighbors import grid_search, predict_from_neighbors
+from tallyweave.operators.sampling import random_split
 from tallyweave.plans.workspace import new_folder
 from tallyweave.sources.tables import read_table, table_path
 
@@ -50,6 +59,26 @@ def lsh_bucket_index(spark: SparkSession, folder: str) -> DataFrame:
     return index_vectors(spark, table_path(folder, "review_vectors"), new_folder(spark, "lsh_index"), dimension=DIMENSION)
 
 
+def lsh_index_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Each search key's ten nearest vectors, found by building that index and looking the keys up in it."""
+    vectors, index = table_path(folder, "review_vectors"), new_folder(spark, "lsh_index")
+    index_vectors(spark, vectors, index, dimension=DIMENSION)
+    return search_index(spark, index, vectors, table_path(folder, "probe_vectors"))
+
+
+def lsh_match_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The hashed matches of the search keys within 0.7 on five planes, each measured by all three distances."""
+    vectors, probes = read_table(spark, folder, "review_vectors"), read_table(spark, folder, "probe_vectors")
+    model = CosineLSH(numHashTables=5, dimension=DIMENSION, handleInvalid="skip").fit(vectors)
+    return model.approxSimilarityJoin(model.transform(vectors), model.transform(probes), MAX_DISTANCE).select(
+        "datasetB.probe_id",
+        "datasetA.vec_id",
+        cosine_distance("datasetA.features", "datasetB.features").alias("cosine_distance"),
+        scaled_distance("datasetA.features", "datasetB.features").alias("scaled_distance"),
+        hash_distance("datasetA.signature", "datasetB.signature").alias("hash_distance"),
+    )
+
+
 def lsh_similarity_join(spark: SparkSession, folder: str) -> DataFrame:
     """The train and test vectors that agree on one of three planes and lie within a cosine distance of 0.7."""
     return similarity.similarity_join(*_named_sides(spark, folder), _planes(3), MAX_DISTANCE)
@@ -93,16 +122,22 @@ def lsh_recall_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def neighbor_rating_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Each test vector's rating, predicted as the cosine-weighted mean of all its hashed train neighbours."""
-    train, test = _split(_vectors(spark, folder).where("rating IS NOT NULL"))
+    train, test = random_split(_vectors(spark, folder).where("rating IS NOT NULL"), "vec_id")
     return predict_from_neighbors(train, test, "vec_id", "rating", _planes(5), MAX_DISTANCE)
 
 
 def lsh_grid_search(spark: SparkSession, folder: str) -> DataFrame:
     """Coverage and error of neighbour prediction under four settings, and which is best."""
-    train, test = _split(_vectors(spark, folder).where("rating IS NOT NULL"))
+    train, test = random_split(_vectors(spark, folder).where("rating IS NOT NULL"), "vec_id")
     return grid_search(train, test, "vec_id", "rating", _planes(5)).drop("n_test", "n_predicted")
 
 
+def lsh_banded_grid_search(spark: SparkSession, folder: str) -> DataFrame:
+    """`lsh_grid_search` over 8 and 16 tables of 12 bits, which compare few enough pairs for very large tables."""
+    train, test = random_split(_vectors(spark, folder).where("rating IS NOT NULL"), "vec_id")
+    return grid_search(train, test, "vec_id", "rating", _planes(16, 12), tables=(8, 16)).drop("n_test", "n_predicted")
+
+
 def _vectors(spark: SparkSession, folder: str) -> DataFrame:
     return similarity.usable_vectors(read_table(spark, folder, "review_vectors"), DIMENSION)
 
@@ -115,13 +150,8 @@ def _planes(tables: int, bits: int = 1) -> Hyperplanes:
     return Hyperplanes.draw(DIMENSION, tables, bits)
 
 
-def _split(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
-    is_train = split_label("vec_id") == "train"
-    return vectors.where(is_train), vectors.where(~is_train)
-
-
 def _named_sides(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    train, test = _split(_vectors(spark, folder))
+    train, test = random_split(_vectors(spark, folder), "vec_id")
     return train.selectExpr("vec_id AS train_id", "features"), test.selectExpr("vec_id AS test_id", "features")
 
 

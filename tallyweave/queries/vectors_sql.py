@@ -7,19 +7,23 @@ DISTANCE = """CASE
     WHEN 1 - list_dot_product(a.v, b.v) / (a.norm * b.norm) < 1e-12 THEN 0
     ELSE 1 - list_dot_product(a.v, b.v) / (a.norm * b.norm)
 END"""
+_SCALED_DISTANCE = "1 - list_dot_product(a.v, b.v) / a.norm * b.norm"
 
 
 def signed_vectors(planes: int, keep_zero: bool = False) -> str:
     """The tables `vectors` and `probes`, with each vector `v`, its `norm`, and its `signs` as a text of 0s and 1s."""
 
-    def signed(table: str) -> str:
+    def signed(table: str, key: str) -> str:
         return f"""MATERIALIZED (
     WITH finite AS MATERIALIZED (
         SELECT * EXCLUDE (features), CAST(features AS DOUBLE[]) AS v FROM {table} WHERE {finite_list("features", 128)}
     )
-    SELECT finite.*, sqrt(list_dot_product(v, v)) AS norm,
-        string_agg(CASE WHEN list_dot_product(v, normal) >= 0 THEN '1' ELSE '0' END, '' ORDER BY p) AS signs
-    FROM finite, planes WHERE {keep_zero} OR list_dot_product(v, v) > 0 GROUP BY ALL
+    SELECT *, sqrt(list_dot_product(v, v)) AS norm
+    FROM finite JOIN (
+        SELECT {key}, string_agg(CASE WHEN list_dot_product(v, normal) >= 0 THEN '1' ELSE '0' END, '' ORDER BY p) AS signs
+        FROM finite, planes GROUP BY {key}
+    ) USING ({key})
+    WHERE {keep_zero} OR norm > 0
 )"""
 
     return f"""
@@ -27,8 +31,8 @@ planes AS MATERIALIZED (
     SELECT p, [CASE WHEN md5('1337:' || p || ':' || j) >= '8' THEN 1e0 ELSE -1e0 END FOR j IN range(128)] AS normal
     FROM range({planes}) t(p)
 ),
-vectors AS {signed("review_vectors")},
-probes AS {signed("probe_vectors")}"""
+vectors AS {signed("review_vectors", "vec_id")},
+probes AS {signed("probe_vectors", "probe_id")}"""
 
 
 def collide(tables: int, bits: int = 1) -> str:
@@ -37,9 +41,9 @@ def collide(tables: int, bits: int = 1) -> str:
     return "(" + " OR ".join(f"a.signs{span} = b.signs{span}" for span in spans) + ")"
 
 
-def _nearest(condition: str) -> str:
+def _nearest(planes: int, condition: str) -> str:
     return f"""
-WITH {signed_vectors(3)}
+WITH {signed_vectors(planes)}
 SELECT probe_id, CAST(row_number() OVER w AS INT) AS place, vec_id, distance
 FROM (SELECT probe_id, vec_id, {DISTANCE} AS distance FROM vectors a, probes b WHERE {condition})
 WINDOW w AS (PARTITION BY probe_id ORDER BY round(distance, 9), vec_id)
@@ -53,22 +57,30 @@ SELECT a.vec_id AS train_id, b.vec_id AS test_id, {distance} AS distance FROM ve
 WHERE {is_train("a.vec_id")} AND NOT {is_train("b.vec_id")} AND {collide(3)} AND distance < 0.7"""
 
 
-def _predictions(tables: int, threshold: float) -> str:
+def _predictions(tables: int, bits: int, threshold: float) -> str:
     return f"""
 SELECT vec_id, rating, count(*) AS num_neighbors, sum((1 - distance) * vote) / sum(1 - distance) AS prediction
 FROM (
     SELECT b.vec_id, b.rating, a.rating AS vote, {DISTANCE} AS distance FROM vectors a, vectors b
-    WHERE {is_train("a.vec_id")} AND NOT {is_train("b.vec_id")} AND {collide(tables)}
+    WHERE {is_train("a.vec_id")} AND NOT {is_train("b.vec_id")} AND {collide(tables, bits)}
 )
 WHERE distance < {threshold} AND rating IS NOT NULL AND vote IS NOT NULL GROUP BY ALL"""
 
 
-def _grid_point(tables: int, threshold: float) -> str:
+def _grid_point(tables: int, bits: int, threshold: float) -> str:
     tested = f"SELECT nullif(count(rating), 0) FROM vectors WHERE NOT {is_train('vec_id')}"
     return f"""
 SELECT {tables} AS num_tables, {threshold}e0 AS threshold, coalesce(count(*) / ({tested}), 0) AS coverage,
     avg(num_neighbors) AS avg_neighbors, sqrt(avg(pow(prediction - rating, 2))) AS rmse
-FROM ({_predictions(tables, threshold)})"""
+FROM ({_predictions(tables, bits, threshold)})"""
+
+
+def _grid(table_counts: tuple[int, ...], bits: int) -> str:
+    points = (_grid_point(tables, bits, threshold) for tables in table_counts for threshold in (0.7, 0.8))
+    return f"""
+WITH {signed_vectors(max(table_counts) * bits)}, grid AS ({" UNION ALL ".join(points)})
+SELECT *, rmse IS NOT NULL AND row_number() OVER (ORDER BY round(rmse, 9), num_tables, threshold) = 1 AS is_best
+FROM grid"""
 
 
 def _recall(tables: int, bits: int) -> str:
@@ -113,7 +125,7 @@ FROM vectors, range(16) numbers(t) GROUP BY 1, 2"""
 
 LSH_SIMILARITY_JOIN = _train_test_join(DISTANCE)
 
-LSH_JOIN_SCALED_DISTANCE = _train_test_join("1 - list_dot_product(a.v, b.v) / a.norm * b.norm")
+LSH_JOIN_SCALED_DISTANCE = _train_test_join(_SCALED_DISTANCE)
 
 LSH_BANDED_SELF_JOIN = f"""
 WITH {signed_vectors(192)},
@@ -123,21 +135,27 @@ SELECT id_a, id_b, {DISTANCE} AS distance
 FROM pairs JOIN vectors a ON a.vec_id = id_a JOIN vectors b ON b.vec_id = id_b
 WHERE distance < 0.7"""
 
-LSH_NEAREST_NEIGHBORS = _nearest(collide(3))
+LSH_NEAREST_NEIGHBORS = _nearest(3, collide(3))
 
-EXACT_NEAREST_NEIGHBORS = _nearest("true")
+LSH_INDEX_SEARCH = _nearest(192, collide(16, 12))
+
+EXACT_NEAREST_NEIGHBORS = _nearest(1, "true")
 
 LSH_RECALL_REPORT = f"WITH {signed_vectors(256)}" + " UNION ALL ".join(
     _recall(tables, bits) for tables, bits in [(3, 1), (5, 1), (16, 6), (32, 8)]
 )
 
-NEIGHBOR_RATING_PREDICTIONS = f"WITH {signed_vectors(5)} {_predictions(5, 0.7)}"
+NEIGHBOR_RATING_PREDICTIONS = f"WITH {signed_vectors(5)} {_predictions(5, 1, 0.7)}"
 
-LSH_GRID_SEARCH = f"""
-WITH {signed_vectors(5)},
-grid AS ({" UNION ALL ".join(_grid_point(tables, threshold) for tables in (3, 5) for threshold in (0.7, 0.8))})
-SELECT *, rmse IS NOT NULL AND row_number() OVER (ORDER BY round(rmse, 9), num_tables, threshold) = 1 AS is_best
-FROM grid"""
+LSH_GRID_SEARCH = _grid((3, 5), bits=1)
+
+LSH_BANDED_GRID_SEARCH = _grid((8, 16), bits=12)
+
+LSH_MATCH_AUDIT = f"""
+WITH {signed_vectors(5)}
+SELECT probe_id, vec_id, {DISTANCE} AS cosine_distance, {_SCALED_DISTANCE} AS scaled_distance,
+    hamming(a.signs, b.signs) / 5 AS hash_distance
+FROM vectors a, probes b WHERE {collide(5)} AND cosine_distance < 0.7"""
 
 NEAR_VECTOR_PAIRS = f"""
 WITH {signed_vectors(1)}

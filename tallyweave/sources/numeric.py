@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyweave.functions.numbers import matching, parse_decimal, parse_decimals
 from tallyweave.functions.vectors import is_finite_vector
 from tallyweave.operators.ordering import number_rows
+from tallyweave.plans.generators import with_column_once
 
 _LINE_ORDER = ["file_name", "line_id"]
 
@@ -15,7 +16,7 @@ def parse_numbers(lines: DataFrame, name: str, strict: bool = False) -> DataFram
     number = parse_decimal("line")
     if strict:
         number = F.coalesce(number, F.raise_error(F.format_string("%s: '%s' is not a number", "file_name", "line")))
-    return lines.withColumn(name, number)
+    return with_column_once(lines, name, number)
 
 
 def parse_summaries(lines: DataFrame, require_variance: bool = False) -> DataFrame:
@@ -23,17 +24,16 @@ def parse_summaries(lines: DataFrame, require_variance: bool = False) -> DataFra
 
     A line is dropped unless its count is positive with at most 12 digits and its variance is not negative.
     """
-    split = lines.withColumn("fields", F.regexp_extract_all("line", F.lit(r"[^ \t]+"), 0))
-    parsed = split.withColumns(
-        {
-            "n": matching(F.get("fields", 0), "[0-9]{1,12}").cast("bigint"),
-            "mean": parse_decimal(F.get("fields", 1)),
-            "variance": parse_decimal(F.get("fields", 2)),
-        }
+    split = with_column_once(lines, "fields", F.regexp_extract_all("line", F.lit(r"[^ \t]+"), 0))
+    summary = F.struct(
+        matching(F.get("fields", 0), "[0-9]{1,12}").cast("bigint").alias("n"),
+        parse_decimal(F.get("fields", 1)).alias("mean"),
+        parse_decimal(F.get("fields", 2)).alias("variance"),
     )
+    parsed = with_column_once(split, "summary", summary).select("*", "summary.*")
     complete = F.expr("size(fields) = 3 AND variance >= 0")
     shaped = complete if require_variance else complete | F.expr("size(fields) = 2")
-    return parsed.where("n > 0 AND mean IS NOT NULL").where(shaped).drop("line", "fields")
+    return parsed.where("n > 0 AND mean IS NOT NULL").where(shaped).drop("line", "fields", "summary")
 
 
 def parse_matrix(lines: DataFrame, width: int) -> DataFrame:
