@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweave.plans.batches import small_table
-from tallyweave.plans.joins import join_null_safe
 from tallyweave.plans.workspace import checkpoint
 
 _BLOCK_BITS = 16
@@ -37,7 +36,8 @@ def number_rows(
     placed = blocked.withColumn(name, F.row_number().over(Window.partitionBy(*block).orderBy(key)))
     offsets = _block_offsets(blocked, by, leading)
     number = F.col("_before") + F.col(name) + (start - 1)
-    return placed.join(offsets, block).select(*rows.columns, number.alias(name))
+    # The window has already partitioned the rows by block, so only the offsets move for this join.
+    return placed.join(offsets.hint("shuffle_hash"), block).select(*rows.columns, number.alias(name))
 
 
 def ordered_split(rows: DataFrame, key: str, train_fraction: float = 0.8) -> DataFrame:
@@ -97,7 +97,7 @@ def _block_offsets(blocked: DataFrame, by: Sequence[str], leading: Sequence[str]
         .select(*region, _rows_before(by, [*leading, "_region"]).alias("_before_region"))
     )
     within_region = blocks.withColumn("_before", _rows_before(region, ["_block"]))
-    return join_null_safe(within_region, regions, region).select(
+    return within_region.join(regions.hint("shuffle_hash"), region).select(
         *by, *leading, "_block", "_rows", F.expr("_before + _before_region AS _before")
     )
 

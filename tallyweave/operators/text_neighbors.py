@@ -8,7 +8,7 @@ whole pool follows from two sums per pool and word, and no pair of texts is ever
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyweave.functions.text import smooth_idf
@@ -47,7 +47,7 @@ def estimate_labels(train: DataFrame, test: DataFrame, key: str, label: str, tel
         )
     )
     weighted = F.expr("try_divide(sum(value * labelled_mass), sum(value * mass))")
-    prediction = F.least(F.greatest(F.coalesce(weighted, F.lit(mean)), F.lit(lowest)), F.lit(highest))
+    prediction = _clamped(F.coalesce(weighted, F.lit(mean)), lowest, highest)
     # There are at most `bands` * `telling_words`^2 pool rows. All of a pool's texts hold its anchor word.
     return (
         _pool_entries(test, telling, bands)
@@ -79,7 +79,11 @@ def _pool_entries(texts: DataFrame, telling: Sequence[Row], bands: int) -> DataF
     own_leans = F.transform("features.indices", lambda slot: F.get(F.lit(leans), slot))
     mass = F.aggregate("features.values", F.lit(0.0), lambda total, value: total + value)
     lean = F.try_divide(dot("features.values", own_leans), mass)
-    band = F.coalesce(F.width_bucket(lean, F.lit(min(leans)), F.lit(max(leans)), bands), F.lit(0))
+    band = _clamped(F.width_bucket(lean, F.lit(min(leans)), F.lit(max(leans)), bands), 1, bands)
     pooled = with_column_once(vectors, "band", band).withColumn("anchor", F.get("features.indices", 0))
     entries = F.inline_outer(F.arrays_zip("features.indices", "features.values"))
     return pooled.select("*", entries.alias("slot", "value"))
+
+
+def _clamped(value: Column, lowest: float, highest: float) -> Column:
+    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))

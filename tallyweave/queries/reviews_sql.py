@@ -56,6 +56,9 @@ TOP_VOCABULARY = f"WITH {weighted_words()} SELECT * FROM vocabulary"
 TFIDF_SCORES = f"""
 WITH {weighted_words()} SELECT review_id, word, tf * idf AS tf_idf FROM counts JOIN vocabulary USING (word)"""
 
+HOTEL_WORD_PEAKS = f"""
+SELECT hotel_id, word, max(tf_idf) AS tf_idf FROM ({TFIDF_SCORES}) JOIN reviews USING (review_id) GROUP BY ALL"""
+
 TFIDF_BINARY_SCORES = f"""
 WITH {weighted_words()} SELECT review_id, word, idf AS tf_idf FROM counts JOIN vocabulary USING (word)"""
 

@@ -1,5 +1,7 @@
 """Comparing results with DuckDB and with hand-worked rows."""
 
+import contextlib
+import io
 import math
 import os
 from collections.abc import Iterable, Sequence
@@ -23,6 +25,13 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def tuples(table: pa.Table | DataFrame) -> list[tuple]:
     """The rows as plain tuples."""
     table = table.toArrow() if isinstance(table, DataFrame) else table

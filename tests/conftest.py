@@ -3,8 +3,8 @@ import pytest
 from tallyweave.operators.comparison import BLOCK_SETTING
 from tallyweave.plans import joins
 from tallyweave.session import build_session
-
-pytest.register_assert_rewrite("tests.compare")
+from tests.compare import data_folder
+from tests.odd_tables import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -22,6 +22,12 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def tables(request, tmp_path_factory):
+    """A data folder: once with generated tables, and once with small hand-built ones full of awkward rows."""
+    return write_tables(tmp_path_factory.mktemp("odd")) if request.param == "odd" else data_folder(request.param)
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

@@ -17,7 +17,7 @@ from tallyweave.queries import (
     vectors,
     vectors_sql,
 )
-from tests.compare import assert_same_table, data_folder, run_sql
+from tests.compare import assert_same_table, data_folder, plan_of, run_sql
 from tests.odd_tables import write_tables
 
 MODULES = {prices: prices_sql, catalog: catalog_sql, reviews: reviews_sql, regression: regression_sql, vectors: vectors_sql}
@@ -40,7 +40,6 @@ def folder(request, tmp_path_factory):
 def test_query(spark, folder, query, sql):
     result = query(spark, folder)
     rows = result.toArrow()
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan_of(result))
     if sql is not None:
         assert_same_table(rows, run_sql(sql, folder))
