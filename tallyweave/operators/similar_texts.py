@@ -22,7 +22,10 @@ from tallyweave.plans.joins import Lookup, join_many
 from tallyweave.plans.workspace import checkpoint
 
 # An odd 64-bit constant (2^64 over the golden ratio) for combining hashes.
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
+_MIXER = np.uint64(0x9E3779B97F4A7C15).view(np.int64)
+# Words share this many random distances per draw, and this many tags.
+_LANES, _TAGS = 1 << 14, 1 << 12
+_TICKS_PER_LOG = 1 << 12
 # Each further draw in a band makes chance agreements at least about this many times rarer.
 _CHANCE_FACTOR = 16
 
@@ -78,20 +81,29 @@ def _bucket_mates(vectors: DataFrame, draws: int, bands: int, seed: int) -> Data
 
 
 def _draw_bands(terms: pa.Array, weights: pa.Array, draws: int, bands: int, seed: int) -> np.ndarray:
-    """One key per document and band. A draw is a race in which each word runs at the speed of its squared weight."""
-    runners = terms.flatten().to_numpy().view(np.uint64) >> 32
-    lanes = (runners & 0xFFFF).astype(np.intp)
-    slowness = (weights.flatten().to_numpy() ** -2).astype(np.float32)
+    """One key per document and band.
+
+    A draw is a race in which each word covers a random distance at the speed of its squared weight. Times are kept
+    as integer logarithms with a tag of the word in the lowest bits, so that their minimum also names the winner.
+    """
+
+    def ticks(times: np.ndarray) -> np.ndarray:
+        return (np.log(times) * _TICKS_PER_LOG).astype(np.int32) * _TAGS
+
+    lanes = terms.flatten().to_numpy() % _LANES
+    handicaps = ticks(weights.flatten().to_numpy() ** -2)
     lengths = terms.value_lengths().to_numpy()
     starts = np.cumsum(lengths) - lengths
+    tags = np.arange(_LANES, dtype=np.int32) % _TAGS
     random = np.random.default_rng(seed)
-    keys = np.tile(np.arange(bands, dtype=np.uint64), (len(terms), 1))
-    for draw in range(bands * draws):
-        times = random.standard_exponential(0x10000, np.float32)[lanes] * slowness
-        # Positive floats order like their bits, so the minimum of time and runner packed together names the winner.
-        winners = np.minimum.reduceat(times.view(np.uint32).astype(np.uint64) << 32 | runners, starts) & 0xFFFFFFFF
-        keys[:, draw // draws] = keys[:, draw // draws] * _MIXER + winners
-    return keys.view(np.int64)
+
+    keys = np.repeat(np.arange(bands, dtype=np.int64)[:, None], len(terms), axis=1)
+    times = np.empty_like(handicaps)
+    for band in np.arange(bands).repeat(draws):
+        (ticks(random.standard_exponential(_LANES)) + tags).take(lanes, out=times, mode="clip")
+        times += handicaps
+        keys[band] = keys[band] * _MIXER + np.minimum.reduceat(times, starts) % _TAGS
+    return keys.T
 
 
 def _confirm(candidates: DataFrame, vectors: Lookup, min_similarity: float) -> DataFrame:
@@ -115,7 +127,7 @@ def _sparse_cosines(terms_a: pa.Array, weights_a: pa.Array, terms_b: pa.Array, w
     def entries(terms: pa.Array, weights: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         pairs = np.repeat(np.arange(len(terms)), terms.value_lengths().to_numpy())
         values = weights.flatten().to_numpy()
-        keys = terms.flatten().to_numpy().view(np.uint64) + pairs.astype(np.uint64) * _MIXER
+        keys = terms.flatten().to_numpy() + pairs * _MIXER
         return pairs, keys, values / np.sqrt(np.bincount(pairs, values * values))[pairs]
 
     pairs, keys_a, values_a = entries(terms_a, weights_a)
