@@ -8,7 +8,7 @@ from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
 
-from tallyweave.jobs import catalog, prices, ratings, regression, reviews, vectors
+from tallyweave.jobs import catalog, prices, ratings, regression, reviews, streams, vectors
 from tallyweave.session import build_session
 
 JOBS = (
@@ -35,6 +35,15 @@ JOBS = (
     vectors.sign_vectors,
     vectors.index_vectors,
     vectors.search_index,
+    streams.follow_feeds,
+    streams.follow_feed_days,
+    streams.follow_tags,
+    streams.follow_vocabulary,
+    streams.follow_review_scores,
+    streams.follow_predictions,
+    streams.follow_model,
+    streams.follow_drift,
+    streams.follow_matches,
 )
 
 
@@ -70,7 +79,8 @@ def _add_arguments(parser: argparse.ArgumentParser, job: Callable[..., DataFrame
             continue
         values = {"type": kind, "nargs": "+" if get_origin(hint) is tuple else None}
         reading = {"action": argparse.BooleanOptionalAction} if kind is bool else values
-        parser.add_argument(f"--{_dashed(parameter.name)}", default=parameter.default, help="default: %(default)s", **reading)
+        option = f"--{_dashed(parameter.name)}"
+        parser.add_argument(option, default=parameter.default, help="default: %(default)s", **reading)
 
 
 def _dashed(name: str) -> str:

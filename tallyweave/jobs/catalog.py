@@ -35,7 +35,8 @@ FEATURED_TAG, FEATURED_COUNTRY = "witch house", "Russia"
 
 def tagged(artists: DataFrame, trim: bool = False) -> DataFrame:
     """Add the listening service's `tags` as an array, and its `country`, null if empty."""
-    return artists.withColumns({"tags": split_tags("tags_lastfm", trim=trim), "country": F.expr("nullif(country_lastfm, '')")})
+    country = F.nullif("country_lastfm", F.lit(""))
+    return artists.withColumns({"tags": split_tags("tags_lastfm", trim=trim), "country": country})
 
 
 def load_artists(spark: SparkSession, source_path: str, table: str, location: str | None = None) -> DataFrame:

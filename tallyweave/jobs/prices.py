@@ -84,7 +84,8 @@ class FeedStatistics:
 
     def merge_arrivals(self, price_lines: DataFrame, until: datetime) -> None:
         """Add the lines whose `arrived_at` lies after the last merge and no later than `until`."""
-        since = max((datetime.fromisoformat(label) for label in self._table.labels() if label != _HISTORY), default=None)
+        merged = (datetime.fromisoformat(label) for label in self._table.labels() if label != _HISTORY)
+        since = max(merged, default=None)
         if since is not None and until <= since:
             return
 

@@ -102,7 +102,7 @@ def train_resumably(
 
 
 def predict_table(spark: SparkSession, table_path: str, models_path: str, output_folder: str, width: int) -> DataFrame:
-    """Score a Parquet table with the newest saved model of `width` weights, writing `row_id` and `prediction` as CSV."""
+    """Score a Parquet table with the newest saved model of `width` weights; write `row_id` and `prediction` as CSV."""
     scored = score_with_newest(spark.read.parquet(table_path), spark.read.parquet(models_path), width)
     write_csv(scored.select("row_id", "prediction"), output_folder)
     return scored.select("row_id", "model_id", "prediction")

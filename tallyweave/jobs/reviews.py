@@ -6,6 +6,7 @@ from pyspark.sql.types import DoubleType, StringType, StructType
 
 from tallyweave.functions.numbers import finite_or_null
 from tallyweave.functions.text import ascii_words
+from tallyweave.operators.copies import drop_copies
 from tallyweave.operators.tfidf import Vocabulary, term_counts
 from tallyweave.plans.workspace import checkpoint
 from tallyweave.sources.delimited import quoted_records, read_csv
@@ -28,8 +29,8 @@ def read_reviews(spark: SparkSession, path: str) -> DataFrame:
 
 
 def distinct_reviews(reviews: DataFrame) -> DataFrame:
-    """Each `review_id` of a table or a stream once; rows that share one are redeliveries."""
-    return reviews.dropDuplicates(["review_id"])
+    """Each `review_id` once; rows that share one are redeliveries."""
+    return drop_copies(reviews, "review_id")
 
 
 def worded_reviews(reviews: DataFrame) -> DataFrame:

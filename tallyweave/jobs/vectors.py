@@ -44,7 +44,8 @@ def index_vectors(
     model = stage.fit(vectors)
     index = write_table(model.bucketIndex(vectors, "vec_id"), f"{output_folder}/index")
     model.save(f"{output_folder}/model")
-    return index.groupBy("table_no", "bucket").agg(F.count("*").alias("n_vectors"), F.min("vec_id").alias("first_vec_id"))
+    buckets = index.groupBy("table_no", "bucket")
+    return buckets.agg(F.count("*").alias("n_vectors"), F.min("vec_id").alias("first_vec_id"))
 
 
 def search_index(spark: SparkSession, index_folder: str, vectors_path: str, probes_path: str, k: int = 10) -> DataFrame:
@@ -55,7 +56,8 @@ def search_index(spark: SparkSession, index_folder: str, vectors_path: str, prob
     model = CosineLSHModel.load(f"{index_folder}/model")
     probes = usable_vectors(spark.read.parquet(probes_path), model.planes.dimension).select("probe_id", "features")
     wanted = Lookup(model.bucketIndex(probes).distinct(), ["table_no", "bucket"])
-    listed = Lookup(wanted.join(spark.read.parquet(f"{index_folder}/index"), "semi").select("vec_id").distinct(), ["vec_id"])
+    entries = wanted.join(spark.read.parquet(f"{index_folder}/index"), "semi")
+    listed = Lookup(entries.select("vec_id").distinct(), ["vec_id"])
     candidates = listed.join(spark.read.parquet(vectors_path).select("vec_id", "features"), "semi")
     nearest = nearest_neighbors(candidates, "vec_id", probes, "probe_id", model.planes, k)
     return nearest.select("probe_id", "place", "vec_id", "distance")

@@ -62,7 +62,7 @@ class Block:
         return len(self.vectors)
 
     def __getitem__(self, part: slice) -> "Block":
-        return Block(self.columns[part], self.vectors[part], self.norms[part], self.directions[part], self.buckets[part])
+        return Block(**{name: values[part] for name, values in vars(self).items()})
 
     def take(self, positions: np.ndarray) -> dict[str, pa.Array]:
         """The carried columns of the rows at these positions."""
@@ -71,7 +71,7 @@ class Block:
 
 @dataclass(frozen=True)
 class Pairs:
-    """Pairs as positions in the `left` and `right` block, with exact measures and the `table` of their first collision."""
+    """Positions in the `left` and `right` block, the `table` in which they first collide, and exact measures."""
 
     left: np.ndarray
     right: np.ndarray
@@ -197,7 +197,8 @@ def compare(left: DataFrame, right: DataFrame, planes: Hyperplanes, select: Sele
     sides = _hashed(left, "left", planes).unionByName(hashed_right, allowMissingColumns=True)
     by_prefix = planes.bits == 1 and planes.tables <= _MOST_PREFIX_TABLES
     code = _prefix_code(planes) if by_prefix else _bucket_code(right_rows)
-    return map_tiles_between(_in_cells(sides.withColumn("is_left", F.isnotnull("left")), code), block_rows, meet_tile, schema)
+    members = _in_cells(sides.withColumn("is_left", F.isnotnull("left")), code)
+    return map_tiles_between(members, block_rows, meet_tile, schema)
 
 
 def compare_within(

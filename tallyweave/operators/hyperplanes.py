@@ -43,11 +43,9 @@ class Hyperplanes:
         """
         if dimension < 1 or tables < 1 or not 1 <= bits <= MOST_BITS:
             raise ValueError(f"hashing needs a dimension, at least one table, and 1 to {MOST_BITS} bits per table")
-        first_bytes = [
-            [hashlib.md5(f"{seed}:{plane}:{entry}".encode(), usedforsecurity=False).digest()[0] for entry in range(dimension)]
-            for plane in range(tables * bits)
-        ]
-        return cls(np.where(np.array(first_bytes) >= 0x80, 1.0, -1.0), tables, bits)
+        names = (f"{seed}:{plane}:{entry}" for plane in range(tables * bits) for entry in range(dimension))
+        first_bytes = np.array([hashlib.md5(name.encode(), usedforsecurity=False).digest()[0] for name in names])
+        return cls(np.where(first_bytes >= 0x80, 1.0, -1.0).reshape(-1, dimension), tables, bits)
 
     @classmethod
     def for_recall(

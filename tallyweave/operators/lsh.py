@@ -104,7 +104,8 @@ class CosineLSH(Estimator, _CosineLSHParams, DefaultParamsReadable, DefaultParam
         return self._set(seed=value)
 
     def _fit(self, dataset: DataFrame) -> "CosineLSHModel":
-        planes = Hyperplanes.draw(self._dimension_of(dataset), self.getNumHashTables(), self.getBitsPerTable(), self.getSeed())
+        dimension = self._dimension_of(dataset)
+        planes = Hyperplanes.draw(dimension, self.getNumHashTables(), self.getBitsPerTable(), self.getSeed())
         return self._copyValues(CosineLSHModel(planes))
 
     def _dimension_of(self, dataset: DataFrame) -> int:
@@ -137,8 +138,8 @@ class CosineLSHModel(Model, _CosineLSHParams, MLReadable, MLWritable):
         self, datasetA: DataFrame, datasetB: DataFrame, threshold: float, distCol: str = "distCol"
     ) -> DataFrame:
         """The pairs that share a bucket and lie strictly within `threshold`, as structs `datasetA` and `datasetB`."""
-        pairs = similarity_join(self._whole(datasetA, "datasetA"), self._whole(datasetB, "datasetB"), self.planes, threshold)
-        return pairs.withColumnRenamed("distance", distCol)
+        left, right = self._whole(datasetA, "datasetA"), self._whole(datasetB, "datasetB")
+        return similarity_join(left, right, self.planes, threshold).withColumnRenamed("distance", distCol)
 
     def approxNearestNeighbors(
         self, dataset: DataFrame, key: Vector | Sequence[float], numNearestNeighbors: int, distCol: str = "distCol"

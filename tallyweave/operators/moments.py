@@ -58,7 +58,7 @@ def outliers(rows: DataFrame, value: str, by: Sequence[str], deviations: float =
 
 
 def summarize_positions(rows: DataFrame, values: str, width: int) -> DataFrame:
-    """Per `position` (from 0) of arrays of `width` entries, the moments of the finite ones and `n_missing`, the others."""
+    """For each `position` below `width` in an array column, the moments of its finite entries and `n_missing`."""
     entries = rows.select(F.posexplode(values).alias("position", "value")).withColumn("value", finite_or_null("value"))
     summaries = summarize(entries, "value", ["position"], missing="n_missing")
     positions = rows.sparkSession.range(width, numPartitions=1).selectExpr("int(id) AS position")

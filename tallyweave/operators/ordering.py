@@ -28,16 +28,16 @@ def number_rows(
     """Number the rows of each `by` group consecutively from `start`.
 
     The last column of `order` must be an integer that tells apart the rows that agree on the columns before it.
-    None of the columns in `order` and `by` may be null.
+    Rows with a null in `order` or `by` have no place and are dropped.
     """
     *leading, key = order
     block = ["_block", *by, *leading]
-    blocked = _with_block(rows, key)
+    blocked = _with_block(rows, key, *by, *leading)
     placed = blocked.withColumn(name, F.row_number().over(Window.partitionBy(*block).orderBy(key)))
     offsets = _block_offsets(blocked, by, leading)
     number = F.col("_before") + F.col(name) + (start - 1)
-    # The window has already partitioned the rows by block, so only the offsets move for this join.
-    return placed.join(offsets.hint("shuffle_hash"), block).select(*rows.columns, number.alias(name))
+    # The window has already partitioned and sorted the rows by block, so only the offsets move for this join.
+    return placed.join(offsets.hint("merge"), block).select(*rows.columns, number.alias(name))
 
 
 def ordered_split(rows: DataFrame, key: str, train_fraction: float = 0.8) -> DataFrame:
@@ -79,8 +79,10 @@ def _part_by_position(rows: DataFrame, key: str, starts: Callable[[int], list[in
     return sum((F.col(key) >= key_at[position]).cast("int") for position in positions)
 
 
-def _with_block(rows: DataFrame, key: str) -> DataFrame:
-    return rows.withColumn("_block", F.shiftright(key, _BLOCK_BITS))
+def _with_block(rows: DataFrame, key: str, *others: str) -> DataFrame:
+    # Ruling out nulls here keeps Spark from adding a different filter to each branch, so the branches share one scan.
+    complete = rows.where(reduce(operator.and_, map(F.isnotnull, (key, *others))))
+    return complete.withColumn("_block", F.coalesce(F.shiftright(key, _BLOCK_BITS), F.lit(0)))
 
 
 def _block_offsets(blocked: DataFrame, by: Sequence[str], leading: Sequence[str]) -> DataFrame:
@@ -97,7 +99,7 @@ def _block_offsets(blocked: DataFrame, by: Sequence[str], leading: Sequence[str]
         .select(*region, _rows_before(by, [*leading, "_region"]).alias("_before_region"))
     )
     within_region = blocks.withColumn("_before", _rows_before(region, ["_block"]))
-    return within_region.join(regions.hint("shuffle_hash"), region).select(
+    return within_region.join(regions.hint("merge"), region).select(
         *by, *leading, "_block", "_rows", F.expr("_before + _before_region AS _before")
     )
 

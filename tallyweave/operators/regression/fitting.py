@@ -1,7 +1,8 @@
 """Gradient descent and least squares, for one model or one per group."""
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -40,8 +41,9 @@ class GradientDescent:
 
     def attempt(self, summary: Summary, start: LinearModel | None = None) -> LinearModel:
         """Like `fit`, but hands back a diverged model too."""
-        coefficients = np.array([(start or LinearModel.zero(summary.width)).coefficients])
-        return LinearModel.from_coefficients(self._run(summary.factor[None], np.array([summary.n]), coefficients)[0])
+        first = np.array([(start or LinearModel.zero(summary.width)).coefficients])
+        [last] = _descend(summary.factor[None], np.array([summary.n]), first, **asdict(self))
+        return LinearModel.from_coefficients(last)
 
     def fit_rows(self, rows: DataFrame, width: int, widest_summarized: int = 512) -> LinearModel | None:
         """The model for usable rows, if there are any.
@@ -54,54 +56,24 @@ class GradientDescent:
         return None if summary is None else self.fit(summary)
 
     def fit_groups(self, rows: DataFrame, width: int, by: Sequence[str]) -> DataFrame:
-        """One model per group of usable rows: `n`, `weights`, `bias` and `rmse`, the last three null if it diverged."""
+        """One model per group of usable rows: `n`, and `weights`, `bias` and `rmse`, which are null if it diverged."""
         results = StructType.fromDDL("n bigint, weights array<double>, bias double, rmse double")
-
-        def fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                factors, counts = _square_factors(batch["factor"], width + 2), batch["n"].to_numpy()
-                coefficients = self._run(factors, counts, np.zeros((batch.num_rows, width + 1)))
-                errors = batch_rmse(factors, counts, coefficients)
-                diverged = ~(np.isfinite(errors) & np.isfinite(coefficients).all(axis=1))
-                yield (
-                    batch.drop_columns(["factor"])
-                    .append_column("weights", to_lists(coefficients[:, 1:], diverged))
-                    .append_column("bias", pa.array(coefficients[:, 0], mask=diverged))
-                    .append_column("rmse", pa.array(errors, mask=diverged))
-                )
-
-        summaries = summarize_groups(rows, width, by)
-        return summaries.mapInArrow(fit_batches, StructType([*summaries.select(*by).schema, *results]))
+        schema = StructType([*rows.select(*by).schema, *results])
+        return summarize_groups(rows, width, by).mapInArrow(partial(_fit_each, width=width, **asdict(self)), schema)
 
     def _fit_by_passes(self, rows: DataFrame, width: int) -> LinearModel | None:
         examples = checkpoint(rows.select(vector_values(rows, "features").alias("features"), "label"))
+        count = examples.count()
+        if not count:
+            return None
+        [kept] = _kept_shares(np.array([count]), width, self.shrink)
         model = LinearModel.zero(width)
         for _ in range(self.steps):
-            totals = _error_totals(examples, model)
-            if not totals.size:
-                return None
-            count, slopes = totals[:1], totals[1:]
-            kept = self._kept_share(count, width)[0] * model.coefficients
             with np.errstate(over="ignore", invalid="ignore"):
-                model = LinearModel.from_coefficients(kept - 2 * self.rate * slopes / count).require_finite()
+                change = 2 * self.rate * _error_totals(examples, model) / count
+                model = LinearModel.from_coefficients(kept * model.coefficients - change).require_finite()
         return model
 
-    def _run(self, factors: np.ndarray, counts: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
-        """Take all steps for a stack of summaries at once."""
-        kept = self._kept_share(counts, coefficients.shape[1] - 1)
-        with np.errstate(over="ignore", invalid="ignore"):
-            products = factors.transpose(0, 2, 1) @ factors * (2 * self.rate / counts)[:, None, None]
-            curvature, pull = np.ascontiguousarray(products[:, :-1, :-1]), products[:, :-1, -1]
-            for _ in range(self.steps):
-                coefficients = kept * coefficients - (np.einsum("gij,gj->gi", curvature, coefficients) - pull)
-        return coefficients
-
-    def _kept_share(self, counts: np.ndarray, width: int) -> np.ndarray:
-        kept = np.ones((len(counts), width + 1))
-        if self.shrink:
-            kept[:, 1:] /= counts[:, None]
-        return kept
-
 
 def least_squares(summary: Summary) -> LinearModel:
     """A model with the least possible squared error, whatever the features' scales. Constant features get weight 0."""
@@ -117,6 +89,43 @@ def least_squares(summary: Summary) -> LinearModel:
     return LinearModel.from_coefficients([means[-1] - means[1:-1] @ weights, *weights]).require_finite()
 
 
+def _descend(
+    factors: np.ndarray, counts: np.ndarray, coefficients: np.ndarray, steps: int, rate: float, shrink: bool
+) -> np.ndarray:
+    """Take all steps for a stack of summaries at once."""
+    kept = _kept_shares(counts, coefficients.shape[1] - 1, shrink)
+    with np.errstate(over="ignore", invalid="ignore"):
+        products = factors.transpose(0, 2, 1) @ factors * (2 * rate / counts)[:, None, None]
+        curvature, pull = np.ascontiguousarray(products[:, :-1, :-1]), products[:, :-1, -1]
+        for _ in range(steps):
+            coefficients = kept * coefficients - (np.einsum("gij,gj->gi", curvature, coefficients) - pull)
+    return coefficients
+
+
+def _kept_shares(counts: np.ndarray, width: int, shrink: bool) -> np.ndarray:
+    """Per summary, what a step multiplies the previous bias and weights by."""
+    kept = np.ones((len(counts), width + 1))
+    if shrink:
+        kept[:, 1:] /= counts[:, None]
+    return kept
+
+
+def _fit_each(
+    summaries: Iterator[pa.RecordBatch], width: int, steps: int, rate: float, shrink: bool
+) -> Iterator[pa.RecordBatch]:
+    for batch in summaries:
+        factors, counts = _square_factors(batch["factor"], width + 2), batch["n"].to_numpy()
+        coefficients = _descend(factors, counts, np.zeros((batch.num_rows, width + 1)), steps, rate, shrink)
+        errors = batch_rmse(factors, counts, coefficients)
+        diverged = ~(np.isfinite(errors) & np.isfinite(coefficients).all(axis=1))
+        yield (
+            batch.drop_columns(["factor"])
+            .append_column("weights", to_lists(coefficients[:, 1:], diverged))
+            .append_column("bias", pa.array(coefficients[:, 0], mask=diverged))
+            .append_column("rmse", pa.array(errors, mask=diverged))
+        )
+
+
 def _square_factors(factors: pa.Array, size: int) -> np.ndarray:
     """The factors as one stack, with rows of zeros added to the short ones."""
     padded = np.zeros((len(factors), size * size))
@@ -125,15 +134,16 @@ def _square_factors(factors: pa.Array, size: int) -> np.ndarray:
 
 
 def _error_totals(examples: DataFrame, model: LinearModel) -> np.ndarray:
-    """The number of rows, the sum of their errors, and that sum weighted by each feature; empty without rows."""
-    weights = np.array(model.weights)
+    """The sum of the rows' errors, and then that sum weighted by each feature."""
+    weights, bias = np.array(model.weights), model.bias
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(len(weights) + 1)
         for batch in batches:
             features = to_matrix(batch["features"], len(weights))
-            errors = features @ weights + model.bias - batch["label"].to_numpy()
-            totals = np.r_[len(errors), errors.sum(), errors @ features]
-            yield pa.record_batch({"slot": np.arange(len(totals)), "total": totals})
+            errors = features @ weights + bias - batch["label"].to_numpy()
+            totals += np.r_[errors.sum(), errors @ features]
+        yield pa.record_batch({"slot": np.arange(len(totals)), "total": totals})
 
     totals = examples.mapInArrow(add_up, "slot bigint, total double").groupBy("slot").agg(F.sum("total"))
     return np.array([total for _, total in sorted(totals.collect())])

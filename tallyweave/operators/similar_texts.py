@@ -120,7 +120,8 @@ def _confirm(candidates: DataFrame, vectors: Lookup, min_similarity: float) -> D
 
 
 def _best_partner(partners: DataFrame) -> DataFrame:
-    return partners.groupBy("member").agg(F.max(F.struct("similarity", "similar_id")).alias("best")).select("member", "best.*")
+    best = F.max(F.struct("similarity", "similar_id")).alias("best")
+    return partners.groupBy("member").agg(best).select("member", "best.*")
 
 
 def _sparse_cosines(terms_a: pa.Array, weights_a: pa.Array, terms_b: pa.Array, weights_b: pa.Array) -> pa.Array:

@@ -67,7 +67,8 @@ def close_pairs(rows: DataFrame, key: str, planes: Hyperplanes, max_distance: fl
         return _id_pairs(blocks, blocks.closer_than(max_distance), key)
 
     pairs = compare_within(rows.select(key, "features"), planes, select, _id_pair_schema(rows, key))
-    return pairs.where("id_a != id_b").selectExpr("least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b", "distance")
+    different = pairs.where("id_a != id_b")
+    return different.selectExpr("least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b", "distance")
 
 
 def self_join(rows: DataFrame, key: str, planes: Hyperplanes, max_distance: float) -> DataFrame:
@@ -82,7 +83,8 @@ def find_close_pairs(
     rows: DataFrame, key: str, dimension: int, max_distance: float, recall: float = 0.99, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """`close_pairs` with hashing sized to the table. A pair at the limit is found with probability `recall`."""
-    return close_pairs(rows, key, Hyperplanes.for_recall(dimension, rows.count(), max_distance, recall, seed), max_distance)
+    planes = Hyperplanes.for_recall(dimension, rows.count(), max_distance, recall, seed)
+    return close_pairs(rows, key, planes, max_distance)
 
 
 def nearest_neighbors(
@@ -123,14 +125,16 @@ def neighbor_lists(
     def select(blocks: Comparison) -> dict[str, Any]:
         return _id_pairs(blocks, _contenders(blocks, k + 1, max_distance), key)
 
-    pairs = compare_within(searched.select(key, "features"), planes, select, _id_pair_schema(rows, key), both_orders=True)
+    schema = _id_pair_schema(rows, key)
+    pairs = compare_within(searched.select(key, "features"), planes, select, schema, both_orders=True)
     nearest = top_per_group(pairs.where("id_a != id_b"), ["id_b"], [billionths("distance"), "id_a"], k)
     found = nearest.select(F.col("id_b").alias(key), F.col("id_a").alias("neighbor_id"), "distance")
 
     full = searched.where(F.col("place") == k + 1).select("_digest")
     if full.isEmpty():
         return found
-    groups = searched.join(full, "_digest", "semi").groupBy(*same_vector).agg(F.sort_array(F.collect_list(key)).alias("_first"))
+    first_keys = F.sort_array(F.collect_list(key)).alias("_first")
+    groups = searched.join(full, "_digest", "semi").groupBy(*same_vector).agg(first_keys)
     surplus = Lookup(groups, same_vector).join(vectors).where(F.col(key) > F.array_max("_first"))
     return found.union(surplus.select(key, F.explode(F.slice("_first", 1, k)), F.lit(0.0)))
 
@@ -146,13 +150,16 @@ def pair_distances(corpus: DataFrame, probes: DataFrame, planes: Hyperplanes) ->
         differing = planes.above(blocks.left.vectors)[pairs.left] != planes.above(blocks.right.vectors)[pairs.right]
         no_direction = (blocks.left.norms[pairs.left] == 0) | (blocks.right.norms[pairs.right] == 0)
         hash_distance = np.ma.masked_array(differing.mean(axis=1), no_direction)
-        return blocks.columns(pairs) | {"dot": pairs.dot, "cosine_distance": pairs.distance, "hash_distance": hash_distance}
+        measures = {"dot": pairs.dot, "cosine_distance": pairs.distance, "hash_distance": hash_distance}
+        return blocks.columns(pairs) | measures
 
     schema = with_fields("dot double, cosine_distance double, hash_distance double", probes, corpus)
     return compare(corpus, probes, Hyperplanes.exhaustive(planes.dimension), select, schema)
 
 
-def recall_report(corpus: DataFrame, probes: DataFrame, settings: Sequence[Hyperplanes], max_distance: float) -> DataFrame:
+def recall_report(
+    corpus: DataFrame, probes: DataFrame, settings: Sequence[Hyperplanes], max_distance: float
+) -> DataFrame:
     """What each hashing setting costs and finds, against an exact comparison of the probes with the corpus.
 
     One row per setting: `n_pairs`, `n_candidates` that collide, `n_close` below `max_distance`, `n_found` that are
@@ -171,7 +178,7 @@ def recall_report(corpus: DataFrame, probes: DataFrame, settings: Sequence[Hyper
         return dict(zip(["num_tables", "bits", *counts], np.array(tallies).T, strict=True))
 
     tallies = compare(corpus, probes, Hyperplanes.exhaustive(settings[0].dimension), select, StructType.fromDDL(schema))
-    nothing = small_table(corpus.sparkSession, [(planes.tables, planes.bits, 0, 0, 0, 0) for planes in settings], schema)
+    nothing = small_table(corpus.sparkSession, [(each.tables, each.bits, 0, 0, 0, 0) for each in settings], schema)
     totals = tallies.union(nothing).groupBy("num_tables", "bits").agg(*(F.sum(name).alias(name) for name in counts))
     return totals.withColumn("recall", F.try_divide("n_found", "n_close"))
 
@@ -188,7 +195,8 @@ def _contenders(blocks: Comparison, k: int, max_distance: float) -> Pairs:
 
 
 def _id_pairs(blocks: Comparison, pairs: Pairs, key: str) -> dict[str, Any]:
-    return {"id_a": blocks.left.take(pairs.left)[key], "id_b": blocks.right.take(pairs.right)[key], "distance": pairs.distance}
+    left, right = blocks.left.take(pairs.left), blocks.right.take(pairs.right)
+    return {"id_a": left[key], "id_b": right[key], "distance": pairs.distance}
 
 
 def _id_pair_schema(rows: DataFrame, key: str) -> StructType:

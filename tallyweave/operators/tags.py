@@ -34,7 +34,8 @@ def top_tags_per_group(rows: DataFrame, by: Sequence[str], k: int = 10) -> DataF
     counts = tag_counts(rows, by)
     totals = counts.groupBy(*by).agg(F.sum("tag_count").alias("total"))
     leaders = top_per_group(counts, by, largest_first("tag_count", "tag"), k)
-    return join_null_safe(leaders, totals, by).selectExpr(*by, "place", "tag", "tag_count", "tag_count / total AS share")
+    share = (F.col("tag_count") / F.col("total")).alias("share")
+    return join_null_safe(leaders, totals, by).select(*by, "place", "tag", "tag_count", share)
 
 
 def top_with_tag(rows: DataFrame, tag: str, name: str, amount: str, k: int = 10) -> DataFrame:
@@ -83,7 +84,8 @@ def estimate_owners(rows: DataFrame, owner: str, precision: int = 13) -> DataFra
     Counts below that size are exact. Above it the standard error is 2^(-precision / 2), about 1% by default.
     """
     occurrences = explode_tags(rows.where(F.isnotnull(owner)).withColumn(owner, F.xxhash64(owner)), owner)
-    return occurrences.groupBy("tag").agg(F.theta_sketch_estimate(F.theta_sketch_agg(owner, precision)).alias("estimate"))
+    estimate = F.theta_sketch_estimate(F.theta_sketch_agg(owner, precision))
+    return occurrences.groupBy("tag").agg(estimate.alias("estimate"))
 
 
 def _top_pairs(rows: DataFrame, name: str, amount: str, k: int) -> DataFrame:

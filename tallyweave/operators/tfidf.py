@@ -70,7 +70,7 @@ class Vocabulary:
         return cls([row.word for row in chosen], [row.idf for row in chosen])
 
     def scores(self, documents: DataFrame, key: str, binary: bool = False) -> DataFrame:
-        """`tf_idf` per document and vocabulary `word` in it. With `binary`, a word counts once however often it occurs."""
+        """`tf_idf` per document and vocabulary `word` in it. With `binary`, repeats of a word do not count."""
         entries = self._counted(documents, binary).select(key, sparse_entries("_counts").alias("slot", "tf"))
         word = F.get(F.lit(list(self.words)).cast("array<string>"), "slot")
         idf = F.get(F.lit(list(self.idf)).cast("array<double>"), "slot")
@@ -147,7 +147,7 @@ def search(documents: DataFrame, key: str, wanted: Column, k: int = 10) -> DataF
 
 
 def estimate_most_widespread(
-    documents: DataFrame, size: int = 100, tolerance: float = 0.05, counters: int = 16_384, shards: int = 32
+    documents: DataFrame, size: int = 100, tolerance: float = 0.05, counters: int = 4096, shards: int = 32
 ) -> DataFrame:
     """About the `size` most widespread words, with a `df_estimate` that is off by at most `tolerance`.
 

@@ -40,7 +40,7 @@ def vector_values(rows: DataFrame, name: str) -> Column:
 
 
 def compact(vectors: Column, kind: DataType) -> Column:
-    """Non-null arrays of floats as plain bytes, which Spark hands to Python several times faster. `to_matrix` reads both."""
+    """Non-null arrays of floats as plain bytes, which Spark hands to `to_matrix` whole instead of entry by entry."""
     if not isinstance(kind, ArrayType):
         return vectors
 
@@ -56,7 +56,8 @@ def compact(vectors: Column, kind: DataType) -> Column:
 def to_matrix(vectors: pa.Array, dimension: int) -> np.ndarray:
     """One row of doubles per vector. Every vector must have `dimension` entries."""
     if pa.types.is_binary(vectors.type) or pa.types.is_large_binary(vectors.type):
-        cells = np.frombuffer(b"".join(vectors.to_numpy(zero_copy_only=False)), f"f{len(vectors[0].as_py()) // dimension}")
+        entry_bytes = len(vectors[0].as_py()) // dimension
+        cells = np.frombuffer(b"".join(vectors.to_numpy(zero_copy_only=False)), f"f{entry_bytes}")
         return cells.reshape(len(vectors), dimension).astype(np.float64, copy=False)
     sparse_form = pa.types.is_struct(vectors.type)
     lists = vectors.field("values") if sparse_form else vectors

@@ -87,7 +87,8 @@ def top_artists_per_tag(spark: SparkSession, folder: str) -> DataFrame:
 
 def artist_charts_by_country_and_tag(spark: SparkSession, folder: str) -> DataFrame:
     """The stored charts of the ten most played artists for every combination of country and tag."""
-    return catalog.refresh_charts(spark, table_path(folder, "artists"), unique_name("charts"), new_folder(spark, "charts"))
+    artists = table_path(folder, "artists")
+    return catalog.refresh_charts(spark, artists, unique_name("charts"), new_folder(spark, "charts"))
 
 
 def top_tags_per_country(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,8 @@ leading_tags AS (SELECT tag, count(*) AS tag_count FROM tagged GROUP BY tag ORDE
 
 
 def _at_most_plays(table: str) -> str:
-    return f"SELECT artist_lastfm, scrobbles_lastfm FROM {table} QUALIFY scrobbles_lastfm = max(scrobbles_lastfm) OVER ()"
+    return f"""
+SELECT artist_lastfm, scrobbles_lastfm FROM {table} QUALIFY scrobbles_lastfm = max(scrobbles_lastfm) OVER ()"""
 
 
 _TOP_TAG = "SELECT * FROM leading_tags ORDER BY tag_count DESC, tag LIMIT 1"
@@ -129,7 +130,9 @@ FROM artists WHERE country <> '' GROUP BY country"""
 ARTIST_TAG_ROWS = f"WITH {tag_rows()} SELECT mbid, artist_lastfm, listeners_lastfm, tag_no, tag FROM tagged"
 
 TRIMMED_TAG_STATISTICS = """
-WITH lists AS (SELECT *, [trim(t, ' ') FOR t IN string_split(tags_lastfm, ';') IF trim(t, ' ') <> ''] AS tags FROM artists),
+WITH lists AS (
+    SELECT *, [trim(t, ' ') FOR t IN string_split(tags_lastfm, ';') IF trim(t, ' ') <> ''] AS tags FROM artists
+),
 uses AS (
     SELECT tag, count(*) AS occurrences, count(DISTINCT mbid) AS n_artists
     FROM (SELECT mbid, unnest(tags) AS tag FROM lists) GROUP BY tag
@@ -143,7 +146,8 @@ SELECT * FROM uses JOIN audiences USING (tag)"""
 RELATED_TAGS = f"""
 WITH {tag_rows()},
 carried AS (
-    SELECT *, count(*) OVER (PARTITION BY tag) AS owners FROM (SELECT DISTINCT mbid, tag FROM tagged WHERE mbid IS NOT NULL)
+    SELECT *, count(*) OVER (PARTITION BY tag) AS owners
+    FROM (SELECT DISTINCT mbid, tag FROM tagged WHERE mbid IS NOT NULL)
 ),
 pairs AS (
     SELECT a.tag, b.tag AS related_tag, count(*) AS shared, count(*) / sqrt(a.owners * b.owners) AS similarity

@@ -27,7 +27,9 @@ WITH {PRICES} SELECT count(price) AS n, var_pop(price) AS variance, count(*) - n
 PRICE_FILE_IMPORT = f"""
 WITH {PRICES}
 SELECT line_id, file_name, {_LINE_NO}, price,
-    CASE WHEN price IS NOT NULL THEN 'ok' WHEN trim(line, ' ' || chr(9)) = '' THEN 'blank' ELSE 'malformed' END AS status
+    CASE
+        WHEN price IS NOT NULL THEN 'ok' WHEN trim(line, ' ' || chr(9)) = '' THEN 'blank' ELSE 'malformed'
+    END AS status
 FROM prices"""
 
 FILE_HEAD_LINES = f"SELECT file_name, {_LINE_NO}, line FROM price_lines QUALIFY line_no <= 3"

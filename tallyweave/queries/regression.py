@@ -27,7 +27,8 @@ def feature_target_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def linreg_holdout_job(spark: SparkSession, folder: str) -> DataFrame:
     """Predictions for the last fifth of the two files from a model fitted on the rest, with their overall error."""
-    return regression.train_with_holdout(spark, *_files(folder), new_folder(spark, "holdout"), strict=False, width=WIDTH)
+    output = new_folder(spark, "holdout")
+    return regression.train_with_holdout(spark, *_files(folder), output, strict=False, width=WIDTH)
 
 
 def ordered_split(spark: SparkSession, folder: str) -> DataFrame:

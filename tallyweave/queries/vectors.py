@@ -56,7 +56,8 @@ def lsh_model_save_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def lsh_bucket_index(spark: SparkSession, folder: str) -> DataFrame:
     """How full the buckets of a stored index of 16 tables with 12 bits each are."""
-    return index_vectors(spark, table_path(folder, "review_vectors"), new_folder(spark, "lsh_index"), dimension=DIMENSION)
+    vectors = table_path(folder, "review_vectors")
+    return index_vectors(spark, vectors, new_folder(spark, "lsh_index"), dimension=DIMENSION)
 
 
 def lsh_index_search(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,9 +116,10 @@ def exact_nearest_neighbors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lsh_recall_report(spark: SparkSession, folder: str) -> DataFrame:
-    """For four hashing settings, how many pairs of a key and a vector they compare and how many close ones they find."""
+    """For four hashing settings, how many pairs of key and vector they compare and how many close ones they find."""
     settings = [_planes(3), _planes(5), _planes(16, 6), _planes(32, 8)]
-    return similarity.recall_report(_vectors(spark, folder).drop("rating"), _probes(spark, folder), settings, MAX_DISTANCE)
+    vectors = _vectors(spark, folder).drop("rating")
+    return similarity.recall_report(vectors, _probes(spark, folder), settings, MAX_DISTANCE)
 
 
 def neighbor_rating_predictions(spark: SparkSession, folder: str) -> DataFrame:

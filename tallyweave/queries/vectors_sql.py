@@ -20,7 +20,7 @@ def signed_vectors(planes: int, keep_zero: bool = False) -> str:
     )
     SELECT *, sqrt(list_dot_product(v, v)) AS norm
     FROM finite JOIN (
-        SELECT {key}, string_agg(CASE WHEN list_dot_product(v, normal) >= 0 THEN '1' ELSE '0' END, '' ORDER BY p) AS signs
+        SELECT {key}, string_agg(if(list_dot_product(v, normal) >= 0, '1', '0'), '' ORDER BY p) AS signs
         FROM finite, planes GROUP BY {key}
     ) USING ({key})
     WHERE {keep_zero} OR norm > 0

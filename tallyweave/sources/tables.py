@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyweave.functions.csv import NULL_MARKER
+from tallyweave.sources.notes import hadoop_path
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -52,9 +53,17 @@ def write_text(numbers: DataFrame, path: str) -> DataFrame:
 
 
 def declare_table(spark: SparkSession, name: str, schema: StructType, location: str | None = None) -> None:
-    """Create an empty Parquet table in the catalog unless it exists. Without `location` it lies in the warehouse."""
-    if not spark.catalog.tableExists(name):
-        spark.catalog.createTable(name, location, "parquet", schema)
+    """Create an empty Parquet table in the catalog unless it exists. Without `location` it lies in the warehouse.
+
+    The location must be new, so that replacing the table's contents can never touch other files.
+    """
+    if spark.catalog.tableExists(name):
+        return
+    if location is not None:
+        files, folder = hadoop_path(spark, location)
+        if files.exists(folder):
+            raise FileExistsError(location)
+    spark.catalog.createTable(name, location, "parquet", schema)
 
 
 def replace_table(rows: DataFrame, name: str, location: str | None = None) -> DataFrame:

@@ -6,9 +6,8 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
-from tallyweave.sources.batched import BatchedTable
+from tallyweave.sources.batched import BatchedTable, SnapshotTable
 
 Table = TypeVar("Table", bound=BatchedTable)
 
@@ -30,8 +29,9 @@ class StreamJob:
         return self.result()
 
 
-def read_arrivals(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000) -> DataFrame:
-    """The Parquet files that land in a folder, as a stream."""
+def read_arrivals(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+    """The Parquet files that land in a folder, as a stream. At least one must be there, to give the schema."""
+    schema = spark.read.parquet(folder).schema
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
@@ -48,12 +48,15 @@ def into_table(
     kind: type[Table],
     store: Callable[[Table, DataFrame, str], None],
     mode: str = "append",
+    digest: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamJob:
-    """Call `store(table, batch, label)` for every micro-batch that the result table does not have yet.
+    """Call `store(table, batch, label)`, which must write that label, for every micro-batch not yet in the table.
 
-    `store` must write the table under that label as its last step.
+    If the table is only working state, `digest` makes the result from it, which is then stored after each batch too.
     """
-    table = kind(stream.sparkSession, f"{folder}/result")
+    spark = stream.sparkSession
+    table = kind(spark, f"{folder}/state" if digest else f"{folder}/result")
+    result = SnapshotTable(spark, f"{folder}/result") if digest else table
 
     def store_once(batch: DataFrame, number: int) -> None:
         label = f"batch {number}"
@@ -62,6 +65,8 @@ def into_table(
             batch.write.format("noop").mode("append").save()
         else:
             store(table, batch, label)
+        if digest:
+            result.replace(digest(table.read()), label)
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(store_once)
-    return StreamJob(writer.option("checkpointLocation", f"{folder}/progress"), table.read)
+    return StreamJob(writer.option("checkpointLocation", f"{folder}/progress"), result.read)

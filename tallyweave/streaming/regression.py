@@ -35,7 +35,8 @@ def refit(rows: DataFrame, folder: str, width: int, descent: GradientDescent) ->
         table.replace(small_table(batch.sparkSession, state, f"{SUMMARY_SCHEMA}, coefficients array<double>"), label)
 
     job = into_table(usable_rows(rows, width), folder, SnapshotTable, store)
-    return StreamJob(job.writer, lambda: job.result().selectExpr("posexplode(coefficients) AS (term, coefficient)", "n"))
+    terms = "posexplode(coefficients) AS (term, coefficient)"
+    return StreamJob(job.writer, lambda: job.result().selectExpr(terms, "n"))
 
 
 def adapt(rows: DataFrame, folder: str, width: int, descent: GradientDescent) -> StreamJob:

@@ -7,8 +7,8 @@ choose the RocksDB state store, which holds that state on disk.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.functions.text import smooth_idf
-from tallyweave.jobs.reviews import worded_reviews
+from tallyweave.functions.text import ascii_words, smooth_idf
+from tallyweave.operators.copies import drop_copies
 from tallyweave.operators.tfidf import Vocabulary, document_frequencies, most_widespread, word_weights
 from tallyweave.sources.batched import SnapshotTable
 from tallyweave.streaming.job import StreamJob, into_files, into_table
@@ -19,17 +19,19 @@ _EVERY_REVIEW = ""
 
 def track_vocabulary(reviews: DataFrame, folder: str, size: int = 100) -> StreamJob:
     """Keep the `size` most widespread words current, with `df` and `idf`. All words' counts are stored beside them."""
-    frequencies = SnapshotTable(reviews.sparkSession, f"{folder}/frequencies")
 
-    def store(vocabulary: SnapshotTable, batch: DataFrame, label: str) -> None:
-        frequencies.merge(document_frequencies(batch), lambda both: both.groupBy("word").agg(F.sum("df").alias("df")), label)
-        counts = frequencies.read()
-        words = counts.where(F.col("word") != _EVERY_REVIEW)
-        idf = smooth_idf(counts.agg(F.max("df")).scalar(), "df")
-        vocabulary.replace(most_widespread(words, size).withColumn("idf", idf), label)
+    def add_up(frequencies: DataFrame) -> DataFrame:
+        return frequencies.groupBy("word").agg(F.sum("df").alias("df"))
 
-    documents = worded_reviews(reviews.select("review_id", "review"))
-    return into_table(documents.select(F.array_append("words", _EVERY_REVIEW).alias("words")), folder, SnapshotTable, store)
+    def store(frequencies: SnapshotTable, batch: DataFrame, label: str) -> None:
+        frequencies.merge(document_frequencies(batch), add_up, label)
+
+    def vocabulary(frequencies: DataFrame) -> DataFrame:
+        idf = smooth_idf(frequencies.agg(F.max("df")).scalar(), "df")
+        return most_widespread(frequencies.where(F.col("word") != _EVERY_REVIEW), size).withColumn("idf", idf)
+
+    documents = _documents(reviews).select(F.array_append("words", _EVERY_REVIEW).alias("words"))
+    return into_table(documents, folder, SnapshotTable, store, digest=vocabulary)
 
 
 def score_reviews(reviews: DataFrame, history: DataFrame, folder: str, size: int = 100) -> StreamJob:
@@ -39,6 +41,10 @@ def score_reviews(reviews: DataFrame, history: DataFrame, folder: str, size: int
     """
     saved = SnapshotTable(reviews.sparkSession, f"{folder}/vocabulary")
     if not saved.exists():
-        saved.replace(most_widespread(word_weights(worded_reviews(history)), size), "history")
+        saved.replace(most_widespread(word_weights(_documents(history)), size), "history")
     vocabulary = Vocabulary.from_weights(saved.read(), size)
-    return into_files(vocabulary.scores(worded_reviews(reviews.select("review_id", "review")), "review_id"), folder)
+    return into_files(vocabulary.scores(_documents(reviews), "review_id"), folder)
+
+
+def _documents(reviews: DataFrame) -> DataFrame:
+    return drop_copies(reviews.select("review_id", "review"), "review_id").withColumn("words", ascii_words("review"))

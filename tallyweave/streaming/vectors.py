@@ -8,7 +8,9 @@ from tallyweave.sources.batched import AppendTable
 from tallyweave.streaming.job import StreamJob, into_table
 
 
-def match_probes(vectors: DataFrame, probes: DataFrame, folder: str, planes: Hyperplanes, max_distance: float) -> StreamJob:
+def match_probes(
+    vectors: DataFrame, probes: DataFrame, folder: str, planes: Hyperplanes, max_distance: float
+) -> StreamJob:
     """Append every pair of a usable streamed vector and a probe that collide below `max_distance`, once.
 
     Each batch is joined like a table, so the probes are broadcast only as long as they are few.

@@ -15,19 +15,22 @@ ARTIST_HEADER = "mbid,a,b,c,d,e,f,listeners,plays,flag"
 
 
 def price_lines():
-    texts = ["10", " 2.5\t", "+.5", "7.", "-3", "1e2", "", " \t", "NaN", "inf", "1e999", "1,250", "$1", "85d", "\xa04", "٣"]
+    texts = ["10", " 2.5\t", "+.5", "7.", "-3", "1e2"]
+    texts += ["", " \t", "NaN", "inf", "1e999", "1,250", "$1", "85d", "\xa04", "٣"]
     start = datetime(2024, 1, 30, 23, 59, 59)
     rows = []
     for number, text, feed in zip(range(90), cycle(texts), cycle([1, None, 2]), strict=False):
         priced = start + timedelta(hours=7 * number)
         arrived = priced + timedelta(hours=24, microseconds=number % 2)
-        rows.append(((number - 45) * 3**35, f"file{number % 7}", feed, None if number % 11 == 0 else priced, arrived, text))
+        known = None if number % 11 == 0 else priced
+        rows.append(((number - 45) * 3**35, f"file{number % 7}", feed, known, arrived, text))
     extras = [(3, "0.1")] * 12 + [(4, "oops")] + [(5, f"48000.0{n % 3}") for n in range(30)] + [(5, "48001")]
     return rows + [(number + 1, f"feed{feed}", feed, start, start, text) for number, (feed, text) in enumerate(extras)]
 
 
 def summary_lines():
-    texts = ["3 2.0 1.5", "\t5  4 0\t", "999999999999 48000.01 0.0001", "1 48000.02 0", "2 7", "0 1 1", "-4 1 1", "+4 1 1"]
+    texts = ["3 2.0 1.5", "\t5  4 0\t", "999999999999 48000.01 0.0001", "1 48000.02 0", "2 7"]
+    texts += ["0 1 1", "-4 1 1", "+4 1 1"]
     texts += ["1000000000000 1 1", "4 nan 1", "4 1 -1", "4 1 x", "4 1 1 1", "4", "", "task failed"]
     rows = list(zip(range(len(texts)), cycle([None, None, 5, 5, 9]), texts, strict=False))
     return rows + rows[:2]
@@ -65,7 +68,8 @@ def artist_lines():
 
 
 def review_lines():
-    records = ['"good, ""very"" good",5', "back\\slash, 4.5 ", ",3", '"",x', "\\N,", '"cut off', "one", "a,1,2", "", "same,1", "same,1"]
+    records = ['"good, ""very"" good",5', "back\\slash, 4.5 ", ",3", '"",x', "\\N,"]
+    records += ['"cut off', "one", "a,1,2", "", "same,1", "same,1"]
     return _lines({"r1.csv": ["Review,Rating", *records], "r2.csv": ["Review,Rating"], "r3.csv": ['"Review', "ok,2"]})
 
 
@@ -90,15 +94,18 @@ def observations():
 
 
 def linear_models():
-    return [(1, [1.0] * 10, 0.0), (2, [0.5] * 10, 3.0), (3, [1.0] * 8, 0.0), (4, [math.nan] * 10, 0.0), (5, [1.0] * 10, math.inf)]
+    usable = [(1, [1.0] * 10, 0.0), (2, [0.5] * 10, 3.0)]
+    return [*usable, (3, [1.0] * 8, 0.0), (4, [math.nan] * 10, 0.0), (5, [1.0] * 10, math.inf)]
 
 
 def reviews():
-    texts = ["Quiet, clean ROOM!", "quiet clean room", "café\nroom  check-in", "!!!", "", None, " \t", "a\xa0b ", "room " * 3000 + "end"]
+    times = cycle([datetime(2024, 1, 20), datetime(2024, 2, 1), None])
+    texts = ["Quiet, clean ROOM!", "quiet clean room", "café\nroom  check-in"]
+    texts += ["!!!", "", None, " \t", "a\xa0b ", "room " * 3000 + "end"]
     texts += ["Комната 12 room", "noisy dirty room, rude staff"]
     rows = [
         (number, None if number % 4 == 3 else number % 3, text, None if number == 1 else number % 6, posted)
-        for number, (text, posted) in enumerate(zip(texts, cycle([datetime(2024, 1, 20), datetime(2024, 2, 1), None]), strict=False))
+        for number, (text, posted) in enumerate(zip(texts, times, strict=False))
     ]
     return rows + rows[:3]
 

@@ -14,7 +14,8 @@ from tests.compare import assert_rows
 
 
 def evaluate(spark, kind, values, expression):
-    return [row[0] for row in small_table(spark, [(value,) for value in values], f"x {kind}").select(expression).collect()]
+    rows = small_table(spark, [(value,) for value in values], f"x {kind}")
+    return [result for (result,) in rows.select(expression).collect()]
 
 
 def check(spark, kind, cases, expression):
@@ -34,11 +35,13 @@ def test_integers_must_fit_64_bits(spark):
 
 
 def test_flags_are_only_true_and_false(spark):
-    check(spark, "string", {"TRUE": True, "false": False, "t": None, "1": None, "true ": None}, numbers.parse_boolean("x"))
+    cases = {"TRUE": True, "false": False, "t": None, "1": None, "true ": None}
+    check(spark, "string", cases, numbers.parse_boolean("x"))
 
 
 def test_broken_quoting_is_told_from_a_wrong_width(spark):
-    check(spark, "string", {"a,b,c": True, "": True, '"a': False, 'a"b': False, '"a"b': False, ' "a"': False}, is_record("x"))
+    cases = {"a,b,c": True, "": True, '"a': False, 'a"b': False, '"a"b': False, ' "a"': False}
+    check(spark, "string", cases, is_record("x"))
     check(spark, "string", {'"a,b",c': True, ",": True, "a": False, "a,b,": False}, is_record("x", 2))
 
 
@@ -47,7 +50,8 @@ def test_broken_quoting_is_told_from_a_wrong_width(spark):
 def test_written_records_are_read_back(spark, records):
     written = io.StringIO()
     csv.writer(written).writerows(records)
-    assert evaluate(spark, "string", written.getvalue().splitlines(), F.when(is_record("x"), record_fields("x"))) == records
+    lines = written.getvalue().splitlines()
+    assert evaluate(spark, "string", lines, F.when(is_record("x"), record_fields("x"))) == records
 
 
 def test_very_long_fields_are_read_whole(spark):
@@ -78,7 +82,10 @@ def test_vector_status(spark):
 def test_distances(spark):
     pairs = [([1, 0], [3, 4]), ([3, 4], [1, 0]), ([0, 0], [3, 4]), ([0.1, 0.7], [0.3, 2.1])]
     measured = small_table(spark, pairs, "a array<double>, b array<double>").select(
-        vectors.dot("a", "b"), vectors.dot("a", "b", 2), vectors.cosine_distance("a", "b"), vectors.scaled_distance("a", "b")
+        vectors.dot("a", "b"),
+        vectors.dot("a", "b", 2),
+        vectors.cosine_distance("a", "b"),
+        vectors.scaled_distance("a", "b"),
     )
     assert_rows(measured, [(3.0, 3.0, 0.4, -14.0), (3.0, 3.0, 0.4, 0.4), (0.0, 0.0, 1.0, 1.0), (1.5, 1.5, 0.0, -3.5)])
     [share] = evaluate(spark, "array<int>", [[1, 1, -1]], vectors.hash_distance("x", F.lit([1, -1, 1])))

@@ -36,7 +36,8 @@ def test_a_large_table_is_numbered_by_several_tasks(spark, configure):
 def test_splits_and_folds_follow_the_key_order(spark, size):
     keys = KEYS[len(KEYS) - size :]
     rows = shuffled(spark, [(key,) for key in keys], "key bigint")
-    assert_rows(ordered_split(rows, "key"), [(key, "train" if i < size * 4 // 5 else "test") for i, key in enumerate(keys)])
+    cut = size * 4 // 5
+    assert_rows(ordered_split(rows, "key"), [(key, "train" if i < cut else "test") for i, key in enumerate(keys)])
     assert_rows(ordered_folds(rows, "key", 5), [(key, 5 * i // size) for i, key in enumerate(keys)])
 
 

@@ -106,4 +106,5 @@ def test_the_sampled_mean_is_within_its_error(spark):
 
     drawn = spark.read.parquet(f"{folder}/price_lines.parquet").where(in_sample("line_id"))
     values = [price for (price,) in parse_numbers(drawn, "price").select("price").dropna().collect()]
-    assert [sampled, estimate, error] == pytest.approx([len(values), fmean(values), math.sqrt(pvariance(values) / sampled)])
+    expected = [len(values), fmean(values), math.sqrt(pvariance(values) / len(values))]
+    assert [sampled, estimate, error] == pytest.approx(expected)

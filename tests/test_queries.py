@@ -20,7 +20,13 @@ from tallyweave.queries import (
 from tests.compare import assert_same_table, data_folder, plan_of, run_sql
 from tests.odd_tables import write_tables
 
-MODULES = {prices: prices_sql, catalog: catalog_sql, reviews: reviews_sql, regression: regression_sql, vectors: vectors_sql}
+MODULES = {
+    prices: prices_sql,
+    catalog: catalog_sql,
+    reviews: reviews_sql,
+    regression: regression_sql,
+    vectors: vectors_sql,
+}
 QUERIES = [
     pytest.param(query, getattr(sql, name.upper(), None), id=name)
     for module, sql in MODULES.items()

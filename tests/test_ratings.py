@@ -55,7 +55,8 @@ def test_the_hashed_model_beats_the_mean_and_reports_it(spark, tmp_path):
 
 def test_held_out_ratings_never_reach_the_hashed_model(spark, tmp_path):
     def predictions(held_out_rating):
-        rows = [(key, ["bad", "good", ""][key % 3], [1, 5, 3][key % 3] if is_train(key) else held_out_rating) for key in range(60)]
+        kinds = [("bad", 1), ("good", 5), ("", 3)] * 20
+        rows = [(key, text, rating if is_train(key) else held_out_rating) for key, (text, rating) in enumerate(kinds)]
         path = f"{tmp_path}/{held_out_rating}.parquet"
         small_table(spark, rows, "review_id bigint, review string, rating int").write.parquet(path)
         return ratings.train_rating_model(spark, path, f"{tmp_path}/out{held_out_rating}", buckets=16).drop("rating")
@@ -77,7 +78,8 @@ def test_pooled_sums_give_the_cosine_weighted_mean(spark):
     test = labelled(spark, [(6, "great", 0), (7, "Great!", None), (8, "unheard", 2)])
     cosine = math.log(2) / math.hypot(math.log(2), math.log(3))
     weighted = (5 + 4 * cosine) / (1 + cosine)
-    assert_rows(estimate_labels(train, test, "id", "label"), [(6, 0, 2, weighted), (7, None, 2, weighted), (8, 2, 0, 2.8)])
+    expected = [(6, 0, 2, weighted), (7, None, 2, weighted), (8, 2, 0, 2.8)]
+    assert_rows(estimate_labels(train, test, "id", "label"), expected)
 
 
 def test_without_telling_words_the_estimate_is_the_mean(spark):
@@ -86,7 +88,8 @@ def test_without_telling_words_the_estimate_is_the_mean(spark):
 
 
 def test_the_search_matches_brute_force_on_csv_input(spark, tmp_path):
-    rows = [(" ".join(row["review"].split()) or "-", row["rating"]) for row in rated_texts(data_folder("sf0.001")).values()]
+    stored = rated_texts(data_folder("sf0.001")).values()
+    rows = [(" ".join(row["review"].split()) or "-", row["rating"]) for row in stored]
     with open(tmp_path / "reviews.csv", "w", newline="", encoding="utf-8") as file:
         csv.writer(file).writerows([("Review", "Rating"), *rows])
     results = ratings.search_neighbor_settings(spark, f"{tmp_path}/reviews.csv", f"{tmp_path}/out", fraction=1.0)

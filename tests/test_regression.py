@@ -28,7 +28,8 @@ def observations(tables):
 def test_two_steps_by_hand(spark, widest_summarized):
     rows = small_table(spark, [([1.0], 2.0), ([2.0], 4.0)], EXAMPLES)
     for shrink, expected in [(False, [0.78, 1.32]), (True, [0.78, 0.82])]:
-        assert GradientDescent(2, 0.1, shrink).fit_rows(rows, 1, widest_summarized).coefficients == pytest.approx(expected)
+        model = GradientDescent(2, 0.1, shrink).fit_rows(rows, 1, widest_summarized)
+        assert model.coefficients == pytest.approx(expected)
     assert GradientDescent(2).fit_rows(rows.limit(0), 1, widest_summarized) is None
     with pytest.raises(DivergenceError):
         GradientDescent(3, 1e200).fit_rows(rows, 1, widest_summarized)
@@ -65,7 +66,8 @@ def test_each_site_gets_its_own_fit(spark, tables, observations, any_size, monke
 
 def test_a_diverging_site_does_not_affect_the_others(spark):
     rows = small_table(spark, [("calm", [1.0], 2.0), ("wild", [1e4], 2.0)], f"site string, {EXAMPLES}")
-    assert_rows(GradientDescent().fit_groups(rows, 1, ["site"]), [("calm", 1, [1.0], 1.0, 0.0), ("wild", 1, None, None, None)])
+    models = GradientDescent().fit_groups(rows, 1, ["site"])
+    assert_rows(models, [("calm", 1, [1.0], 1.0, 0.0), ("wild", 1, None, None, None)])
 
 
 def test_settings_are_scored_on_the_last_fifth(spark, tables, observations):
@@ -74,7 +76,7 @@ def test_settings_are_scored_on_the_last_fifth(spark, tables, observations):
     train, test = (features[:cut], labels[:cut]), (features[cut:], labels[cut:])
     models = {(rate, steps): descend(*train, steps, rate) for rate, steps in product((0.001, 0.01, 0.1), (101, 1001))}
     best = min(models, key=lambda setting: error(models[setting], *test))
-    expected = [(*setting, error(model, *train), error(model, *test), setting == best) for setting, model in models.items()]
+    expected = [(*tried, error(model, *train), error(model, *test), tried == best) for tried, model in models.items()]
     assert_rows(regression.linreg_rate_search(spark, tables), expected)
 
 
@@ -130,7 +132,8 @@ def test_the_holdout_job_writes_predictions_and_a_report(spark, files, tmp_path)
     jobs.train_with_holdout(spark, *files, f"{tmp_path}/out", rate=0.1)
     assert_rows(spark.read.csv(f"{tmp_path}/out/predictions", header=True, inferSchema=True), [(8, 5.0), (9, 0.0)])
     report = json.loads((tmp_path / "out" / "report.json").read_text())
-    assert [report["rows"], report["columns"], *report["model"]["weights"], report["model"]["bias"]] == pytest.approx([10, 2, 2, -1, 1])
+    assert (report["rows"], report["columns"]) == (10, 2)
+    assert [*report["model"]["weights"], report["model"]["bias"]] == pytest.approx([2, -1, 1])
 
 
 def test_unequal_files_are_reported_and_fail_a_strict_run(spark, files, tmp_path):

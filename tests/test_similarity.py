@@ -45,7 +45,8 @@ def points(request, spark):
 def test_small_blocks_give_the_same_results(spark, tables, configure, name):
     rows = spark.read.parquet(f"{tables}/review_vectors.parquet").count()
     configure(BLOCK_SETTING, 8 * vectors.DIMENSION * max(rows // 50, 2))
-    assert_same_table(getattr(vectors, name)(spark, tables).toArrow(), run_sql(getattr(vectors_sql, name.upper()), tables))
+    query, sql = getattr(vectors, name), getattr(vectors_sql, name.upper())
+    assert_same_table(query(spark, tables).toArrow(), run_sql(sql, tables))
 
 
 def test_signatures_count_a_zero_product_as_positive(points):
@@ -72,7 +73,7 @@ def test_a_saved_pipeline_hashes_the_same(points, tmp_path):
     fitted = Pipeline(stages=[stage]).fit(points)
     fitted.save(f"{tmp_path}/pipeline")
     loaded = PipelineModel.load(f"{tmp_path}/pipeline")
-    assert_rows(loaded.transform(points).select("name", "signs"), tuples(fitted.transform(points).select("name", "signs")))
+    assert_rows(loaded.transform(points).drop("features"), tuples(fitted.transform(points).drop("features")))
     model = loaded.stages[0]
     assert (model.uid, model.getSeed(), model.getNumHashTables()) == (fitted.stages[0].uid, 7, 4)
     assert np.array_equal(model.planes.normals, Hyperplanes.draw(2, 4, 2, seed=7).normals)
@@ -104,7 +105,11 @@ def test_neighbours_vote_by_their_cosine(spark):
     assert_rows(predict_from_neighbors(train, test, "id", "label", PLANES, 0.7), [(4, 5, 2, 4.0)])
     assert_rows(
         grid_search(train, test, "id", "label", PLANES, tables=[3], thresholds=[0.1, 0.7, 0.8]),
-        [(3, 0.1, 2, 0, 0.0, None, None, False), (3, 0.7, 2, 1, 0.5, 2.0, 1.0, True), (3, 0.8, 2, 1, 0.5, 2.0, 1.0, False)],
+        [
+            (3, 0.1, 2, 0, 0.0, None, None, False),
+            (3, 0.7, 2, 1, 0.5, 2.0, 1.0, True),
+            (3, 0.8, 2, 1, 0.5, 2.0, 1.0, False),
+        ],
     )
     with pytest.raises(ValueError, match="negative weight"):
         predict_from_neighbors(train, test, "id", "label", PLANES, 1.5)
@@ -140,7 +145,9 @@ def test_neighbour_lists_are_true_and_nearly_complete(spark, tables, near):
 def test_a_huge_group_of_copies_gets_full_lists(spark):
     rows = spark.range(50_000).selectExpr("id", "array(1D, 2D) AS features")
     lists = similarity.neighbor_lists(rows, "id", 2, max_distance=0.3, k=3)
-    checks = lists.selectExpr("count(*)", "count(DISTINCT id, neighbor_id)", "count_if(id = neighbor_id)", "max(distance)")
+    checks = lists.selectExpr(
+        "count(*)", "count(DISTINCT id, neighbor_id)", "count_if(id = neighbor_id)", "max(distance)"
+    )
     assert_rows(checks, [(150_000, 150_000, 0, 0.0)])
 
 

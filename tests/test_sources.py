@@ -49,8 +49,10 @@ def test_a_matrix_runs_through_its_files_in_name_order(spark, tmp_path):
 def test_csv_tables_and_inference(spark, tmp_path):
     (tmp_path / "a.csv").write_text('name,plays\n"x, ""y""",3\n\\N,4\n')
     schema = StructType.fromDDL("name string, plays bigint")
-    assert_rows(delimited.declare_csv_table(spark, unique_name("quoted"), schema, str(tmp_path)), [('x, "y"', 3), (None, 4)])
-    assert_rows(delimited.declare_csv_table(spark, unique_name("plain"), schema, str(tmp_path), quote=""), [('"x', None), (None, 4)])
+    quoted = delimited.declare_csv_table(spark, unique_name("quoted"), schema, str(tmp_path))
+    assert_rows(quoted, [('x, "y"', 3), (None, 4)])
+    plain = delimited.declare_csv_table(spark, unique_name("plain"), schema, str(tmp_path), quote="")
+    assert_rows(plain, [('"x', None), (None, 4)])
     assert delimited.read_csv(spark, str(tmp_path)).dtypes == [("name", "string"), ("plays", "int")]
 
 
@@ -71,6 +73,13 @@ def test_a_table_with_other_columns_is_not_replaced(spark):
     assert spark.table(name).count() == 2
 
 
+def test_a_table_is_never_declared_over_other_files(spark, tmp_path):
+    (tmp_path / "precious.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        tables.replace_table(spark.range(2), unique_name("numbers"), str(tmp_path))
+    assert (tmp_path / "precious.txt").exists()
+
+
 def test_a_failed_batch_leaves_the_snapshot_and_can_be_repeated(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path))
     table.replace(spark.range(2), "first")

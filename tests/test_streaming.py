@@ -22,9 +22,8 @@ REVIEWS = "review_id bigint, review string"
 def deliver(spark, tmp_path):
     def run(job, schema, *deliveries):
         for rows in deliveries:
-            delivery = small_table(spark, rows, schema)
-            delivery.coalesce(1).write.mode("append").parquet(f"{tmp_path}/landing")
-            result = job(read_arrivals(spark, f"{tmp_path}/landing", delivery.schema), f"{tmp_path}/job").catch_up()
+            small_table(spark, rows, schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/landing")
+            result = job(read_arrivals(spark, f"{tmp_path}/landing"), f"{tmp_path}/job").catch_up()
             forget_last_commit(tmp_path / "job" / "progress" / "commits")
         return result
 
@@ -39,7 +38,8 @@ def forget_last_commit(commits):
 
 
 def test_feed_moments(deliver):
-    result = deliver(prices.track_feeds, "feed_id bigint, line string", [(None, "1"), (2, "x")], [(None, "3"), (None, "")])
+    deliveries = [(None, "1"), (2, "x")], [(None, "3"), (None, "")]
+    result = deliver(prices.track_feeds, "feed_id bigint, line string", *deliveries)
     assert_rows(result, [(None, 2, 2.0, 1.0, 1), (2, 0, None, None, 1)])
 
 
@@ -48,7 +48,8 @@ def test_lateness_is_judged_by_each_rows_own_times(deliver):
     result = deliver(
         prices.track_feed_days,
         "feed_id bigint, priced_at timestamp_ntz, arrived_at timestamp_ntz, line string",
-        [(1, noon + 30 * day, noon + 40 * day, "9"), (1, noon, noon + day, "1"), (1, None, noon, "9"), (2, noon, noon, "x")],
+        [(1, noon + 30 * day, noon + 40 * day, "9"), (1, noon, noon + day, "1")],
+        [(1, None, noon, "9"), (2, noon, noon, "x")],
         [(1, noon, noon, "3"), (1, noon, noon + day + timedelta(microseconds=1), "9")],
     )
     assert_rows(result, [(1, noon.date(), 2, 1, 2.0, 1.0), (1, (noon + 30 * day).date(), 0, 1, None, None)])
@@ -61,7 +62,8 @@ def test_a_rising_tag_keeps_its_early_count(deliver):
 
 
 def test_redelivered_reviews_count_once(deliver):
-    result = deliver(reviews.track_vocabulary, REVIEWS, [(1, "a a b"), (1, "a a b"), (2, None)], [(1, "a a b"), (3, "A")])
+    deliveries = [(1, "a a b"), (1, "a a b"), (2, None)], [(1, "a a b"), (3, "A")]
+    result = deliver(reviews.track_vocabulary, REVIEWS, *deliveries)
     assert_rows(result, [("a", 2, math.log(4 / 3)), ("b", 1, math.log(2))])
 
 
@@ -92,7 +94,8 @@ def test_the_adapting_model_follows_a_drift(deliver):
     features = np.array([[-1.0], [0.0], [2.0]])
     batches = [2 * features[:, 0], -3 * features[:, 0]]
     deliveries = [[(0, row, label) for row, label in zip(features, labels, strict=True)] for labels in batches]
-    result = deliver(lambda rows, folder: regression.adapt(rows, folder, 1, GradientDescent(20, 0.1)), ROWS, *deliveries)
+    descent = GradientDescent(20, 0.1)
+    result = deliver(lambda rows, folder: regression.adapt(rows, folder, 1, descent), ROWS, *deliveries)
 
     model, expected = [0.0, 0.0], []
     for number, labels in enumerate(batches):
@@ -108,5 +111,6 @@ def test_matches_are_appended_once(spark, deliver):
     def job(stream, folder):
         return vectors.match_probes(stream, probes, folder, Hyperplanes.draw(2, 5), 0.7)
 
-    result = deliver(job, "vec_id bigint, features array<float>", [(1, [2.0, 0.0]), (2, [0.0, 1.0])], [(3, [4.0, 3.0]), (4, [])])
+    deliveries = [(1, [2.0, 0.0]), (2, [0.0, 1.0])], [(3, [4.0, 3.0]), (4, [])]
+    result = deliver(job, "vec_id bigint, features array<float>", *deliveries)
     assert_rows(result, [(1, 7, 0.0), (3, 7, 0.2)])

@@ -43,8 +43,8 @@ def test_the_matrix_names_its_columns_after_the_words(documents):
 
 def test_counting_and_scoring_need_no_shuffle(documents):
     vocabulary = Vocabulary(["nice"], [1.0])
-    for result in (tfidf.term_counts(documents), vocabulary.scores(documents, "doc_id"), vocabulary.matrix(documents, "doc_id")):
-        assert "Exchange" not in plan_of(result)
+    for operator in (tfidf.term_counts, vocabulary.scores, vocabulary.matrix):
+        assert "Exchange" not in plan_of(operator(documents, "doc_id"))
 
 
 def test_keywords_and_search(documents, any_size):
@@ -58,7 +58,8 @@ def test_matrices_hold_the_long_scores(spark, tables):
     def cells(matrix):
         return matrix.unpivot(matrix.columns[0], None, "word", "tf_idf").dropna(subset="tf_idf")
 
-    assert_rows(cells(reviews.tfidf_matrix_named_columns(spark, tables)), tuples(run_sql(reviews_sql.TFIDF_SCORES, tables)))
+    scores = tuples(run_sql(reviews_sql.TFIDF_SCORES, tables))
+    assert_rows(cells(reviews.tfidf_matrix_named_columns(spark, tables)), scores)
     assert_rows(cells(reviews.hotel_word_matrix(spark, tables)), tuples(run_sql(reviews_sql.HOTEL_WORD_PEAKS, tables)))
 
 
@@ -80,7 +81,8 @@ def test_overfull_sketches_stay_accurate_or_give_way_to_exact_counts(spark, comm
 
 
 def test_hashed_features_match_plain_python(spark, tables):
-    counts = {key: bucket_counts(row["review"]) for key, row in load_reviews(tables).items() if row["review"] is not None}
+    texts = {key: row["review"] for key, row in load_reviews(tables).items()}
+    counts = {key: bucket_counts(text) for key, text in texts.items() if text is not None}
     entries = [(key, bucket, tf) for key, buckets in counts.items() for bucket, tf in buckets.items()]
     assert_rows(reviews.hashed_term_counts(spark, tables), entries)
 
@@ -101,9 +103,10 @@ def test_similar_reviews_are_true_partners_and_nearly_complete(spark, tables):
 
 
 def test_a_huge_group_of_copies_is_settled(spark):
-    documents = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, array('same', 'text'), array(string(id))) AS words")
-    partners = find_partners(documents, "id")
-    assert_rows(partners.selectExpr("count(*)", "count_if(id % 3 + similar_id % 3 = 0 AND id != similar_id)"), [(10_000, 10_000)])
+    words = "if(id % 3 = 0, array('same', 'text'), array(string(id))) AS words"
+    partners = tuples(find_partners(spark.range(30_000).selectExpr("id", words), "id"))
+    assert sorted(key for key, _, _ in partners) == list(range(0, 30_000, 3))
+    assert all(other != key and other % 3 == 0 for key, other, _ in partners)
 
 
 def test_partners_are_found_behind_bucket_mates_that_are_none(spark, any_size):
