@@ -1,4 +1,4 @@
-"""Judging gradient descent on rows that it was not trained on."""
+"""Scoring gradient descent on rows that it was not trained on."""
 
 import math
 from collections.abc import Sequence

@@ -39,7 +39,7 @@ def ordered_split(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_column_moments(spark: SparkSession, folder: str) -> DataFrame:
-    """The moments of the label (column 0) and of each feature, to judge scales before choosing a learning rate."""
+    """The moments of the label (column 0) and of each feature, to compare scales before choosing a learning rate."""
     rows = read_table(spark, folder, "observations").where(F.array_size("features") == WIDTH)
     columns = rows.select(F.concat(F.array("label"), "features").alias("columns"))
     return summarize_positions(columns, "columns", WIDTH + 1).withColumnRenamed("position", "column_no")

@@ -111,7 +111,7 @@ def lsh_nearest_neighbors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def exact_nearest_neighbors(spark: SparkSession, folder: str) -> DataFrame:
-    """Each search key's ten truly nearest vectors, to judge hashed search by."""
+    """Each search key's ten truly nearest vectors, as ground truth for hashed search."""
     return _nearest(spark, folder, Hyperplanes.exhaustive(DIMENSION))
 
 
