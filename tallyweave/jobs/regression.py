@@ -25,7 +25,8 @@ def pair_files(
 ) -> DataFrame:
     """Pair a feature file with a target file by line position, as the table `pairs`, and report their bad lines.
 
-    `width` is the number of features per line; by default, the number that most lines have.
+    The report counts the bad lines, and the table keeps their text in their place. `width` is the number of features
+    per line; by default, the number that most lines have.
     """
     paired, _ = _read_pairs(spark, target_path, feature_path, width)
     pairs = write_table(paired, f"{output_folder}/pairs")
@@ -55,7 +56,7 @@ def train_with_holdout(
     if strict and (report["bad_feature_lines"] or report["bad_target_lines"] or report["lengths_differ"]):
         raise ValueError(f"the feature and target files are not clean: {report}")
 
-    examples = ordered_split(pairs.dropna(), "row_no")
+    examples = ordered_split(pairs.where("features IS NOT NULL AND label IS NOT NULL"), "row_no")
     model = GradientDescent(steps, rate, shrink).fit_rows(examples.where("split = 'train'"), width)
     prediction = F.when(F.col("split") == "test", model.predict() if model else None).cast("double")
     scored = examples.select("row_no", "label", prediction.alias("prediction"))
@@ -116,10 +117,9 @@ def _read_pairs(spark: SparkSession, target_path: str, feature_path: str, width:
 
 def _audit(pairs: DataFrame) -> dict[str, int | bool]:
     counts = pairs.selectExpr(
-        "count_if(has_feature_line) AS feature_lines",
-        "count_if(has_target_line) AS target_lines",
-        "count_if(has_feature_line AND features IS NULL) AS bad_feature_lines",
-        "count_if(has_target_line AND label IS NULL) AS bad_target_lines",
-        "count_if(has_feature_line != has_target_line) > 0 AS lengths_differ",
+        "count(features) + count(bad_feature_line) AS feature_lines",
+        "count(label) + count(bad_target_line) AS target_lines",
+        "count(bad_feature_line) AS bad_feature_lines",
+        "count(bad_target_line) AS bad_target_lines",
     )
-    return counts.collect()[0].asDict()
+    return counts.withColumn("lengths_differ", F.expr("feature_lines != target_lines")).collect()[0].asDict()

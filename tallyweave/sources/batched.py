@@ -1,12 +1,11 @@
 """Parquet tables that change one batch at a time, each batch exactly once.
 
-A batch is written to a folder of its own and counts only once a marker file names that folder. A writer that
-stops halfway therefore leaves the table as it was, and a repeated batch is recognised by its label. Each table
-takes one writer at a time.
+A batch is written to a folder of its own and counts only once a marker file names that folder. A writer that stops
+halfway therefore leaves the table as it was, and a repeated batch is recognised by its label. A table takes one
+writer at a time, and an object sees the batches that were there when it was made, plus its own.
 """
 
-from collections.abc import Callable
-from typing import NamedTuple
+from collections.abc import Callable, KeysView
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,15 +14,6 @@ from pyspark.sql.types import StructType
 from tallyweave.plans.workspace import unique_name
 from tallyweave.sources.notes import Notes, hadoop_path
 
-_ALL = slice(None)
-_NEWEST = slice(-1, None)
-
-
-class _Commit(NamedTuple):
-    marker: str
-    folder: str
-    label: str
-
 
 class BatchedTable:
     """What snapshot and append tables share: writing a labelled batch, and knowing which were written."""
@@ -32,34 +22,35 @@ class BatchedTable:
         self._spark = spark
         self._path = path
         self._markers = Notes(spark, f"{path}/_commits")
+        markers = (marker.split(".", 1) for marker in self._markers.names())
+        self._folders = {unquote(label): folder for folder, label in markers}
 
-    def labels(self) -> list[str]:
+    def labels(self) -> KeysView[str]:
         """The labels of the batches written so far, oldest first."""
-        return [commit.label for commit in self._commits()]
+        return self._folders.keys()
 
     def exists(self) -> bool:
         """Whether any batch has been written."""
-        return bool(self._commits())
+        return bool(self._folders)
+
+    def read_last(self) -> DataFrame:
+        """The rows of the newest batch."""
+        return self._read(list(self._folders)[-1:])
 
     def _write(self, rows: DataFrame, label: str) -> str | None:
-        commits = self._commits()
-        if any(commit.label == label for commit in commits):
+        if label in self._folders:
             return None
-        name = unique_name(f"{len(commits):010d}")
-        rows.write.parquet(f"{self._path}/{name}")
-        self._markers.write(f"{name}.{quote(label, safe='')}", rows.schema.jsonValue())
-        return f"{self._path}/{name}"
-
-    def _read(self, which: slice) -> DataFrame:
-        commits = self._commits()[which]
-        if not commits:
+        folder = unique_name(f"{len(self._folders):010d}")
+        rows.write.parquet(f"{self._path}/{folder}")
+        self._markers.write(_marker(folder, label), rows.schema.jsonValue())
+        self._folders[label] = folder
+        return f"{self._path}/{folder}"
+
+    def _read(self, labels: list[str]) -> DataFrame:
+        if not labels:
             raise FileNotFoundError(f"nothing has been written to {self._path}")
-        schema = StructType.fromJson(self._markers.read(commits[-1].marker))
-        return self._spark.read.schema(schema).parquet(*(f"{self._path}/{commit.folder}" for commit in commits))
-
-    def _commits(self) -> list[_Commit]:
-        markers = ((marker, *marker.split(".", 1)) for marker in self._markers.names())
-        return [_Commit(marker, folder, unquote(label)) for marker, folder, label in markers]
+        schema = StructType.fromJson(self._markers.read(_marker(self._folders[labels[-1]], labels[-1])))
+        return self._spark.read.schema(schema).parquet(*(f"{self._path}/{self._folders[label]}" for label in labels))
 
 
 class SnapshotTable(BatchedTable):
@@ -78,7 +69,7 @@ class SnapshotTable(BatchedTable):
 
     def read(self) -> DataFrame:
         """The current contents."""
-        return self._read(_NEWEST)
+        return self.read_last()
 
     def replace(self, rows: DataFrame, label: str) -> None:
         """Make the rows the table's contents, unless a batch with this label was written before."""
@@ -99,12 +90,12 @@ class AppendTable(BatchedTable):
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
-        return self._read(_ALL)
-
-    def read_last(self) -> DataFrame:
-        """The rows of the newest batch."""
-        return self._read(_NEWEST)
+        return self._read(list(self._folders))
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add the rows, unless a batch with this label was written before."""
         self._write(rows, label)
+
+
+def _marker(folder: str, label: str) -> str:
+    return f"{folder}.{quote(label, safe='')}"

@@ -37,9 +37,12 @@ def parse_summaries(lines: DataFrame, require_variance: bool = False) -> DataFra
 
 
 def parse_matrix(lines: DataFrame, width: int) -> DataFrame:
-    """`row_no` (from 0, files in name order) and `features`, null unless the line is `width` finite numbers."""
-    rows = number_rows(lines, _LINE_ORDER).select("row_no", parse_decimals("line", width).alias("features"))
-    return rows.withColumn("features", F.when(is_finite_vector("features", width), F.col("features")))
+    """`row_no` (from 0, files in name order), and `features` if the line is `width` finite numbers, else `bad_line`."""
+    rows = number_rows(lines, _LINE_ORDER).withColumn("features", parse_decimals("line", width))
+    good = is_finite_vector("features", width)
+    return rows.select(
+        "row_no", F.when(good, F.col("features")).alias("features"), F.when(~good, F.col("line")).alias("bad_line")
+    )
 
 
 def usual_width(lines: DataFrame) -> int:
@@ -50,11 +53,10 @@ def usual_width(lines: DataFrame) -> int:
 def pair_by_position(feature_lines: DataFrame, target_lines: DataFrame, width: int) -> DataFrame:
     """Pair the i-th feature line with the i-th target line: `row_no`, `features` and `label`.
 
-    A bad line gives null but keeps its place. `has_feature_line` and `has_target_line` tell it from a line that is
-    missing because its file is the shorter one.
+    A bad line keeps its place and gives null, with its text in `bad_feature_line` or `bad_target_line`. Beyond the
+    end of the shorter file, both of its columns are null.
     """
-    features = parse_matrix(feature_lines, width).withColumn("has_feature_line", F.lit(True))
-    labels = number_rows(target_lines, _LINE_ORDER).select(
-        "row_no", parse_decimal("line").alias("label"), F.lit(True).alias("has_target_line")
-    )
-    return features.join(labels, "row_no", "full").fillna(False)
+    features = parse_matrix(feature_lines, width).withColumnRenamed("bad_line", "bad_feature_line")
+    targets = parse_numbers(number_rows(target_lines, _LINE_ORDER), "label")
+    labels = targets.selectExpr("row_no", "label", "if(label IS NULL, line, NULL) AS bad_target_line")
+    return features.join(labels, "row_no", "full")

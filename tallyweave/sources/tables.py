@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyweave.functions.csv import NULL_MARKER
+from tallyweave.plans.workspace import new_folder
 from tallyweave.sources.notes import hadoop_path
 
 
@@ -53,9 +54,10 @@ def write_text(numbers: DataFrame, path: str) -> DataFrame:
 
 
 def declare_table(spark: SparkSession, name: str, schema: StructType, location: str | None = None) -> None:
-    """Create an empty Parquet table in the catalog unless it exists. Without `location` it lies in the warehouse.
+    """Create an empty Parquet table in the catalog unless it exists.
 
-    The location must be new, so that replacing the table's contents can never touch other files.
+    A `location` must be new, so that replacing the table's contents can never touch other files. Without one the
+    table lies in the warehouse, or, if the catalog ends with the session, in a new part of the shared folder.
     """
     if spark.catalog.tableExists(name):
         return
@@ -63,6 +65,8 @@ def declare_table(spark: SparkSession, name: str, schema: StructType, location:
         files, folder = hadoop_path(spark, location)
         if files.exists(folder):
             raise FileExistsError(location)
+    elif spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        location = new_folder(spark, "table")
     spark.catalog.createTable(name, location, "parquet", schema)
 
 

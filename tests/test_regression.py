@@ -141,5 +141,6 @@ def test_unequal_files_are_reported_and_fail_a_strict_run(spark, files, tmp_path
     jobs.pair_files(spark, *files, f"{tmp_path}/pairs")
     report = json.loads((tmp_path / "pairs" / "report.json").read_text())
     assert (report["bad_feature_lines"], report["bad_target_lines"], report["lengths_differ"]) == (0, 1, True)
+    assert_rows(spark.read.parquet(f"{tmp_path}/pairs/pairs").select("row_no", "bad_target_line").dropna(), [(1, "NA")])
     with pytest.raises(ValueError, match="not clean"):
         jobs.train_with_holdout(spark, *files, f"{tmp_path}/out")

@@ -43,7 +43,8 @@ def test_a_matrix_runs_through_its_files_in_name_order(spark, tmp_path):
     (tmp_path / "part-0").write_text("1,2\n\n3, 4e0\n")
     read = lines.read_lines(spark, str(tmp_path))
     assert numeric.usual_width(read) == 2
-    assert_rows(numeric.parse_matrix(read, 2), enumerate([[1.0, 2.0], None, [3.0, 4.0], [5.0, 6.0], None]))
+    expected = [(0, [1.0, 2.0], None), (1, None, ""), (2, [3.0, 4.0], None), (3, [5.0, 6.0], None), (4, None, "7")]
+    assert_rows(numeric.parse_matrix(read, 2), expected)
 
 
 def test_csv_tables_and_inference(spark, tmp_path):
@@ -89,7 +90,7 @@ def test_a_failed_batch_leaves_the_snapshot_and_can_be_repeated(spark, tmp_path)
     assert reopened.read().count() == 2
     reopened.replace(spark.range(9), "a/b.c")
     reopened.replace(spark.range(5), "first")
-    assert (reopened.labels(), reopened.read().count()) == (["first", "a/b.c"], 9)
+    assert (list(reopened.labels()), reopened.read().count()) == (["first", "a/b.c"], 9)
 
 
 def test_only_this_runs_old_snapshots_are_removed(spark, tmp_path):
