@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Tokenising and comparing vectors cost far more per byte than Spark's default assumes.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A job has the application to itself, and isolated sessions would each compile the same code again.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
