@@ -28,8 +28,9 @@ from tallyweave.plans.workspace import checkpoint
 BLOCK_SETTING = "spark.tallyweave.blockBytes"
 DEFAULT_BLOCK_BYTES = 8 << 20
 
-# The right block is compared this many rows at a time, which keeps the product in the processor's cache.
+# Blocks are multiplied, and the vectors of pairs gathered, in pieces that stay in the processor's cache.
 _STRIP_ROWS = 256
+_GATHER_BYTES = 120 << 10
 # Up to this many right rows are sent to every task, so that the left side needs no shuffle.
 _MOST_BROADCAST_ROWS = 1024
 # Buckets smaller than this are routed together, as a tile has a fixed cost.
@@ -89,7 +90,7 @@ class Comparison:
     """Two blocks that have met. Matrices have a row per right vector and a column per left one.
 
     `table` is the hash table that brought them together, or None if they meet regardless of their buckets. With
-    `overlapping`, the right block is the end of the left one, and each pair within it counts in one order only.
+    `overlapping`, the right block is the end of the left one, and a row there meets only the rows before it.
     """
 
     left: Block
@@ -120,7 +121,7 @@ class Comparison:
         """Those of the wanted pairs that collide and are this comparison's to report."""
         right, left = np.divmod(np.flatnonzero(wanted), len(self.left))
         if self.overlapping:
-            in_order = left <= right + len(self.left) - len(self.right)
+            in_order = left < right + len(self.left) - len(self.right)
             left, right = left[in_order], right[in_order]
         left, right, table = self._owned(left, right)
         dot = self._dots(left, right)
@@ -145,13 +146,18 @@ class Comparison:
         for table in range(self.table + 1):
             keep = (self.left.buckets[left, table] == self.right.buckets[right, table]) == (table == self.table)
             left, right = left[keep], right[keep]
+            if not left.size:
+                break
         return left, right, np.full(len(left), self.table)
 
     def _dots(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         # Gathering a pair's vectors costs about as much as 32 cells of the whole product.
         if 32 * len(left) > len(self.left) * len(self.right):
             return (self.right.vectors @ self.left.vectors.T)[right, left]
-        return np.einsum("ij,ij->i", self.left.vectors[left], self.right.vectors[right])
+        dots, step = np.empty(len(left)), max(_GATHER_BYTES // self.left.vectors[0].nbytes, 1)
+        for part in np.split(left.argsort(), range(step, len(left), step)):
+            dots[part] = np.einsum("ij,ij->i", self.left.vectors[left[part]], self.right.vectors[right[part]])
+        return dots
 
 
 # Picks the output columns from a comparison.
@@ -201,22 +207,15 @@ def compare(left: DataFrame, right: DataFrame, planes: Hyperplanes, select: Sele
     return map_tiles_between(members, block_rows, meet_tile, schema)
 
 
-def compare_within(
-    rows: DataFrame, planes: Hyperplanes, select: Selector, schema: StructType, both_orders: bool = False
-) -> DataFrame:
-    """`compare` for a table with itself. Each row meets itself, and each other pair meets in one order or in both."""
+def compare_within(rows: DataFrame, planes: Hyperplanes, select: Selector, schema: StructType) -> DataFrame:
+    """`compare` for a table with itself: each pair of different rows meets in one order only."""
     output = arrow_schema(schema)
     hashed = _hashed(rows, "carried", planes)
 
     def comparisons(table: int, first: pa.RecordBatch, second: pa.RecordBatch | None) -> Iterator[Comparison]:
         block = Block.read(first, "carried", planes)
         if second is not None:
-            other = Block.read(second, "carried", planes)
-            yield from _strips(block, other, table)
-            if both_orders:
-                yield from _strips(other, block, table)
-        elif both_orders:
-            yield from _strips(block, block, table)
+            yield from _strips(block, Block.read(second, "carried", planes), table)
         else:
             for start in range(0, len(block), _STRIP_ROWS):
                 end = start + _STRIP_ROWS

@@ -7,6 +7,7 @@ reported has had its true cosine computed.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +18,9 @@ from tallyweave.functions.draws import DEFAULT_SEED
 from tallyweave.functions.text import smooth_idf
 from tallyweave.operators.hyperplanes import tables_for_recall
 from tallyweave.operators.tfidf import document_frequencies, term_counts
-from tallyweave.plans.batches import to_lists
-from tallyweave.plans.joins import Lookup, join_many
+from tallyweave.plans.batches import arrow_schema, record_batch, to_lists
+from tallyweave.plans.joins import Lookup
+from tallyweave.plans.tiles import map_tiles_between
 from tallyweave.plans.workspace import checkpoint
 
 # An odd 64-bit constant (2^64 over the golden ratio) for combining hashes.
@@ -28,6 +30,9 @@ _LANES, _TAGS = 1 << 14, 1 << 12
 _TICKS_PER_LOG = 1 << 12
 # Each further draw in a band makes chance agreements at least about this many times rarer.
 _CHANCE_FACTOR = 16
+_BLOCK_ROWS = 512
+# An entry can match one in every row of the other block, so only this many are expanded at a time.
+_CHUNK_ENTRIES = 2048
 
 
 def find_partners(
@@ -41,41 +46,47 @@ def find_partners(
     time. Those still without a partner are then compared with all their bucket mates.
     """
     total = documents.count()
-    vectors = Lookup(_term_vectors(documents.select(F.col(key).alias("hub"), "words"), total), ["hub"])
     draws = max(3, math.ceil(math.log(total + 1, _CHANCE_FACTOR)))
     bands = tables_for_recall((min_similarity / (2 - min_similarity)) ** draws, recall)
-    mates = checkpoint(_bucket_mates(vectors.table, draws, bands, seed))
 
-    settled = checkpoint(_confirm(mates.selectExpr("first AS hub", "member"), vectors, min_similarity))
-    open_mates = mates.where("members > 2")
-    unsettled = open_mates.join(settled, "member", "anti").selectExpr("bucket", "member AS hub")
-    remaining = join_many(open_mates, unsettled, ["bucket"], "member").where("hub != member")
-    partners = _best_partner(settled.unionByName(_confirm(remaining, vectors, min_similarity)))
-    return partners.select(F.col("member").alias(key), "similar_id", "similarity")
+    @F.arrow_udf("array<bigint>")
+    def band_keys(terms: pa.Array, weights: pa.Array) -> pa.Array:
+        return to_lists(_draw_bands(terms, weights, draws, bands, seed))
+
+    # One more bucket holds nothing but exact copies.
+    buckets = F.array_append(band_keys("terms", "weights"), F.xxhash64("terms", "weights"))
+    texts = documents.select(F.col(key).alias("member"), "words")
+    vectors = checkpoint(_term_vectors(texts, total).withColumn("buckets", buckets))
+    mates = checkpoint(_bucket_mates(vectors))
+
+    around_first = mates.selectExpr("xxhash64(first) AS bucket", "stack(2, member, true, first, false)").distinct()
+    settled = checkpoint(_best_matches(around_first, vectors, min_similarity))
 
+    open_mates = mates.where("members > 2").select("bucket", "member")
+    unsettled = open_mates.join(settled, "member", "anti").selectExpr("bucket", "member", "false")
+    their_mates = Lookup(unsettled.select("bucket").distinct(), ["bucket"]).join(open_mates, "semi")
+    remaining = _best_matches(unsettled.union(their_mates.select("*", F.lit(True))), vectors, min_similarity)
 
-def _term_vectors(documents: DataFrame, total: int) -> DataFrame:
+    best = F.max(F.struct("similarity", "similar_id")).alias("best")
+    partners = settled.union(remaining).groupBy(F.col("member").alias(key)).agg(best)
+    return partners.select(key, "best.similar_id", "best.similarity")
+
+
+def _term_vectors(texts: DataFrame, total: int) -> DataFrame:
     """Each non-zero vector as sorted word hashes, `terms`, and their `weights`."""
-    frequencies = Lookup(document_frequencies(documents).where(F.col("df") < total), ["word"], weight="df")
+    frequencies = Lookup(document_frequencies(texts).where(F.col("df") < total), ["word"], weight="df")
     entry = F.struct(F.xxhash64("word").alias("term"), (F.col("tf") * smooth_idf(F.lit(total), "df")).alias("weight"))
     return (
-        frequencies.join(term_counts(documents, "hub"))
-        .groupBy("hub")
+        frequencies.join(term_counts(texts, "member"))
+        .groupBy("member")
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-        .selectExpr("hub", "entries.term AS terms", "entries.weight AS weights")
+        .selectExpr("member", "entries.term AS terms", "entries.weight AS weights")
     )
 
 
-def _bucket_mates(vectors: DataFrame, draws: int, bands: int, seed: int) -> DataFrame:
+def _bucket_mates(vectors: DataFrame) -> DataFrame:
     """Every `member` of a `bucket` but its `first`, with the bucket's number of `members`."""
-
-    @F.arrow_udf("array<bigint>")
-    def band_keys(terms: pa.Array, weights: pa.Array) -> pa.Array:
-        return to_lists(_draw_bands(terms, weights, draws, bands, seed))
-
-    keys = F.array_append(band_keys("terms", "weights"), F.xxhash64("terms", "weights"))
-    hashed = checkpoint(vectors.select(F.col("hub").alias("member"), keys.alias("buckets")))
-    members = hashed.select("member", F.explode("buckets").alias("bucket"))
+    members = vectors.select("member", F.explode("buckets").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.min("member").alias("first"), F.count("*").alias("members"))
     return Lookup(shared.where("members > 1"), ["bucket"], weight="members").join(members).where("member != first")
 
@@ -106,32 +117,51 @@ def _draw_bands(terms: pa.Array, weights: pa.Array, draws: int, bands: int, seed
     return keys.T
 
 
-def _confirm(candidates: DataFrame, vectors: Lookup, min_similarity: float) -> DataFrame:
-    """The best true partner of each document in the (`hub`, `member`) pairs. One hub may be in any number of them."""
-    members = vectors.table.toDF("member", "member_terms", "member_weights")
-    paired = vectors.join(candidates.select("hub", "member").distinct()).join(members, "member")
-    # Marked so that Spark does not evaluate it once more for the filter.
-    cosine = F.arrow_udf(_sparse_cosines, "double").asNondeterministic()
-    close = paired.withColumn("similarity", cosine("terms", "weights", "member_terms", "member_weights"))
-    both_ways = close.where(F.col("similarity") > min_similarity).selectExpr(
-        "stack(2, hub, member, member, hub) AS (member, similar_id)", "similarity"
-    )
-    return _best_partner(both_ways)
-
-
-def _best_partner(partners: DataFrame) -> DataFrame:
-    best = F.max(F.struct("similarity", "similar_id")).alias("best")
-    return partners.groupBy("member").agg(best).select("member", "best.*")
-
+def _best_matches(seats: DataFrame, vectors: DataFrame, min_similarity: float) -> DataFrame:
+    """Compare the left and right members of each bucket, given as rows of bucket, member and whether it is left.
 
-def _sparse_cosines(terms_a: pa.Array, weights_a: pa.Array, terms_b: pa.Array, weights_b: pa.Array) -> pa.Array:
-    def entries(terms: pa.Array, weights: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        pairs = np.repeat(np.arange(len(terms)), terms.value_lengths().to_numpy())
-        values = weights.flatten().to_numpy()
-        keys = terms.flatten().to_numpy() + pairs * _MIXER
-        return pairs, keys, values / np.sqrt(np.bincount(pairs, values * values))[pairs]
-
-    pairs, keys_a, values_a = entries(terms_a, weights_a)
-    _, keys_b, values_b = entries(terms_b, weights_b)
-    _, in_a, in_b = np.intersect1d(keys_a, keys_b, assume_unique=True, return_indices=True)
-    return pa.array(np.minimum(np.bincount(pairs[in_a], values_a[in_a] * values_b[in_b], len(terms_a)), 1.0))
+    Each tile reports only the best partner of each of its members.
+    """
+    seats = checkpoint(seats.toDF("bucket", "member", "is_left"))
+    schema = seats.selectExpr("member", "member AS similar_id", "1D AS similarity").schema
+    output = arrow_schema(schema)
+
+    def match(_: int, left: pa.RecordBatch, right: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        cosines = _cosines_within_buckets(left, right)
+        for own, others, scores in ((left, right, cosines), (right, left, cosines.T)):
+            similar, similarity = others["member"].take(scores.argmax(axis=1)), scores.max(axis=1).clip(max=1)
+            best = record_batch({"member": own["member"], "similar_id": similar, "similarity": similarity}, output)
+            yield best.filter(similarity > min_similarity)
+
+    # Most buckets are tiny, so they share cells.
+    cell = F.pmod("bucket", F.lit(seats.count() // _BLOCK_ROWS + 1))
+    members = seats.join(vectors.drop("buckets"), "member").withColumns({"cell": cell, "spread": F.xxhash64("member")})
+    return map_tiles_between(members, _BLOCK_ROWS, match, schema)
+
+
+def _cosines_within_buckets(left: pa.RecordBatch, right: pa.RecordBatch) -> np.ndarray:
+    """Per left and right row their cosine, or 0 if they are one document or sit in different buckets."""
+    left_rows, left_keys, left_values = _sorted_entries(left)
+    right_rows, right_keys, right_values = _sorted_entries(right)
+    firsts = np.searchsorted(right_keys, left_keys)
+    matches = np.searchsorted(right_keys, left_keys, side="right") - firsts
+
+    cosines = np.zeros(left.num_rows * right.num_rows)
+    for chunk in np.array_split(np.flatnonzero(matches), len(matches) // _CHUNK_ENTRIES + 1):
+        counts = matches[chunk]
+        ours = chunk.repeat(counts)
+        theirs = np.arange(len(ours)) + (firsts[chunk] - (counts.cumsum() - counts)).repeat(counts)
+        pairs = left_rows[ours] * right.num_rows + right_rows[theirs]
+        np.add.at(cosines, pairs, left_values[ours] * right_values[theirs])
+    different = np.asarray(left["member"])[:, None] != np.asarray(right["member"])
+    return cosines.reshape(different.shape) * different
+
+
+def _sorted_entries(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, the key made of bucket and term, and the value in the unit vector of every entry, in key order."""
+    rows = np.arange(block.num_rows).repeat(block["terms"].value_lengths())
+    keys = block["terms"].flatten().to_numpy() + block["bucket"].to_numpy()[rows] * _MIXER
+    weights = block["weights"].flatten().to_numpy()
+    values = weights / np.sqrt(np.bincount(rows, weights * weights))[rows]
+    order = keys.argsort()
+    return rows[order], keys[order], values[order]

@@ -4,7 +4,6 @@ Tables have a `features` column of usable vectors (see `usable_vectors`). Where
 must have different names and all appear in the result.
 """
 
-import math
 from collections.abc import Sequence
 from typing import Any
 
@@ -67,15 +66,12 @@ def close_pairs(rows: DataFrame, key: str, planes: Hyperplanes, max_distance: fl
         return _id_pairs(blocks, blocks.closer_than(max_distance), key)
 
     pairs = compare_within(rows.select(key, "features"), planes, select, _id_pair_schema(rows, key))
-    different = pairs.where("id_a != id_b")
-    return different.selectExpr("least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b", "distance")
+    return pairs.selectExpr("least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b", "distance")
 
 
 def self_join(rows: DataFrame, key: str, planes: Hyperplanes, max_distance: float) -> DataFrame:
     """What `similarity_join` gives for a table with itself, at half the work: both orders, and each row with itself."""
-    mirrored = close_pairs(rows, key, planes, max_distance).selectExpr(
-        "stack(2, id_a, id_b, id_b, id_a) AS (id_a, id_b)", "distance"
-    )
+    mirrored = _both_orders(close_pairs(rows, key, planes, max_distance))
     return mirrored.union(rows.select(key, key, F.lit(0.0)).where(F.lit(max_distance > 0)))
 
 
@@ -96,7 +92,7 @@ def nearest_neighbors(
     """
 
     def select(blocks: Comparison) -> dict[str, Any]:
-        pairs = _contenders(blocks, k, math.inf)
+        pairs = blocks.measure(_leaders(blocks.colliding(), blocks.rough_cosines, k, blocks.slack))
         return blocks.columns(pairs) | {"distance": pairs.distance}
 
     contenders = compare(corpus, probes, planes, select, with_fields("distance double", probes, corpus))
@@ -123,12 +119,15 @@ def neighbor_lists(
     planes = Hyperplanes.for_recall(dimension, searched.count(), max_distance, recall, seed)
 
     def select(blocks: Comparison) -> dict[str, Any]:
-        return _id_pairs(blocks, _contenders(blocks, k + 1, max_distance), key)
+        near, cosines = blocks.maybe_above(1 - max_distance) & blocks.colliding(), blocks.rough_cosines
+        # A row may meet itself here, which takes up one place.
+        leading = _leaders(near, cosines, k + 1, blocks.slack) | _leaders(near.T, cosines.T, k + 1, blocks.slack).T
+        pairs = blocks.measure(leading)
+        return _id_pairs(blocks, pairs.where(pairs.distance < max_distance), key)
 
-    schema = _id_pair_schema(rows, key)
-    pairs = compare_within(searched.select(key, "features"), planes, select, schema, both_orders=True)
-    nearest = top_per_group(pairs.where("id_a != id_b"), ["id_b"], [billionths("distance"), "id_a"], k)
-    found = nearest.select(F.col("id_b").alias(key), F.col("id_a").alias("neighbor_id"), "distance")
+    contenders = compare_within(searched.select(key, "features"), planes, select, _id_pair_schema(rows, key))
+    nearest = top_per_group(_both_orders(contenders), ["id_a"], [billionths("distance"), "id_b"], k)
+    found = nearest.drop("place").toDF(key, "neighbor_id", "distance")
 
     full = searched.where(F.col("place") == k + 1).select("_digest")
     if full.isEmpty():
@@ -183,15 +182,19 @@ def recall_report(
     return totals.withColumn("recall", F.try_divide("n_found", "n_close"))
 
 
-def _contenders(blocks: Comparison, k: int, max_distance: float) -> Pairs:
-    """The pairs that could be among each right row's `k` nearest: its `k` best in this comparison, and near ties."""
-    wanted = blocks.maybe_above(1 - max_distance) & blocks.colliding()
-    crowded = np.flatnonzero(np.count_nonzero(wanted, axis=1) > k)
-    if crowded.size:
-        cosines = np.where(wanted[crowded], blocks.rough_cosines[crowded], -np.inf)
-        wanted[crowded] = cosines >= np.partition(cosines, -k, axis=1)[:, [-k]] - 2 * blocks.slack
-    pairs = blocks.measure(wanted)
-    return pairs.where(pairs.distance < max_distance)
+def _leaders(wanted: np.ndarray, cosines: np.ndarray, k: int, slack: float) -> np.ndarray:
+    """Those wanted cells that could be among their row's `k` highest cosines, each being off by up to `slack`."""
+    crowded = np.flatnonzero(wanted.sum(axis=1, dtype=np.int32) > k)
+    if not crowded.size:
+        return wanted
+    contending = np.where(wanted[crowded], cosines[crowded], -np.inf)
+    leaders = wanted.copy(order="K")
+    leaders[crowded] = contending >= np.partition(contending, -k, axis=1)[:, [-k]] - 2 * slack
+    return leaders
+
+
+def _both_orders(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("stack(2, id_a, id_b, id_b, id_a) AS (id_a, id_b)", "distance")
 
 
 def _id_pairs(blocks: Comparison, pairs: Pairs, key: str) -> dict[str, Any]:
