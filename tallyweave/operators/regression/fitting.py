@@ -92,14 +92,19 @@ def least_squares(summary: Summary) -> LinearModel:
 def _descend(
     factors: np.ndarray, counts: np.ndarray, coefficients: np.ndarray, steps: int, rate: float, shrink: bool
 ) -> np.ndarray:
-    """Take all steps for a stack of summaries at once."""
-    kept = _kept_shares(counts, coefficients.shape[1] - 1, shrink)
+    """Take all steps for a stack of summaries at once.
+
+    Every step applies the same linear map to [coefficients, -1], so all steps together are a power of that map.
+    """
+    size = factors.shape[2]
+    state = np.column_stack([coefficients, -np.ones(len(counts))])[:, :, None]
+    step = np.tile(np.eye(size), (len(counts), 1, 1))
     with np.errstate(over="ignore", invalid="ignore"):
-        products = factors.transpose(0, 2, 1) @ factors * (2 * rate / counts)[:, None, None]
-        curvature, pull = np.ascontiguousarray(products[:, :-1, :-1]), products[:, :-1, -1]
-        for _ in range(steps):
-            coefficients = kept * coefficients - (np.einsum("gij,gj->gi", curvature, coefficients) - pull)
-    return coefficients
+        step[:, :-1] *= _kept_shares(counts, size - 2, shrink)[:, :, None]
+        step[:, :-1] -= factors.transpose(0, 2, 1)[:, :-1] @ factors * (2 * rate / counts)[:, None, None]
+        # A start that no step moves stays put, even where the power itself would overflow.
+        at_rest = (step @ state == state).all(axis=1, keepdims=True)
+        return np.where(at_rest, state, np.linalg.matrix_power(step, steps) @ state)[:, :-1, 0]
 
 
 def _kept_shares(counts: np.ndarray, width: int, shrink: bool) -> np.ndarray:

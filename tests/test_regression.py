@@ -65,9 +65,9 @@ def test_each_site_gets_its_own_fit(spark, tables, observations, any_size, monke
 
 
 def test_a_diverging_site_does_not_affect_the_others(spark):
-    rows = small_table(spark, [("calm", [1.0], 2.0), ("wild", [1e4], 2.0)], f"site string, {EXAMPLES}")
-    models = GradientDescent().fit_groups(rows, 1, ["site"])
-    assert_rows(models, [("calm", 1, [1.0], 1.0, 0.0), ("wild", 1, None, None, None)])
+    sites = [("calm", [1.0], 2.0), ("wild", [1e4], 2.0), ("still", [1e4], 0.0)]
+    models = GradientDescent().fit_groups(small_table(spark, sites, f"site string, {EXAMPLES}"), 1, ["site"])
+    assert_rows(models, [("calm", 1, [1.0], 1.0, 0.0), ("wild", 1, None, None, None), ("still", 1, [0.0], 0.0, 0.0)])
 
 
 def test_settings_are_scored_on_the_last_fifth(spark, tables, observations):
