@@ -21,7 +21,6 @@ from tallyweave.operators.similarity import usable_vectors
 from tallyweave.operators.text_neighbors import estimate_labels
 from tallyweave.operators.tfidf import Vocabulary
 from tallyweave.plans.batches import small_table
-from tallyweave.plans.generators import with_column_once
 from tallyweave.plans.workspace import checkpoint
 from tallyweave.sources.notes import write_report
 from tallyweave.sources.tables import write_table
@@ -48,12 +47,10 @@ def search_neighbor_settings(
     sample = read_reviews(spark, reviews_path).where(in_sample("review_id", fraction, seed))
     train, test = _split_rated_texts(sample, seed)
     weighting = fit_hashed_tfidf(train, "review", buckets)
-
-    def vectors(texts: DataFrame) -> DataFrame:
-        return usable_vectors(with_column_once(weighting.transform(texts), "features", F.col("features")), buckets)
-
+    vectors = (usable_vectors(weighting.transform(texts), buckets) for texts in (train, test))
     planes = Hyperplanes.draw(buckets, max(tables), bits, seed)
-    results = checkpoint(grid_search(vectors(train), vectors(test), "review_id", "rating", planes, tables, thresholds))
+
+    results = checkpoint(grid_search(*vectors, "review_id", "rating", planes, tables, thresholds))
     settings = [row.asDict() for row in results.collect()]
     best = next((setting for setting in settings if setting["is_best"]), None)
     write_report(spark, output_folder, {"settings": settings, "best": best})

@@ -19,6 +19,7 @@ from tallyweave.operators.comparison import Comparison, Pairs, collisions, compa
 from tallyweave.operators.hyperplanes import Hyperplanes
 from tallyweave.operators.ranking import billionths, top_per_group
 from tallyweave.plans.batches import small_table, vector_values
+from tallyweave.plans.generators import with_column_once
 from tallyweave.plans.joins import Lookup
 from tallyweave.plans.workspace import checkpoint
 
@@ -33,7 +34,9 @@ def is_usable(rows: DataFrame, dimension: int, column: str = "features") -> Colu
 
 
 def usable_vectors(rows: DataFrame, dimension: int) -> DataFrame:
-    """The rows whose `features` can be hashed and compared."""
+    """The rows whose `features` can be hashed and compared. Stages that make the vectors run only once."""
+    if isinstance(rows.schema["features"].dataType, VectorUDT):
+        rows = with_column_once(rows, "features", F.col("features"))
     return rows.where(is_usable(rows, dimension))
 
 

@@ -4,19 +4,31 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+_STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Tokenising and comparing vectors cost far more per byte than Spark's default assumes.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A job has the application to itself, and isolated sessions would each compile the same code again.
     "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+# These apply only where the cluster or spark-submit has chosen nothing else.
+_QUERY_DEFAULTS = {
+    # Tokenising and comparing vectors cost far more per byte than Spark's default assumes.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.session.timeZone": "UTC",
+    # Streams remember every review id and every tag, which can outgrow the executors' heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(name: str = "tallyweave", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session; master, memory and shuffle width are left to `settings` or spark-submit."""
-    return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for setting, value in _QUERY_DEFAULTS.items():
+        spark.conf.set(setting, spark.conf.get(setting, value))
+    return spark

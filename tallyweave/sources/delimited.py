@@ -72,10 +72,10 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def declare_csv_table(
-    spark: SparkSession, name: str, schema: StructType, path: str, separator: str = ",", quote: str = '"'
+    spark: SparkSession, name: str, schema: StructType, path: str, sep: str = ",", quote: str = '"', header: bool = True
 ) -> DataFrame:
-    """Declare a catalog table that reads delimited files with a header where they lie; `quote=""` splits blindly."""
-    options = {"header": "true", "sep": separator, "quote": quote, "escape": '"', "nullValue": NULL_MARKER}
+    """Declare a catalog table that reads delimited files where they lie; `quote=""` splits at every separator."""
+    options = {"header": str(header), "sep": sep, "quote": quote, "escape": '"', "nullValue": NULL_MARKER}
     return spark.catalog.createTable(name, path, "csv", schema, **options)
 
 

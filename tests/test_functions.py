@@ -1,3 +1,5 @@
+"""Column expressions. The malformed numbers and records here are made up for the tests."""
+
 import csv
 import io
 import math

@@ -89,10 +89,10 @@ def test_copies_of_a_stage_are_independent(points):
 def test_wrong_inputs_and_wrong_saves_are_refused(spark, tmp_path):
     rows = small_table(spark, [("a", [1.0, 0.0]), ("z", [0.0, 0.0])], "name string, features array<double>")
     with pytest.raises(TypeError, match="must hold vectors"):
-        CosineLSH(inputCol="name").fit(rows)
+        CosineLSH().setInputCol("name").fit(rows)
     with pytest.raises(PySparkException, match="not all zero"):
         CosineLSH().fit(rows).transform(rows).collect()
-    assert CosineLSH(handleInvalid="skip").fit(rows).transform(rows).count() == 1
+    assert CosineLSH().fit(rows).setHandleInvalid("skip").transform(rows).count() == 1
     CosineLSH().save(f"{tmp_path}/unfitted")
     with pytest.raises(TypeError, match="not a CosineLSHModel"):
         CosineLSHModel.load(f"{tmp_path}/unfitted")
