@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from tallyweave.functions.aggregates import rmse
 from tallyweave.functions.draws import DEFAULT_SEED, in_sample, split_label
 from tallyweave.jobs.reviews import distinct_reviews, read_reviews, review_corpus
-from tallyweave.operators.hashed_tfidf import DEFAULT_BUCKETS, fit_hashed_tfidf
-from tallyweave.operators.hyperplanes import Hyperplanes
-from tallyweave.operators.neighbors import grid_search
 from tallyweave.operators.regression.fitting import GradientDescent
 from tallyweave.operators.sampling import random_split
-from tallyweave.operators.similarity import usable_vectors
-from tallyweave.operators.text_neighbors import estimate_labels
-from tallyweave.operators.tfidf import Vocabulary
+from tallyweave.operators.text.hashing import DEFAULT_BUCKETS, fit_hashed_tfidf
+from tallyweave.operators.text.neighbors import estimate_labels
+from tallyweave.operators.text.tfidf import Vocabulary
+from tallyweave.operators.vectors.hyperplanes import Hyperplanes
+from tallyweave.operators.vectors.neighbors import grid_search
+from tallyweave.operators.vectors.similarity import usable_vectors
 from tallyweave.plans.batches import small_table
 from tallyweave.plans.workspace import checkpoint
 from tallyweave.sources.notes import write_report

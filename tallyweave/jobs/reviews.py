@@ -7,7 +7,7 @@ from pyspark.sql.types import DoubleType, StringType, StructType
 from tallyweave.functions.numbers import finite_or_null
 from tallyweave.functions.text import ascii_words
 from tallyweave.operators.copies import drop_copies
-from tallyweave.operators.tfidf import Vocabulary, term_counts
+from tallyweave.operators.text.tfidf import Vocabulary, term_counts
 from tallyweave.plans.workspace import checkpoint
 from tallyweave.sources.delimited import quoted_records, read_csv
 from tallyweave.sources.lines import read_lines, skip_headers

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweave.functions.text import split_tags
-from tallyweave.operators.hyperplanes import Hyperplanes
 from tallyweave.operators.regression.fitting import GradientDescent
+from tallyweave.operators.vectors.hyperplanes import Hyperplanes
 from tallyweave.streaming import prices, regression, reviews, tags, vectors
 from tallyweave.streaming.job import read_arrivals
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweave.functions.draws import DEFAULT_SEED
-from tallyweave.operators.lsh import CosineLSH, CosineLSHModel
-from tallyweave.operators.similarity import nearest_neighbors, usable_vectors
+from tallyweave.operators.vectors.lsh import CosineLSH, CosineLSHModel
+from tallyweave.operators.vectors.similarity import nearest_neighbors, usable_vectors
 from tallyweave.plans.joins import Lookup
 from tallyweave.sources.tables import write_table
 

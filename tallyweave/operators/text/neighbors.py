@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyweave.functions.text import smooth_idf
 from tallyweave.functions.vectors import dot
 from tallyweave.operators.ranking import best_first
-from tallyweave.operators.tfidf import Vocabulary
+from tallyweave.operators.text.tfidf import Vocabulary
 from tallyweave.plans.generators import with_column_once
 
 # A word's lean is damped as if this many average texts held it too, so that rare words do not stand out by chance.

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from tallyweave.functions.draws import DEFAULT_SEED
 from tallyweave.functions.text import smooth_idf
-from tallyweave.operators.hyperplanes import tables_for_recall
-from tallyweave.operators.tfidf import document_frequencies, term_counts
+from tallyweave.operators.text.tfidf import document_frequencies, term_counts
+from tallyweave.operators.vectors.hyperplanes import tables_for_recall
 from tallyweave.plans.batches import arrow_schema, record_batch, to_lists
 from tallyweave.plans.joins import Lookup
 from tallyweave.plans.tiles import map_tiles_between

@@ -27,8 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.functions.draws import DEFAULT_SEED
-from tallyweave.operators.hyperplanes import Hyperplanes
-from tallyweave.operators.similarity import is_usable, nearest_neighbors, similarity_join
+from tallyweave.operators.vectors.hyperplanes import Hyperplanes
+from tallyweave.operators.vectors.similarity import is_usable, nearest_neighbors, similarity_join
 from tallyweave.plans.batches import small_table, vector_values
 
 _PLANES_SCHEMA = "plane_id int, plane array<double>"

@@ -15,9 +15,10 @@ from pyspark.sql.types import StructType
 
 from tallyweave.functions.draws import DEFAULT_SEED
 from tallyweave.functions.vectors import has_direction
-from tallyweave.operators.comparison import Comparison, Pairs, collisions, compare, compare_within, with_fields
-from tallyweave.operators.hyperplanes import Hyperplanes
 from tallyweave.operators.ranking import billionths, top_per_group
+from tallyweave.operators.vectors.blocks import Comparison, Pairs, collisions
+from tallyweave.operators.vectors.comparison import compare, compare_within, with_fields
+from tallyweave.operators.vectors.hyperplanes import Hyperplanes
 from tallyweave.plans.batches import small_table, vector_values
 from tallyweave.plans.generators import with_column_once
 from tallyweave.plans.joins import Lookup

@@ -18,11 +18,11 @@ from tallyweave.jobs.reviews import (
     review_corpus,
     worded_reviews,
 )
-from tallyweave.operators import tfidf
-from tallyweave.operators.hashed_tfidf import fit_hashed_tfidf, hashed_counts
 from tallyweave.operators.moments import summarize
-from tallyweave.operators.similar_texts import find_partners
-from tallyweave.operators.tfidf import Vocabulary
+from tallyweave.operators.text import tfidf
+from tallyweave.operators.text.hashing import fit_hashed_tfidf, hashed_counts
+from tallyweave.operators.text.partners import find_partners
+from tallyweave.operators.text.tfidf import Vocabulary
 from tallyweave.plans.workspace import checkpoint, new_folder
 from tallyweave.sources.tables import read_table, spread, table_path
 

@@ -16,11 +16,11 @@ from tallyweave.functions.vectors import (
     vector_status,
 )
 from tallyweave.jobs.vectors import index_vectors, search_index, sign_vectors
-from tallyweave.operators import similarity
-from tallyweave.operators.hyperplanes import Hyperplanes
-from tallyweave.operators.lsh import CosineLSH
-from tallyweave.operators.neighbors import grid_search, predict_from_neighbors
 from tallyweave.operators.sampling import random_split
+from tallyweave.operators.vectors import similarity
+from tallyweave.operators.vectors.hyperplanes import Hyperplanes
+from tallyweave.operators.vectors.lsh import CosineLSH
+from tallyweave.operators.vectors.neighbors import grid_search, predict_from_neighbors
 from tallyweave.plans.workspace import new_folder
 from tallyweave.sources.tables import read_table, table_path
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyweave.functions.text import ascii_words, smooth_idf
 from tallyweave.operators.copies import drop_copies
-from tallyweave.operators.tfidf import Vocabulary, document_frequencies, most_widespread, word_weights
+from tallyweave.operators.text.tfidf import Vocabulary, document_frequencies, most_widespread, word_weights
 from tallyweave.sources.batched import SnapshotTable
 from tallyweave.streaming.job import StreamJob, into_files, into_table
 

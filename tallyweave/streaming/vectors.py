@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from tallyweave.operators.hyperplanes import Hyperplanes
-from tallyweave.operators.similarity import similarity_join, usable_vectors
+from tallyweave.operators.vectors.hyperplanes import Hyperplanes
+from tallyweave.operators.vectors.similarity import similarity_join, usable_vectors
 from tallyweave.sources.batched import AppendTable
 from tallyweave.streaming.job import StreamJob, into_table
 

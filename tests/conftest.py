@@ -1,6 +1,6 @@
 import pytest
 
-from tallyweave.operators.comparison import BLOCK_SETTING
+from tallyweave.operators.vectors.comparison import BLOCK_SETTING
 from tallyweave.plans import joins
 from tallyweave.session import build_session
 from tests.compare import data_folder

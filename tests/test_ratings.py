@@ -8,8 +8,8 @@ import pytest
 
 from tallyweave.functions.text import ascii_words
 from tallyweave.jobs import ratings
-from tallyweave.operators.hyperplanes import Hyperplanes
-from tallyweave.operators.text_neighbors import estimate_labels
+from tallyweave.operators.text.neighbors import estimate_labels
+from tallyweave.operators.vectors.hyperplanes import Hyperplanes
 from tallyweave.plans.batches import small_table
 from tallyweave.queries import reviews, reviews_sql
 from tests.compare import assert_rows, data_folder, run_sql, tuples

@@ -6,11 +6,11 @@ from pyspark.errors import PySparkException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.linalg import Vectors
 
-from tallyweave.operators import similarity
-from tallyweave.operators.comparison import BLOCK_SETTING
-from tallyweave.operators.hyperplanes import Hyperplanes
-from tallyweave.operators.lsh import CosineLSH, CosineLSHModel
-from tallyweave.operators.neighbors import grid_search, predict_from_neighbors
+from tallyweave.operators.vectors import similarity
+from tallyweave.operators.vectors.comparison import BLOCK_SETTING
+from tallyweave.operators.vectors.hyperplanes import Hyperplanes
+from tallyweave.operators.vectors.lsh import CosineLSH, CosineLSHModel
+from tallyweave.operators.vectors.neighbors import grid_search, predict_from_neighbors
 from tallyweave.plans.batches import small_table
 from tallyweave.queries import vectors, vectors_sql
 from tests.compare import assert_rows, assert_same_table, run_sql, tuples
@@ -155,3 +155,17 @@ def test_hashing_grows_with_the_table():
     small, large = (Hyperplanes.for_recall(8, rows, 0.1, 0.99) for rows in (10**4, 10**9))
     assert (small.bits, large.bits) == (4, 20)
     assert small.tables < large.tables < 150
+
+
+def test_a_crowd_of_copies_is_paired_once_with_itself_and_its_neighbours(spark, configure):
+    configure(BLOCK_SETTING, 8 * 8 * 1500)
+    values = np.random.default_rng(4).integers(-9, 10, size=(2400, 8)).astype(float)
+    values[:2100] = values[0]
+    values[2100:2200] += 2 * values[0]
+    planes = Hyperplanes.draw(8, tables=4, bits=3)
+    buckets, units = planes.buckets(values), values / np.linalg.norm(values, axis=1, keepdims=True)
+    expected = np.argwhere(np.triu((1 - units @ units.T < 0.11) & (buckets[:, None] == buckets).any(axis=2), 1))
+
+    rows = small_table(spark, enumerate(values), "id int, features array<double>")
+    found = similarity.close_pairs(rows, "id", planes, 0.11).orderBy("id_a", "id_b").toArrow()
+    assert np.array_equal(np.column_stack([found["id_a"], found["id_b"]]), expected)

@@ -6,8 +6,8 @@ from datetime import datetime, timedelta
 import numpy as np
 import pytest
 
-from tallyweave.operators.hyperplanes import Hyperplanes
 from tallyweave.operators.regression.fitting import GradientDescent
+from tallyweave.operators.vectors.hyperplanes import Hyperplanes
 from tallyweave.plans.batches import small_table
 from tallyweave.streaming import prices, regression, reviews, tags, vectors
 from tallyweave.streaming.job import read_arrivals

@@ -5,9 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyweave.functions.text import ascii_words
-from tallyweave.operators import tfidf
-from tallyweave.operators.similar_texts import find_partners
-from tallyweave.operators.tfidf import Vocabulary
+from tallyweave.operators.text import tfidf
+from tallyweave.operators.text.partners import find_partners
+from tallyweave.operators.text.tfidf import Vocabulary
 from tallyweave.plans.batches import small_table
 from tallyweave.queries import reviews, reviews_sql
 from tests.compare import assert_rows, data_folder, plan_of, run_sql, tuples
