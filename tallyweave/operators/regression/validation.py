@@ -11,6 +11,9 @@ from tallyweave.operators.regression.fitting import GradientDescent
 from tallyweave.operators.regression.summary import Summary, summarize_parts
 from tallyweave.plans.batches import small_table
 
+# Settings that have converged to one model differ by no more than rounding noise.
+_TIE = 1e-13
+
 
 def cross_validate(rows: DataFrame, width: int, key: str, descent: GradientDescent, folds: int = 5) -> DataFrame:
     """Cut the usable rows into consecutive folds by `key`, and score each with a model fitted on the others.
@@ -41,7 +44,9 @@ def search_settings(
         for rate, n_steps in product(rates, steps):
             model = GradientDescent(n_steps, rate).attempt(parts["train"])
             errors[rate, n_steps] = [_finite_or_none(parts[split].rmse(model)) for split in ("train", "test")]
-    _, best = min(((test, setting) for setting, (_, test) in errors.items() if test is not None), default=(None, None))
+    scored = {setting: test for setting, (_, test) in errors.items() if test is not None}
+    leaders = (setting for setting, test in scored.items() if math.isclose(test, min(scored.values()), rel_tol=_TIE))
+    best = min(leaders, default=None)
     return small_table(
         rows.sparkSession,
         [(*setting, *both, setting == best) for setting, both in errors.items()],

@@ -1,6 +1,7 @@
 import pytest
 
 from tallyweave.cli import JOBS, main
+from tallyweave.plans.batches import small_table
 from tests.compare import assert_rows
 
 
@@ -15,3 +16,11 @@ def test_a_job_takes_its_parameters_as_arguments(spark, tmp_path):
     (tmp_path / "prices.txt").write_text("1\nnone\n3\n")
     main(["--result", f"{tmp_path}/result", "mean-price", f"{tmp_path}/prices.txt", f"{tmp_path}/mean", "--no-strict"])
     assert_rows(spark.read.parquet(f"{tmp_path}/result"), [(2, 2.0, 1)])
+
+
+def test_a_stream_job_goes_on_where_its_last_run_stopped(spark, tmp_path):
+    for run, tags in enumerate(["rock;pop;rock", "pop;pop"]):
+        small_table(spark, [(tags,)], "tags_lastfm string").write.mode("append").parquet(f"{tmp_path}/landing")
+        main(["--result", f"{tmp_path}/run{run}", "follow-tags", f"{tmp_path}/landing", f"{tmp_path}/tags", "--k", "1"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/run0"), [(1, "rock", 2)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/run1"), [(1, "pop", 3)])
