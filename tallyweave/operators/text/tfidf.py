@@ -22,6 +22,7 @@ from tallyweave.plans.workspace import checkpoint
 
 # A frequent-items sketch with m counters is off by at most this many times 1/m of all that it has counted.
 _SKETCH_ERROR_FACTOR = 3.5
+_MERGE_LANES = 256
 
 
 def term_counts(documents: DataFrame, *keep: str) -> DataFrame:
@@ -154,10 +155,16 @@ def estimate_most_widespread(
     Each task sends a few fixed-size frequent-items sketches, not its whole vocabulary. If the words are spread so
     evenly that the sketches cannot promise the tolerance, they are counted exactly instead.
     """
+    # The tasks' sketches are merged in two steps, so that no task has to merge one from every other.
+    shard, lane = F.pmod(F.xxhash64("word"), F.lit(shards)), F.spark_partition_id() % _MERGE_LANES
     sketches = (
         _distinct_words(documents)
-        .groupBy(F.pmod(F.xxhash64("word"), F.lit(shards)))
-        .agg(F.expr(f"approx_top_k(word, {size}, {counters}) AS words"), F.count("*").alias("counted"))
+        .withColumns({"shard": shard, "lane": lane})
+        .groupBy("shard", "lane")
+        .agg(F.expr(f"approx_top_k_accumulate(word, {counters}) AS sketch"), F.count("*").alias("counted"))
+        .groupBy("shard")
+        .agg(F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.sum("counted").alias("counted"))
+        .withColumn("words", F.expr(f"approx_top_k_estimate(sketch, {size})"))
     )
     estimates = checkpoint(sketches.select(F.inline("words").alias("word", "df"), "counted"))
     leaders = most_widespread(estimates, size)

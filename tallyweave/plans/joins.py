@@ -13,7 +13,7 @@ from tallyweave.plans.workspace import checkpoint
 
 BROADCAST_SETTING = "spark.tallyweave.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
-HOT_KEYS = 10_000
+HOT_KEYS = 100_000
 
 
 class Lookup:
@@ -31,24 +31,23 @@ class Lookup:
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join `rows` on the left to this table; `how` is `inner`, `left`, `semi` or `anti`.
 
-        A table too large to broadcast is split. The entries of the `HOT_KEYS` most common keys are broadcast, and
-        only the other rows are shuffled, so no shuffled key holds more than 1/`HOT_KEYS` of the rows.
+        A table too large to broadcast is split. A key is hot if it holds more than 1/`HOT_KEYS` of the rows, so there
+        are fewer than `HOT_KEYS` of them. Their entries are broadcast, and only the rows of other keys are shuffled.
         """
         keys = self._keys
         if self._small:
             return join_null_safe(rows, F.broadcast(self.table), keys, how)
-        hot_keys = F.broadcast(checkpoint(self._most_common_keys(rows)))
+        hot_keys = F.broadcast(checkpoint(self._hot_keys(rows)))
         hot_entries = F.broadcast(join_null_safe(self.table, hot_keys, keys, "semi"))
         hot = join_null_safe(join_null_safe(rows, hot_keys, keys, "semi"), hot_entries, keys, how)
         cold = join_null_safe(join_null_safe(rows, hot_keys, keys, "anti"), self.table.hint("merge"), keys, how)
         return hot.unionByName(cold)
 
-    def _most_common_keys(self, rows: DataFrame) -> DataFrame:
-        if self._weight is None:
-            ranked = rows.groupBy(*self._keys).agg(F.count("*").alias("_rows")).orderBy(F.desc("_rows"))
-        else:
-            ranked = self.table.orderBy(F.desc(self._weight))
-        return ranked.limit(HOT_KEYS).select(*self._keys)
+    def _hot_keys(self, rows: DataFrame) -> DataFrame:
+        weight = self._weight or "_rows"
+        weighed = self.table if self._weight else checkpoint(rows.groupBy(*self._keys).agg(F.count("*").alias(weight)))
+        total = weighed.agg(F.sum(weight)).scalar()
+        return weighed.where(F.col(weight) > total / HOT_KEYS).select(*self._keys)
 
 
 def join_many(rows: DataFrame, others: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:

@@ -52,5 +52,5 @@ def any_size(request, configure, monkeypatch):
         configure("spark.sql.autoBroadcastJoinThreshold", -1)
         configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
         configure(BLOCK_SETTING, 2048)
-        monkeypatch.setattr(joins, "HOT_KEYS", 2)
+        monkeypatch.setattr(joins, "HOT_KEYS", 10)
     return request.param

@@ -4,6 +4,7 @@ from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyweave.plans.batches import small_table
@@ -50,6 +51,15 @@ def test_lookup_joins_like_a_null_safe_join(spark, any_size, weight):
     assert ("SortMergeJoin" in plan_of(lookup.join(rows))) == (any_size == "large")
 
 
+def test_a_hot_key_stays_spread_when_the_lookup_is_too_large(spark, configure):
+    configure(BROADCAST_SETTING, 1000)
+    rows = spark.range(300_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key")
+    joined = Lookup(spark.range(300_000).toDF("key"), ["key"]).join(rows)
+    per_task = joined.selectExpr("key", "spark_partition_id() AS task").groupBy("task").agg(F.expr("count_if(key = 0)"))
+    hot_rows = [count for _, count in per_task.collect()]
+    assert (sum(hot_rows), max(hot_rows)) == (100_000, 12_500)
+
+
 def test_join_many_keeps_every_match_once(spark, any_size):
     others = [("hot", 1), ("hot", 2), (None, 3), ("unused", 4)]
     rows = small_table(spark, enumerate(KEYS), "id int, key string")
