@@ -42,8 +42,8 @@ def find_partners(
 
     `documents` has a unique `key` and `words`. `recall` is about the chance of finding a pair right at the limit.
 
-    A bucket's members are first compared with its first member only, which settles any group of copies in linear
-    time. Those still without a partner are then compared with all their bucket mates.
+    A bucket's members are first compared with its leader only, which settles any group of copies in linear time.
+    Those still without a partner are then compared with all their bucket mates.
     """
     total = documents.count()
     draws = max(3, math.ceil(math.log(total + 1, _CHANCE_FACTOR)))
@@ -56,16 +56,14 @@ def find_partners(
     # One more bucket holds nothing but exact copies.
     buckets = F.array_append(band_keys("terms", "weights"), F.xxhash64("terms", "weights"))
     texts = documents.select(F.col(key).alias("member"), "words")
-    vectors = checkpoint(_term_vectors(texts, total).withColumn("buckets", buckets))
-    mates = checkpoint(_bucket_mates(vectors))
+    vectors = _term_vectors(texts, total).where(F.col("reach") > min_similarity)
+    vectors = checkpoint(vectors.withColumn("buckets", buckets))
+    followers = checkpoint(_followers(vectors, min_similarity))
 
-    around_first = mates.selectExpr("xxhash64(first) AS bucket", "stack(2, member, true, first, false)").distinct()
-    settled = checkpoint(_best_matches(around_first, vectors, min_similarity))
-
-    open_mates = mates.where("members > 2").select("bucket", "member")
-    unsettled = open_mates.join(settled, "member", "anti").selectExpr("bucket", "member", "false")
-    their_mates = Lookup(unsettled.select("bucket").distinct(), ["bucket"]).join(open_mates, "semi")
-    remaining = _best_matches(unsettled.union(their_mates.select("*", F.lit(True))), vectors, min_similarity)
+    both_sides = "stack(2, member, true, leader, false) AS (member, is_left)"
+    around_leaders = followers.selectExpr("xxhash64(leader) AS bucket", both_sides).distinct()
+    settled = checkpoint(_best_matches(around_leaders, vectors, min_similarity))
+    remaining = _best_matches(_around_unsettled(followers, settled), vectors, min_similarity)
 
     best = F.max(F.struct("similarity", "similar_id")).alias("best")
     partners = settled.union(remaining).groupBy(F.col("member").alias(key)).agg(best)
@@ -73,22 +71,41 @@ def find_partners(
 
 
 def _term_vectors(texts: DataFrame, total: int) -> DataFrame:
-    """Each non-zero vector as sorted word hashes, `terms`, and their `weights`."""
+    """Each non-zero vector as sorted word hashes, `terms`, and their `weights`, with its `reach`.
+
+    That is the part of its length which lies in words that another document has too. No cosine exceeds the product
+    of two reaches, which rules out texts that differ from a shared template only by words of their own.
+    """
     frequencies = Lookup(document_frequencies(texts).where(F.col("df") < total), ["word"], weight="df")
-    entry = F.struct(F.xxhash64("word").alias("term"), (F.col("tf") * smooth_idf(F.lit(total), "df")).alias("weight"))
+    weight = F.col("tf") * smooth_idf(F.lit(total), "df")
+    # A tiny margin that differs between documents makes up for rounding and lets no two reaches tie.
+    reach = "sqrt(sum(if(df > 1, weight * weight, 0)) / sum(weight * weight)) + (2 + xxhash64(member) / 1e19) * 1e-7"
     return (
         frequencies.join(term_counts(texts, "member"))
+        .withColumns({"term": F.xxhash64("word"), "weight": weight})
         .groupBy("member")
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-        .selectExpr("member", "entries.term AS terms", "entries.weight AS weights")
+        .agg(F.sort_array(F.collect_list(F.struct("term", "weight"))).alias("entries"), F.expr(reach).alias("reach"))
+        .selectExpr("member", "entries.term AS terms", "entries.weight AS weights", "reach")
+    )
+
+
+def _followers(vectors: DataFrame, min_similarity: float) -> DataFrame:
+    """Every `member` that could have a partner in a `bucket`, except its `leader`, the one with the greatest reach."""
+    members = vectors.select("member", "reach", F.explode("buckets").alias("bucket"))
+    buckets = members.groupBy("bucket").agg(
+        F.max_by("member", "reach").alias("leader"), F.max("reach").alias("best_reach"), F.count("*").alias("members")
     )
+    shared = Lookup(buckets.where("members > 1"), ["bucket"], weight="members").join(members)
+    hopeful = shared.where("member != leader").where(F.col("reach") * F.col("best_reach") > min_similarity)
+    return hopeful.select("bucket", "member", "leader", "members")
 
 
-def _bucket_mates(vectors: DataFrame) -> DataFrame:
-    """Every `member` of a `bucket` but its `first`, with the bucket's number of `members`."""
-    members = vectors.select("member", F.explode("buckets").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.min("member").alias("first"), F.count("*").alias("members"))
-    return Lookup(shared.where("members > 1"), ["bucket"], weight="members").join(members).where("member != first")
+def _around_unsettled(followers: DataFrame, settled: DataFrame) -> DataFrame:
+    """The followers without a partner on the right of their buckets, and all followers of those on the left."""
+    mates = followers.where("members > 2").select("bucket", "member")
+    unsettled = mates.join(settled, "member", "anti")
+    their_mates = Lookup(unsettled.select("bucket").distinct(), ["bucket"]).join(mates, "semi")
+    return their_mates.withColumn("is_left", F.lit(True)).unionByName(unsettled.withColumn("is_left", F.lit(False)))
 
 
 def _draw_bands(terms: pa.Array, weights: pa.Array, draws: int, bands: int, seed: int) -> np.ndarray:
@@ -118,11 +135,11 @@ def _draw_bands(terms: pa.Array, weights: pa.Array, draws: int, bands: int, seed
 
 
 def _best_matches(seats: DataFrame, vectors: DataFrame, min_similarity: float) -> DataFrame:
-    """Compare the left and right members of each bucket, given as rows of bucket, member and whether it is left.
+    """Compare the left and right members of each bucket, given as rows of `bucket`, `member` and `is_left`.
 
     Each tile reports only the best partner of each of its members.
     """
-    seats = checkpoint(seats.toDF("bucket", "member", "is_left"))
+    seats = checkpoint(seats)
     schema = seats.selectExpr("member", "member AS similar_id", "1D AS similarity").schema
     output = arrow_schema(schema)
 
@@ -135,7 +152,8 @@ def _best_matches(seats: DataFrame, vectors: DataFrame, min_similarity: float) -
 
     # Most buckets are tiny, so they share cells.
     cell = F.pmod("bucket", F.lit(seats.count() // _BLOCK_ROWS + 1))
-    members = seats.join(vectors.drop("buckets"), "member").withColumns({"cell": cell, "spread": F.xxhash64("member")})
+    placed = seats.withColumns({"cell": cell, "spread": F.xxhash64("member")})
+    members = placed.join(vectors.select("member", "terms", "weights"), "member")
     return map_tiles_between(members, _BLOCK_ROWS, match, schema)
 
 

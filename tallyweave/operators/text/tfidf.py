@@ -81,11 +81,9 @@ class Vocabulary:
         """`scores` with one column per word, in alphabetical order, and null where a document lacks the word."""
         self._check_not_a_word(key)
         counted = with_column_once(self._counted(documents, binary), "_counts", vector_to_array(F.col("_counts")))
-        cells = {
-            word: F.expr(f"nullif(_counts[{slot}], 0) * {idf!r}D").alias(word)
-            for slot, (word, idf) in enumerate(zip(self.words, self.idf, strict=True))
-        }
-        return counted.where("array_max(_counts) > 0").select(key, *(cells[word] for word in sorted(cells)))
+        slots = sorted(range(len(self.words)), key=self.words.__getitem__)
+        cells = (f"nullif(_counts[{slot}], 0) * {self.idf[slot]}D" for slot in slots)
+        return counted.where("array_max(_counts) > 0").selectExpr(key, *cells).toDF(key, *sorted(self.words))
 
     def group_matrix(self, documents: DataFrame, group: str) -> DataFrame:
         """`matrix` with one row per `group` of documents, holding each word's highest score in any of them."""

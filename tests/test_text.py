@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyweave.functions.text import ascii_words
+from tallyweave.operators.text import partners as partners_module
 from tallyweave.operators.text import tfidf
 from tallyweave.operators.text.partners import find_partners
 from tallyweave.operators.text.tfidf import Vocabulary
@@ -109,13 +110,21 @@ def test_a_huge_group_of_copies_is_settled(spark):
     assert all(other != key and other % 3 == 0 for key, other, _ in partners)
 
 
-def test_partners_are_found_behind_bucket_mates_that_are_none(spark, any_size):
-    template = " ".join(f"shared{number}" for number in range(30))
-    decoys = [f"{template} own{number} own{number}" for number in range(60)]
-    fillers = [f"filler{number}" for number in range(340)]
-    twins = [f"{template} shared0", f"{template} shared1"]
+def test_partners_are_found_behind_leaders_that_are_none(spark, any_size):
+    template = " ".join(f"shared{number}" for number in range(60))
+    # Every word of a decoy occurs in a filler too, so decoys lead the buckets of the twins, which have own words.
+    decoys = [f"{template} mark{number} mark{number}" for number in range(100)]
+    fillers = [f"mark{number} filler{number} filler{number}" for number in range(2900)]
+    twins = [f"{template} {template} one", f"{template} {template} other"]
     partners = find_partners(worded(spark, decoys + fillers + twins), "doc_id", min_similarity=0.9, recall=0.999)
-    assert_rows(partners.drop("similarity"), [(401, 402), (402, 401)])
+    assert_rows(partners.drop("similarity"), [(3001, 3002), (3002, 3001)])
+
+
+def test_a_template_filled_with_own_words_is_ruled_out_without_comparing(spark, monkeypatch):
+    monkeypatch.setattr(partners_module, "_cosines_within_buckets", None)
+    template = "transform(sequence(1, 200), word -> concat('shared', word))"
+    words = f"array_append(if(id % 3 = 0, {template}, array()), string(id)) AS words"
+    assert find_partners(spark.range(6000).selectExpr("id", words), "id").count() == 0
 
 
 def test_imported_reviews_get_unique_ids(spark, tables):
