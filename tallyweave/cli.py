@@ -16,6 +16,7 @@ JOBS = (
     prices.price_variance,
     prices.import_prices,
     prices.summarize_price_files,
+    prices.update_feed_statistics,
     catalog.load_artists,
     catalog.load_quoted_artists,
     catalog.report_popularity,

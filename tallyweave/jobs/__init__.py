@@ -1,4 +1,4 @@
 """Whole jobs: each reads its inputs from paths, writes its results, and returns them as a DataFrame.
 
-Output folders must be new. Only catalog tables, which are given by name, are ever overwritten.
+Output folders must be new unless the job resumes from them. Only catalog tables are ever overwritten.
 """

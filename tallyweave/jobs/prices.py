@@ -58,6 +58,23 @@ def summarize_price_files(spark: SparkSession, input_path: str, output_folder: s
     return summaries
 
 
+def update_feed_statistics(
+    spark: SparkSession, summaries_path: str, prices_path: str, table_folder: str, batches: int = 2
+) -> DataFrame:
+    """Bring the stored per-feed statistics up to date with Parquet archives of old summaries and of new price lines.
+
+    The lines are merged in `batches` equal spans of arrival time, and whatever an earlier run merged is skipped.
+    """
+    statistics = FeedStatistics(spark, table_folder)
+    statistics.store_history(spark.read.parquet(summaries_path))
+    lines = spark.read.parquet(prices_path)
+    first, last = lines.agg(F.min("arrived_at"), F.max("arrived_at")).collect()[0]
+    if first is not None:
+        for batch in range(1, batches + 1):
+            statistics.merge_arrivals(lines, until=first + (last - first) * batch / batches)
+    return statistics.read()
+
+
 def delivered_summaries(summary_lines: DataFrame, require_variance: bool = False) -> DataFrame:
     """The valid chunk summaries in `summary_lines`, each `chunk_id` once however often it was delivered."""
     return parse_summaries(summary_lines, require_variance).distinct()

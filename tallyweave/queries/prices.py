@@ -60,14 +60,8 @@ def price_moments_by_level(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_summary_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The stored per-feed statistics after merging the price lines into the history in two batches of arrivals."""
-    statistics = prices.FeedStatistics(spark, new_folder(spark, "feed_statistics"))
-    statistics.store_history(read_table(spark, folder, "summary_lines"))
-    lines = read_table(spark, folder, "price_lines")
-    first, last = lines.agg(F.min("arrived_at"), F.max("arrived_at")).collect()[0]
-    if first is not None:
-        statistics.merge_arrivals(lines, until=first + (last - first) / 2)
-        statistics.merge_arrivals(lines, until=last)
-    return statistics.read()
+    summaries, lines = table_path(folder, "summary_lines"), table_path(folder, "price_lines")
+    return prices.update_feed_statistics(spark, summaries, lines, new_folder(spark, "feed_statistics"))
 
 
 def price_running_moments(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,6 +43,25 @@ def test_feed_moments(deliver):
     assert_rows(result, [(None, 2, 2.0, 1.0, 1), (2, 0, None, None, 1)])
 
 
+def test_a_running_job_picks_up_new_files(spark, tmp_path):
+    def land(line):
+        delivery = small_table(spark, [(1, line)], "feed_id bigint, line string")
+        delivery.write.mode("append").parquet(f"{tmp_path}/landing")
+
+    land("1")
+    job = prices.track_feeds(read_arrivals(spark, f"{tmp_path}/landing"), f"{tmp_path}/job")
+    running = job.start("100 milliseconds")
+    try:
+        running.processAllAvailable()
+        land("3")
+        # The first wait can end with a look at the folder that began before the file landed.
+        for _ in range(2):
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_rows(job.result(), [(1, 2, 2.0, 1.0, 0)])
+
+
 def test_lateness_is_judged_by_each_rows_own_times(deliver):
     noon, day = datetime(2024, 1, 15, 12), timedelta(days=1)
     result = deliver(
