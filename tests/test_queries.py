@@ -2,6 +2,7 @@
 
 import inspect
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -17,7 +18,7 @@ from tallyweave.queries import (
     vectors,
     vectors_sql,
 )
-from tests.compare import assert_same_table, data_folder, plan_of, run_sql
+from tests.compare import assert_same_table, data_folder, run_sql
 from tests.odd_tables import write_tables
 
 MODULES = {
@@ -42,10 +43,24 @@ def folder(request, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp(request.param), empty=request.param == "empty")
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark, folder):
+    """The rows and the plan of every selected query. On tiny tables a query mostly waits, so several run at a time."""
+
+    def run(query):
+        result = query(spark, folder)
+        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+
+    tests = (item for item in request.session.items if item.module is request.module)
+    selected = dict.fromkeys(test.callspec.params["query"] for test in tests)
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {query: pool.submit(run, query) for query in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize(("query", "sql"), QUERIES)
-def test_query(spark, folder, query, sql):
-    result = query(spark, folder)
-    rows = result.toArrow()
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan_of(result))
+def test_query(outcomes, folder, query, sql):
+    rows, plan = outcomes[query].result()
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
     if sql is not None:
         assert_same_table(rows, run_sql(sql, folder))
