@@ -14,7 +14,7 @@ from tallyweave.functions.draws import DEFAULT_SEED, in_sample, split_label
 from tallyweave.jobs.reviews import distinct_reviews, read_reviews, review_corpus
 from tallyweave.operators.regression.fitting import GradientDescent
 from tallyweave.operators.sampling import random_split
-from tallyweave.operators.text.hashing import DEFAULT_BUCKETS, fit_hashed_tfidf
+from tallyweave.operators.text.hashing import DEFAULT_BUCKETS, count_tokens, fit_weighting
 from tallyweave.operators.text.neighbors import estimate_labels
 from tallyweave.operators.text.tfidf import Vocabulary
 from tallyweave.operators.vectors.hyperplanes import Hyperplanes
@@ -22,7 +22,7 @@ from tallyweave.operators.vectors.neighbors import grid_search
 from tallyweave.operators.vectors.similarity import usable_vectors
 from tallyweave.plans.batches import small_table
 from tallyweave.plans.workspace import checkpoint
-from tallyweave.sources.notes import write_report
+from tallyweave.sources.notes import Notes, write_report
 from tallyweave.sources.tables import write_table
 
 BIAS_TERM = "(bias)"
@@ -45,8 +45,8 @@ def search_neighbor_settings(
     Returns and reports the result of every setting, and which is best.
     """
     sample = read_reviews(spark, reviews_path).where(in_sample("review_id", fraction, seed))
-    train, test = _split_rated_texts(sample, seed)
-    weighting = fit_hashed_tfidf(train, "review", buckets)
+    train, test = _counted_split(sample, buckets, seed)
+    weighting = fit_weighting(train, buckets)
     vectors = (usable_vectors(weighting.transform(texts), buckets) for texts in (train, test))
     planes = Hyperplanes.draw(buckets, max(tables), bits, seed)
 
@@ -63,19 +63,21 @@ def train_rating_model(
     """Fit a ridge regression of the rating on hashed TF-IDF, and store its `predictions` for a 20% holdout.
 
     Vectors are scaled to length 1, so that long reviews do not get extreme predictions. The report sets the holdout
-    error beside that of always predicting the mean.
+    error beside that of always predicting the mean. `model.json` holds the bias and each bucket's IDF and weight.
     """
-    train, test = _split_rated_texts(read_reviews(spark, reviews_path), seed)
+    train, test = _counted_split(read_reviews(spark, reviews_path), buckets, seed)
     n_train, mean, deviation = train.agg(F.count("*"), F.avg("rating"), F.stddev_pop("rating")).collect()[0]
     mean_rating = F.lit(mean).cast("double")
     if deviation:
-        weighting = fit_hashed_tfidf(train, "review", buckets)
+        weighting = fit_weighting(train, buckets)
         features = PipelineModel([weighting, Normalizer(inputCol="features", outputCol="unit")])
         # The penalty weighs as much as one review per bucket, so it fades as the reviews grow in number.
-        penalty = deviation * buckets / n_train
-        ridge = LinearRegression(featuresCol="unit", labelCol="rating", regParam=penalty)
-        scored = ridge.fit(features.transform(train)).transform(features.transform(test))
+        ridge = LinearRegression(featuresCol="unit", labelCol="rating", regParam=deviation * buckets / n_train)
+        fitted = ridge.fit(features.transform(train))
+        model = {"bias": fitted.intercept, "idf": [*weighting.getScalingVec()], "weights": [*fitted.coefficients]}
+        scored = fitted.transform(features.transform(test))
     else:
+        model = {"bias": mean}
         scored = test.withColumn("prediction", mean_rating).where("prediction IS NOT NULL")
 
     predictions = write_table(scored.select("review_id", "rating", "prediction"), f"{output_folder}/predictions")
@@ -84,6 +86,7 @@ def train_rating_model(
         rmse("rating", "prediction").alias("rmse"),
         rmse("rating", mean_rating).alias("rmse_of_mean"),
     )
+    Notes(spark, output_folder).write("model", model)
     write_report(spark, output_folder, {"n_train": n_train, **errors.collect()[0].asDict()})
     return predictions
 
@@ -112,6 +115,7 @@ def estimate_missing_ratings(spark: SparkSession, reviews_path: str, seed: int =
     return estimate_labels(texts.where(teaches), texts.where(~teaches), "review_id", "rating")
 
 
-def _split_rated_texts(reviews: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+def _counted_split(reviews: DataFrame, buckets: int, seed: int) -> tuple[DataFrame, DataFrame]:
+    """The hashed token counts of the distinct reviews that have a text and a rating, split 80/20."""
     rated = reviews.select("review_id", "review", "rating").where("review IS NOT NULL AND rating IS NOT NULL")
-    return random_split(checkpoint(distinct_reviews(rated)), "review_id", seed=seed)
+    return random_split(checkpoint(count_tokens(distinct_reviews(rated), "review", buckets)), "review_id", seed=seed)

@@ -1,42 +1,33 @@
 """TF-IDF over hashed tokens, which needs no vocabulary.
 
-Tokens are the lower-cased pieces between ASCII white space, with their punctuation. Texts must not be null.
+Tokens are the lower-cased pieces between ASCII white space, with their punctuation. Counting them learns nothing,
+so train and test texts can be counted together, once, before the weights are learned from the train part.
 """
 
 import numpy as np
-from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import ElementwiseProduct, HashingTF, Tokenizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.functions.vectors import sparse_entries
-
 DEFAULT_BUCKETS = 1000
 
 
-def hashed_counts(texts: DataFrame, key: str, text: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """`tf`, the number of each text's tokens that fall in each `bucket`."""
-    counted = PipelineModel(_counting_stages(text, buckets)).transform(texts)
-    return counted.select(key, sparse_entries("counts").alias("bucket", "tf")).withColumn("tf", F.expr("bigint(tf)"))
+def count_tokens(texts: DataFrame, text: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Replace a column of non-null texts by `counts`, the sparse vector of how many tokens fall in each bucket."""
+    tokens = Tokenizer(inputCol=text, outputCol="_tokens").transform(texts)
+    counted = HashingTF(inputCol="_tokens", outputCol="counts", numFeatures=buckets).transform(tokens)
+    return counted.drop(text, "_tokens")
 
 
-def fit_hashed_tfidf(train: DataFrame, text: str, buckets: int = DEFAULT_BUCKETS) -> PipelineModel:
-    """Learn each bucket's smoothed IDF from `train`, which may be empty.
+def fit_weighting(train: DataFrame, buckets: int = DEFAULT_BUCKETS) -> ElementwiseProduct:
+    """A stage that adds `features`: the `counts` times each bucket's smoothed IDF in `train`.
 
-    The model adds `tokens`, their hashed `counts` and the weighted sparse vector `features` to any table of texts.
+    Unlike Spark's own `IDF`, it accepts an empty `train`, which gives every bucket the weight 0.
     """
-    stages = _counting_stages(text, buckets)
     # Every text also falls in one bucket past the last, which so counts the texts in the same pass.
     touched = F.explode(F.array_append(F.unwrap_udt("counts")["indices"], buckets)).alias("bucket")
     holding = np.zeros(buckets + 1)
-    for bucket, texts in PipelineModel(stages).transform(train).select(touched).groupBy("bucket").count().collect():
+    for bucket, texts in train.select(touched).groupBy("bucket").count().collect():
         holding[bucket] = texts
     idf = np.log((holding[-1] + 1) / (holding[:-1] + 1))
-    return PipelineModel([*stages, ElementwiseProduct(scalingVec=idf, inputCol="counts", outputCol="features")])
-
-
-def _counting_stages(text: str, buckets: int) -> list[Transformer]:
-    return [
-        Tokenizer(inputCol=text, outputCol="tokens"),
-        HashingTF(inputCol="tokens", outputCol="counts", numFeatures=buckets),
-    ]
+    return ElementwiseProduct(scalingVec=idf, inputCol="counts", outputCol="features")

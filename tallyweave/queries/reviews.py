@@ -20,7 +20,7 @@ from tallyweave.jobs.reviews import (
 )
 from tallyweave.operators.moments import summarize
 from tallyweave.operators.text import tfidf
-from tallyweave.operators.text.hashing import fit_hashed_tfidf, hashed_counts
+from tallyweave.operators.text.hashing import count_tokens, fit_weighting
 from tallyweave.operators.text.partners import find_partners
 from tallyweave.operators.text.tfidf import Vocabulary
 from tallyweave.plans.workspace import checkpoint, new_folder
@@ -123,13 +123,14 @@ def similar_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 def hashed_term_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each review's token counts over 1,000 hashed buckets."""
-    return hashed_counts(_texts(spark, folder), "review_id", "review")
+    entries = _hashed(spark, folder).select("review_id", sparse_entries("counts").alias("bucket", "tf"))
+    return entries.withColumn("tf", F.col("tf").cast("bigint"))
 
 
 def hashed_tfidf_features(spark: SparkSession, folder: str) -> DataFrame:
     """Hashed TF-IDF for train and test reviews, with weights learned from the train reviews only."""
-    reviews = _texts(spark, folder).withColumn("split", split_label("review_id"))
-    weighted = fit_hashed_tfidf(reviews.where("split = 'train'"), "review").transform(reviews)
+    reviews = checkpoint(_hashed(spark, folder).withColumn("split", split_label("review_id")))
+    weighted = fit_weighting(reviews.where("split = 'train'")).transform(reviews)
     entries = weighted.select("review_id", "split", sparse_entries("features").alias("bucket", "tf_idf"))
     return entries.select("review_id", "bucket", "split", "tf_idf")
 
@@ -159,8 +160,9 @@ def _reviews(spark: SparkSession, folder: str) -> DataFrame:
     return distinct_reviews(read_table(spark, folder, "reviews"))
 
 
-def _texts(spark: SparkSession, folder: str) -> DataFrame:
-    return distinct_reviews(read_table(spark, folder, "reviews").where("review IS NOT NULL"))
+def _hashed(spark: SparkSession, folder: str) -> DataFrame:
+    texts = read_table(spark, folder, "reviews").select("review_id", "review").where("review IS NOT NULL")
+    return count_tokens(distinct_reviews(texts), "review")
 
 
 def _worded(spark: SparkSession, folder: str) -> DataFrame:

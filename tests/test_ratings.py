@@ -52,6 +52,11 @@ def test_the_hashed_model_beats_the_mean_and_reports_it(spark, tmp_path):
     assert report["rmse"] / report["rmse_of_mean"] == pytest.approx(error_ratio(predictions, folder))
     assert error_ratio(predictions, folder) < 0.7
 
+    model, example = json.loads((tmp_path / "model.json").read_text()), predictions.first()
+    counts = bucket_counts(rated_texts(folder)[example.review_id]["review"])
+    vector = np.array([counts[bucket] * idf for bucket, idf in enumerate(model["idf"])])
+    assert vector @ model["weights"] / np.linalg.norm(vector) + model["bias"] == pytest.approx(example.prediction)
+
 
 def test_held_out_ratings_never_reach_the_hashed_model(spark, tmp_path):
     def predictions(held_out_rating):
