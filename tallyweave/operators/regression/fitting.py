@@ -15,9 +15,6 @@ from tallyweave.operators.regression.summary import Summary, batch_rmse, summari
 from tallyweave.plans.batches import to_lists, to_matrix, vector_values
 from tallyweave.plans.workspace import checkpoint
 
-# Directions in which the scaled features vary less than this are taken not to vary at all.
-_RANK_TOLERANCE = 1e-12
-
 
 @dataclass(frozen=True)
 class GradientDescent:
@@ -81,10 +78,12 @@ def least_squares(summary: Summary) -> LinearModel:
     # The column of ones comes first, so the first row holds the means and the others the centred problem.
     means, features, labels = triangle[0] / triangle[0, 0], triangle[1:, 1:-1], triangle[1:, -1]
     spreads = np.linalg.norm(features, axis=0)
-    varying = spreads > _RANK_TOLERANCE * np.linalg.norm(triangle[:, 1:-1], axis=0)
+    # Relative variation below this is the rounding noise of summarising so many rows.
+    noise = 1e-13 + 1e-14 * np.sqrt(summary.n)
+    varying = spreads > noise * np.linalg.norm(triangle[:, 1:-1], axis=0)
     weights = np.zeros(summary.width)
     if varying.any():
-        scaled = np.linalg.lstsq(features[:, varying] / spreads[varying], labels, rcond=_RANK_TOLERANCE)[0]
+        scaled = np.linalg.lstsq(features[:, varying] / spreads[varying], labels, rcond=noise)[0]
         weights[varying] = scaled / spreads[varying]
     return LinearModel.from_coefficients([means[-1] - means[1:-1] @ weights, *weights]).require_finite()
 

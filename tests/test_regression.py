@@ -9,7 +9,7 @@ from tallyweave.jobs import regression as jobs
 from tallyweave.operators.regression import summary as summary_module
 from tallyweave.operators.regression.fitting import GradientDescent, least_squares
 from tallyweave.operators.regression.model import DivergenceError
-from tallyweave.operators.regression.summary import summarize
+from tallyweave.operators.regression.summary import Summary, summarize
 from tallyweave.operators.regression.validation import search_settings
 from tallyweave.plans.batches import small_table
 from tallyweave.queries import regression, regression_sql
@@ -53,6 +53,16 @@ def test_least_squares_copes_with_scales_offsets_and_repeated_features(spark):
     assert summary.rmse(model) < 1e-8
 
 
+def test_a_constant_feature_stays_constant_over_many_merges():
+    x, noise = np.random.default_rng(0).normal(size=(2, 1000))
+    rows = Summary(1000, np.column_stack([np.ones(1000), np.full(1000, 0.1), x, 2 * x + noise]))
+    part = merged = Summary.merge([rows])
+    for _ in range(50_000):
+        merged = Summary.merge([merged, part])
+    assert least_squares(merged).coefficients == pytest.approx(least_squares(part).coefficients)
+    assert least_squares(merged).weights[0] == 0
+
+
 def test_each_site_gets_its_own_fit(spark, tables, observations, any_size, monkeypatch):
     monkeypatch.setattr(summary_module, "_MOST_HELD_GROUPS", 2 if any_size == "large" else 1000)
     rows, features, labels = observations
