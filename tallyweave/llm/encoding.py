@@ -1,6 +1,7 @@
 """Token ids from a `tokenizers` file."""
 
 import json
+import os
 from array import array
 from functools import cached_property
 
@@ -12,47 +13,61 @@ from tallyweave.llm.texts import flat_bytes
 from tallyweave.llm.vocabularies import WordCache
 
 ID_BYTES = 4
+_BREAKS = "\n !,."
+_WORDS_AT_ONCE = 512
 
 
 class Encoder:
     """Gives the ids that the tokenizer gives without added special tokens, truncation or padding.
 
-    A plain byte-level tokenizer never joins a visible character with a space after it, so texts are cut there and each
-    distinct word is encoded once. Other tokenizers get whole texts.
+    A plain byte-level tokenizer never joins a visible character with a space after it, or a letter with punctuation or
+    a line break after it. So texts are cut there and each distinct word is encoded once. Others get whole texts.
     """
 
     def __init__(self, definition: bytes) -> None:
         self._definition = definition
-        self._by_word = _splits_before_spaces(json.loads(definition))
+        self._by_word = _splits_at_breaks(json.loads(definition))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts laid end to end, and their offsets."""
         content, offsets = flat_bytes(texts)
-        cuts = np.zeros(0, np.intp)
-        if self._by_word:
-            spaces = np.flatnonzero(content[2:] == ord(" ")) + 2
-            last, lead = content[spaces - 1], content[spaces - 2]
-            # No white space lies among the visible ASCII characters or from U+00C0 to U+07FF.
-            cuts = spaces[((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))]
+        cuts = _word_ends(content) if self._by_word else np.zeros(0, np.intp)
         ids, offsets = self._words.replace(content, offsets, cuts)
         return ids.view(np.uint32), offsets // ID_BYTES
 
     @cached_property
     def _words(self) -> WordCache:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # A task has one core.
         tokenizer = Tokenizer.from_buffer(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return WordCache(
-            lambda words: [array("I", tokenizer.encode(word, add_special_tokens=False).ids).tobytes() for word in words]
-        )
 
+        def encode(words: list[str]) -> list[bytes]:
+            return [
+                array("I", encoding.ids).tobytes()
+                for first in range(0, len(words), _WORDS_AT_ONCE)
+                for encoding in tokenizer.encode_batch_fast(words[first : first + _WORDS_AT_ONCE], add_special_tokens=False)
+            ]
 
-def _splits_before_spaces(definition: dict) -> bool:
+        return WordCache(encode)
+
+
+def _word_ends(content: np.ndarray) -> np.ndarray:
+    places = np.flatnonzero(content[2:] <= ord(max(_BREAKS))) + 2
+    current, last, lead = content[places], content[places - 1], content[places - 2]
+    after_letter = ((last | 0x20) >= ord("a")) & ((last | 0x20) <= ord("z"))
+    # No white space lies among the visible ASCII characters or from U+00C0 to U+07FF.
+    after_visible = ((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))
+    return places[(after_visible & (current == ord(" "))) | (after_letter & np.isin(current, list(_BREAKS.encode())))]
+
+
+def _splits_at_breaks(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
+    added = definition.get("added_tokens", [])
     return (
         not definition.get("normalizer")
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not any(" " in token["content"] or token["rstrip"] for token in definition.get("added_tokens", []))
+        and not any(set(_BREAKS) & set(token["content"]) or token["rstrip"] for token in added)
     )

@@ -6,12 +6,16 @@ right finds the count at every character. Cutting a text can raise its count, so
 cannot be read off the encoding of the whole text.
 """
 
+import operator
+from array import array
 from collections.abc import Callable, Sequence
 from functools import cached_property, lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from ahocorasick import Automaton
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -53,7 +57,7 @@ def longest_prefix(prefix_tokens: Column, budget: Column | int) -> Column:
 
 
 class PrefixCounter:
-    """The dynamic programme. No token spans the start of a word, so it runs once per distinct word."""
+    """The dynamic programme. It runs once per distinct word, where words end wherever no token can reach across."""
 
     def __init__(self, model: bytes) -> None:
         self._model = model
@@ -63,16 +67,15 @@ class PrefixCounter:
         probe = f"a  ﬁ\tＡ\n{_UNMERGED} "
         library = SentencePieceProcessor(model_proto=self._model)
         ids = library.encode(probe)
-        spans_words = any(" " in token.lstrip(" ") for token in self._tokens)
-        if spans_words or library.decode(ids) != probe or ids != self._encode(f" {probe}"):
-            raise ValueError("the model must keep text as it is, put a space before it and have no token across words")
+        if library.decode(ids) != probe or ids != self._encode(f" {probe}"):
+            raise ValueError("the model must keep text as it is, fall back to bytes and put a space before a text")
 
     def count(self, texts: pa.Array) -> pa.ListArray:
         """The counts at every prefix of each text."""
         spaced = pc.binary_replace_slice(pc.replace_substring(texts, _SPACE_MARK, " "), 0, 0, " ")
         content, offsets = flat_bytes(spaced)
-        is_space = content == ord(" ")
-        steps, offsets = self._words.replace(content, offsets, np.flatnonzero(is_space[1:] & ~is_space[:-1]) + 1)
+        byte_pairs = np.ndarray(len(content) - 1, ">u2", content, strides=1)
+        steps, offsets = self._words.replace(content, offsets, np.flatnonzero(self._parts.take(byte_pairs)) + 1)
         counts = np.cumsum(steps.view(np.int8), dtype=np.int32)
         counts -= np.repeat(np.r_[np.int32(0), counts[offsets[1:-1] - 1]], np.diff(offsets))
         counts[offsets[:-1]] = 0  # The added space stands for the empty prefix.
@@ -80,19 +83,16 @@ class PrefixCounter:
 
     def _steps(self, word: str) -> bytes:
         """How the count changes with each character of the word, as signed bytes."""
-        tokens, follows, longest = self._tokens, self._follows, self._longest
-        last_tokens, counts, steps = [""], [0], bytearray()
-        for end in range(1, len(word) + 1):
-            for start in range(max(0, end - longest), end - 1):
-                if word[start:end] in tokens and follows(last_tokens[start], word[start:end]):
-                    break
-            else:
-                start = end - 1
-            token = word[start:end]
-            last_tokens.append(token)
-            counts.append(counts[start] + (1 if token in tokens else len(token.encode())))
-            steps.append((counts[-1] - counts[-2]) % 256)
-        return bytes(steps)
+        tokens, follows = self._tokens, self._follows
+        # A prefix ends in its last character alone unless a longer token can follow the prefix before that token.
+        last_tokens, settled = ["", *word], -1
+        for end, token in self._long_tokens.iter(word):
+            if end > settled and follows(last_tokens[end + 1 - len(token)], token):
+                last_tokens[end + 1], settled = token, end
+        counts = [0]
+        for token in last_tokens[1:]:
+            counts.append(counts[-len(token)] + (1 if token in tokens else len(token.encode())))
+        return array("b", map(operator.sub, counts[1:], counts)).tobytes()
 
     @cached_property
     def _words(self) -> WordCache:
@@ -112,8 +112,23 @@ class PrefixCounter:
         return {piece.replace(_SPACE_MARK, " "): number for number, piece in enumerate(pieces)}
 
     @cached_property
-    def _longest(self) -> int:
-        return max(map(len, self._tokens))
+    def _long_tokens(self) -> Automaton:
+        """Finds all tokens of two or more characters in a word, in the order of their ends."""
+        automaton = Automaton()
+        for token in self._tokens:
+            if len(token) > 1:
+                automaton.add_word(token, token)
+        automaton.make_automaton()
+        return automaton
+
+    @cached_property
+    def _parts(self) -> np.ndarray:
+        """For each pair of bytes, whether a character starts between them and no token holds both."""
+        parts = np.ones((256, 256), bool)
+        parts[:, 0x80:0xC0] = False
+        for first, second in {pair for token in self._tokens for pair in pairwise(token.encode())}:
+            parts[first, second] = False
+        return parts.reshape(-1)
 
     @cached_property
     def _follows(self) -> Callable[[str, str], bool]:
