@@ -3,19 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyweave.llm.chat_template import ChatTemplate
+from tallyweave.llm.decontamination import LeakSearch
 from tallyweave.llm.language import LanguageFilter
 from tallyweave.llm.main_text import extract_main_text
-from tallyweave.llm.packing import pack_documents
+from tallyweave.llm.pii import PersonalDataModel, list_spans
+from tallyweave.llm.pii_candidates import CERTAIN
+from tallyweave.llm.pii_examples import planted_examples
+from tallyweave.llm.quality import QualityGate
+from tallyweave.llm.reply_trees import best_branches, chain_turns
 from tallyweave.llm.simhash import group_near_duplicates
+from tallyweave.llm.stages import MAX_BIT_DISTANCE, SHINGLE_WORDS, pack_sequences
+from tallyweave.llm.suffix_dedup import remove_repeats
 from tallyweave.llm.token_counts import count_prefixes, tokens_in
 from tallyweave.llm.vocabularies import read_vocabulary
+from tallyweave.plans.generators import with_column_once
+from tallyweave.plans.joins import Lookup
 from tallyweave.sources.tables import read_table, spread
 
 COUNTING_MODEL = "piece_bpe_32k.model"
 TOKEN_LIMIT = 4096
-PACKING_TOKENIZER = "byte_bpe_50k.json"
-END_ID = 1
-SEQUENCE_TOKENS = 2048
+REPEAT_BYTES = 400
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,22 +33,53 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return LanguageFilter.learn(docs.where("NOT held_out")).identify(docs, carry=["doc_id", "held_out"])
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, whether it holds benchmark items, how many, and the best match. Equal ids share a result."""
+    leaks = LeakSearch().find(_documents(spark, folder), read_table(spark, folder, "benchmark"))
+    best = F.max(F.struct("overlap", "item_id")).alias("best")
+    found = Lookup(leaks.groupBy("doc_id").agg(F.count_distinct("item_id").alias("n_items"), best), ["doc_id"])
+    return found.join(read_table(spark, folder, "documents").select("doc_id"), "left").selectExpr(
+        "doc_id",
+        "best IS NOT NULL AS contaminated",
+        "coalesce(n_items, 0) AS n_items",
+        "coalesce(best.overlap, 0) AS overlap",
+        "best.item_id",
+    )
+
+
 def page_articles(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page, and its length in code points."""
     articles = extract_main_text(spread(read_table(spark, folder, "pages"), "page_id"))
     return articles.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def repeat_removals(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document lies in 400-byte strings that occur twice, and a digest of the rest."""
+    return remove_repeats(read_table(spark, folder, "documents"), REPEAT_BYTES).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
-    pieces = pack_documents(_documents(spark, folder), read_vocabulary(PACKING_TOKENIZER), END_ID, SEQUENCE_TOKENS)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pack_sequences(spark, _documents(spark, folder), folder).drop("ids")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's base counts, and whether the cutoffs calibrated for its language keep it."""
+    docs = read_table(spark, folder, "documents")
+    assessed = QualityGate.calibrate(docs, read_table(spark, folder, "labels")).assess(docs)
+    counts = [f"counts.{name}" for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
+    return assessed.select("doc_id", *counts, "base_failed", "kept", "guarantee")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash of four-word shingles, and the smallest id that links of up to four bits reach."""
-    groups = group_near_duplicates(_documents(spark, folder), shingle_words=4, max_distance=4)
+    groups = group_near_duplicates(_documents(spark, folder), SHINGLE_WORDS, MAX_BIT_DISTANCE)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
@@ -52,5 +91,40 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counted.select("doc_id", "n_bytes", tokens.alias("n_tokens"), (tokens > TOKEN_LIMIT).alias("over_limit"))
 
 
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format linear conversations, and describe each by what can be read back from its text and loss mask."""
+    template, text = ChatTemplate(), F.col("chat.text")
+    chats = with_column_once(best_branches(chain_turns(turns)), "chat", template.format(F.col("turns")))
+    read_back = chats.select(
+        F.col("tree_id").alias("conv_id"),
+        template.parse(text).alias("turns"),
+        template.trained_text(text, F.col("chat.loss_spans")).alias("trained"),
+        F.length(text).cast("long").alias("formatted_chars"),
+    )
+    return read_back.selectExpr(
+        "conv_id",
+        "bigint(size(turns)) AS n_turns",
+        r"sha2(concat_ws('', transform(turns, t -> concat(t.role, '\n', t.text, '\n'))), 256) AS turns_sha256",
+        "bigint(length(trained)) AS loss_chars",
+        "sha2(trained, 256) AS loss_sha256",
+        "formatted_chars",
+    )
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, the counts and a digest of its checked formats, and all spans of personal data."""
+    docs = read_table(spark, folder, "documents")
+    return (
+        PersonalDataModel.fit(planted_examples(docs))
+        .find(docs)
+        .select(
+            "doc_id",
+            *(F.expr(f"bigint(size(filter(spans, span -> span.kind = '{kind}'))) AS n_{kind}") for kind in CERTAIN),
+            F.sha2(list_spans(F.col("spans"), tuple(CERTAIN)), 256).alias("base_sha256"),
+            list_spans(F.col("spans")).alias("spans"),
+        )
+    )
+
+
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spread(read_table(spark, folder, "documents"), "doc_id")
