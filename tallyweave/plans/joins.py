@@ -3,17 +3,20 @@
 Keys are compared null-safely throughout: a null key is a key like any other.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructField
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, NumericType, StringType, StructType
 
 from tallyweave.plans.workspace import checkpoint
 
 BROADCAST_SETTING = "spark.tallyweave.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 HOT_KEYS = 100_000
+HOT_BYTES = 64 << 20
+MOST_PUSHED_KEYS = 10_000
 
 
 class Lookup:
@@ -32,22 +35,45 @@ class Lookup:
         """Join `rows` on the left to this table; `how` is `inner`, `left`, `semi` or `anti`.
 
         A table too large to broadcast is split. A key is hot if it holds more than 1/`HOT_KEYS` of the rows, so there
-        are fewer than `HOT_KEYS` of them. Their entries are broadcast, and only the rows of other keys are shuffled.
+        are fewer than `HOT_KEYS` of them. The entries of the hottest are broadcast, up to `HOT_BYTES`, and only the
+        rows of other keys are shuffled.
         """
         keys = self._keys
         if self._small:
             return join_null_safe(rows, F.broadcast(self.table), keys, how)
-        hot_keys = F.broadcast(checkpoint(self._hot_keys(rows)))
-        hot_entries = F.broadcast(join_null_safe(self.table, hot_keys, keys, "semi"))
+        entries = checkpoint(self._hot_entries(rows))
+        hot_keys, hot_entries = F.broadcast(entries.select(*keys)), F.broadcast(entries)
         hot = join_null_safe(join_null_safe(rows, hot_keys, keys, "semi"), hot_entries, keys, how)
         cold = join_null_safe(join_null_safe(rows, hot_keys, keys, "anti"), self.table.hint("merge"), keys, how)
         return hot.unionByName(cold)
 
-    def _hot_keys(self, rows: DataFrame) -> DataFrame:
+    def _hot_entries(self, rows: DataFrame) -> DataFrame:
         weight = self._weight or "_rows"
         weighed = self.table if self._weight else checkpoint(rows.groupBy(*self._keys).agg(F.count("*").alias(weight)))
         total = weighed.agg(F.sum(weight)).scalar()
-        return weighed.where(F.col(weight) > total / HOT_KEYS).select(*self._keys)
+        heats = weighed.where(F.col(weight) > total / HOT_KEYS).select(*self._keys, F.col(weight).alias("_heat"))
+        sized = self.table.withColumn("_bytes", _variable_bytes(F.struct("*"), self.table.schema))
+        so_far = Window.orderBy(F.desc("_heat")).rowsBetween(Window.unboundedPreceding, 0)
+        hottest = join_null_safe(sized, heats, self._keys).withColumn("_bytes", F.sum("_bytes").over(so_far))
+        return hottest.where(F.col("_bytes") <= HOT_BYTES).drop("_heat", "_bytes")
+
+
+def fetch_rows(stored: DataFrame, wanted: DataFrame, key: str, within: str | None = None) -> DataFrame:
+    """The stored rows whose integer `key`, together with the integer `within`, occurs in `wanted`.
+
+    Up to `MOST_PUSHED_KEYS` non-null keys become a filter in the scan, which skips the folders and pages of a table
+    that is partitioned by `within` and sorted by `key`. More are joined.
+    """
+    keys = [key, within] if within else [key]
+    distinct = checkpoint(wanted.select(*keys).dropna().distinct())
+    listed = distinct.limit(MOST_PUSHED_KEYS + 1).collect()
+    if len(listed) > MOST_PUSHED_KEYS:
+        return Lookup(distinct, keys).join(stored, "semi")
+    by_part = defaultdict(list)
+    for row in listed:
+        by_part[f"{within} = {row[within]:d}" if within else "true"].append(f"{row[key]:d}")
+    conditions = (f"({part} AND {key} IN ({', '.join(values)}))" for part, values in by_part.items())
+    return stored.where(" OR ".join(conditions) or "false")
 
 
 def join_many(rows: DataFrame, others: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
@@ -74,21 +100,31 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a stored table against `spark.tallyweave.broadcastBytes`."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    row_bytes = sum((_variable_bytes(field) for field in table.schema), F.lit(8 * (len(table.columns) + 1)))
-    return (table.agg(F.sum(row_bytes)).collect()[0][0] or 0) <= limit
+    """Measure a stored table against the broadcast limit."""
+    return measure(table)[1] <= broadcast_limit(table.sparkSession)
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that are sent to every executor, from `spark.tallyweave.broadcastBytes`."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def measure(table: DataFrame) -> tuple[int, int]:
+    """The rows of a stored table, and about the bytes that they take in memory."""
+    rows, size = table.agg(F.count("*"), F.sum(_variable_bytes(F.struct("*"), table.schema))).collect()[0]
+    return rows, size or 0
 
 
-def _variable_bytes(field: StructField) -> Column:
+def _variable_bytes(value: Column, kind: DataType) -> Column:
     """The bytes that a value takes beyond its eight-byte slot in the row."""
-    kind = field.dataType
     if isinstance(kind, (StringType, BinaryType)):
-        size = F.octet_length(field.name)
+        size = F.octet_length(value)
     elif isinstance(kind, AtomicType):
         return F.lit(0)
     elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
-        size = F.array_size(field.name) * 8
+        size = F.array_size(value) * 8
+    elif isinstance(kind, StructType):
+        size = sum((_variable_bytes(value[field.name], field.dataType) for field in kind), F.lit(8 * (len(kind) + 1)))
     else:
-        size = F.octet_length(F.col(field.name).cast("string"))
+        size = F.octet_length(value.cast("string"))
     return F.coalesce(size, F.lit(0))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyweave.plans import joins
 from tallyweave.plans.batches import small_table
 from tallyweave.plans.joins import BROADCAST_SETTING, Lookup, fits_broadcast, join_many
 from tallyweave.plans.tiles import map_tiles_between, map_tiles_within
@@ -60,6 +61,15 @@ def test_a_hot_key_stays_spread_when_the_lookup_is_too_large(spark, configure):
     assert (sum(hot_rows), max(hot_rows)) == (100_000, 12_500)
 
 
+def test_hot_entries_beyond_the_byte_limit_are_shuffled_instead(spark, configure, monkeypatch):
+    configure(BROADCAST_SETTING, -1)
+    monkeypatch.setattr(joins, "HOT_BYTES", 2500)
+    table = Lookup(spark.range(5).selectExpr("id AS key", "repeat('x', 1000) AS value"), ["key"])
+    rows = spark.range(100).selectExpr("least(id % 10, 3) AS key")
+    hot = [row.key for row in table._hot_entries(rows).collect()]
+    assert (len(hot), hot[0], table.join(rows).count()) == (2, 3, 100)
+
+
 def test_join_many_keeps_every_match_once(spark, any_size):
     others = [("hot", 1), ("hot", 2), (None, 3), ("unused", 4)]
     rows = small_table(spark, enumerate(KEYS), "id int, key string")
