@@ -1,4 +1,4 @@
-"""Every ready-made query against its DuckDB counterpart, and the shape of its plan."""
+"""Every ready-made query against its DuckDB counterpart, and the shape of all its plans."""
 
 import inspect
 import re
@@ -20,6 +20,7 @@ from tallyweave.queries import (
 )
 from tests.compare import assert_same_table, data_folder, run_sql
 from tests.odd_tables import write_tables
+from tests.plans import recorded_plans, watching_actions
 
 MODULES = {
     prices: prices_sql,
@@ -45,22 +46,24 @@ def folder(request, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, folder):
-    """The rows and the plan of every selected query. On tiny tables a query mostly waits, so several run at a time."""
+    """The rows and plans of every selected query. On tiny tables a query mostly waits, so several run at a time."""
 
     def run(query):
-        result = query(spark, folder)
-        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+        with recorded_plans() as plans:
+            return query(spark, folder).toArrow(), "\n".join(plans)
 
     tests = (item for item in request.session.items if item.module is request.module)
     selected = dict.fromkeys(test.callspec.params["query"] for test in tests)
     pool = ThreadPoolExecutor(max_workers=6)
-    yield {query: pool.submit(run, query) for query in selected}
-    pool.shutdown(cancel_futures=True)
+    with watching_actions():
+        yield {query: pool.submit(run, query) for query in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize(("query", "sql"), QUERIES)
 def test_query(outcomes, folder, query, sql):
     rows, plan = outcomes[query].result()
+    assert "FileScan" in plan
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
     if sql is not None:
         assert_same_table(rows, run_sql(sql, folder))
