@@ -2,19 +2,23 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyweave.functions.aggregates import moments
 from tallyweave.functions.numbers import is_blank
 from tallyweave.operators.moments import merge_summaries, summarize
 from tallyweave.plans.batches import small_table
-from tallyweave.plans.workspace import checkpoint
+from tallyweave.plans.joins import Lookup
+from tallyweave.plans.workspace import checkpoint, unique_name
 from tallyweave.sources.batched import SnapshotTable
 from tallyweave.sources.lines import number_lines, read_lines
 from tallyweave.sources.numeric import parse_numbers, parse_summaries
 from tallyweave.sources.tables import write_table, write_text
 
 _HISTORY = "history"
+_DELIVERY = ["file_name", "arrived_at"]
+_FEED_PARTS = 16
 
 
 def mean_price(spark: SparkSession, input_path: str, output_folder: str, strict: bool = True) -> DataFrame:
@@ -70,8 +74,9 @@ def update_feed_statistics(
     lines = spark.read.parquet(prices_path)
     first, last = lines.agg(F.min("arrived_at"), F.max("arrived_at")).collect()[0]
     if first is not None:
-        for batch in range(1, batches + 1):
+        for batch in range(1, batches):
             statistics.merge_arrivals(lines, until=first + (last - first) * batch / batches)
+    statistics.merge_arrivals(lines)
     return statistics.read()
 
 
@@ -83,8 +88,8 @@ def delivered_summaries(summary_lines: DataFrame, require_variance: bool = False
 class FeedStatistics:
     """A stored table of `n`, `new_n`, `mean` and `variance` per `feed_id`, kept current without rereading old prices.
 
-    The table remembers up to which arrival time it is complete. Repeating a step changes nothing, so a run that
-    stopped is resumed by simply running it again.
+    In the same commits, the table records the last line merged from each delivered file. So a file counts however late
+    it turns up, repeating a step changes nothing, and a run that stopped is resumed by simply running it again.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -92,29 +97,38 @@ class FeedStatistics:
 
     def read(self) -> DataFrame:
         """The current statistics; `new_n` counts the prices merged since the history was stored."""
-        return self._table.read().select("feed_id", "n", "new_n", "mean", "variance")
+        return self._table.read().where("last_line IS NULL").select("feed_id", "n", "new_n", "mean", "variance")
 
     def store_history(self, summary_lines: DataFrame) -> None:
         """Add the summaries of older chunks whose prices are gone."""
         history = delivered_summaries(summary_lines, require_variance=True)
-        self._merge(history.selectExpr("feed_id", "n", "0L AS new_n", "mean", "variance"), _HISTORY)
-
-    def merge_arrivals(self, price_lines: DataFrame, until: datetime) -> None:
-        """Add the lines whose `arrived_at` lies after the last merge and no later than `until`."""
-        merged = (datetime.fromisoformat(label) for label in self._table.labels() if label != _HISTORY)
-        since = max(merged, default=None)
-        if since is not None and until <= since:
-            return
-
-        def arrived_by(moment: datetime) -> Column:
-            return F.col("arrived_at") <= F.lit(moment.isoformat()).cast(price_lines.schema["arrived_at"].dataType)
-
-        arrivals = price_lines.where(arrived_by(until) if since is None else arrived_by(until) & ~arrived_by(since))
-        summaries = summarize(parse_numbers(arrivals, "price"), "price", ["feed_id"]).where("n > 0")
-        self._merge(summaries.withColumn("new_n", F.col("n")), until.isoformat())
-
-    def _merge(self, summaries: DataFrame, label: str) -> None:
-        self._table.merge(summaries, lambda both: merge_summaries(both, ["feed_id"], totals=["new_n"]), label)
+        no_files = small_table(history.sparkSession, [], "file_name string, arrived_at timestamp_ntz, last_line bigint")
+        self._merge(history.selectExpr("feed_id", "n", "0L AS new_n", "mean", "variance"), no_files, _HISTORY)
+
+    def merge_arrivals(self, price_lines: DataFrame, until: datetime | None = None) -> None:
+        """Add the lines that have not been merged yet: all of them, or those that arrived no later than `until`."""
+        lines = price_lines.withColumn("arrived_at", F.col("arrived_at").cast("timestamp_ntz"))
+        if until is not None:
+            lines = lines.where(F.col("arrived_at") <= F.lit(until.isoformat()).cast("timestamp_ntz"))
+        if self._table.exists():
+            merged = self._table.read().where("last_line IS NOT NULL").select(*_DELIVERY, "last_line")
+            lines = Lookup(merged, _DELIVERY).join(lines, "left").where("last_line IS NULL OR line_id > last_line")
+        prices = parse_numbers(lines, "price").groupBy("feed_id", *_DELIVERY)
+        files = checkpoint(prices.agg(*moments("price"), F.max("line_id").alias("last_line")))
+        if not files.isEmpty():
+            summaries = files.where("n > 0").selectExpr("feed_id", "n", "n AS new_n", "mean", "variance")
+            self._merge(summaries, files.select(*_DELIVERY, "last_line"), unique_name("arrivals"))
+
+    def _merge(self, summaries: DataFrame, files: DataFrame, label: str) -> None:
+        def combine(rows: DataFrame) -> DataFrame:
+            feeds = merge_summaries(rows.where("last_line IS NULL"), ["feed_id"], totals=["new_n"])
+            merged = rows.where("last_line IS NOT NULL").groupBy(*_DELIVERY).agg(F.max("last_line").alias("last_line"))
+            return feeds.unionByName(merged, allowMissingColumns=True)
+
+        # Feeds are stored by hash and files by month of arrival, so a batch rewrites only what it touches.
+        month = "coalesce(year(arrived_at) * 100 + month(arrived_at), -1)"
+        part = F.expr(f"if(last_line IS NULL, pmod(xxhash64(feed_id), {_FEED_PARTS}), {month})")
+        self._table.merge(summaries.unionByName(files, allowMissingColumns=True), part, combine, label)
 
 
 def _publish_statistic(spark: SparkSession, name: str, input_path: str, output_folder: str, strict: bool) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyweave.functions.aggregates import merged_moments, moments
+from tallyweave.functions.aggregates import moments
 from tallyweave.functions.draws import DEFAULT_SEED, in_sample
 from tallyweave.functions.numbers import finite_or_null
 from tallyweave.operators.ranking import billionths
@@ -19,8 +19,34 @@ def summarize(rows: DataFrame, value: str, by: Sequence[str] = (), missing: str
 
 
 def merge_summaries(summaries: DataFrame, by: Sequence[str] = (), totals: Sequence[str] = ()) -> DataFrame:
-    """Merge the summaries of each group, in any order, adding up the columns in `totals` on the way."""
-    return summaries.groupBy(*by).agg(*merged_moments(), *_sums(totals))
+    """Merge the summaries of each group, in any order, adding up the columns in `totals` on the way.
+
+    The variance is null if a non-empty summary lacks one.
+
+    The spread between summaries is a weighted variance of their means, and Spark's stable variance takes no weights.
+    So each count is split into its powers of two. The means under one power weigh the same, and a group's at most 63
+    powers are then merged around their common mean. No two large numbers are ever subtracted after squaring.
+    """
+    split = summaries.withColumn("_power", F.expr("explode(sequence(-1, length(bin(coalesce(n, 0))) - 1))"))
+    # The extra power -1 has every summary once, for the plain sums.
+    plain = {name: F.sum(name) for name in ("n", *totals)} | {
+        "_total": F.expr("sum(n * mean)"),
+        "_within": F.expr("if(count(variance) = count(mean), sum(n * variance), NULL)"),
+    }
+    spread = F.expr("struct(count(*) * pow(2, _power) AS weight, avg(mean) AS centre, var_pop(mean) AS spread) AS _part")
+    powers = (
+        split.where("_power < 0 OR getbit(n, greatest(_power, 0)) = 1")
+        .groupBy(*by, "_power")
+        .agg(spread, *(value.alias(name) for name, value in plain.items()))
+    )
+    groups = powers.groupBy(*by).agg(
+        F.expr("collect_list(_part) FILTER (WHERE _power >= 0) AS _parts"),
+        *(F.max(F.when(F.col("_power") < 0, F.col(name))).alias(name) for name in plain),
+    )
+    between = "aggregate(_parts, 0D, (sum, part) -> sum + part.weight * (part.spread + pow(part.centre - mean, 2)))"
+    return groups.withColumn("mean", F.try_divide("_total", "n")).select(
+        *by, F.expr("coalesce(n, 0) AS n"), "mean", F.expr(f"try_divide(_within + {between}, n) AS variance"), *totals
+    )
 
 
 def merge_by_level(
@@ -29,19 +55,28 @@ def merge_by_level(
     """Merge summaries under several groupings in one pass. `levels` maps each level's label to its columns."""
     columns = list(dict.fromkeys(column for level in levels.values() for column in level))
 
-    def grouping_id(level: Sequence[str]) -> int:
-        return sum(1 << bit for bit, column in enumerate(reversed(columns)) if column not in level)
+    def at_its_levels(column: str) -> Column:
+        return F.when(F.col(name).isin(*(label for label, level in levels.items() if column in level)), F.col(column))
 
-    label = F.coalesce(*(F.when(F.grouping_id() == grouping_id(level), label) for label, level in levels.items()))
-    grouped = summaries.groupingSets([list(level) for level in levels.values()], *columns)
-    merged = grouped.agg(label.alias(name), *_sums(totals), *merged_moments())
-    return merged.select(name, *columns, *totals, "n", "mean", "variance")
+    levelled = summaries.withColumn(name, F.explode(F.lit(list(levels))))
+    keyed = levelled.withColumns({column: at_its_levels(column) for column in columns})
+    return merge_summaries(keyed, [name, *columns], totals).select(name, *columns, *totals, "n", "mean", "variance")
 
 
 def running_summaries(summaries: DataFrame, by: Sequence[str], period: str, own_count: str = "period_n") -> DataFrame:
-    """Merge each period's summary with all earlier ones of its group. The window sees one row per period."""
+    """Merge each period's summary with all earlier ones of its group. The window sees one row per period.
+
+    A period adds to the spread by how far its mean lies from that of all before it (Chan, Golub and LeVeque, 1983).
+    """
     so_far = Window.partitionBy(*by).orderBy(period)
-    return summaries.select(*by, period, F.col("n").alias(own_count), *merged_moments(so_far))
+    count = F.sum("n").over(so_far)
+    running = summaries.withColumns({"_n": count, "_mean": F.try_divide(F.expr("sum(n * mean)").over(so_far), count)})
+    distance = F.col("mean") - F.lag("_mean").over(so_far)
+    steps = running.withColumn("_between", distance * distance * F.expr("n * try_divide(_n - n, _n)"))
+    squares = F.expr("sum(n * variance + coalesce(_between, 0))").over(so_far)
+    variance = F.when(F.count("variance").over(so_far) == F.count("mean").over(so_far), F.try_divide(squares, "_n"))
+    merged = steps.select(*by, period, "n", "_n", "_mean", variance)
+    return merged.toDF(*by, period, own_count, "n", "mean", "variance")
 
 
 def outliers(rows: DataFrame, value: str, by: Sequence[str], deviations: float = 3.0) -> DataFrame:
@@ -70,7 +105,3 @@ def estimate_mean(rows: DataFrame, value: str, key: str, fraction: float = 0.05,
     """`n_sampled`, `mean_estimate` and its `std_error`, from a repeatable sample drawn on the unique `key`."""
     sample = summarize(rows.where(in_sample(key, fraction, seed)), value)
     return sample.selectExpr("n AS n_sampled", "mean AS mean_estimate", "sqrt(try_divide(variance, n)) AS std_error")
-
-
-def _sums(columns: Sequence[str]) -> list[Column]:
-    return [F.sum(column).alias(column) for column in columns]

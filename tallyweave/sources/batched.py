@@ -5,15 +5,18 @@ halfway therefore leaves the table as it was, and a repeated batch is recognised
 writer at a time, and an object sees the batches that were there when it was made, plus its own.
 """
 
-from collections.abc import Callable, KeysView
+from collections.abc import Callable, Iterable, KeysView
+from typing import Any
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyweave.plans.workspace import unique_name
+from tallyweave.plans.workspace import checkpoint, unique_name
 from tallyweave.sources.notes import Notes, hadoop_path
 
+_WHOLE = "all"
+
 
 class BatchedTable:
     """What snapshot and append tables share: writing a labelled batch, and knowing which were written."""
@@ -33,31 +36,28 @@ class BatchedTable:
         """Whether any batch has been written."""
         return bool(self._folders)
 
-    def read_last(self) -> DataFrame:
-        """The rows of the newest batch."""
-        return self._read(list(self._folders)[-1:])
+    def _new_folder(self) -> str:
+        return unique_name(f"{len(self._folders):010d}")
 
-    def _write(self, rows: DataFrame, label: str) -> str | None:
-        if label in self._folders:
-            return None
-        folder = unique_name(f"{len(self._folders):010d}")
-        rows.write.parquet(f"{self._path}/{folder}")
-        self._markers.write(_marker(folder, label), rows.schema.jsonValue())
+    def _commit(self, folder: str, label: str, schema: StructType, **details: Any) -> None:
+        self._markers.write(_marker(label, folder), {"schema": schema.jsonValue(), **details})
         self._folders[label] = folder
-        return f"{self._path}/{folder}"
 
-    def _read(self, labels: list[str]) -> DataFrame:
-        if not labels:
+    def _last_commit(self) -> dict[str, Any]:
+        if not self._folders:
             raise FileNotFoundError(f"nothing has been written to {self._path}")
-        schema = StructType.fromJson(self._markers.read(_marker(self._folders[labels[-1]], labels[-1])))
-        return self._spark.read.schema(schema).parquet(*(f"{self._path}/{self._folders[label]}" for label in labels))
+        return self._markers.read(_marker(*next(reversed(self._folders.items()))))
+
+    def _read(self, folders: Iterable[str]) -> DataFrame:
+        schema = StructType.fromJson(self._last_commit()["schema"])
+        return self._spark.read.schema(schema).parquet(*(f"{self._path}/{folder}" for folder in folders))
 
 
 class SnapshotTable(BatchedTable):
-    """A table whose every batch replaces the whole contents.
+    """A table whose every batch replaces the whole contents, or the parts that it touches.
 
-    Of the snapshots that this object wrote, the newest `keep` stay on disk for readers that are still at work.
-    Snapshots of earlier runs are never removed.
+    Of the snapshots that this object wrote, the newest `keep` stay on disk for readers that are still at work. It
+    never removes what an earlier run wrote; `current_folders` tells a clean-up job what must stay.
     """
 
     def __init__(self, spark: SparkSession, path: str, keep: int = 5) -> None:
@@ -65,24 +65,52 @@ class SnapshotTable(BatchedTable):
             raise ValueError("at least the current snapshot must be kept")
         super().__init__(spark, path)
         self._keep = keep
-        self._written: list[str] = []
+        self._parts: dict[str, str] = self._last_commit()["parts"] if self.exists() else {}
+        self._inherited = set(self._parts.values())
+        self._replaced: list[set[str]] = []
 
     def read(self) -> DataFrame:
         """The current contents."""
-        return self.read_last()
+        return self._read(self.current_folders())
+
+    def current_folders(self) -> list[str]:
+        """The folders under the table's path that hold its current contents."""
+        return sorted(self._parts.values())
 
     def replace(self, rows: DataFrame, label: str) -> None:
         """Make the rows the table's contents, unless a batch with this label was written before."""
-        folder = self._write(rows, label)
-        if folder is not None:
-            self._written.append(folder)
-        if len(self._written) > self._keep:
-            files, oldest = hadoop_path(self._spark, self._written.pop(0))
-            files.delete(oldest, True)
+        if label not in self._folders:
+            folder = self._new_folder()
+            rows.write.parquet(f"{self._path}/{folder}")
+            self._publish(folder, label, rows.schema, {_WHOLE: folder})
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str) -> None:
-        """`replace` the contents by what `combine` makes of them and the new rows together."""
-        self.replace(combine(rows.unionByName(self.read()) if self.exists() else rows), label)
+    def merge(self, rows: DataFrame, part: Column, combine: Callable[[DataFrame], DataFrame], label: str) -> None:
+        """Replace the parts that the rows fall in by what `combine` makes of old and new rows; leave the others be.
+
+        `part` is a non-null integer with a bounded number of values, such as a day or a range of hashed keys.
+        `combine` must keep the columns that it is computed from, and at least one row of each part.
+        """
+        if label in self._folders:
+            return
+        if _WHOLE in self._parts:
+            raise ValueError(f"{self._path} is not divided into parts")
+        rows, folder = checkpoint(rows), self._new_folder()
+        touched = [str(value) for (value,) in rows.select(part).distinct().collect()]
+        stored = [self._parts[name] for name in touched if name in self._parts]
+        merged = combine(rows.unionByName(self._read(stored)) if stored else rows)
+        parted = merged.withColumn("table_part", part).hint("rebalance", "table_part")
+        parted.write.partitionBy("table_part").parquet(f"{self._path}/{folder}")
+        written = {name: f"{folder}/table_part={name}" for name in touched}
+        self._publish(folder, label, merged.schema, self._parts | written)
+
+    def _publish(self, folder: str, label: str, schema: StructType, parts: dict[str, str]) -> None:
+        self._commit(folder, label, schema, parts=parts)
+        self._replaced.append(set(self._parts.values()) - set(parts.values()) - self._inherited)
+        self._parts = parts
+        if len(self._replaced) >= self._keep:
+            for own_folder in self._replaced.pop(0):
+                files, location = hadoop_path(self._spark, f"{self._path}/{own_folder}")
+                files.delete(location, True)
 
 
 class AppendTable(BatchedTable):
@@ -90,12 +118,19 @@ class AppendTable(BatchedTable):
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
-        return self._read(list(self._folders))
+        return self._read(self._folders.values())
+
+    def read_last(self) -> DataFrame:
+        """The rows of the newest batch."""
+        return self._read(list(self._folders.values())[-1:])
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add the rows, unless a batch with this label was written before."""
-        self._write(rows, label)
+        if label not in self._folders:
+            folder = self._new_folder()
+            rows.write.parquet(f"{self._path}/{folder}")
+            self._commit(folder, label, rows.schema)
 
 
-def _marker(folder: str, label: str) -> str:
+def _marker(label: str, folder: str) -> str:
     return f"{folder}.{quote(label, safe='')}"

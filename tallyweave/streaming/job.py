@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyweave.sources.batched import BatchedTable, SnapshotTable
@@ -48,15 +49,9 @@ def into_table(
     kind: type[Table],
     store: Callable[[Table, DataFrame, str], None],
     mode: str = "append",
-    digest: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamJob:
-    """Call `store(table, batch, label)`, which must write that label, for every micro-batch not yet in the table.
-
-    If the table is only working state, `digest` makes the result from it, which is then stored after each batch too.
-    """
-    spark = stream.sparkSession
-    table = kind(spark, f"{folder}/state" if digest else f"{folder}/result")
-    result = SnapshotTable(spark, f"{folder}/result") if digest else table
+    """Call `store(table, batch, label)`, which must write that label, for every micro-batch not yet in the table."""
+    table = kind(stream.sparkSession, f"{folder}/result")
 
     def store_once(batch: DataFrame, number: int) -> None:
         label = f"batch {number}"
@@ -65,8 +60,21 @@ def into_table(
             batch.write.format("noop").mode("append").save()
         else:
             store(table, batch, label)
-        if digest:
-            result.replace(digest(table.read()), label)
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(store_once)
-    return StreamJob(writer.option("checkpointLocation", f"{folder}/progress"), result.read)
+    return StreamJob(writer.option("checkpointLocation", f"{folder}/progress"), table.read)
+
+
+def into_top_list(
+    counts: DataFrame, folder: str, key: str, count: str, choose: Callable[[DataFrame], DataFrame]
+) -> StreamJob:
+    """Keep what `choose` picks as the top of a streaming count per `key`.
+
+    Counts only rise, so the new top lies among the old one and the keys that a batch changed; no others are read.
+    """
+
+    def store(table: SnapshotTable, changed: DataFrame, label: str) -> None:
+        known = changed.unionByName(table.read().select(key, count)) if table.exists() else changed
+        table.replace(choose(known.groupBy(key).agg(F.max(count).alias(count))), label)
+
+    return into_table(counts, folder, SnapshotTable, store, mode="update")

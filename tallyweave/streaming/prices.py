@@ -11,18 +11,30 @@ from tallyweave.sources.batched import SnapshotTable
 from tallyweave.sources.numeric import parse_numbers
 from tallyweave.streaming.job import StreamJob, into_table
 
+_FEED_PARTS = 16
+
 
 def track_feeds(lines: DataFrame, folder: str) -> StreamJob:
-    """Keep `n`, `mean`, `variance` and `rejected` current for each `feed_id`. The state is one row per feed."""
-    feeds = summarize(parse_numbers(lines, "price"), "price", ["feed_id"], missing="rejected")
-    return into_table(feeds, folder, SnapshotTable, SnapshotTable.replace, mode="complete")
+    """Keep `n`, `mean`, `variance` and `rejected` current for each `feed_id`.
+
+    Feeds are stored in ranges of their hash, and a batch's summaries are merged into the ranges that it touches.
+    """
+
+    def merge_feeds(summaries: DataFrame) -> DataFrame:
+        return merge_summaries(summaries, ["feed_id"], totals=["rejected"])
+
+    def store(table: SnapshotTable, batch: DataFrame, label: str) -> None:
+        feeds = summarize(batch, "price", ["feed_id"], missing="rejected")
+        table.merge(feeds, F.pmod(F.xxhash64("feed_id"), F.lit(_FEED_PARTS)), merge_feeds, label)
+
+    return into_table(parse_numbers(lines, "price").select("feed_id", "price"), folder, SnapshotTable, store)
 
 
 def track_feed_days(lines: DataFrame, folder: str, allowed_delay: timedelta = timedelta(hours=24)) -> StreamJob:
     """Keep the moments of each feed's punctual prices current per `price_date`, and count the late ones as `n_late`.
 
     A price is late if it arrived more than `allowed_delay` after it was taken. As no day ever closes, a watermark
-    could not bound Spark's state; each batch's summaries are merged into the stored table instead.
+    could not bound Spark's state; each batch's summaries are merged into the stored days that they touch instead.
     """
     day = ["feed_id", "price_date"]
     late = F.col("arrived_at") - F.col("priced_at") > F.lit(allowed_delay)
@@ -37,6 +49,6 @@ def track_feed_days(lines: DataFrame, folder: str, allowed_delay: timedelta = ti
         days = batch.groupBy(*day).agg(
             *moments(F.expr("if(late, NULL, price)")), F.expr("count(price) FILTER (WHERE late) AS n_late")
         )
-        table.merge(days.where("n + n_late > 0"), merge_days, label)
+        table.merge(days.where("n + n_late > 0"), F.unix_date("price_date"), merge_days, label)
 
     return into_table(prices, folder, SnapshotTable, store)

@@ -4,34 +4,29 @@ A review can be redelivered any time later, so both jobs keep every `review_id`
 choose the RocksDB state store, which holds that state on disk.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweave.functions.text import ascii_words, smooth_idf
 from tallyweave.operators.copies import drop_copies
 from tallyweave.operators.text.tfidf import Vocabulary, document_frequencies, most_widespread, word_weights
 from tallyweave.sources.batched import SnapshotTable
-from tallyweave.streaming.job import StreamJob, into_files, into_table
+from tallyweave.streaming.job import StreamJob, into_files, into_top_list
 
 # Never a word. It is added to every review, so that its frequency is the number of reviews.
 _EVERY_REVIEW = ""
 
 
 def track_vocabulary(reviews: DataFrame, folder: str, size: int = 100) -> StreamJob:
-    """Keep the `size` most widespread words current, with `df` and `idf`. All words' counts are stored beside them."""
-
-    def add_up(frequencies: DataFrame) -> DataFrame:
-        return frequencies.groupBy("word").agg(F.sum("df").alias("df"))
-
-    def store(frequencies: SnapshotTable, batch: DataFrame, label: str) -> None:
-        frequencies.merge(document_frequencies(batch), add_up, label)
+    """Keep the `size` most widespread words current, with `df` and `idf`. All words' counts are in Spark's state."""
 
     def vocabulary(frequencies: DataFrame) -> DataFrame:
-        idf = smooth_idf(frequencies.agg(F.max("df")).scalar(), "df")
-        return most_widespread(frequencies.where(F.col("word") != _EVERY_REVIEW), size).withColumn("idf", idf)
+        total = F.max("df").over(Window.partitionBy())
+        return most_widespread(frequencies, size + 1).withColumn("idf", smooth_idf(total, "df"))
 
     documents = _documents(reviews).select(F.array_append("words", _EVERY_REVIEW).alias("words"))
-    return into_table(documents, folder, SnapshotTable, store, digest=vocabulary)
+    job = into_top_list(document_frequencies(documents), folder, "word", "df", vocabulary)
+    return StreamJob(job.writer, lambda: job.result().where(F.col("word") != _EVERY_REVIEW))
 
 
 def score_reviews(reviews: DataFrame, history: DataFrame, folder: str, size: int = 100) -> StreamJob:

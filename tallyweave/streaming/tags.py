@@ -3,14 +3,9 @@
 from pyspark.sql import DataFrame
 
 from tallyweave.operators.tags import tag_counts, top_tags
-from tallyweave.sources.batched import SnapshotTable
-from tallyweave.streaming.job import StreamJob, into_table
+from tallyweave.streaming.job import StreamJob, into_top_list
 
 
 def track_top_tags(rows: DataFrame, folder: str, k: int = 10) -> StreamJob:
     """Keep the `k` most frequent `tags` current. Every tag is counted, so one that rises later has its full count."""
-
-    def store(table: SnapshotTable, counts: DataFrame, label: str) -> None:
-        table.replace(top_tags(counts, k), label)
-
-    return into_table(tag_counts(rows), folder, SnapshotTable, store, mode="complete")
+    return into_top_list(tag_counts(rows), folder, "tag", "tag_count", lambda counts: top_tags(counts, k))

@@ -1,5 +1,6 @@
 import math
 from datetime import datetime
+from fractions import Fraction
 from statistics import fmean, pvariance
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.errors import PySparkException
 
 from tallyweave.functions.draws import in_sample
 from tallyweave.jobs import prices
-from tallyweave.operators.moments import merge_summaries, outliers, summarize
+from tallyweave.operators.moments import merge_summaries, outliers, running_summaries, summarize
 from tallyweave.plans.batches import small_table
 from tallyweave.queries import prices_sql
 from tallyweave.queries.prices import sampled_price_mean
@@ -18,6 +19,7 @@ from tallyweave.sources.numeric import parse_numbers, parse_summaries
 from tests.compare import assert_rows, data_folder, run_sql, tuples
 
 SUMMARY = "n bigint, mean double, variance double"
+PRICE_LINES = "line_id bigint, file_name string, feed_id bigint, arrived_at timestamp_ntz, line string"
 
 
 @pytest.fixture
@@ -48,6 +50,17 @@ def test_merging_very_unequal_chunks_keeps_a_tiny_variance(spark):
     assert_rows(merge_summaries(small_table(spark, parts, SUMMARY)), [(4 * 10**11 + 1, 48000.02, 4e-4)])
 
 
+@pytest.mark.parametrize("order", [1, -1])
+def test_one_stray_value_beside_a_huge_chunk_merges_exactly(spark, order):
+    parts = [(1, 0.0, 0.0), (999_999_999_999, 48000.01, 0.0001)][::order]
+    mean = sum(n * Fraction(own) for n, own, _ in parts) / 10**12
+    variance = sum(n * (Fraction(spread) + (Fraction(own) - mean) ** 2) for n, own, spread in parts) / 10**12
+    summaries = small_table(spark, [(*part, day) for day, part in enumerate(parts)], f"{SUMMARY}, day int")
+    running = running_summaries(summaries, [], "day").where("day = 1").select("n", "mean", "variance")
+    for merged in (merge_summaries(summaries), running):
+        assert_rows(merged, [(10**12, float(mean), float(variance))], tolerance=1e-12)
+
+
 def test_a_summary_without_variance_spoils_only_the_variance(spark):
     assert_rows(merge_summaries(small_table(spark, [(1, 2.0, 0.0), (3, 6.0, None)], SUMMARY)), [(4, 5.0, None)])
     assert_rows(merge_summaries(small_table(spark, [], SUMMARY)), [(0, None, None)])
@@ -87,8 +100,8 @@ def test_written_summaries_merge_to_the_whole(spark, price_files, tmp_path):
 def test_feed_statistics_resume_and_ignore_repeats(spark, tmp_path):
     history = small_table(spark, [(1, None, "2 1.5 0.25")] * 2, "chunk_id int, feed_id bigint, line string")
     days = [datetime(2024, 1, day) for day in (1, 2, 3)]
-    rows = [(None, days[0], "3"), (None, days[1], "4"), (7, days[2], "9")]
-    lines = small_table(spark, rows, "feed_id bigint, arrived_at timestamp_ntz, line string")
+    rows = [(1, "a", None, days[0], "3"), (2, "b", None, days[1], "4"), (3, "c", 7, days[2], "9")]
+    lines = small_table(spark, rows, PRICE_LINES)
     for run in ([days[0]], [days[0], days[2], days[1], days[2]]):
         statistics = prices.FeedStatistics(spark, str(tmp_path))
         statistics.store_history(history)
@@ -97,6 +110,17 @@ def test_feed_statistics_resume_and_ignore_repeats(spark, tmp_path):
     assert_rows(statistics.read(), [(None, 4, 2, 2.5, 1.25), (7, 1, 1, 9.0, 0.0)])
 
 
+def test_late_files_and_later_lines_count_as_in_one_fresh_run(spark, tmp_path):
+    days = [datetime(2024, 1, day) for day in (1, 2, 3)]
+    early = [(5, "a", 1, days[0], "1"), (6, "c", 1, days[2], "3")]
+    late = [(1, "b", 1, days[1], "100"), (2, "d", 2, days[2], "7"), (9, "c", 1, days[2], "4"), (3, "e", 3, days[0], "x")]
+    small_table(spark, [], "chunk_id int, feed_id bigint, line string").write.parquet(f"{tmp_path}/history")
+    for rows, batches in [(early, 2), (late, 1), ([], 3)]:
+        small_table(spark, rows, PRICE_LINES).write.mode("append").parquet(f"{tmp_path}/lines")
+        table = prices.update_feed_statistics(spark, f"{tmp_path}/history", f"{tmp_path}/lines", f"{tmp_path}/out", batches)
+    assert_rows(table, [(1, 4, 4, 27.0, float(pvariance([1, 3, 100, 4]))), (2, 1, 1, 7.0, 0.0)])
+
+
 def test_the_sampled_mean_is_within_its_error(spark):
     folder = data_folder("sf0.01")
     [(n, mean, variance)] = tuples(run_sql(f"WITH {prices_sql.PRICES} SELECT {prices_sql.MOMENTS} FROM prices", folder))

@@ -74,6 +74,21 @@ def test_lateness_is_judged_by_each_rows_own_times(deliver):
     assert_rows(result, [(1, noon.date(), 2, 1, 2.0, 1.0), (1, (noon + 30 * day).date(), 0, 1, None, None)])
 
 
+def test_a_batch_rewrites_only_the_days_that_it_touches(deliver):
+    schema = "feed_id bigint, priced_at timestamp_ntz, arrived_at timestamp_ntz, line string"
+    rows = [(1, datetime(2024, 1, day), datetime(2024, 1, day), "1") for day in (1, 2, 3)]
+    before = set(deliver(prices.track_feed_days, schema, rows).inputFiles())
+    result = deliver(prices.track_feed_days, schema, rows[:1])
+    assert (len(before), len(set(result.inputFiles()) - before), len(before - set(result.inputFiles()))) == (3, 1, 1)
+    assert_rows(result.selectExpr("day(price_date)", "n"), [(1, 2), (2, 1), (3, 1)])
+
+
+def test_a_leading_tag_stays_when_a_batch_does_not_mention_it(deliver):
+    deliveries = [(["rock", "rock", "rock", "pop"],)], [(["jazz", "jazz"],)]
+    result = deliver(lambda rows, folder: tags.track_top_tags(rows, folder, k=2), "tags array<string>", *deliveries)
+    assert_rows(result, [(1, "rock", 3), (2, "jazz", 2)])
+
+
 def test_a_rising_tag_keeps_its_early_count(deliver):
     deliveries = [(["rock", "rock", "pop"],)], [(["pop"],), (["pop"],), (None,)]
     result = deliver(lambda rows, folder: tags.track_top_tags(rows, folder, k=1), "tags array<string>", *deliveries)
