@@ -1,26 +1,34 @@
 """Which tags go together, by the cosine similarity of the sets of owners that carry them.
 
-An ordinary owner has a short list of tags, whose pairs are counted within its partition. A wide owner, such as a
-catch-all id with a large share of all tags, is never expanded into pairs. Instead, tags with the same wide owners
-form a family. What two tags share through wide owners depends only on their families, and within a family the
-rarest tags are the most similar to anything, so only those can enter a top list without an ordinary owner's help.
+An ordinary owner has a short list of tags, whose pairs are counted within its partition. The pairs of a longer list
+are spread over the cluster. The very widest owners, such as a catch-all id with a large share of all tags, are never
+expanded into pairs. Instead, tags with the same such owners form a family. What two tags share through them depends
+only on their families, and within a family the rarest tags are the most similar to anything, so only those can enter
+a top list without another owner's help.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyweave.operators.ranking import best_first, top_per_group
+from tallyweave.operators.ranking import best_first, largest_first, top, top_per_group
 from tallyweave.operators.tags import explode_tags
 from tallyweave.plans.joins import Lookup, join_many
 from tallyweave.plans.workspace import checkpoint
 
+# A family is a mask with one bit per owner. Owners get a bit, widest first, for as long as the families stay this few.
+MOST_FAMILIES = 256
+_MASK_BITS = 62
+_PAIR = ["tag", "owners", "related_tag", "related_owners"]
+
 
 def related_tags(rows: DataFrame, owner: str, k: int = 10, widest_listed: int = 256) -> DataFrame:
     """For every tag its `k` most similar others: `tag`, `place`, `related_tag`, `shared` and `similarity`.
 
     An owner carries the `tags` of all its rows, each once. `shared` counts the owners of both tags, and similarity
-    is shared / sqrt(owners of one * owners of the other). Owners with more than `widest_listed` tags count as wide,
-    which changes the plan but not the result.
+    is shared / sqrt(owners of one * owners of the other); ties at nine decimals go to the smaller tag. Owners with
+    more than `widest_listed` tags count as wide, which changes the plan but not the result.
     """
     owned = rows.where(F.isnotnull(owner)).select(F.col(owner).alias("owner"), "tags")
     carried = checkpoint(explode_tags(owned, "owner").select("owner", "tag").distinct())
@@ -30,7 +38,10 @@ def related_tags(rows: DataFrame, owner: str, k: int = 10, widest_listed: int =
 
     pairs = _listed_pairs(tag_sizes.join(wide_owners.join(carried, "anti")))
     if not wide_owners.table.isEmpty():
-        pairs = _add_wide_owners(pairs, checkpoint(tag_sizes.join(wide_owners.join(carried, "semi"))), k)
+        widest = top(wide_owners.table, largest_first("width", "owner"), _MASK_BITS)
+        bits = F.broadcast(widest.selectExpr("owner", "shiftleft(1L, place - 1) AS bit"))
+        wide = tag_sizes.join(wide_owners.join(carried, "semi")).join(bits, "owner", "left").fillna({"bit": 0})
+        pairs = _add_wide_owners(pairs, checkpoint(wide), k)
     scored = pairs.withColumn("similarity", F.expr("shared / sqrt(double(owners) * related_owners)"))
     best = top_per_group(scored, ["tag"], [best_first("similarity"), "related_tag"], k)
     return best.select("tag", "place", "related_tag", "shared", "similarity")
@@ -50,48 +61,57 @@ def _listed_pairs(carried: DataFrame) -> DataFrame:
     return counted.selectExpr(f"{both_orders} AS (tag, owners, related_tag, related_owners)", "shared")
 
 
+def _spread_pairs(carried: DataFrame) -> DataFrame:
+    """One row per owner and pair of its tags, for lists too long to expand in one task."""
+    related = carried.selectExpr("owner", "tag AS related_tag", "owners AS related_owners")
+    return join_many(carried, related, ["owner"], "tag").selectExpr(*_PAIR, "1L AS shared")
+
+
 def _add_wide_owners(pairs: DataFrame, carried: DataFrame, k: int) -> DataFrame:
     """Add the wide owners to the counts in `pairs`, along with the new pairs that could reach a top list."""
-    # The sum of 120-bit digests names a set of owners without gathering it.
-    digest = F.md5(F.col("owner").cast("string"))
-    halves = [F.sum(F.conv(F.substring(digest, start, 15), 16, 10).cast("decimal(20)")) for start in (1, 16)]
-    family = F.concat_ws(":", *halves).alias("family")
-    members = checkpoint(carried.groupBy("tag", "owners").agg(family))
-    family_of = Lookup(members.select("tag", "family"), ["tag"])
-    related_family_of = Lookup(members.selectExpr("tag AS related_tag", "family AS related_family"), ["related_tag"])
-
-    overlaps = Lookup(_family_overlaps(family_of.join(carried)), ["family", "related_family"])
-    finalists = Lookup(_finalists(members, overlaps.table, k + 1), ["family"])
-    new_pairs = finalists.join(members).selectExpr("tag", "owners", "inline(finalists)", "0L AS shared")
+    masks = checkpoint(carried.groupBy("tag", "owners").agg(F.bit_or("bit").alias("family")))
+    used = _family_bits(masks)
+    members = masks.withColumn("family", F.col("family").bitwiseAND(used)).where("family != 0")
+    finalists = Lookup(_finalists(members, k + 1), ["family"])
     candidates = (
-        pairs.unionByName(new_pairs.where("tag != related_tag"))
-        .groupBy("tag", "owners", "related_tag", "related_owners")
+        pairs.unionByName(_spread_pairs(carried.where(F.col("bit").bitwiseAND(used) == 0)))
+        .unionByName(finalists.join(members).selectExpr("tag", "owners", "inline(finalists)", "0L AS shared"))
+        .where("tag != related_tag")
+        .groupBy(*_PAIR)
         .agg(F.sum("shared").alias("shared"))
     )
+    family_of = Lookup(members.select("tag", "family"), ["tag"])
+    related_family_of = Lookup(members.selectExpr("tag AS related_tag", "family AS related_family"), ["related_tag"])
     with_families = related_family_of.join(checkpoint(family_of.join(checkpoint(candidates), "left")), "left")
-    counted = overlaps.join(checkpoint(with_families), "left")
-    return counted.withColumn("shared", F.expr("shared + coalesce(overlap, 0)"))
+    return with_families.withColumn("shared", F.expr("shared + coalesce(bit_count(family & related_family), 0)"))
 
 
-def _family_overlaps(carried: DataFrame) -> DataFrame:
-    """`overlap`, the number of wide owners that two families have in common."""
-    families = checkpoint(carried.select("owner", "family").distinct())
-    together = join_many(families, families.withColumnRenamed("family", "related_family"), ["owner"], "family")
-    return together.groupBy("family", "related_family").agg(F.count("*").alias("overlap"))
+def _family_bits(masks: DataFrame) -> int:
+    """The mask of as many of the widest owners as leave at most `MOST_FAMILIES` families."""
+    choices = F.explode(F.lit([(1 << bits) - 1 for bits in range(_MASK_BITS + 1)]))
+    cut = masks.select("family").distinct().withColumn("used", choices).selectExpr("used", "family & used").distinct()
+    return cut.groupBy("used").count().where(F.col("count") <= MOST_FAMILIES).agg(F.max("used")).first()[0]
 
 
-def _finalists(members: DataFrame, overlaps: DataFrame, count: int) -> DataFrame:
-    """Per family, the `count` tags most similar to its members through wide owners alone."""
-    entry = F.expr("struct(tag AS related_tag, owners AS related_owners)")
-    rarest = (
-        top_per_group(members, ["family"], ["owners", "tag"], count)
-        .groupBy(F.col("family").alias("related_family"))
-        .agg(F.collect_list(entry).alias("entries"))
-    )
-    offers = Lookup(rarest, ["related_family"]).join(overlaps).selectExpr("family", "overlap", "inline(entries)")
-    closeness = F.expr("pow(overlap, 2) / related_owners")
+def _finalists(members: DataFrame, count: int) -> DataFrame:
+    """Per family, every tag that could be among the `count` most similar to a member through the families alone."""
+    # Closeness is similarity times the root of a member's owners, and similarities 1e-9 apart can round alike.
+    slack = 2e-9 * members.agg(F.max("owners")).first()[0] ** 0.5
+    related = members.selectExpr("family AS related_family", "tag AS related_tag", "owners AS related_owners")
+    rarest = checkpoint(_contenders(related, ["related_family"], 1 / F.sqrt("related_owners"), count, slack))
+    families = [family for (family,) in rarest.select("related_family").distinct().collect()]
+    offers = rarest.withColumn("family", F.explode(F.lit(families).cast("array<bigint>")))
+    closeness = F.expr("bit_count(family & related_family) / sqrt(related_owners)")
     return (
-        top_per_group(offers, ["family"], [closeness.desc(), "related_tag"], count)
+        _contenders(offers.where(closeness > 0), ["family"], closeness, count, slack)
         .groupBy("family")
         .agg(F.collect_list(F.struct("related_tag", "related_owners")).alias("finalists"))
     )
+
+
+def _contenders(tags: DataFrame, by: Sequence[str], closeness: Column, count: int, slack: float) -> DataFrame:
+    """The tags within `slack` of a group's `count` closest. Of exactly equal ones only the first `count` can win."""
+    firsts = top_per_group(tags.withColumn("closeness", closeness), [*by, "closeness"], ["related_tag"], count)
+    last_place = F.nth_value("closeness", count).over(Window.partitionBy(*by).orderBy(F.desc("closeness")))
+    limited = firsts.withColumn("limit", last_place - slack).where("limit IS NULL OR closeness >= limit")
+    return limited.select(*tags.columns)

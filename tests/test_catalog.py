@@ -5,7 +5,7 @@ from collections import defaultdict
 import pytest
 
 from tallyweave.jobs import catalog
-from tallyweave.operators import tags
+from tallyweave.operators import cooccurrence, tags
 from tallyweave.operators.cooccurrence import related_tags
 from tallyweave.operators.upsert import upsert
 from tallyweave.plans.batches import small_table
@@ -101,6 +101,30 @@ def test_wide_owners_do_not_change_related_tags(spark, widest_listed):
     assert_rows(related, related_by_brute_force(rows, 4))
 
 
+@pytest.mark.parametrize("widest_listed", [2, 1000])
+def test_a_tie_at_nine_decimals_goes_to_the_smaller_tag(spark, widest_listed):
+    single = "array(if(id = 120000, 'a', element_at(array('a', 'x', 'y', 'z'), int(id % 4 + 1))))"
+    rows = spark.range(3, 120_001).selectExpr("id AS owner", f"if(id = 3, array('a', 'x', 'y', 'z'), {single}) AS tags")
+    related = related_tags(rows, "owner", 1, widest_listed).select("tag", "related_tag")
+    assert_rows(related, [("a", "x"), ("x", "a"), ("y", "a"), ("z", "a")])
+
+
+def test_a_catch_all_among_many_wide_owners_is_not_expanded(spark, monkeypatch):
+    expand, expanded = cooccurrence._spread_pairs, set()
+
+    def noting(carried):
+        expanded.update(owner for (owner,) in carried.select("owner").collect())
+        return expand(carried)
+
+    monkeypatch.setattr(cooccurrence, "_spread_pairs", noting)
+    monkeypatch.setattr(cooccurrence, "MOST_FAMILIES", 16)
+    draw, names = random.Random(1), [f"tag{number}" for number in range(400)]
+    rows = [(-1, names), *((owner, draw.sample(names, 40)) for owner in range(80))]
+    related = related_tags(small_table(spark, rows, "owner int, tags array<string>"), "owner", 30, widest_listed=10)
+    assert_rows(related, related_by_brute_force(rows, 30))
+    assert expanded and -1 not in expanded
+
+
 def test_owner_estimates_are_exact_for_small_tags_and_close_for_large_ones(spark):
     folder = data_folder("sf0.01")
     assert_rows(approx_artists_per_tag(spark, folder), tuples(run_sql(catalog_sql.ARTISTS_PER_TAG, folder)))
