@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyweave.functions.draws import DEFAULT_SEED
 from tallyweave.operators.vectors.lsh import CosineLSH, CosineLSHModel
 from tallyweave.operators.vectors.similarity import nearest_neighbors, usable_vectors
-from tallyweave.plans.joins import Lookup
+from tallyweave.plans.joins import fetch_rows
 from tallyweave.sources.tables import write_table
 
 
@@ -38,11 +38,15 @@ def index_vectors(
     seed: int = DEFAULT_SEED,
     dimension: int | None = None,
 ) -> DataFrame:
-    """Store the usable vectors' buckets as `index`, beside their `model`, and return how full each bucket is."""
+    """Store the usable vectors' buckets as `index`, beside their `model`, and return how full each bucket is.
+
+    The index has a folder per table and is sorted by bucket, so a search reads only the pages of its own buckets.
+    """
     vectors = spark.read.parquet(vectors_path)
     stage = CosineLSH(numHashTables=tables, bitsPerTable=bits, seed=seed, dimension=dimension, handleInvalid="skip")
     model = stage.fit(vectors)
-    index = write_table(model.bucketIndex(vectors, "vec_id"), f"{output_folder}/index")
+    entries = model.bucketIndex(vectors, "vec_id").orderBy("table_no", "bucket", "vec_id")
+    index = write_table(entries, f"{output_folder}/index", "table_no")
     model.save(f"{output_folder}/model")
     buckets = index.groupBy("table_no", "bucket")
     return buckets.agg(F.count("*").alias("n_vectors"), F.min("vec_id").alias("first_vec_id"))
@@ -55,9 +59,9 @@ def search_index(spark: SparkSession, index_folder: str, vectors_path: str, prob
     """
     model = CosineLSHModel.load(f"{index_folder}/model")
     probes = usable_vectors(spark.read.parquet(probes_path), model.planes.dimension).select("probe_id", "features")
-    wanted = Lookup(model.bucketIndex(probes).distinct(), ["table_no", "bucket"])
-    entries = wanted.join(spark.read.parquet(f"{index_folder}/index"), "semi")
-    listed = Lookup(entries.select("vec_id").distinct(), ["vec_id"])
-    candidates = listed.join(spark.read.parquet(vectors_path).select("vec_id", "features"), "semi")
+    vectors = spark.read.parquet(vectors_path).select("vec_id", "features")
+    index = spark.read.schema(model.bucketIndex(vectors, "vec_id").schema).parquet(f"{index_folder}/index")
+    entries = fetch_rows(index, model.bucketIndex(probes), "bucket", within="table_no")
+    candidates = fetch_rows(vectors, entries, "vec_id")
     nearest = nearest_neighbors(candidates, "vec_id", probes, "probe_id", model.planes, k)
     return nearest.select("probe_id", "place", "vec_id", "distance")

@@ -1,7 +1,7 @@
 """What happens inside a task when two blocks of vectors meet.
 
 One single-precision matrix product picks the pairs that could matter, and only those are measured exactly. A pair
-belongs to the first hash table in which it collides, so it is reported once without a `distinct`.
+belongs to the first of its blocks' hash tables in which it collides, and is reported only there.
 """
 
 from collections.abc import Iterator
@@ -37,7 +37,7 @@ class Block:
         norms = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
         directions = (vectors / np.where(norms > 0, norms, 1)[:, None]).astype(np.float32)
         hashed = "buckets" in rows.schema.names
-        buckets = rows["buckets"].flatten().to_numpy().reshape(-1, planes.tables) if hashed else planes.buckets(vectors)
+        buckets = rows["buckets"].flatten().to_numpy().reshape(len(rows), -1) if hashed else planes.buckets(vectors)
         return cls(rows[side], vectors, norms, directions, buckets)
 
     def __len__(self) -> int:

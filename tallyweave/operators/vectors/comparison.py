@@ -1,7 +1,7 @@
 """Let vectors that share a hash bucket meet, block against block.
 
 Spark routes each vector to its buckets and cuts crowded buckets into tiles. Within a task, two blocks are compared
-by one matrix product, and only what a `Selector` picks from it leaves the task: candidate pairs are never shuffled.
+by one matrix product, and only what a `Selector` picks from it leaves the task.
 
 Inputs have a `features` column of finite vectors; their other columns are carried along.
 """
@@ -18,14 +18,17 @@ from pyspark.sql.types import StructType
 from tallyweave.operators.vectors.blocks import Block, Comparison, comparisons
 from tallyweave.operators.vectors.hyperplanes import Hyperplanes
 from tallyweave.plans.batches import arrow_schema, compact, record_batch, vector_values
+from tallyweave.plans.joins import broadcast_limit, measure
 from tallyweave.plans.tiles import map_tiles_between, map_tiles_within
 from tallyweave.plans.workspace import checkpoint
 
 BLOCK_SETTING = "spark.tallyweave.blockBytes"
 DEFAULT_BLOCK_BYTES = 8 << 20
 
-# Up to this many right rows are sent to every task, so that the left side needs no shuffle.
-_MOST_BROADCAST_ROWS = 1024
+# Storing a row and shuffling it to a bucket costs about as much as comparing it with this many others.
+_SHUFFLE_COST = 4096
+# One side of a tile takes at most the bytes of this many dense blocks.
+_TILE_BLOCKS = 4
 # Buckets smaller than this are routed together, as a tile has a fixed cost.
 _FEWEST_CELL_ROWS = 256
 _MOST_PREFIX_TABLES = 8
@@ -42,44 +45,68 @@ def with_fields(added: str, *tables: DataFrame) -> StructType:
 
 
 def compare(left: DataFrame, right: DataFrame, planes: Hyperplanes, select: Selector, schema: StructType) -> DataFrame:
-    """Run `select` on comparisons that together hold every colliding pair of a left and a right row."""
-    output = arrow_schema(schema)
-    block_rows = _block_rows(left, planes)
+    """Run `select` on comparisons that together hold every colliding pair of a left and a right row once.
+
+    While the right side's measured size fits a broadcast, the left side is neither shuffled nor stored, unless
+    the buckets are so selective that routing rows to them is cheaper than comparing all pairs.
+    """
+    spark, output, block_rows = left.sparkSession, arrow_schema(schema), _block_rows(left, planes)
     hashed_right = _hashed(right, "right", planes)
-    right_rows = hashed_right.count()
+    right_rows, right_bytes = measure(hashed_right)
     if not right_rows:
-        return left.sparkSession.createDataFrame([], schema)
+        return spark.createDataFrame([], schema)
 
-    if right_rows <= min(block_rows, _MOST_BROADCAST_ROWS):
-        few = Block.read(pa.concat_batches(hashed_right.toArrow().to_batches()), "right", planes)
+    def meet(first: pa.RecordBatch, second: pa.RecordBatch, table: int | None) -> Iterator[pa.RecordBatch]:
+        for start in range(0, len(first), block_rows):
+            ours = Block.read(first.slice(start, block_rows), "left", planes)
+            for other_start in range(0, len(second), block_rows):
+                theirs = Block.read(second.slice(other_start, block_rows), "right", planes)
+                yield from _selected(comparisons(ours, theirs, table), select, output)
 
-        def meet_few(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    needless = right_rows * (1 - 0.5**planes.bits) ** planes.tables
+    if right_bytes <= broadcast_limit(spark) and needless <= _SHUFFLE_COST * planes.tables:
+        shared = spark.sparkContext.broadcast(pa.concat_batches(hashed_right.toArrow().to_batches()))
+
+        def meet_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield from _selected(comparisons(Block.read(batch, "left", planes), few), select, output)
+                yield from meet(batch, shared.value, None)
 
-        return _packed(left, "left").mapInArrow(meet_few, schema)
+        return _packed(left, "left").mapInArrow(meet_all, schema)
 
     def meet_tile(cell: int, first: pa.RecordBatch, second: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        blocks = Block.read(first, "left", planes), Block.read(second, "right", planes)
-        return _selected(comparisons(*blocks, cell >> _TABLE_SHIFT), select, output)
+        return meet(first, second, cell >> _TABLE_SHIFT)
 
     sides = _hashed(left, "left", planes).unionByName(hashed_right, allowMissingColumns=True)
     by_prefix = planes.bits == 1 and planes.tables <= _MOST_PREFIX_TABLES
     code = _prefix_code(planes) if by_prefix else _bucket_code(right_rows)
     members = _in_cells(sides.withColumn("is_left", F.isnotnull("left")), code)
-    return map_tiles_between(members, block_rows, meet_tile, schema)
-
-
-def compare_within(rows: DataFrame, planes: Hyperplanes, select: Selector, schema: StructType) -> DataFrame:
-    """`compare` for a table with itself: each pair of different rows meets in one order only."""
+    # Tiles are sized by the rows as they travel, which for sparse vectors is far less than they take once dense.
+    tile_rows = max(_TILE_BLOCKS * _block_bytes(left) * right_rows // right_bytes, 1)
+    return map_tiles_between(members, tile_rows, meet_tile, schema)
+
+
+def compare_within(
+    rows: DataFrame,
+    planes: Hyperplanes,
+    select: Selector,
+    schema: StructType,
+    condense: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = iter,
+) -> DataFrame:
+    """`compare` for a table with itself. What is selected from a tile passes through `condense`.
+
+    A row travels with its buckets in the first and the current table only, so its size does not depend on the number
+    of tables. A pair that collides in the first, as all copies do, is reported once. Any other is reported, in either
+    order, by each table in which it collides.
+    """
     output = arrow_schema(schema)
     hashed = _hashed(rows, "carried", planes)
 
     def meet_tile(cell: int, first: pa.RecordBatch, second: pa.RecordBatch | None) -> Iterator[pa.RecordBatch]:
         blocks = (None if batch is None else Block.read(batch, "carried", planes) for batch in (first, second))
-        return _selected(comparisons(*blocks, cell >> _TABLE_SHIFT), select, output)
+        return condense(_selected(comparisons(*blocks, min(cell >> _TABLE_SHIFT, 1)), select, output))
 
-    members = _in_cells(hashed, _bucket_code(hashed.count()))
+    first_and_current = F.expr(f"array(buckets[0], buckets[int(shiftright(cell, {_TABLE_SHIFT}))])")
+    members = _in_cells(hashed, _bucket_code(hashed.count())).withColumn("buckets", first_and_current)
     return map_tiles_within(members, _block_rows(rows, planes), meet_tile, schema)
 
 
@@ -88,9 +115,12 @@ def _selected(strips: Iterator[Comparison], select: Selector, output: pa.Schema)
     return (batch for batch in batches if batch.num_rows)
 
 
+def _block_bytes(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BLOCK_SETTING, str(DEFAULT_BLOCK_BYTES)))
+
+
 def _block_rows(rows: DataFrame, planes: Hyperplanes) -> int:
-    block_bytes = int(rows.sparkSession.conf.get(BLOCK_SETTING, str(DEFAULT_BLOCK_BYTES)))
-    return max(block_bytes // (8 * planes.dimension), 1)
+    return max(_block_bytes(rows) // (8 * planes.dimension), 1)
 
 
 def _packed(rows: DataFrame, side: str) -> DataFrame:

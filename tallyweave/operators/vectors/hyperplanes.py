@@ -16,6 +16,8 @@ MOST_BITS = 30
 
 # At about this many rows per bucket, comparing a row with its bucket costs as much as shuffling it there.
 _ROWS_PER_BUCKET = 1024
+# Pairs that resemble each other are found or lost together, so a small table must not hang on two or three draws.
+_FEWEST_TABLES = 6
 
 
 def tables_for_recall(chance: float, recall: float) -> int:
@@ -51,10 +53,15 @@ class Hyperplanes:
     def for_recall(
         cls, dimension: int, rows: int, max_distance: float, recall: float, seed: int = DEFAULT_SEED
     ) -> "Hyperplanes":
-        """Enough bits to keep the buckets of `rows` vectors small, and enough tables for `recall` at `max_distance`."""
+        """Enough bits to keep the buckets of `rows` vectors small, and enough tables for `recall` at `max_distance`.
+
+        These planes are Gaussian. Only then does the chance of equal signs follow from the angle alone; planes of
+        +1 and -1 part close vectors far more often where a few entries dominate.
+        """
         bits = min(math.ceil(math.log2(max(rows / _ROWS_PER_BUCKET, 2))), MOST_BITS)
         same_sign = 1 - math.acos(1 - max_distance) / math.pi
-        return cls.draw(dimension, tables_for_recall(same_sign**bits, recall), bits, seed)
+        tables = max(tables_for_recall(same_sign**bits, recall), _FEWEST_TABLES)
+        return cls(np.random.default_rng(seed).standard_normal((tables * bits, dimension)), tables, bits)
 
     @classmethod
     def exhaustive(cls, dimension: int) -> "Hyperplanes":

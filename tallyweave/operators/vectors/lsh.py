@@ -31,6 +31,8 @@ from tallyweave.operators.vectors.hyperplanes import Hyperplanes
 from tallyweave.operators.vectors.similarity import is_usable, nearest_neighbors, similarity_join
 from tallyweave.plans.batches import small_table, vector_values
 
+METRICS = ("cosine", "scaled")
+
 _PLANES_SCHEMA = "plane_id int, plane array<double>"
 
 
@@ -135,11 +137,23 @@ class CosineLSHModel(Model, _CosineLSHParams, MLReadable, MLWritable):
         return self._valid(dataset).select(F.posexplode(buckets).alias("table_no", "bucket"), *keep)
 
     def approxSimilarityJoin(
-        self, datasetA: DataFrame, datasetB: DataFrame, threshold: float, distCol: str = "distCol"
+        self,
+        datasetA: DataFrame,
+        datasetB: DataFrame,
+        threshold: float,
+        distCol: str = "distCol",
+        metric: str = "cosine",
     ) -> DataFrame:
-        """The pairs that share a bucket and lie strictly within `threshold`, as structs `datasetA` and `datasetB`."""
-        left, right = self._whole(datasetA, "datasetA"), self._whole(datasetB, "datasetB")
-        return similarity_join(left, right, self.planes, threshold).withColumnRenamed("distance", distCol)
+        """The pairs that share a bucket and lie strictly within `threshold`, as structs `datasetA` and `datasetB`.
+
+        Each holds a whole row, with the output column added if it lacks one. `metric` is one of `METRICS`; see
+        `functions.vectors.scaled_distance` for the second.
+        """
+        if metric not in METRICS:
+            raise ValueError(f"metric must be one of {METRICS}, not {metric!r}")
+        left, right = self._whole(self._signed(datasetA), "datasetA"), self._whole(self._signed(datasetB), "datasetB")
+        pairs = similarity_join(left, right, self.planes, threshold, scaled=metric == "scaled")
+        return pairs.withColumnRenamed("distance", distCol)
 
     def approxNearestNeighbors(
         self, dataset: DataFrame, key: Vector | Sequence[float], numNearestNeighbors: int, distCol: str = "distCol"
@@ -149,7 +163,7 @@ class CosineLSHModel(Model, _CosineLSHParams, MLReadable, MLWritable):
         if values.shape != (self.planes.dimension,) or not np.isfinite(values).all() or not values.any():
             raise ValueError(f"the key needs {self.planes.dimension} finite entries that are not all zero")
         probe = small_table(dataset.sparkSession, [(0, values)], "probe int, features array<double>")
-        corpus = self._whole(dataset, "row").withColumn("position", F.monotonically_increasing_id())
+        corpus = self._whole(self._valid(dataset), "row").withColumn("position", F.monotonically_increasing_id())
         nearest = nearest_neighbors(corpus, "position", probe, "probe", self.planes, numNearestNeighbors)
         return nearest.sortWithinPartitions("place").select("row.*", F.col("distance").alias(distCol))
 
@@ -177,8 +191,11 @@ class CosineLSHModel(Model, _CosineLSHParams, MLReadable, MLWritable):
         complaint = f"a vector needs {self.planes.dimension} finite entries that are not all zero"
         return dataset.where(F.assert_true(usable, complaint).isNull())
 
+    def _signed(self, dataset: DataFrame) -> DataFrame:
+        return self._valid(dataset) if self.getOutputCol() in dataset.columns else self._transform(dataset)
+
     def _whole(self, dataset: DataFrame, name: str) -> DataFrame:
-        return self._valid(dataset).select(F.struct("*").alias(name), F.col(self.getInputCol()).alias("features"))
+        return dataset.select(F.struct("*").alias(name), F.col(self.getInputCol()).alias("features"))
 
 
 class _ModelWriter(MLWriter):

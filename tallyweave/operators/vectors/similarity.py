@@ -4,10 +4,11 @@ Tables have a `features` column of usable vectors (see `usable_vectors`). Where
 must have different names and all appear in the result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import Any
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,8 +70,7 @@ def close_pairs(rows: DataFrame, key: str, planes: Hyperplanes, max_distance: fl
     def select(blocks: Comparison) -> dict[str, Any]:
         return _id_pairs(blocks, blocks.closer_than(max_distance), key)
 
-    pairs = compare_within(rows.select(key, "features"), planes, select, _id_pair_schema(rows, key))
-    return pairs.selectExpr("least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b", "distance")
+    return _each_once(compare_within(rows.select(key, "features"), planes, select, _id_pair_schema(rows, key)))
 
 
 def self_join(rows: DataFrame, key: str, planes: Hyperplanes, max_distance: float) -> DataFrame:
@@ -115,7 +115,8 @@ def neighbor_lists(
     """About each row's `k` nearest others below `max_distance`: `key`, `neighbor_id` and `distance`.
 
     Only the first `k` + 1 of any group of equal vectors take part in the search. That loses nothing: no list needs
-    more of them, and the first `k` are a complete list for all the others.
+    more of them, and the first `k` are a complete list for all the others. However many rows are nearly equal, at
+    most `k` pairs per row leave a tile.
     """
     vectors = rows.select(key, "features", F.xxhash64("features").alias("_digest"))
     same_vector = ["_digest", "features"]
@@ -129,8 +130,14 @@ def neighbor_lists(
         pairs = blocks.measure(leading)
         return _id_pairs(blocks, pairs.where(pairs.distance < max_distance), key)
 
-    contenders = compare_within(searched.select(key, "features"), planes, select, _id_pair_schema(rows, key))
-    nearest = top_per_group(_both_orders(contenders), ["id_a"], [billionths("distance"), "id_b"], k)
+    def condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept = []
+        for batch in batches:
+            kept = [_nearest_of_each(pa.concat_batches([*kept, batch]), k)]
+        return iter(kept)
+
+    contenders = compare_within(searched.select(key, "features"), planes, select, _id_pair_schema(rows, key), condense)
+    nearest = top_per_group(_both_orders(_each_once(contenders)), ["id_a"], [billionths("distance"), "id_b"], k)
     found = nearest.drop("place").toDF(key, "neighbor_id", "distance")
 
     full = searched.where(F.col("place") == k + 1).select("_digest")
@@ -197,6 +204,20 @@ def _leaders(wanted: np.ndarray, cosines: np.ndarray, k: int, slack: float) -> n
     return leaders
 
 
+def _nearest_of_each(pairs: pa.RecordBatch, k: int) -> pa.RecordBatch:
+    """The pairs that are among the `k` nearest of either of their rows, ties going to the smaller id."""
+    owners = np.unique(np.concatenate([pairs["id_a"], pairs["id_b"]]), return_inverse=True)[1]
+    others, distances = np.roll(owners, len(pairs)), np.tile(np.rint(pairs["distance"].to_numpy() * 1e9), 2)
+    order = np.lexsort((others, distances, owners))
+    places = np.arange(len(order)) - np.searchsorted(owners[order], owners[order])
+    return pairs.take(np.unique(order[places < k] % len(pairs)))
+
+
+def _each_once(pairs: DataFrame) -> DataFrame:
+    ordered = pairs.groupBy(F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b"))
+    return ordered.agg(F.min("distance").alias("distance"))
+
+
 def _both_orders(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr("stack(2, id_a, id_b, id_b, id_a) AS (id_a, id_b)", "distance")
 

@@ -19,8 +19,8 @@ from tallyweave.jobs.vectors import index_vectors, search_index, sign_vectors
 from tallyweave.operators.sampling import random_split
 from tallyweave.operators.vectors import similarity
 from tallyweave.operators.vectors.hyperplanes import Hyperplanes
-from tallyweave.operators.vectors.lsh import CosineLSH
-from tallyweave.operators.vectors.neighbors import grid_search, predict_from_neighbors
+from tallyweave.operators.vectors.lsh import METRICS, CosineLSH
+from tallyweave.operators.vectors.neighbors import grid_search, predict_from_neighbors, search_bits
 from tallyweave.plans.workspace import new_folder
 from tallyweave.sources.tables import read_table, table_path
 
@@ -71,7 +71,7 @@ def lsh_match_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The hashed matches of the search keys within 0.7 on five planes, each measured by all three distances."""
     vectors, probes = read_table(spark, folder, "review_vectors"), read_table(spark, folder, "probe_vectors")
     model = CosineLSH(numHashTables=5, dimension=DIMENSION, handleInvalid="skip").fit(vectors)
-    return model.approxSimilarityJoin(model.transform(vectors), model.transform(probes), MAX_DISTANCE).select(
+    return model.approxSimilarityJoin(vectors, probes, MAX_DISTANCE).select(
         "datasetB.probe_id",
         "datasetA.vec_id",
         cosine_distance("datasetA.features", "datasetB.features").alias("cosine_distance"),
@@ -80,6 +80,25 @@ def lsh_match_audit(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def lsh_model_join(spark: SparkSession, folder: str) -> DataFrame:
+    """The vectors and search keys that agree on one of five planes and lie within 0.8, by each distance in turn."""
+    vectors, probes = read_table(spark, folder, "review_vectors"), read_table(spark, folder, "probe_vectors")
+    model = CosineLSH(numHashTables=5, dimension=DIMENSION, handleInvalid="skip").fit(vectors)
+    by_cosine, by_scaled_cosine = (
+        model.approxSimilarityJoin(vectors, probes, 0.8, metric=metric).selectExpr(
+            f"'{metric}' AS metric",
+            "datasetA.vec_id",
+            "datasetB.probe_id",
+            "datasetA.rating",
+            "datasetA.signature AS vec_signature",
+            "datasetB.signature AS probe_signature",
+            "distCol AS distance",
+        )
+        for metric in METRICS
+    )
+    return by_cosine.union(by_scaled_cosine)
+
+
 def lsh_similarity_join(spark: SparkSession, folder: str) -> DataFrame:
     """The train and test vectors that agree on one of three planes and lie within a cosine distance of 0.7."""
     return similarity.similarity_join(*_named_sides(spark, folder), _planes(3), MAX_DISTANCE)
@@ -135,9 +154,10 @@ def lsh_grid_search(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lsh_banded_grid_search(spark: SparkSession, folder: str) -> DataFrame:
-    """`lsh_grid_search` over 8 and 16 tables of 12 bits, which compare few enough pairs for very large tables."""
+    """`lsh_grid_search` over 8 and 16 tables of 12 and 20 bits, with the candidates that each setting compares."""
     train, test = random_split(_vectors(spark, folder).where("rating IS NOT NULL"), "vec_id")
-    return grid_search(train, test, "vec_id", "rating", _planes(16, 12), tables=(8, 16)).drop("n_test", "n_predicted")
+    choices = [_planes(16, bits) for bits in (12, 20)]
+    return search_bits(train, test, "vec_id", "rating", choices, tables=(8, 16)).drop("n_test", "n_predicted")
 
 
 def _vectors(spark: SparkSession, folder: str) -> DataFrame:

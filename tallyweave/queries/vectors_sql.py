@@ -1,5 +1,7 @@
 """The vector queries in DuckDB's SQL, by brute force over all pairs."""
 
+from itertools import product
+
 from tallyweave.queries.common_sql import finite_list, is_train
 
 DISTANCE = """CASE
@@ -83,6 +85,26 @@ SELECT *, rmse IS NOT NULL AND row_number() OVER (ORDER BY round(rmse, 9), num_t
 FROM grid"""
 
 
+def _banded_point(tables: int, bits: int, threshold: float) -> str:
+    bucket = f"signs[{bits} * t + 1:{bits} * t + {bits}]"
+    pairs = f"count(*) FILTER ({is_train('vec_id')}) * count(*) FILTER (NOT {is_train('vec_id')})"
+    return f"""
+SELECT {bits} AS bits, *, (
+    SELECT CAST(coalesce(sum(pairs), 0) AS BIGINT) FROM (
+        SELECT {pairs} AS pairs FROM vectors, range({tables}) numbers(t) WHERE rating IS NOT NULL GROUP BY t, {bucket}
+    )
+) AS n_candidates
+FROM ({_grid_point(tables, bits, threshold)})"""
+
+
+def _model_join(metric: str, distance: str) -> str:
+    signature = "[CASE WHEN {}.signs[p] = '1' THEN 1 ELSE -1 END FOR p IN range(1, 6)]"
+    return f"""
+SELECT '{metric}' AS metric, vec_id, probe_id, rating, {signature.format("a")} AS vec_signature,
+    {signature.format("b")} AS probe_signature, {distance} AS distance
+FROM vectors a, probes b WHERE {collide(5)} AND distance < 0.8"""
+
+
 def _recall(tables: int, bits: int) -> str:
     return f"""
 SELECT {tables} AS num_tables, {bits} AS bits, count(*) AS n_pairs, count(*) FILTER (candidate) AS n_candidates,
@@ -149,7 +171,16 @@ NEIGHBOR_RATING_PREDICTIONS = f"WITH {signed_vectors(5)} {_predictions(5, 1, 0.7
 
 LSH_GRID_SEARCH = _grid((3, 5), bits=1)
 
-LSH_BANDED_GRID_SEARCH = _grid((8, 16), bits=12)
+_BANDED_POINTS = [_banded_point(*setting) for setting in product((8, 16), (12, 20), (0.7, 0.8))]
+
+LSH_BANDED_GRID_SEARCH = f"""
+WITH {signed_vectors(320)}, grid AS ({" UNION ALL ".join(_BANDED_POINTS)})
+SELECT *, rmse IS NOT NULL
+    AND row_number() OVER (ORDER BY round(rmse, 9), n_candidates, bits, num_tables, threshold) = 1 AS is_best
+FROM grid"""
+
+LSH_MODEL_JOIN = f"""
+WITH {signed_vectors(5)} {_model_join("cosine", DISTANCE)} UNION ALL {_model_join("scaled", _SCALED_DISTANCE)}"""
 
 LSH_MATCH_AUDIT = f"""
 WITH {signed_vectors(5)}

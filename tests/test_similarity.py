@@ -1,3 +1,4 @@
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -6,14 +7,17 @@ from pyspark.errors import PySparkException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.linalg import Vectors
 
-from tallyweave.operators.vectors import similarity
+from tallyweave.operators.vectors import comparison, similarity
 from tallyweave.operators.vectors.comparison import BLOCK_SETTING
 from tallyweave.operators.vectors.hyperplanes import Hyperplanes
 from tallyweave.operators.vectors.lsh import CosineLSH, CosineLSHModel
 from tallyweave.operators.vectors.neighbors import grid_search, predict_from_neighbors
+from tallyweave.plans import joins
 from tallyweave.plans.batches import small_table
+from tallyweave.plans.joins import BROADCAST_SETTING
 from tallyweave.queries import vectors, vectors_sql
-from tests.compare import assert_rows, assert_same_table, run_sql, tuples
+from tests.compare import assert_rows, assert_same_table, data_folder, plan_of, run_sql, tuples
+from tests.plans import recorded_plans, watching_actions
 
 PLANES = Hyperplanes(np.array([[1.0, 1.0], [1.0, -1.0], [-1.0, 1.0]]), tables=3, bits=1)
 POINTS = {"a": [1.0, 0.0], "b": [3.0, 4.0], "c": [-1.0, 0.0], "d": [1.0, 1.0], "e": [0.0, 1.0]}
@@ -45,6 +49,7 @@ def points(request, spark):
 def test_small_blocks_give_the_same_results(spark, tables, configure, name):
     rows = spark.read.parquet(f"{tables}/review_vectors.parquet").count()
     configure(BLOCK_SETTING, 8 * vectors.DIMENSION * max(rows // 50, 2))
+    configure(BROADCAST_SETTING, 8 * vectors.DIMENSION * 2)
     query, sql = getattr(vectors, name), getattr(vectors_sql, name.upper())
     assert_same_table(query(spark, tables).toArrow(), run_sql(sql, tables))
 
@@ -56,7 +61,8 @@ def test_signatures_count_a_zero_product_as_positive(points):
 
 def test_the_join_needs_a_collision_and_a_distance_strictly_below(points, configure):
     model, key = CosineLSHModel(PLANES), points.where("name IN ('a', 'c')")
-    for block_bytes in (1 << 20, 16):
+    for block_bytes, broadcast_bytes in [(1 << 20, 1 << 20), (16, 1 << 20), (16, -1)]:
+        configure(BROADCAST_SETTING, broadcast_bytes)
         configure(BLOCK_SETTING, block_bytes)
         pairs = model.approxSimilarityJoin(points, key, 1.0).select("datasetA.name", "datasetB.name", "distCol")
         assert_rows(pairs, [("a", "a", 0.0), ("b", "a", 0.4), ("d", "a", 1 - 0.5**0.5), ("c", "c", 0.0)])
@@ -169,3 +175,55 @@ def test_a_crowd_of_copies_is_paired_once_with_itself_and_its_neighbours(spark,
     rows = small_table(spark, enumerate(values), "id int, features array<double>")
     found = similarity.close_pairs(rows, "id", planes, 0.11).orderBy("id_a", "id_b").toArrow()
     assert np.array_equal(np.column_stack([found["id_a"], found["id_b"]]), expected)
+
+
+def test_recall_holds_where_a_few_entries_dominate(spark):
+    noise = np.random.default_rng(0).choice([-1 / 64, 1 / 64], size=(2500, 1, 128))
+    values, draw = np.repeat(noise, 2, axis=1), np.random.default_rng(1)
+    for pair in values:
+        pair[:, draw.choice(128, 2, replace=False)] = [[2, 1.5], [1.5, 2]]
+    values = values.reshape(-1, 128)
+    units = values / np.linalg.norm(values, axis=1, keepdims=True)
+    distances = 1 - units @ units.T + np.eye(len(units))
+    rows = small_table(spark, enumerate(values), "id int, features array<double>")
+    assert similarity.find_close_pairs(rows, "id", 128, 0.1).count() >= 0.99 * (distances < 0.1).sum() / 2
+    assert similarity.neighbor_lists(rows, "id", 128, 0.3).count() >= 0.99 * (distances < 0.3).sum(1).clip(max=5).sum()
+
+
+def test_near_copies_send_few_pairs_and_short_rows_into_the_shuffle(spark, monkeypatch):
+    tile, sent = comparison.map_tiles_within, {}
+
+    def counting(members, *arguments):
+        pairs = tile(members, *arguments)
+        sent.update(buckets=members.selectExpr("max(size(buckets))").first()[0], pairs=pairs.count())
+        return pairs
+
+    monkeypatch.setattr(comparison, "map_tiles_within", counting)
+    values = 1 + np.random.default_rng(0).normal(scale=1e-4, size=(2000, 128))
+    rows = small_table(spark, enumerate(values), "id int, features array<double>")
+    assert similarity.neighbor_lists(rows, "id", 128, 0.3).count() == 10_000
+    assert sent["buckets"] == 2 and sent["pairs"] <= 10_000
+
+
+def test_the_train_side_is_not_shuffled_while_the_test_side_fits_a_broadcast(spark):
+    plan = plan_of(vectors.lsh_similarity_join(spark, data_folder("sf0.1")))
+    assert "review_vectors" in plan and "Exchange" not in plan
+
+
+@pytest.mark.parametrize("pushed", [True, False])
+def test_a_search_pushes_its_buckets_into_the_index_scan_while_they_are_few(spark, monkeypatch, pushed):
+    folder = data_folder("sf0.001")
+    monkeypatch.setattr(joins, "MOST_PUSHED_KEYS", 10_000 if pushed else 3)
+    with watching_actions(), recorded_plans() as plans:
+        found = vectors.lsh_index_search(spark, folder).toArrow()
+    assert_same_table(found, run_sql(vectors_sql.LSH_INDEX_SEARCH, folder))
+    for filters in (r"PartitionFilters: \[\(+table_no#\d+ = .*PushedFilters: \[[^\]]*In\(bucket", r"In\(vec_id"):
+        assert any(re.search(filters, plan) for plan in plans) == pushed
+
+
+def test_the_join_adds_missing_signatures_and_offers_the_scaled_distance(points):
+    model, key = CosineLSHModel(PLANES), points.where("name = 'b'").selectExpr("*", "'own' AS signature")
+    pairs = model.approxSimilarityJoin(points.where("name = 'a'"), key, 0.5, metric="scaled")
+    assert_rows(pairs.selectExpr("datasetA.signature AS added", "datasetB.signature", "distCol"), [([1, 1, -1], "own", -14.0)])
+    with pytest.raises(ValueError, match="metric"):
+        model.approxSimilarityJoin(points, key, 0.5, metric="euclidean")
