@@ -1,22 +1,23 @@
 """Jobs that pair numeric files, train linear models and write their predictions."""
 
 from dataclasses import asdict, replace
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyweave.functions.aggregates import rmse
 from tallyweave.operators.ordering import ordered_split
 from tallyweave.operators.regression.fitting import GradientDescent
 from tallyweave.operators.regression.model import LinearModel, score_with_newest, usable_rows
-from tallyweave.operators.regression.summary import summarize
+from tallyweave.operators.regression.summary import summarize, summarize_parts
 from tallyweave.plans.batches import small_table
-from tallyweave.plans.workspace import checkpoint
+from tallyweave.plans.workspace import new_folder
 from tallyweave.sources.lines import read_lines
-from tallyweave.sources.notes import Notes, write_report
+from tallyweave.sources.notes import Notes, hadoop_path, write_report
 from tallyweave.sources.numeric import pair_by_position, usual_width
 from tallyweave.sources.tables import write_csv, write_table
 
+_MODEL_SCHEMA = "model_id bigint, weights array<double>, bias double"
 _CURVE_SCHEMA = "step int, weights array<double>, bias double, rmse double"
 
 
@@ -51,24 +52,45 @@ def train_with_holdout(
     Bad lines and files of unequal length fail the job if `strict`; otherwise the pairs concerned are skipped.
     """
     paired, width = _read_pairs(spark, target_path, feature_path, width)
-    pairs = checkpoint(paired)
+    pairs = write_table(paired, new_folder(spark, "pairs"))
     report = _audit(pairs)
     if strict and (report["bad_feature_lines"] or report["bad_target_lines"] or report["lengths_differ"]):
         raise ValueError(f"the feature and target files are not clean: {report}")
 
     examples = ordered_split(pairs.where("features IS NOT NULL AND label IS NOT NULL"), "row_no")
-    model = GradientDescent(steps, rate, shrink).fit_rows(examples.where("split = 'train'"), width)
-    prediction = F.when(F.col("split") == "test", model.predict() if model else None).cast("double")
-    scored = examples.select("row_no", "label", prediction.alias("prediction"))
-    rows, error = scored.agg(F.count("*"), rmse("label", "prediction")).collect()[0]
+    parts = summarize_parts(examples, width, "split")
+    model = GradientDescent(steps, rate, shrink).fit(parts["train"]) if "train" in parts else None
+    error = model and parts["test"].rmse(model)
 
-    predictions = scored.where("prediction IS NOT NULL")
+    prediction = (model or LinearModel.zero(width)).predict().alias("prediction")
+    predictions = examples.where("split = 'test'" if model else "false").select("row_no", "label", prediction)
     write_csv(predictions.drop("label"), f"{output_folder}/predictions")
+    rows = sum(part.n for part in parts.values())
     findings = {"rows": rows, "columns": width, "model": model and asdict(model), "rmse": error}
     write_report(spark, output_folder, report | findings)
     return predictions.withColumn("rmse", F.lit(error).cast("double"))
 
 
+def publish_model(
+    spark: SparkSession, table_path: str, models_folder: str, width: int, steps: int = 1001, rate: float = 0.01
+) -> DataFrame:
+    """Fit a linear model on a Parquet table and add it, as the newest, to the table of models that scoring reads.
+
+    Returns the new `model_id`, `weights` and `bias`. Older models stay as they are, and a table that does not exist is
+    started. Without usable rows nothing is added; if training diverges, the job fails before it saves anything.
+    """
+    model = GradientDescent(steps, rate).fit_rows(usable_rows(spark.read.parquet(table_path), width), width)
+    if model is None:
+        return small_table(spark, [], _MODEL_SCHEMA)
+    files, folder = hadoop_path(spark, models_folder)
+    newest = None
+    if files.exists(folder):
+        newest = spark.read.schema(_MODEL_SCHEMA).parquet(models_folder).agg(F.max("model_id")).first()[0]
+    published = small_table(spark, [((newest or 0) + 1, model.weights, model.bias)], _MODEL_SCHEMA)
+    published.write.mode("append").parquet(models_folder)
+    return published
+
+
 def train_resumably(
     spark: SparkSession,
     table_path: str,
@@ -81,25 +103,33 @@ def train_resumably(
     """Train on a Parquet table up to step `steps`, going on from the last complete save in `progress_folder`.
 
     Returns the loss curve: `step`, `weights`, `bias` and `rmse` at every save, those of earlier runs included.
+    A save that was made with another rate or width, or on other rows, is refused.
     """
     summary = summarize(usable_rows(spark.read.parquet(table_path), width), width)
     if summary is None:
         return small_table(spark, [], _CURVE_SCHEMA)
     descent, saves = GradientDescent(steps, rate), Notes(spark, progress_folder)
     curve = [saves.read(name) for name in saves.names()]
+    run = {"rate": rate, "width": width, "rows": summary.n}
 
     def save(step: int, model: LinearModel) -> None:
-        point = {"step": step, "weights": model.weights, "bias": model.bias, "rmse": summary.rmse(model)}
+        point = {"step": step, "weights": model.weights, "bias": model.bias, "rmse": summary.rmse(model), "run": run}
         saves.write(f"step-{step:010d}", point)
         curve.append(point)
 
+    def model_at(point: dict) -> LinearModel:
+        return LinearModel(tuple(point["weights"]), point["bias"])
+
     if not curve:
         save(0, LinearModel.zero(width))
+    if curve[-1].get("run") != run:
+        raise ValueError(f"{progress_folder} holds the progress of {curve[-1].get('run')}, not of {run}")
+    if abs(summary.rmse(model_at(curve[-1])) - curve[-1]["rmse"]) > 1e-6 * max(curve[0]["rmse"], curve[-1]["rmse"]):
+        raise ValueError(f"{progress_folder} holds the progress of a run on other rows")
     while (last := curve[-1])["step"] < steps:
         stride = min(save_every - last["step"] % save_every, steps - last["step"])
-        start = LinearModel(tuple(last["weights"]), last["bias"])
-        save(last["step"] + stride, replace(descent, steps=stride).fit(summary, start))
-    return small_table(spark, [point.values() for point in curve], _CURVE_SCHEMA)
+        save(last["step"] + stride, replace(descent, steps=stride).fit(summary, model_at(last)))
+    return small_table(spark, map(itemgetter("step", "weights", "bias", "rmse"), curve), _CURVE_SCHEMA)
 
 
 def predict_table(spark: SparkSession, table_path: str, models_path: str, output_folder: str, width: int) -> DataFrame:

@@ -90,6 +90,15 @@ def linreg_batch_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return regression.predict_table(spark, observations, models, new_folder(spark, "predictions"), WIDTH)
 
 
+def linreg_publish_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every observation's prediction by a model that was fitted, added to a copy of the saved models and loaded."""
+    observations, models = table_path(folder, "observations"), new_folder(spark, "models")
+    read_table(spark, folder, "linear_models").write.parquet(models)
+    if regression.publish_model(spark, observations, models, WIDTH).isEmpty():
+        return small_table(spark, [], "row_id bigint, model_id bigint, prediction double")
+    return regression.predict_table(spark, observations, models, new_folder(spark, "predictions"), WIDTH)
+
+
 def linreg_model_rmse(spark: SparkSession, folder: str) -> DataFrame:
     """The error of every usable saved model, per site and overall."""
     observations, models = read_table(spark, folder, "observations"), read_table(spark, folder, "linear_models")

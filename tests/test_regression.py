@@ -122,6 +122,33 @@ def test_a_half_written_save_is_ignored(spark, tmp_path):
     assert_rows(resumed, tuples(jobs.train_resumably(spark, table, f"{tmp_path}/unbroken", 10, steps=450)))
 
 
+def test_progress_of_another_run_is_refused(spark, tmp_path):
+    table, progress = f"{data_folder('sf0.001')}/observations.parquet", f"{tmp_path}/progress"
+    jobs.train_resumably(spark, table, progress, 10, steps=100)
+    spark.read.parquet(table).selectExpr("features", "-label AS label").write.parquet(f"{tmp_path}/negated")
+    for other, rate in [(table, 0.02), (f"{data_folder('sf0.01')}/observations.parquet", 0.01), (f"{tmp_path}/negated", 0.01)]:
+        with pytest.raises(ValueError, match="holds the progress of"):
+            jobs.train_resumably(spark, other, progress, 10, rate=rate)
+
+
+def test_a_published_model_scores_as_the_fitted_one(spark, tables, observations):
+    rows, features, labels = observations
+    [(newest,)] = tuples(run_sql("SELECT max(model_id) FROM linear_models", tables))
+    found = {row.row_id: row for row in regression.linreg_publish_job(spark, tables).collect()}
+    assert {row.model_id for row in found.values()} == {newest + 1}
+    assert sorted(found) == [key for (key,) in tuples(run_sql("SELECT row_id FROM observations ORDER BY 1", tables))]
+    assert [found[row["row_id"]].prediction for row in rows] == pytest.approx(predict(descend(features, labels), features))
+
+
+def test_publishing_starts_a_table_and_never_saves_a_diverged_model(spark, tmp_path):
+    table, models = f"{data_folder('sf0.001')}/observations.parquet", f"{tmp_path}/models"
+    published = [jobs.publish_model(spark, table, models, 10, steps).first() for steps in (1, 2)]
+    with pytest.raises(DivergenceError):
+        jobs.publish_model(spark, table, models, 10, rate=100.0)
+    assert [row.model_id for row in published] == [1, 2]
+    assert_rows(spark.read.parquet(models), published)
+
+
 def test_the_holdout_job_matches_numpy(spark, tables):
     rows, features, labels = usable(run_sql(regression_sql.FEATURE_TARGET_PAIRS, tables).to_pylist(), "row_no")
     cut = len(rows) * 4 // 5
