@@ -25,13 +25,17 @@ JOBS = (
     reviews.import_reviews,
     reviews.index_reviews,
     reviews.build_tfidf_matrix,
+    reviews.build_matrix_from_files,
     ratings.search_neighbor_settings,
     ratings.train_rating_model,
+    ratings.publish_rating_model,
+    ratings.rate_reviews,
     ratings.weigh_rating_words,
     ratings.estimate_missing_ratings,
     regression.pair_files,
     regression.train_with_holdout,
     regression.train_resumably,
+    regression.publish_model,
     regression.predict_table,
     vectors.sign_vectors,
     vectors.index_vectors,

@@ -3,19 +3,17 @@
 Each reads a Parquet table of reviews, or CSV files with the header `Review,Rating`.
 """
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import Normalizer
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweave.functions.aggregates import rmse
 from tallyweave.functions.draws import DEFAULT_SEED, in_sample, split_label
-from tallyweave.jobs.reviews import distinct_reviews, read_reviews, review_corpus
+from tallyweave.jobs.reviews import distinct_reviews, read_reviews, review_corpus, review_records
 from tallyweave.operators.regression.fitting import GradientDescent
 from tallyweave.operators.sampling import random_split
 from tallyweave.operators.text.hashing import DEFAULT_BUCKETS, count_tokens, fit_weighting
 from tallyweave.operators.text.neighbors import estimate_labels
+from tallyweave.operators.text.rating_model import RatingModel
 from tallyweave.operators.text.tfidf import Vocabulary
 from tallyweave.operators.vectors.hyperplanes import Hyperplanes
 from tallyweave.operators.vectors.neighbors import grid_search
@@ -27,6 +25,8 @@ from tallyweave.sources.tables import write_table
 
 BIAS_TERM = "(bias)"
 
+_MODEL = "model"
+
 
 def search_neighbor_settings(
     spark: SparkSession,
@@ -45,7 +45,7 @@ def search_neighbor_settings(
     Returns and reports the result of every setting, and which is best.
     """
     sample = read_reviews(spark, reviews_path).where(in_sample("review_id", fraction, seed))
-    train, test = _counted_split(sample, buckets, seed)
+    train, test = random_split(checkpoint(count_tokens(_rated(sample), "review", buckets)), "review_id", seed=seed)
     weighting = fit_weighting(train, buckets)
     vectors = (usable_vectors(weighting.transform(texts), buckets) for texts in (train, test))
     planes = Hyperplanes.draw(buckets, max(tables), bits, seed)
@@ -62,35 +62,45 @@ def train_rating_model(
 ) -> DataFrame:
     """Fit a ridge regression of the rating on hashed TF-IDF, and store its `predictions` for a 20% holdout.
 
-    Vectors are scaled to length 1, so that long reviews do not get extreme predictions. The report sets the holdout
-    error beside that of always predicting the mean. `model.json` holds the bias and each bucket's IDF and weight.
+    The report sets the holdout error beside that of always predicting the mean. `rate_reviews` can load the model.
     """
-    train, test = _counted_split(read_reviews(spark, reviews_path), buckets, seed)
-    n_train, mean, deviation = train.agg(F.count("*"), F.avg("rating"), F.stddev_pop("rating")).collect()[0]
-    mean_rating = F.lit(mean).cast("double")
-    if deviation:
-        weighting = fit_weighting(train, buckets)
-        features = PipelineModel([weighting, Normalizer(inputCol="features", outputCol="unit")])
-        # The penalty weighs as much as one review per bucket, so it fades as the reviews grow in number.
-        ridge = LinearRegression(featuresCol="unit", labelCol="rating", regParam=deviation * buckets / n_train)
-        fitted = ridge.fit(features.transform(train))
-        model = {"bias": fitted.intercept, "idf": [*weighting.getScalingVec()], "weights": [*fitted.coefficients]}
-        scored = fitted.transform(features.transform(test))
-    else:
-        model = {"bias": mean}
-        scored = test.withColumn("prediction", mean_rating).where("prediction IS NOT NULL")
+    train, test = random_split(checkpoint(_rated(read_reviews(spark, reviews_path))), "review_id", seed=seed)
+    n_train, mean = train.agg(F.count("*"), F.avg("rating")).collect()[0]
+    model = _fit_and_save(train, output_folder, buckets)
+    scored = model.rate(test, "review") if model else test.limit(0).withColumn("prediction", F.lit(0.0))
 
     predictions = write_table(scored.select("review_id", "rating", "prediction"), f"{output_folder}/predictions")
     errors = predictions.agg(
         F.count("*").alias("n_test"),
         rmse("rating", "prediction").alias("rmse"),
-        rmse("rating", mean_rating).alias("rmse_of_mean"),
+        rmse("rating", F.lit(mean)).alias("rmse_of_mean"),
     )
-    Notes(spark, output_folder).write("model", model)
     write_report(spark, output_folder, {"n_train": n_train, **errors.collect()[0].asDict()})
     return predictions
 
 
+def publish_rating_model(
+    spark: SparkSession, reviews_path: str, model_folder: str, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
+    """Fit the rating model on all rated reviews and save it with its feature weights, for `rate_reviews` to load.
+
+    Returns each `bucket` with its `idf` and `weight`. Without rated reviews nothing is saved or returned.
+    """
+    model = _fit_and_save(checkpoint(_rated(read_reviews(spark, reviews_path))), model_folder, buckets)
+    rows = zip(range(buckets), model.idf, model.weights, strict=True) if model else []
+    return small_table(spark, rows, "bucket int, idf double, weight double")
+
+
+def rate_reviews(spark: SparkSession, model_folder: str, source_path: str, output_folder: str) -> DataFrame:
+    """Rate the reviews in `Review,Rating` CSV files with a saved model, skipping broken lines and empty texts.
+
+    Stores and returns `file_name`, `line_id`, the `norm` of the review's vector and its `prediction`.
+    """
+    model = RatingModel.from_document(Notes(spark, model_folder).read(_MODEL))
+    rated = model.rate(review_records(spark, source_path).where("review IS NOT NULL"), "review")
+    return write_table(rated.select("file_name", "line_id", "norm", "prediction"), output_folder)
+
+
 def weigh_rating_words(
     spark: SparkSession, reviews_path: str, words: int = 100, steps: int = 1001, rate: float = 0.1
 ) -> DataFrame:
@@ -115,7 +125,13 @@ def estimate_missing_ratings(spark: SparkSession, reviews_path: str, seed: int =
     return estimate_labels(texts.where(teaches), texts.where(~teaches), "review_id", "rating")
 
 
-def _counted_split(reviews: DataFrame, buckets: int, seed: int) -> tuple[DataFrame, DataFrame]:
-    """The hashed token counts of the distinct reviews that have a text and a rating, split 80/20."""
-    rated = reviews.select("review_id", "review", "rating").where("review IS NOT NULL AND rating IS NOT NULL")
-    return random_split(checkpoint(count_tokens(distinct_reviews(rated), "review", buckets)), "review_id", seed=seed)
+def _rated(reviews: DataFrame) -> DataFrame:
+    """The distinct reviews that have a text and a rating."""
+    return distinct_reviews(reviews.select("review_id", "review", "rating").dropna(subset=["review", "rating"]))
+
+
+def _fit_and_save(train: DataFrame, folder: str, buckets: int) -> RatingModel | None:
+    model = RatingModel.fit(train, "review", "rating", buckets)
+    if model:
+        Notes(train.sparkSession, folder).write(_MODEL, model.to_document())
+    return model

@@ -28,6 +28,11 @@ def read_reviews(spark: SparkSession, path: str) -> DataFrame:
     return checkpoint(numbered)
 
 
+def review_records(spark: SparkSession, path: str) -> DataFrame:
+    """`file_name`, `line_id`, `review` and `rating` of each well-formed line of `Review,Rating` CSV files."""
+    return quoted_records(skip_headers(read_lines(spark, path)), REVIEW_CSV_SCHEMA, nulls=[""])
+
+
 def distinct_reviews(reviews: DataFrame) -> DataFrame:
     """Each `review_id` once; rows that share one are redeliveries."""
     return drop_copies(reviews, "review_id")
@@ -48,7 +53,7 @@ def import_reviews(spark: SparkSession, source_path: str, output_folder: str) ->
 
     The rows are returned as read from the table, because the ids are stable only once they are written.
     """
-    records = quoted_records(skip_headers(read_lines(spark, source_path)), REVIEW_CSV_SCHEMA, nulls=[""])
+    records = review_records(spark, source_path)
     return write_table(records.withColumn("review_id", F.monotonically_increasing_id()), output_folder)
 
 
@@ -66,3 +71,14 @@ def build_tfidf_matrix(
     """
     corpus = review_corpus(read_reviews(spark, reviews_path))
     return write_table(Vocabulary.learn(corpus, words).matrix(corpus, "review_id", binary), output_folder)
+
+
+def build_matrix_from_files(spark: SparkSession, source_path: str, output_folder: str, words: int = 100) -> DataFrame:
+    """Store the TF-IDF matrix of raw `Review,Rating` CSV files, with a row per `file_name` and `line_id`.
+
+    Broken lines are skipped, equal lines all count, and a review without any of the `words` gets no row.
+    """
+    place = F.struct("file_name", "line_id").alias("line_place")
+    corpus = checkpoint(review_records(spark, source_path).select(place, ascii_words("review").alias("words")))
+    matrix = Vocabulary.learn(corpus, words).matrix(corpus, "line_place")
+    return write_table(matrix.select("line_place.*", *matrix.columns[1:]), output_folder)

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKETS = 1000
 
 
-def count_tokens(texts: DataFrame, text: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def count_tokens(texts: DataFrame, text: str, buckets: int = DEFAULT_BUCKETS, counts: str = "counts") -> DataFrame:
     """Replace a column of non-null texts by `counts`, the sparse vector of how many tokens fall in each bucket."""
     tokens = Tokenizer(inputCol=text, outputCol="_tokens").transform(texts)
-    counted = HashingTF(inputCol="_tokens", outputCol="counts", numFeatures=buckets).transform(tokens)
+    counted = HashingTF(inputCol="_tokens", outputCol=counts, numFeatures=buckets).transform(tokens)
     return counted.drop(text, "_tokens")
 
 

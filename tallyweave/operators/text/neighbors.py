@@ -1,89 +1,69 @@
 """Estimate a text's label from similarly worded labelled texts, in time linear in the corpus.
 
-Texts are compared by TF-IDF over the words that say most about the label. A text's neighbours are all labelled
-texts in its pool: those that lean the same way overall and have the same most widespread telling word, which also
-makes every cosine within a pool positive. Cosine is linear in each unit vector, so the cosine-weighted mean over a
-whole pool follows from two sums per pool and word, and no pair of texts is ever formed.
+Texts are compared by TF-IDF over all their words. Each text is pooled under its own strongest word, and its
+neighbours are all labelled texts of that pool, which makes every cosine within a pool positive. Cosine is linear in
+each unit vector, so the cosine-weighted mean over a whole pool follows from two sums per pool and word, and no pair
+of texts is ever formed.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweave.functions.text import smooth_idf
-from tallyweave.functions.vectors import dot
-from tallyweave.operators.ranking import best_first
-from tallyweave.operators.text.tfidf import Vocabulary
-from tallyweave.plans.generators import with_column_once
+from tallyweave.operators.text.tfidf import term_counts
+from tallyweave.plans.joins import Lookup
+from tallyweave.plans.workspace import checkpoint
 
 # A word's lean is damped as if this many average texts held it too, so that rare words do not stand out by chance.
 _PRIOR_TEXTS = 10
-_TEXTS_PER_BAND = 200
-_FEWEST_BANDS, _MOST_BANDS = 4, 32
 
 
-def estimate_labels(train: DataFrame, test: DataFrame, key: str, label: str, telling_words: int = 128) -> DataFrame:
+def estimate_labels(train: DataFrame, test: DataFrame, key: str, label: str) -> DataFrame:
     """One row per test text: `key`, its own `label`, `num_neighbors` and `prediction`.
 
-    Both tables have `key`, `words` and `label`. A text without neighbours gets the mean train label, and test labels
-    are only passed through. Without train rows there is no result.
+    Both tables have a unique `key`, `words` and `label`. A word's strength in a text is its TF-IDF times how far the
+    labels of its texts lean from the mean; words that several train texts share go first. Equal texts always share
+    a pool. A text without neighbours gets the mean train label, and test labels are only passed through. Without
+    train rows there is no result.
     """
     total, mean, lowest, highest = train.agg(F.count("*"), F.avg(label), F.min(label), F.max(label)).first()
-    telling = _telling_words(train, label, total, mean, telling_words) if total else []
-    if not telling:
-        alone = test.select(key, label, F.expr("0L AS num_neighbors"), F.lit(mean).cast("double").alias("prediction"))
-        return alone.where(F.lit(total > 0))
-
-    bands = min(max(total // _TEXTS_PER_BAND, _FEWEST_BANDS), _MOST_BANDS)
-    pool_word = ["band", "anchor", "slot"]
+    mean = F.lit(mean).cast("double")
+    lean = F.abs(F.sum(label) - mean * F.count("*")) / (F.count("*") + _PRIOR_TEXTS)
+    words = (
+        train.select(F.explode(F.array_distinct("words")).alias("word"), label)
+        .groupBy("word")
+        .agg(F.count("*").alias("df"), lean.alias("lean"))
+        .where(F.col("df") < total)
+        .withColumn("idf", smooth_idf(F.lit(total), "df"))
+    )
+    vocabulary = Lookup(words, ["word"], weight="df")
     pools = (
-        _pool_entries(train, telling, bands)
-        .groupBy(*pool_word)
+        _pool_entries(train, vocabulary, key, label)
+        .groupBy("anchor", "word")
         .agg(
             F.count("*").alias("holders"),
             F.sum("value").alias("mass"),
             F.sum(F.col("value") * F.col(label)).alias("labelled_mass"),
         )
     )
-    weighted = F.expr("try_divide(sum(value * labelled_mass), sum(value * mass))")
-    prediction = _clamped(F.coalesce(weighted, F.lit(mean)), lowest, highest)
-    # There are at most `bands` * `telling_words`^2 pool rows. All of a pool's texts hold its anchor word.
-    return (
-        _pool_entries(test, telling, bands)
-        .join(F.broadcast(pools), pool_word, "left")
-        .groupBy(key, label)
-        .agg(F.expr("coalesce(max(holders), 0) AS num_neighbors"), prediction.alias("prediction"))
+    # All of a pool's texts hold its anchor, so that word's holders are the pool.
+    estimates = (
+        Lookup(pools, ["anchor", "word"])
+        .join(checkpoint(_pool_entries(test, vocabulary, key)))
+        .groupBy(key)
+        .agg(F.max("holders").alias("pool"), F.expr("sum(value * labelled_mass) / sum(value * mass) AS estimate"))
     )
-
-
-def _telling_words(train: DataFrame, label: str, total: int, mean: float, count: int) -> list[Row]:
-    """The words whose texts differ most clearly from the mean label, most widespread first."""
-    words = (
-        train.select(F.explode(F.array_distinct("words")).alias("word"), label)
-        .groupBy("word")
-        .agg(F.count("*").alias("df"), (F.sum(label) - mean * F.count("*")).alias("excess"))
-        .where(F.col("df") < total)
+    prediction = F.least(F.greatest(F.coalesce("estimate", mean), F.lit(lowest)), F.lit(highest))
+    subjects = test.select(key, label).where(F.lit(total > 0))
+    return subjects.join(estimates, key, "left").select(
+        key, label, F.expr("coalesce(pool, 0) AS num_neighbors"), prediction.alias("prediction")
     )
-    damped = F.col("df") + _PRIOR_TEXTS
-    clearest = words.orderBy(best_first(F.abs("excess") / F.sqrt(damped)), "word").limit(count)
-    described = clearest.withColumns({"idf": smooth_idf(F.lit(total), "df"), "lean": F.col("excess") / damped})
-    return sorted(described.collect(), key=lambda row: (-row.df, row.word))
-
-
-def _pool_entries(texts: DataFrame, telling: Sequence[Row], bands: int) -> DataFrame:
-    """Per text and telling word in it, the text's pool (`band`, `anchor`) and the word's `slot` and `value`."""
-    vocabulary = Vocabulary([row.word for row in telling], [row.idf for row in telling])
-    leans = [row.lean for row in telling]
-    vectors = with_column_once(vocabulary.unit_vectors(texts), "features", F.unwrap_udt("features"))
-    own_leans = F.transform("features.indices", lambda slot: F.get(F.lit(leans), slot))
-    mass = F.aggregate("features.values", F.lit(0.0), lambda total, value: total + value)
-    lean = F.try_divide(dot("features.values", own_leans), mass)
-    band = _clamped(F.width_bucket(lean, F.lit(min(leans)), F.lit(max(leans)), bands), 1, bands)
-    pooled = with_column_once(vectors, "band", band).withColumn("anchor", F.get("features.indices", 0))
-    entries = F.inline_outer(F.arrays_zip("features.indices", "features.values"))
-    return pooled.select("*", entries.alias("slot", "value"))
 
 
-def _clamped(value: Column, lowest: float, highest: float) -> Column:
-    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
+def _pool_entries(texts: DataFrame, vocabulary: Lookup, key: str, *keep: str) -> DataFrame:
+    """Per text and known `word` in it, the text's `anchor` and the word's `value` in the unit vector."""
+    own, weight = Window.partitionBy(key), F.col("tf") * F.col("idf")
+    anchor = F.max(F.struct(F.col("df") > 1, weight * F.col("lean"), "word")).over(own)["word"]
+    value = weight / F.sqrt(F.sum(weight * weight).over(own))
+    entries = vocabulary.join(term_counts(texts, key, *keep))
+    return entries.select(key, *keep, "word", anchor.alias("anchor"), value.alias("value"))

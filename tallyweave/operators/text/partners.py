@@ -1,137 +1,97 @@
 """For each document, another one with nearly the same wording, without comparing all pairs.
 
-Every document draws some of its words, each with a chance in proportion to its squared TF-IDF weight and with the
-same random numbers as all other documents, so that similar documents tend to draw the same words (Moulton and
-Jiang, 2018). Documents that agree on a whole band of draws are candidates, and every candidate pair that is
-reported has had its true cosine computed.
+This is prefix filtering with a bound on the norm (Anastasiu and Karypis, 2014), and it misses nothing. Words are
+ordered from rare to common, and a word's reach in a document is the length of the unit vector from that word on. The
+cosine of two documents is at most the product of their reaches at the first word they share. So a document is filed
+only under its first few words, and within such a bucket it meets only those whose reach is great enough for its own.
 """
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyweave.functions.draws import DEFAULT_SEED
 from tallyweave.functions.text import smooth_idf
 from tallyweave.operators.text.tfidf import document_frequencies, term_counts
-from tallyweave.operators.vectors.hyperplanes import tables_for_recall
-from tallyweave.plans.batches import arrow_schema, record_batch, to_lists
+from tallyweave.plans.batches import arrow_schema, record_batch
 from tallyweave.plans.joins import Lookup
 from tallyweave.plans.tiles import map_tiles_between
 from tallyweave.plans.workspace import checkpoint
 
 # An odd 64-bit constant (2^64 over the golden ratio) for combining hashes.
 _MIXER = np.uint64(0x9E3779B97F4A7C15).view(np.int64)
-# Words share this many random distances per draw, and this many tags.
-_LANES, _TAGS = 1 << 14, 1 << 12
-_TICKS_PER_LOG = 1 << 12
-# Each further draw in a band makes chance agreements at least about this many times rarer.
-_CHANCE_FACTOR = 16
+# Reaches are raised by this much, which is more than rounding can take from them.
+_MARGIN = 1e-9
 _BLOCK_ROWS = 512
 # An entry can match one in every row of the other block, so only this many are expanded at a time.
 _CHUNK_ENTRIES = 2048
 
 
-def find_partners(
-    documents: DataFrame, key: str, min_similarity: float = 0.8, recall: float = 0.97, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """At most one row per document: a `similar_id` whose cosine `similarity` is above `min_similarity`.
+def find_partners(documents: DataFrame, key: str, min_similarity: float = 0.8) -> DataFrame:
+    """For every document that has one, a `similar_id` whose cosine `similarity` is above `min_similarity`.
 
-    `documents` has a unique `key` and `words`. `recall` is about the chance of finding a pair right at the limit.
+    `documents` has a unique `key` and `words`.
 
     A bucket's members are first compared with its leader only, which settles any group of copies in linear time.
-    Those still without a partner are then compared with all their bucket mates.
+    Those still without a partner are then compared with their bucket mates.
     """
-    total = documents.count()
-    draws = max(3, math.ceil(math.log(total + 1, _CHANCE_FACTOR)))
-    bands = tables_for_recall((min_similarity / (2 - min_similarity)) ** draws, recall)
-
-    @F.arrow_udf("array<bigint>")
-    def band_keys(terms: pa.Array, weights: pa.Array) -> pa.Array:
-        return to_lists(_draw_bands(terms, weights, draws, bands, seed))
-
-    # One more bucket holds nothing but exact copies.
-    buckets = F.array_append(band_keys("terms", "weights"), F.xxhash64("terms", "weights"))
     texts = documents.select(F.col(key).alias("member"), "words")
-    vectors = _term_vectors(texts, total).where(F.col("reach") > min_similarity)
-    vectors = checkpoint(vectors.withColumn("buckets", buckets))
+    vectors = checkpoint(_term_vectors(texts, documents.count(), min_similarity))
     followers = checkpoint(_followers(vectors, min_similarity))
 
     both_sides = "stack(2, member, true, leader, false) AS (member, is_left)"
     around_leaders = followers.selectExpr("xxhash64(leader) AS bucket", both_sides).distinct()
     settled = checkpoint(_best_matches(around_leaders, vectors, min_similarity))
-    remaining = _best_matches(_around_unsettled(followers, settled), vectors, min_similarity)
+    remaining = _best_matches(_around_unsettled(followers, settled, min_similarity), vectors, min_similarity)
 
     best = F.max(F.struct("similarity", "similar_id")).alias("best")
     partners = settled.union(remaining).groupBy(F.col("member").alias(key)).agg(best)
     return partners.select(key, "best.similar_id", "best.similarity")
 
 
-def _term_vectors(texts: DataFrame, total: int) -> DataFrame:
-    """Each non-zero vector as sorted word hashes, `terms`, and their `weights`, with its `reach`.
-
-    That is the part of its length which lies in words that another document has too. No cosine exceeds the product
-    of two reaches, which rules out texts that differ from a shared template only by words of their own.
-    """
+def _term_vectors(texts: DataFrame, total: int, min_similarity: float) -> DataFrame:
+    """Each vector that could have a partner: word hashes, `terms`, their `weights`, and the `buckets` to file it in."""
     frequencies = Lookup(document_frequencies(texts).where(F.col("df") < total), ["word"], weight="df")
-    weight = F.col("tf") * smooth_idf(F.lit(total), "df")
-    # A tiny margin that differs between documents makes up for rounding and lets no two reaches tie.
-    reach = "sqrt(sum(if(df > 1, weight * weight, 0)) / sum(weight * weight)) + (2 + xxhash64(member) / 1e19) * 1e-7"
+    own, squares = Window.partitionBy("member"), F.sum(F.col("weight") * F.col("weight"))
+    reach = F.sqrt(squares.over(own.orderBy(F.desc("df"), "term")) / squares.over(own)) + _MARGIN
+    buckets = F.expr(f"collect_list(struct(term AS bucket, reach)) FILTER (WHERE df > 1 AND reach > {min_similarity})")
     return (
         frequencies.join(term_counts(texts, "member"))
-        .withColumns({"term": F.xxhash64("word"), "weight": weight})
+        .withColumns({"term": F.xxhash64("word"), "weight": F.col("tf") * smooth_idf(F.lit(total), "df")})
+        .withColumn("reach", reach)
         .groupBy("member")
-        .agg(F.sort_array(F.collect_list(F.struct("term", "weight"))).alias("entries"), F.expr(reach).alias("reach"))
-        .selectExpr("member", "entries.term AS terms", "entries.weight AS weights", "reach")
+        .agg(F.collect_list(F.struct("term", "weight")).alias("entries"), buckets.alias("buckets"))
+        .where("size(buckets) > 0")
+        .selectExpr("member", "entries.term AS terms", "entries.weight AS weights", "buckets")
     )
 
 
 def _followers(vectors: DataFrame, min_similarity: float) -> DataFrame:
     """Every `member` that could have a partner in a `bucket`, except its `leader`, the one with the greatest reach."""
-    members = vectors.select("member", "reach", F.explode("buckets").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(
-        F.max_by("member", "reach").alias("leader"), F.max("reach").alias("best_reach"), F.count("*").alias("members")
+    members = vectors.select("member", F.inline("buckets"))
+    buckets = members.groupBy("bucket").agg(F.max(F.struct("reach", "member")).alias("best"), F.count("*").alias("members"))
+    return (
+        Lookup(buckets.where("members > 1"), ["bucket"], weight="members")
+        .join(members)
+        .where(f"member != best.member AND reach * best.reach > {min_similarity}")
+        .selectExpr("bucket", "member", "reach", "best.member AS leader")
     )
-    shared = Lookup(buckets.where("members > 1"), ["bucket"], weight="members").join(members)
-    hopeful = shared.where("member != leader").where(F.col("reach") * F.col("best_reach") > min_similarity)
-    return hopeful.select("bucket", "member", "leader", "members")
-
 
-def _around_unsettled(followers: DataFrame, settled: DataFrame) -> DataFrame:
-    """The followers without a partner on the right of their buckets, and all followers of those on the left."""
-    mates = followers.where("members > 2").select("bucket", "member")
-    unsettled = mates.join(settled, "member", "anti")
-    their_mates = Lookup(unsettled.select("bucket").distinct(), ["bucket"]).join(mates, "semi")
-    return their_mates.withColumn("is_left", F.lit(True)).unionByName(unsettled.withColumn("is_left", F.lit(False)))
 
-
-def _draw_bands(terms: pa.Array, weights: pa.Array, draws: int, bands: int, seed: int) -> np.ndarray:
-    """One key per document and band.
-
-    A draw is a race in which each word covers a random distance at the speed of its squared weight. Times are kept
-    as integer logarithms with a tag of the word in the lowest bits, so that their minimum also names the winner.
-    """
-
-    def ticks(times: np.ndarray) -> np.ndarray:
-        return (np.log(times) * _TICKS_PER_LOG).astype(np.int32) * _TAGS
-
-    lanes = terms.flatten().to_numpy() % _LANES
-    handicaps = ticks(weights.flatten().to_numpy() ** -2)
-    lengths = terms.value_lengths().to_numpy()
-    starts = np.cumsum(lengths) - lengths
-    tags = np.arange(_LANES, dtype=np.int32) % _TAGS
-    random = np.random.default_rng(seed)
-
-    keys = np.repeat(np.arange(bands, dtype=np.int64)[:, None], len(terms), axis=1)
-    times = np.empty_like(handicaps)
-    for band in np.arange(bands).repeat(draws):
-        (ticks(random.standard_exponential(_LANES)) + tags).take(lanes, out=times, mode="clip")
-        times += handicaps
-        keys[band] = keys[band] * _MIXER + np.minimum.reduceat(times, starts) % _TAGS
-    return keys.T
+def _around_unsettled(followers: DataFrame, settled: DataFrame, min_similarity: float) -> DataFrame:
+    """The followers without a partner on the right of their buckets, and those that could reach them on the left."""
+    marked = checkpoint(followers.join(settled.selectExpr("member", "true AS settled").distinct(), "member", "left"))
+    buckets = marked.groupBy("bucket").agg(
+        F.max("reach").alias("any_reach"),
+        F.expr("max(reach) FILTER (WHERE settled IS NULL) AS open_reach"),
+        F.count("*").alias("members"),
+    )
+    hopeful = Lookup(buckets.where("members > 1 AND open_reach IS NOT NULL"), ["bucket"], weight="members")
+    sides = "stack(2, true, open_reach, false, if(settled, NULL, any_reach)) AS (is_left, other_reach)"
+    seats = hopeful.join(marked).selectExpr("bucket", "member", "reach", sides)
+    return seats.where(F.col("reach") * F.col("other_reach") > min_similarity).select("bucket", "member", "is_left")
 
 
 def _best_matches(seats: DataFrame, vectors: DataFrame, min_similarity: float) -> DataFrame:

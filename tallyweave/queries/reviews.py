@@ -11,6 +11,7 @@ from tallyweave.functions.text import ascii_words, unicode_words
 from tallyweave.functions.vectors import sparse_entries
 from tallyweave.jobs import ratings
 from tallyweave.jobs.reviews import (
+    build_matrix_from_files,
     build_tfidf_matrix,
     distinct_reviews,
     import_reviews,
@@ -23,6 +24,7 @@ from tallyweave.operators.text import tfidf
 from tallyweave.operators.text.hashing import count_tokens, fit_weighting
 from tallyweave.operators.text.partners import find_partners
 from tallyweave.operators.text.tfidf import Vocabulary
+from tallyweave.plans.batches import small_table
 from tallyweave.plans.workspace import checkpoint, new_folder
 from tallyweave.sources.tables import read_table, spread, table_path
 
@@ -88,6 +90,13 @@ def tfidf_matrix_named_columns(spark: SparkSession, folder: str) -> DataFrame:
     return build_tfidf_matrix(spark, table_path(folder, "reviews"), new_folder(spark, "tfidf_matrix"))
 
 
+def review_matrix_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored TF-IDF matrix of the review CSV files, with each row as an array of `scores` in word order."""
+    matrix = build_matrix_from_files(spark, table_path(folder, "review_lines"), new_folder(spark, "review_matrix"))
+    words = matrix.drop("file_name", "line_id").columns
+    return matrix.select("line_id", F.array(*words).cast("array<double>").alias("scores"))
+
+
 def hotel_word_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """One row per hotel and one column per widespread word, with the word's highest TF-IDF in the hotel's reviews."""
     reviews = review_corpus(read_table(spark, folder, "reviews"), "hotel_id")
@@ -117,7 +126,7 @@ def review_search(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def similar_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    """For nearly every review that has one, another review with a TF-IDF cosine above 0.8."""
+    """For every review that has one, another review with a TF-IDF cosine above 0.8."""
     return find_partners(_corpus(spark, folder), "review_id")
 
 
@@ -145,6 +154,15 @@ def rating_linreg_hashed(spark: SparkSession, folder: str) -> DataFrame:
     return ratings.train_rating_model(spark, table_path(folder, "reviews"), new_folder(spark, "rating_model"))
 
 
+def new_review_rating_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings for the reviews in the CSV files, from a model that was fitted on the table, saved and loaded."""
+    model = new_folder(spark, "rating_model")
+    if ratings.publish_rating_model(spark, table_path(folder, "reviews"), model).isEmpty():
+        return small_table(spark, [], "line_id bigint, norm double, prediction double")
+    rated = ratings.rate_reviews(spark, model, table_path(folder, "review_lines"), new_folder(spark, "ratings"))
+    return rated.drop("file_name")
+
+
 def rating_search_job(spark: SparkSession, folder: str) -> DataFrame:
     """How well hashed cosine neighbours predict ratings on a 5% sample under four settings, and which is best."""
     results = ratings.search_neighbor_settings(spark, table_path(folder, "reviews"), new_folder(spark, "rating_search"))

@@ -39,6 +39,12 @@ SELECT line_id, nullif(fields[1], '') AS review, {number("fields[2]")} AS rating
 FROM (SELECT line_id, {CSV_FIELDS} AS fields FROM {data_lines("review_lines")} WHERE {IS_CSV_RECORD})
 WHERE len(fields) = 2"""
 
+REVIEW_MATRIX_JOB = f"""
+WITH {weighted_words("line_id", f"({REVIEW_RECORDS})")},
+scored AS (SELECT DISTINCT line_id FROM counts JOIN vocabulary USING (word))
+SELECT line_id, list(tf * idf ORDER BY word) AS scores
+FROM (SELECT * FROM scored, vocabulary) LEFT JOIN counts USING (line_id, word) GROUP BY line_id"""
+
 REVIEW_RANDOM_SPLIT = """
 SELECT DISTINCT review_id, CASE WHEN md5('1337:' || review_id) < 'cccccccd' THEN 'train' ELSE 'test' END AS split
 FROM reviews"""

@@ -5,10 +5,13 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline, PipelineModel
 
 from tallyweave.functions.text import ascii_words
 from tallyweave.jobs import ratings
+from tallyweave.operators.text.hashed_tfidf import HashedTfIdf
 from tallyweave.operators.text.neighbors import estimate_labels
+from tallyweave.operators.text.rating_model import RatingModel
 from tallyweave.operators.vectors.hyperplanes import Hyperplanes
 from tallyweave.plans.batches import small_table
 from tallyweave.queries import reviews, reviews_sql
@@ -87,6 +90,53 @@ def test_pooled_sums_give_the_cosine_weighted_mean(spark):
     assert_rows(estimate_labels(train, test, "id", "label"), expected)
 
 
+def test_every_text_finds_its_copy_however_large_the_vocabulary(spark, any_size):
+    rows = [(number, f"own{number} word{number} stay", number % 5 + 1) for number in range(1000)]
+    test = labelled(spark, [(number, text, None) for number, text, _ in rows])
+    expected = [(number, None, 1, float(label)) for number, _, label in rows]
+    assert_rows(estimate_labels(labelled(spark, rows), test, "id", "label"), expected)
+
+
+def test_a_saved_tfidf_pipeline_weighs_other_tables_the_same(spark, tmp_path):
+    train, other = (small_table(spark, rows, "counts string") for rows in ([("a b",), ("A",)], [("b B c",), (None,)]))
+    stage = HashedTfIdf(inputCol="counts").setOutputCol("vector").setNumFeatures(1000)
+    Pipeline(stages=[stage]).fit(train).save(f"{tmp_path}/pipeline")
+    for text, vector in PipelineModel.load(f"{tmp_path}/pipeline").transform(other).collect():
+        idf = {bucket: math.log(3 / 2) for bucket in bucket_counts("b")}
+        expected = {bucket: tf * idf.get(bucket, math.log(3)) for bucket, tf in bucket_counts(text or "").items()}
+        assert dict(zip(vector.indices, vector.values, strict=True)) == pytest.approx(expected)
+
+
+def test_a_loaded_model_rates_csv_files_as_the_fitted_one(spark, tmp_path):
+    rows = [(number, text, rating) for number, (text, rating) in enumerate([("bad room", 1), ("good room", 5)] * 20)]
+    train = small_table(spark, rows, "review_id bigint, review string, rating int")
+    train.write.parquet(f"{tmp_path}/train.parquet")
+    (tmp_path / "new.csv").write_text('Review,Rating\n"good, good",\nbad,2\n,3\n"cut off\nroom,\n')
+    ratings.publish_rating_model(spark, f"{tmp_path}/train.parquet", f"{tmp_path}/model", buckets=64)
+    rated = ratings.rate_reviews(spark, f"{tmp_path}/model", f"{tmp_path}/new.csv", f"{tmp_path}/rated")
+    texts = small_table(spark, [("good, good",), ("bad",), ("room",)], "review string")
+    fitted = RatingModel.fit(train, "review", "rating", 64).rate(texts, "review")
+    assert_rows(rated.select("norm", "prediction"), tuples(fitted.drop("review")))
+    with pytest.raises(TypeError, match="not a hashed"):
+        RatingModel.from_document({"kind": "another"})
+
+
+def test_new_reviews_get_true_norms_and_useful_ratings(spark):
+    folder = data_folder("sf0.01")
+    train = rated_texts(folder).values()
+    holding = Counter(bucket for row in train for bucket in bucket_counts(row["review"]))
+    new = {key: (text, rating) for key, text, rating in tuples(run_sql(reviews_sql.REVIEW_RECORDS, folder)) if text}
+
+    def norm(text):
+        counts = bucket_counts(text).items()
+        return math.hypot(*(tf * math.log((len(train) + 1) / (holding[bucket] + 1)) for bucket, tf in counts))
+
+    found = reviews.new_review_rating_job(spark, folder)
+    assert_rows(found.drop("prediction"), [(key, norm(text)) for key, (text, _) in new.items()])
+    truth, guess = np.array([(new[key][1], guess) for key, _, guess in tuples(found) if new[key][1] is not None]).T
+    assert np.linalg.norm(truth - guess) < 0.7 * np.linalg.norm(truth - np.mean([row["rating"] for row in train]))
+
+
 def test_without_telling_words_the_estimate_is_the_mean(spark):
     estimates = estimate_labels(labelled(spark, [(1, "fine", 4)]), labelled(spark, [(2, "fine", None)]), "id", "label")
     assert_rows(estimates, [(2, None, 0, 4.0)])

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyweave.functions.text import ascii_words
+from tallyweave.jobs.reviews import build_matrix_from_files
 from tallyweave.operators.text import partners as partners_module
 from tallyweave.operators.text import tfidf
 from tallyweave.operators.text.partners import find_partners
@@ -96,11 +97,11 @@ def test_hashed_features_match_plain_python(spark, tables):
     assert_rows(reviews.hashed_tfidf_features(spark, tables), weighted)
 
 
-def test_similar_reviews_are_true_partners_and_nearly_complete(spark, tables):
+def test_similar_reviews_are_true_partners_and_complete(spark, tables):
     cosines = {(a, b): cosine for a, b, cosine in tuples(run_sql(reviews_sql.SIMILAR_REVIEW_PAIRS, tables))}
     found = tuples(reviews.similar_reviews(spark, tables))
     assert [cosine for _, _, cosine in found] == pytest.approx([cosines[a, b] for a, b, _ in found])
-    assert len(found) == len({a for a, _, _ in found}) >= 0.95 * len({a for a, _ in cosines})
+    assert len(found) == len({a for a, _, _ in found}) == len({a for a, _ in cosines})
 
 
 def test_a_huge_group_of_copies_is_settled(spark):
@@ -116,7 +117,7 @@ def test_partners_are_found_behind_leaders_that_are_none(spark, any_size):
     decoys = [f"{template} mark{number} mark{number}" for number in range(100)]
     fillers = [f"mark{number} filler{number} filler{number}" for number in range(2900)]
     twins = [f"{template} {template} one", f"{template} {template} other"]
-    partners = find_partners(worded(spark, decoys + fillers + twins), "doc_id", min_similarity=0.9, recall=0.999)
+    partners = find_partners(worded(spark, decoys + fillers + twins), "doc_id", min_similarity=0.9)
     assert_rows(partners.drop("similarity"), [(3001, 3002), (3002, 3001)])
 
 
@@ -127,6 +128,41 @@ def test_a_template_filled_with_own_words_is_ruled_out_without_comparing(spark,
     assert find_partners(spark.range(6000).selectExpr("id", words), "id").count() == 0
 
 
+@pytest.mark.parametrize("size", [4000, 4200, 70_000])
+def test_partners_that_differ_in_word_counts_are_all_found(spark, size):
+    def own(kind, count):
+        return f"transform(sequence(1, {count}), word -> concat_ws('x', {kind}, id div 2, word))"
+
+    words = f"concat({own(0, 8)}, {own(1, 8)}, {own('id % 2', 8)}, {own(2, 10)}) AS words"
+    partners = find_partners(spark.range(size).selectExpr("id", words), "id")
+    assert partners.where("similar_id = id ^ 1").count() == size
+
+
+def test_comparisons_grow_linearly_with_a_group_on_one_template(spark, monkeypatch):
+    compare, comparisons = partners_module._best_matches, Counter()
+
+    def counting(seats, *arguments):
+        buckets = seats.groupBy("bucket").agg(F.expr("count_if(is_left) * count_if(NOT is_left) AS pairs"))
+        comparisons[size] += buckets.agg(F.sum("pairs")).first()[0] or 0
+        return compare(seats, *arguments)
+
+    monkeypatch.setattr(partners_module, "_best_matches", counting)
+    template = "transform(sequence(1, 60), word -> concat('shared', word))"
+    for size in (6000, 12_000):
+        filling = f"transform(sequence(1, 3), word -> string(pmod(xxhash64(id, word), {size} div 2)))"
+        words = f"concat(if(id % 10 = 0, {template}, array()), {filling}) AS words"
+        find_partners(spark.range(size).selectExpr("id", words), "id")
+    assert comparisons[12_000] < 2.3 * comparisons[6000]
+
+
+def test_the_matrix_of_csv_files_keeps_lines_of_different_files_apart(spark, tmp_path):
+    for name, line in {"a.csv": '"Nice, nice",5', "b.csv": "room,1"}.items():
+        (tmp_path / name).write_text(f'Review,Rating\n{line}\n"cut off\n')
+    matrix = build_matrix_from_files(spark, f"{tmp_path}/*.csv", f"{tmp_path}/matrix")
+    assert matrix.columns == ["file_name", "line_id", "nice", "room"]
+    assert_rows(matrix.select("nice", "room"), [(2 * math.log(3 / 2), None), (None, math.log(3 / 2))])
+
+
 def test_imported_reviews_get_unique_ids(spark, tables):
     imported = reviews.review_csv_import(spark, tables)
     assert_rows(imported.drop("review_id"), tuples(run_sql(reviews_sql.REVIEW_RECORDS, tables)))
