@@ -37,7 +37,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_GENERATED_NAME = re.compile(r"\b[a-z]*+\d++[a-z]\w*+", re.IGNORECASE)
+# Generated names, and names that say what an element has or is about instead of what it is.
+_IDLE_NAME = re.compile(r"\b[a-z]*+\d++[a-z]\w*+|(?<![\w-])(?:has|no|tag|category)-[\w-]++", re.IGNORECASE)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
@@ -48,6 +49,7 @@ class Element:
 
     tag: str
     look: int = 0  # Equal for elements that are nested and named alike.
+    is_named: bool = False
     container: "Element | None" = None
     article: "Element | None" = None
     furniture: "Element | None" = None
@@ -62,6 +64,7 @@ class Line:
 
     text: str
     block: Element
+    has_link: bool
 
 
 def content_lines(page: str) -> list[Line]:
@@ -107,7 +110,10 @@ class _Reader:
         outer = self._open[-1]
         named = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
         element = Element(tag, hash((outer.look, tag, named.get("class"), named.get("id"))), opened_at=self._characters)
-        element.container = element if tag in _CONTAINERS else outer.container
+        element.is_named = "class" in named
+        # A table cell with paragraphs of its own lays out the page, as a `div` would.
+        around = outer if outer.tag == "td" and tag in _BLOCKS else outer.container
+        element.container = element if tag in _CONTAINERS else around
         element.article = outer.article or (element if tag == "article" else None)
         element.furniture = element if _is_furniture(tag, named, outer) else outer.furniture
         element.holds_headline = tag in ("h1", "main")
@@ -132,7 +138,7 @@ class _Reader:
             shown = [(text, linked) for text, linked, furniture in parts if not furniture or self._wraps(furniture)]
             line = " ".join("".join(text for text, _ in shown).split())
             if line and not _is_menu(block, shown):
-                lines.append(Line(line, block))
+                lines.append(Line(line, block, any(linked for _, linked in shown)))
         return lines
 
     def _wraps(self, element: Element) -> bool:
@@ -162,7 +168,7 @@ def _is_furniture(tag: str, attributes: dict[str, str], outer: Element) -> bool:
         return False
     if "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
         return True
-    names = _GENERATED_NAME.sub(" ", " ".join(attributes.get(name, "") for name in ("class", "id", "role")))
+    names = _IDLE_NAME.sub(" ", " ".join(attributes.get(name, "") for name in ("class", "id", "role")))
     words = {word.lower() for word in _NAME_WORD.findall(names)}
     return not words.isdisjoint(_FURNITURE_WORDS) or ("header" in words and not outer.article)
 

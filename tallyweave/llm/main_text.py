@@ -5,9 +5,11 @@ summed over a sliding window of lines. The sum surges where running text begins
 the article is what lies between the surge and the dive that enclose the most text.
 """
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from itertools import accumulate, groupby
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyweave.llm.html_lines import Element, Line, content_lines
@@ -32,9 +34,11 @@ def extract_main_text(
     """
     if window < 1:
         raise ValueError("the window must hold at least one line")
-    return map_texts(
-        pages, html, carry, "text string", lambda chunk: [[main_text(page, window, surge) for page in chunk.to_pylist()]]
-    )
+
+    def extract(chunk: pa.Array) -> list[list[str]]:
+        return [[main_text(page, window, surge) for page in chunk.to_pylist()]]
+
+    return map_texts(pages, html, carry, "text string", extract)
 
 
 def main_text(page: str, window: int = 3, surge: int = 80) -> str:
@@ -45,26 +49,36 @@ def main_text(page: str, window: int = 3, surge: int = 80) -> str:
     lengths = _lengths(column)
     stretches = list(_stretches(lengths, window, surge))
     start, stop = max(stretches, key=lambda bounds: sum(lengths[slice(*bounds)]))
-    # A figure or a box can interrupt an article, so it runs on as far as its own container has text.
+    # A figure or a box can interrupt an article, so it runs on as far as its own container has text. A box that
+    # links elsewhere is a teaser or an advert.
     home = column[max(range(start, stop), key=lengths.__getitem__)].block.container
     at_home = [number for number, line in enumerate(column) if line and line.block.container is home]
+    kept = set(range(start, stop))
     if home.tag not in ("", "html", "body"):
-        start, stop = min(start, at_home[0]), max(stop, at_home[-1] + 1)
-    return "\n".join(line.text for line in column[start:stop] if line)
+        for _, run in groupby(range(at_home[0], at_home[-1] + 1), lambda number: column[number] is None):
+            box = [number for number in run if column[number]]
+            if not any(column[number].has_link and column[number].block.container is not home for number in box):
+                kept.update(box)
+    return "\n".join(column[number].text for number in sorted(kept) if column[number])
 
 
 def _lay_out(lines: list[Line], window: int) -> Iterator[Line | None]:
     """The lines, with a window of empty ones wherever two of them are not part of one flow of text."""
+    sizes = Counter(line.block.container for line in lines)
     for number, line in enumerate(lines):
-        if number and not _flows(lines[number - 1].block, line.block):
+        if number and not _flows(lines[number - 1].block, line.block, sizes):
             yield from [None] * window
         yield line
 
 
-def _flows(before: Element, after: Element) -> bool:
+def _flows(before: Element, after: Element, sizes: Counter) -> bool:
+    """Text flows within an article or a container, and on through a series of like sections or one-line boxes."""
     if before.article or after.article:
         return before.article is after.article
-    return before.container is after.container or before.look == after.look
+    one, other = before.container, after.container
+    if one is other:
+        return True
+    return one.look == other.look and (one.is_named or one.tag == "section" or sizes[one] == sizes[other] == 1)
 
 
 def _lengths(column: list[Line | None]) -> list[int]:

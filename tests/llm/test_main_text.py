@@ -10,7 +10,8 @@ from tests.compare import assert_rows, data_folder
 from tests.llm.corpus import stored_rows, with_clashes
 
 # All pages are made up for the tests.
-FIRST, SECOND = "The river rose all night and by morning the road was gone. " * 3 + "End.", "Nobody was hurt. " * 8 + "End."
+FIRST = "The river rose all night and by morning the road was gone. " * 3 + "End."
+SECOND = "Nobody was hurt. " * 8 + "End."
 STORY = f"<h1>Flood</h1><p>{FIRST}</p><p>Yes.</p><p>{SECOND}</p><p>No.</p>"
 ARTICLE = f"Flood\n{FIRST}\nYes.\n{SECOND}\nNo."
 NOISE = "This site would like to tell you about many other things that are not the story at all. " * 2
@@ -25,9 +26,14 @@ LAYOUTS = {
     f'<div class="d"><div><p>{NOISE}</p></div><div><p>{NOISE * 3}</p></div></div>',
     "wrappers": f'<body class="has-sidebar"><form><div class="with-sidebar"><main>{STORY}</main>'
     f'<div class="sidebar">{NOISE}</div></div></form></body>',
-    "hidden": f'<title>{NOISE}</title><style>p {{}}</style><div>{STORY}<script>x = "</div><p>"</script><!-- <p>no</p> -->'
-    f'<p hidden>{NOISE}</p><p style="display: none">{NOISE}</p></div>',
+    "hidden": f'<title>{NOISE}</title><style>p {{}}</style><div>{STORY}<script>x = "</div><p>"</script>'
+    f'<!-- <p>no</p> --><p hidden>{NOISE}</p><p style="display: none">{NOISE}</p></div>',
     "interrupted": "<div>" + STORY.replace("<p>Yes", f'<div class="ad">{NOISE}</div>{LINKS}<p>Yes') + "</div>",
+    "bare boxes": f"<div><p>{NOISE}</p></div><div>{STORY}</div><div><p>{NOISE}</p><p>{NOISE}</p></div>",
+    "table": f"<table><tr><td>{LINKS}<td>{STORY}<td><p>{NOISE}</p><tr><td>{NOISE}</table>",
+    "teaser": "<div>" + STORY.replace("<p>Yes", f"<div>{NOISE} <a href=/buy>Buy</a></div><p>Yes") + "</div>",
+    "sections": "<section>" + STORY.replace("<p>Yes", "</section><section><p>Yes") + f"</section><div>{NOISE}</div>",
+    "topics": f'<article class="tag-social has-comments">{STORY}</article><div id=comments>{NOISE * 9}</div>',
     "unclosed": "<ARTICLE>" + STORY.replace("</p>", "").replace("<p>", "<P title='a > b'><b>"),
 }
 
@@ -75,7 +81,8 @@ def test_every_row_gets_a_text(spark):
 def test_the_query_returns_the_article_element_of_generated_pages(spark):
     expected = []
     for page in stored_rows("pages"):
-        blocks = re.split("</?(?:p|h1|br)>", re.search("(?s)<article>(.*)</article>", page["html"])[1].replace("<b>", ""))
+        article = re.search("(?s)<article>(.*)</article>", page["html"])[1]
+        blocks = re.split("</?(?:p|h1|br)>", article.replace("<b>", ""))
         text = "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
         expected.append((page["page_id"], page["url"], text, len(text)))
     assert_rows(queries.page_articles(spark, data_folder("sf0.01")), expected)
