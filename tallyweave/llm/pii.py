@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from tallyweave.llm.pii_candidates import CERTAIN, POSSIBLE, certain_spans, describe, possible_spans
 from tallyweave.llm.spans import let, reach_before, replace_spans
-from tallyweave.plans.generators import with_column_once
 from tallyweave.plans.workspace import checkpoint
 
 KINDS = (*CERTAIN, *POSSIBLE)
 
+_FIELDS = ("start", "end", "kind")
 _NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
 
@@ -82,14 +82,17 @@ class PersonalDataModel:
         whole = F.coalesce(text, F.lit(""))
         limits = F.lit([self.thresholds.get(kind, float("inf")) for kind in POSSIBLE])
 
-        def is_selected(span: Column, place: Column) -> Column:
-            return F.col("_margins")[place] >= limits[F.array_position(F.lit(list(POSSIBLE)), span["kind"]) - 1]
+        def if_selected(span: Column, margin: Column) -> Column:
+            return F.when(margin >= limits[F.array_position(F.lit(list(POSSIBLE)), span["kind"]) - 1], span)
 
-        scored = with_column_once(docs, "_proposals", possible_spans(whole))
-        scored = scored.withColumn("_margins", F.transform("_proposals", lambda span: describe(span)))
-        scored = with_column_once(scored, "_margins", F.expr(f"transform(_margins, features -> {self.margin_sql})"))
-        spans = _without_nested(F.concat(certain_spans(whole), F.filter("_proposals", is_selected)))
-        return with_column_once(scored, "spans", spans).drop("_proposals", "_margins")
+        margins = F.expr(f"transform(_features, features -> {self.margin_sql})")
+        selected = F.array_compact(F.zip_with("_proposals", margins, if_selected))
+        return (
+            docs.withColumn("_proposals", possible_spans(whole))
+            .withColumn("_features", F.transform("_proposals", describe))
+            .withColumn("spans", _without_nested(F.concat(certain_spans(whole), selected)))
+            .drop("_proposals", "_features")
+        )
 
     def redact(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Like `find`, with each run of overlapping spans in the text replaced by a mark such as `[EMAIL]`.
@@ -113,14 +116,16 @@ def compile_trees(model: GBTClassificationModel) -> str:
 
 def list_spans(spans: Column, kinds: tuple[str, ...] = KINDS) -> Column:
     """The spans of these kinds as `kind:start:end`, in the order of the kinds and then by start, joined by commas."""
-    ordered = F.flatten(F.transform(F.lit(list(kinds)), lambda kind: F.filter(spans, lambda span: span["kind"] == kind)))
-    return F.concat_ws(",", F.transform(ordered, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])))
+    by_kind = F.transform(F.lit(list(kinds)), lambda kind: F.filter(spans, lambda span: span["kind"] == kind))
+    listed = F.transform(F.flatten(by_kind), lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.concat_ws(",", listed)
 
 
 def _without_nested(spans: Column) -> Column:
     def sort_key(span: Column) -> Column:
         rank = F.array_position(F.lit(list(KINDS)), span["kind"])
-        return F.struct(span["start"].alias("start"), -span["end"], rank, span["end"].alias("end"), span["kind"].alias("kind"))
+        start, end, kind = (span[field].alias(field) for field in _FIELDS)
+        return F.struct(start, -span["end"], rank, end, kind)
 
     def outermost(ordered: Column, reached: Column) -> Column:
         return F.filter(ordered, lambda span, place: span["kind"].isin(*CERTAIN) | (span["end"] > reached[place]))
@@ -129,4 +134,4 @@ def _without_nested(spans: Column) -> Column:
         F.sort_array(F.transform(spans, sort_key)),
         lambda ordered: let(reach_before(ordered), lambda reached: outermost(ordered, reached)),
     )
-    return F.transform(kept, lambda span: F.struct(*(span[field].alias(field) for field in ("start", "end", "kind"))))
+    return F.transform(kept, lambda span: F.struct(*(span[field].alias(field) for field in _FIELDS)))

@@ -30,7 +30,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     Null and empty texts go. Every row is judged by its whole text, also if its id is null or repeated.
     """
     gate = QualityGate.calibrate(docs, read_table(spark, folder, "labels"))
-    return gate.assess(_boxed(docs, "text", "lang")).where("kept").select("document.*")
+    return _restored(gate.assess(_set_aside(docs, "text", "lang")).where("kept"), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -40,28 +40,29 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     wordless texts form one group.
     """
     row_key = F.unhex(F.sha2(F.concat_ws(":", F.expr("coalesce(string(doc_id), '')"), "text"), 256))
-    rows = _boxed(docs, "doc_id", "text").withColumn("row_key", row_key)
+    rows = _set_aside(docs, "doc_id", "text").withColumn("row_key", row_key)
     groups = group_near_duplicates(rows, SHINGLE_WORDS, MAX_BIT_DISTANCE, carry=["row_key"])
     keepers = groups.groupBy("component").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "row_key")).alias("first"))
-    distinct = rows.select("row_key", "document").dropDuplicates(["row_key"])
-    return distinct.join(keepers.select("first.row_key"), "row_key", "semi").select("document.*")
+    distinct = rows.dropDuplicates(["row_key"])
+    return _restored(distinct.join(keepers.select("first.row_key"), "row_key", "semi"), docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop every row whose text holds a benchmark item. Ids play no part, and null and empty texts stay."""
-    rows = _boxed(docs, "text").withColumn("digest", F.unhex(F.sha2("text", 256)))
+    rows = _set_aside(docs, "text").withColumn("digest", F.unhex(F.sha2("text", 256)))
     leaks = LeakSearch().find(rows, read_table(spark, folder, "benchmark"), carry=["digest"])
-    return Lookup(leaks.groupBy("digest").count(), ["digest"], weight="count").join(rows, "anti").select("document.*")
+    return _restored(Lookup(leaks.groupBy("digest").count(), ["digest"], weight="count").join(rows, "anti"), docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data in every text by marks and recount `n_chars` there. No row goes, and null stays null."""
-    redacted = PersonalDataModel.fit(planted_examples(docs)).redact(_boxed(docs, "text"))
-    document = F.col("document").withField("text", F.col("text"))
-    if "n_chars" in docs.columns:
+    redacted = PersonalDataModel.fit(planted_examples(docs)).redact(_set_aside(docs, "text"))
+    places = dict(zip(docs.columns, _places(docs), strict=True))
+    changes = {places["text"]: F.col("text")}
+    if "n_chars" in places:
         recounted = F.length("text").cast(docs.schema["n_chars"].dataType)
-        document = document.withField("n_chars", F.when(F.size("spans") > 0, recounted).otherwise(F.col("document.n_chars")))
-    return redacted.select(F.inline(F.array(document)))
+        changes[places["n_chars"]] = F.when(F.size("spans") > 0, recounted).otherwise(F.col(places["n_chars"]))
+    return _restored(redacted.withColumns(changes), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -71,6 +72,14 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 
 
-def _boxed(docs: DataFrame, *needed: str) -> DataFrame:
-    """The needed columns beside the whole row as `document`, where no operator's columns can clash with it."""
-    return docs.select(F.struct("*").alias("document"), *needed)
+def _set_aside(docs: DataFrame, *needed: str) -> DataFrame:
+    """The needed columns, beside all columns under numbered names with which no operator's can clash."""
+    return docs.select("*", *needed).toDF(*_places(docs), *needed)
+
+
+def _restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    return rows.select(*_places(docs)).toDF(*docs.columns)
+
+
+def _places(docs: DataFrame) -> list[str]:
+    return [f"_column_{number}" for number in range(len(docs.columns))]

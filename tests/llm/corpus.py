@@ -18,7 +18,7 @@ SYLLABLES = {
 
 # Names that the operators use for results and for columns of their own.
 CLASHING = (
-    "_text _stratum _tested _margins _proposals _leaks component component_id content counts digest document "
+    "_text _stratum _tested _column_0 _features _proposals _leaks component component_id content counts digest "
     "fingerprint guarantee item_id kept lang_pred length prefix_tokens rank removed row row_key score spans start task"
 ).split()
 
@@ -26,10 +26,10 @@ CLASHING = (
 def prose(seed: int, words: int, language: str = "en") -> str:
     """Invented words with some punctuation and line breaks."""
     draw = random.Random(seed)
-    parts = [
-        "".join(draw.choices(SYLLABLES[language], k=draw.randint(1, 4))) + draw.choices([" ", ", ", ".\n"], [20, 2, 1])[0]
-        for _ in range(words)
-    ]
+    parts = []
+    for _ in range(words):
+        parts += draw.choices(SYLLABLES[language], k=draw.randint(1, 4))
+        parts += draw.choices([" ", ", ", ".\n"], [20, 2, 1])
     return "".join(parts).strip()
 
 
@@ -64,7 +64,8 @@ def numbered(spark: SparkSession, texts: list[str | None], partitions: int = 2)
 
 def with_clashes(rows: DataFrame) -> DataFrame:
     """The rows with extra columns under all the clashing names, of a type that cannot even be compared."""
-    return rows.withColumns({name: F.create_map(F.lit(name), F.lit(1)) for name in CLASHING if name not in rows.columns})
+    extra = [name for name in CLASHING if name not in rows.columns]
+    return rows.withColumns({name: F.create_map(F.lit(name), F.lit(1)) for name in extra})
 
 
 def stored_rows(table: str, scale: str = "sf0.01") -> list[dict]:
