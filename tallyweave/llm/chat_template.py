@@ -48,7 +48,8 @@ class ChatTemplate:
 
             texts = F.transform(parts, lambda part: F.concat(part["head"], part["body"], F.lit(self.end_turn)))
             spans = F.transform(running(F.transform(texts, lambda text: F.length(text))), loss_span)
-            return F.struct(F.concat_ws("", F.lit(self.begin), texts).alias("text"), F.array_compact(spans).alias("loss_spans"))
+            text = F.concat_ws("", F.lit(self.begin), texts)
+            return F.struct(text.alias("text"), F.array_compact(spans).alias("loss_spans"))
 
         return let(F.transform(turns, write), join)
 
@@ -60,7 +61,8 @@ class ChatTemplate:
             body = F.substring_index(turn, self.close_role, -1)
             return F.struct(self.unescape(role).alias("role"), self.unescape(body).alias("text"))
 
-        return F.transform(F.filter(F.split(text, re.escape(self.end_turn)), lambda turn: turn.contains(self.open_role)), read)
+        turns = F.filter(F.split(text, re.escape(self.end_turn)), lambda turn: turn.contains(self.open_role))
+        return F.transform(turns, read)
 
     def trained_text(self, text: Column, loss_spans: Column) -> Column:
         """All text under the loss mask, unescaped, in order and with nothing between."""

@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyweave.llm.alignment import common_subsequence, found_anywhere, match_masks, occurs_whole
 from tallyweave.llm.passages import (
@@ -36,6 +37,7 @@ from tallyweave.plans.batches import small_table
 from tallyweave.plans.workspace import checkpoint
 
 _VECTOR = "indices array<int>, values array<float>"
+_FIGURES = "overlap double, answer_found boolean, cosine double"
 _CLOSING_WORDS = 4
 _BLOCKS_AT_ONCE = 256
 _CANDIDATES_AT_ONCE = 1024
@@ -70,28 +72,23 @@ class LeakSearch:
         Every row is searched on its own and in full, whatever its id. Null and wordless texts match nothing, repeated
         items count once, an empty table on either side gives no rows, and other columns are ignored.
         """
-        spark = docs.sparkSession
         texts = docs.select(_valid(text).alias("text")).dropna()
         weights = WordWeights.learn(texts)
         sample = checkpoint(self._sample(texts, weights))
-        sampled = max(sample.count(), 1)
-        leak = f"item_id {benchmark.schema['item_id'].dataType.simpleString()}, overlap double, answer_found boolean, cosine double"
+        leak = StructType([benchmark.schema["item_id"], *StructType.fromDDL(_FIGURES)])
+        carried, results = [name for name in carry if name not in leak.names], f"_leaks array<{leak.simpleString()}>"
 
         def search(items: list[tuple]) -> DataFrame:
-            passages = BenchmarkPassages.cut(items)
-            vectors = [weights.vector(words) for words in distinct_words(passages.words)]
-            balance = (len(vectors) / sampled) ** 0.5
-            corpus = sample.withColumn("values", F.transform("values", lambda value: (value * balance).cast("float")))
-            _, basis = leading_directions(corpus.union(small_table(spark, vectors, _VECTOR).coalesce(1)), DIMENSIONS, self.rank)
-            index = share(spark, LatentIndex(self, weights, passages, basis))
-            found = map_texts(docs, text, carry, f"_leaks array<struct<{leak}>>", lambda chunk: [index.value.leaks(chunk.to_pylist())])
-            return found.select(*found.drop("_leaks", "item_id", "overlap", "answer_found", "cosine").columns, F.inline("_leaks"))
+            index = share(docs.sparkSession, self._index(items, weights, sample))
+            found = map_texts(docs, text, carried, results, lambda chunk: [index.value.leaks(chunk.to_pylist())])
+            return found.select(*carried, F.inline("_leaks"))
 
         return reduce(DataFrame.union, map(search, self._blocks(benchmark, answer)))
 
     def _blocks(self, benchmark: DataFrame, answer: str | None) -> Iterator[list[tuple]]:
         given = F.coalesce(_valid(answer), F.lit("")) if answer else F.lit(None).cast("string")
-        items = checkpoint(benchmark.select("item_id", _valid("text").alias("text"), given.alias("answer")).dropna(subset="text").distinct())
+        items = benchmark.select("item_id", _valid("text").alias("text"), given.alias("answer"))
+        items = checkpoint(items.dropna(subset="text").distinct())
         size = items.agg(F.sum(F.octet_length(F.concat_ws("", "text", "answer")))).first()[0] or 1
         blocks = -(-size // self.block_bytes)
         for block in range(blocks):
@@ -108,11 +105,21 @@ class LeakSearch:
                 blocks = distinct_words(hasher.blocks(chunk["text"].to_pylist()).words)
                 passages = np.hstack([blocks[:-1], blocks[1:]])[blocks[:-1].any(1)]
                 if len(passages):
-                    yield pa.record_batch(list(zip(*map(shared.value.vector, passages), strict=True)), names=["indices", "values"])
+                    indices, values = zip(*map(shared.value.vector, passages), strict=True)
+                    yield pa.record_batch({"indices": indices, "values": values})
 
-        draws = 1 << 48
-        chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(draws)) < draws * (self.sample_passages / max(weights.blocks, 1)))
-        return chosen.mapInArrow(vectorise, _VECTOR).orderBy(F.xxhash64("indices", "values")).limit(self.sample_passages)
+        draw = F.xxhash64("text") / 2.0**64 + 0.5
+        vectors = texts.where(draw < self.sample_passages / max(weights.blocks, 1)).mapInArrow(vectorise, _VECTOR)
+        return vectors.orderBy(F.xxhash64("indices", "values")).limit(self.sample_passages)
+
+    def _index(self, items: list[tuple], weights: WordWeights, sample: DataFrame) -> "LatentIndex":
+        passages = BenchmarkPassages.cut(items)
+        vectors = [weights.vector(words) for words in distinct_words(passages.words)]
+        balance = F.lit(len(vectors) / max(sample.count(), 1)) ** 0.5
+        corpus = sample.withColumn("values", F.transform("values", lambda value: (value * balance).cast("float")))
+        matrix = corpus.union(small_table(sample.sparkSession, vectors, _VECTOR).coalesce(1))
+        _, basis = leading_directions(matrix, DIMENSIONS, self.rank)
+        return LatentIndex(self, weights, passages, basis)
 
 
 @dataclass(frozen=True)
@@ -125,7 +132,7 @@ class BenchmarkPassages:
 
     @classmethod
     def cut(cls, items: list[tuple]) -> "BenchmarkPassages":
-        """Cut each (id, text, answer) into the fewest passages of nearly equal length. An answer's first 32 words count."""
+        """Cut each (id, text, answer) into passages of nearly equal length. Answers count up to 32 words."""
         hasher, item_ids, passages, answers = WordHasher(), [], [], []
         for item_id, text, answer in items:
             words = hasher.words([text])[0]
@@ -176,14 +183,15 @@ class LatentIndex:
         return tuple(map(np.concatenate, zip(*found, strict=True)))
 
     def confirm(self, blocks: np.ndarray, rows: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Whether each pair is a leak, its overlap, and whether the answer is near. A block on either side counts too."""
+        """Whether each pair is a leak, its overlap, and whether it has the answer, seen with a block on each side."""
         rules, lengths = self.settings, self._lengths[passages]
         regions = blocks[rows[:, None] + np.arange(-1, 3)].reshape(len(rows), -1)
         masks = match_masks(self.passages.words[passages], regions)
         common = common_subsequence(masks)
         overlaps = common / lengths
         present = (found_anywhere(masks) * self._weight_shares[passages]).sum(1)
-        close = (common >= rules.min_words) & (present >= rules.min_weight) & (overlaps >= rules.min_overlap_with_answer)
+        close = (common >= rules.min_words) & (present >= rules.min_weight)
+        close &= overlaps >= rules.min_overlap_with_answer
         close |= occurs_whole(masks, lengths)
         answers, answered = self.passages.answers[passages[close]], np.zeros(len(rows), bool)
         answered[close] = occurs_whole(match_masks(answers, regions[close]), np.count_nonzero(answers, axis=1))

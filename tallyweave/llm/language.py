@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyweave.llm.scratch import store
+from tallyweave.llm.scratch import passing_tables
 from tallyweave.llm.texts import CharacterTable, chunks, map_texts, mix, offsets_of, owners_of, share
 from tallyweave.plans.batches import small_table
 
@@ -26,6 +26,7 @@ _PROBES = 3
 _SLOT_BITS = 21
 _SLOTS = 1 << _SLOT_BITS
 
+_COUNTS = "lang string, gram long, n long"
 _GAP = ord(" ")
 _CHUNK_BYTES = 1 << 18
 _HELD_COUNTS = 1 << 20
@@ -58,21 +59,23 @@ class LanguageFilter:
         """
         orders = tuple(orders)
         labelled = docs.select(F.col(language).cast("string").alias("lang"), F.make_valid_utf8(text).alias("text"))
-        partial = labelled.dropna().mapInArrow(lambda rows: _count_grams(rows, orders), "lang string, gram long, n long")
-        counts = store(partial.groupBy("lang", "gram").agg(F.sum("n").alias("n")), "language_grams")
-        totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-        ranked = totals.orderBy(F.desc("total"), "lang").limit(MAX_LANGUAGES + 1).collect()
-        if len(ranked) > MAX_LANGUAGES:
-            raise ValueError(f"column {language} has more than {MAX_LANGUAGES} languages")
-        numbered = [(*row, bit) for bit, row in enumerate(ranked)]
-        bits = F.broadcast(small_table(docs.sparkSession, numbered, "lang string, total long, bit long"))
-        rates = counts.join(bits, "lang").withColumn("rate", F.col("n") / F.col("total"))
-        contained = (
-            rates.where(F.col("rate") >= min_rate)
-            .withColumn("top_rate", F.max("rate").over(Window.partitionBy("gram")))
-            .where(F.col("rate") >= min_share * F.col("top_rate"))
-        )
-        return cls(tuple(row.lang for row in ranked), orders, _fill_filter(contained, len(ranked)))
+        partial = labelled.dropna().mapInArrow(lambda rows: _count_grams(rows, orders), _COUNTS)
+        with passing_tables(docs.sparkSession) as store:
+            counts = store(partial.groupBy("lang", "gram").agg(F.sum("n").alias("n")), "grams")
+            totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
+            ranked = totals.orderBy(F.desc("total"), "lang").limit(MAX_LANGUAGES + 1).collect()
+            if len(ranked) > MAX_LANGUAGES:
+                raise ValueError(f"column {language} has more than {MAX_LANGUAGES} languages")
+            numbered = [(*row, bit) for bit, row in enumerate(ranked)]
+            bits = F.broadcast(small_table(docs.sparkSession, numbered, "lang string, total long, bit long"))
+            contained = (
+                counts.join(bits, "lang")
+                .withColumn("rate", F.col("n") / F.col("total"))
+                .where(F.col("rate") >= min_rate)
+                .withColumn("top_rate", F.max("rate").over(Window.partitionBy("gram")))
+                .where(F.col("rate") >= min_share * F.col("top_rate"))
+            )
+            return cls(tuple(row.lang for row in ranked), orders, _fill_filter(contained, len(ranked)))
 
     def identify(self, docs: DataFrame, text: str = "text", carry: Sequence[str] = ("doc_id",)) -> DataFrame:
         """The `carry` columns, `lang_pred`, and as `score` the share of the text's n-grams that this language has.

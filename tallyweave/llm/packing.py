@@ -56,7 +56,8 @@ def pack_documents(
 
     earlier_tasks = Window.partitionBy("length").orderBy("task")
     counts = pieces.groupBy("task", "length").count()
-    counts = Lookup(counts.withColumn("before", F.sum("count").over(earlier_tasks) - F.col("count")), ["task", "length"])
+    counts = counts.withColumn("before", F.sum("count").over(earlier_tasks) - F.col("count"))
+    counts = Lookup(counts, ["task", "length"], weight="count")
     histogram = dict(counts.table.groupBy("length").sum("count").collect())
     slots = small_table(spark, _slots(plan_patterns(histogram, window), window, min_fill), _SLOT)
 
@@ -67,8 +68,9 @@ def pack_documents(
         .where("turn >= 0 AND turn < pieces")
         .withColumn("address", F.expr("address + (turn div abreast) * stride + turn % abreast * length"))
     )
+    sequences = F.expr(f"sequence(address div {window}, (address + length - 1) div {window})")
     return (
-        placed.withColumn("sequence_id", F.expr(f"explode(sequence(address div {window}, (address + length - 1) div {window}))"))
+        placed.withColumn("sequence_id", F.explode(sequences))
         .withColumn("head", F.expr(f"greatest(address, sequence_id * {window}) - address"))
         .withColumn("tail", F.expr(f"least(length, (sequence_id + 1) * {window} - address)"))
         .selectExpr(
@@ -84,7 +86,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = 2048) -> DataFrame:
-    """One row per sequence: `sequence_id`, `ids` padded to the window, and the pieces' `lengths` for attention masks."""
+    """One row per sequence: `sequence_id`, `ids` padded to the window, and the `lengths` of its pieces."""
     padding = F.lit(pad_id.to_bytes(ID_BYTES, "little") * window)
     joined = F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyweave.llm.spans import find_spans, let
+from tallyweave.llm.spans import find_spans
 
 CONTEXT = 32
 

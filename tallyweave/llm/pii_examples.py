@@ -1,4 +1,4 @@
-"""Labelled examples for corpora that have none: invented values and look-alikes, planted amid the corpus's own words."""
+"""Labelled examples for corpora that have none: invented values and look-alikes amid the corpus's own words."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,12 +14,14 @@ _ALPHABETS = {
 }
 
 _SECRET_LEADS = ["password=", "password: ", "pwd=", 'token = "', "api_key=", "secret: '", 'passphrase="', "auth: "]
+_PLAIN_LEADS = ["note: ", "name=", 'type = "', "said: '", "size="]
 
 # Whether the value is personal, the words that may lead up to it, and its formats.
 _RECIPES = [
     (True, ["", "mail "], ["?????? [at] example [dot] org", "????.?????(at)example.com", "?????## {at} ????.example"]),
     (True, ["", "address "], ["2001:db8:~~~~:~~~~:~~~:~~~~:~~~~:~~", "fe80::~~~~:~~~:~~~~", "~~:~~:~~:~~:~~:~~"]),
-    (True, ["", "call ", "tel: "], ["(###) ###-####", "###-###-####", "###.###.####", "0# ## ## ## ##", "0### #######"]),
+    (True, ["", "call ", "tel: "], ["(###) ###-####", "###-###-####", "###.###.####"]),
+    (True, ["", "call ", "tel: "], ["0# ## ## ## ##", "0### #######"]),
     (True, ["", "ssn "], ["###-##-####"]),
     (True, ["phone ", "account ", "passport no. ", "card "], ["#########", "##########", "#### ###### #####"]),
     (True, ["born ", "birth: "], ["19##-0#-1#", "1#/0#/19##"]),
@@ -34,9 +36,10 @@ _RECIPES = [
     (False, ["", "order ", "invoice no. ", "isbn "], ["#######", "#########", "##########", "978-#-###-#####-#"]),
     (False, ["", "page ", "version "], ["## ## ### # ##", "###-####", "#.##.####", "#### ### ##### ## ####", "#" * 16]),
     (False, ["", "commit ", "checksum: ", "sha256="], ["~" * 20, "~" * 32, "~" * 40, "~" * 64]),
-    (False, ["", "id=", "build "], ["~~~~~~~~-~~~~-~~~~-~~~~-~~~~~~~~~~~~", "?????-??????-20##-v#", "????/???#/????_?????"]),
+    (False, ["", "id=", "build "], ["~~~~~~~~-~~~~-~~~~-~~~~-~~~~~~~~~~~~"]),
+    (False, ["", "id=", "build "], ["?????-??????-20##-v#", "????/???#/????_?????"]),
     (False, [""], ["^" * 20, "^" * 23, "^" * 28, "????????????????##"]),
-    (False, ["note: ", "name=", 'type = "', "said: '", "size="], ["???????", "^????????,", "????_????", "####px", "??#???"]),
+    (False, _PLAIN_LEADS, ["???????", "^????????,", "????_????", "####px", "??#???"]),
     (False, ["password: ", "key: "], ["^???????", "????????."]),
 ]
 
@@ -64,21 +67,21 @@ def planted_examples(docs: DataFrame, count: int = 6000, text: str = "text") ->
         alphabet = F.try_element_at(alphabets, mark)
         return F.coalesce(F.substring(alphabet, _draw(place, F.length(alphabet)) + 1, 1), mark)
 
-    words = F.coalesce("words", F.lit(""))
-    start, end = F.length("before"), F.length("before") + F.length("value")
+    words, lead = F.coalesce("words", F.lit("")), _pick("lead", F.col("recipe.leads"))
+    span = F.expr("struct(length(before) AS start, length(before) + length(value) AS end)")
     return (
         docs.sparkSession.range(count, numPartitions=2)
         .select("id", _pick("recipe", recipes).alias("recipe"), _draw("slot", F.lit(_CONTEXTS)).alias("slot"))
         .join(F.broadcast(contexts), "slot", "left")
         .select(
-            F.concat_ws(" ", F.left(words, F.lit(_CONTEXT_CHARACTERS)), _pick("lead", F.col("recipe.leads"))).alias("before"),
+            F.concat_ws(" ", F.left(words, F.lit(_CONTEXT_CHARACTERS)), lead).alias("before"),
             F.concat_ws("", F.transform(F.split(_pick("format", F.col("recipe.formats")), ""), fill)).alias("value"),
             F.right(words, F.lit(_CONTEXT_CHARACTERS)).alias("after"),
             "recipe.personal",
         )
         .select(
             F.concat("before", "value", F.lit(" "), "after").alias("text"),
-            F.array_repeat(F.struct(start.alias("start"), end.alias("end")), F.col("personal").cast("int")).alias("spans"),
+            F.array_repeat(span, F.col("personal").cast("int")).alias("spans"),
         )
     )
 

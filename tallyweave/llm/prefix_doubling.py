@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tallyweave.llm.scratch import release_shuffles, store
+from tallyweave.llm.scratch import Store, release_shuffles
 from tallyweave.llm.texts import chunks
 from tallyweave.plans.batches import small_table
 
@@ -61,7 +61,7 @@ def cut_phrases(content: bytes, min_bytes: int) -> Phrases:
     return Phrases(starts, leads, np.minimum(ends - np.arange(len(starts)), CORE_PHRASES))
 
 
-def repeated_cores(texts: DataFrame, min_bytes: int) -> DataFrame:
+def repeated_cores(texts: DataFrame, min_bytes: int, store: Store) -> DataFrame:
     """The suffixes (`text_id`, `phrase`) of `content` whose core may occur twice.
 
     Equal cores have the same `rank` and `core_phrases`, and cores that agree in these and in length are equal.
@@ -70,7 +70,7 @@ def repeated_cores(texts: DataFrame, min_bytes: int) -> DataFrame:
     pairs = texts.select("text_id", "content").mapInArrow(lambda rows: _first_pairs(rows, min_bytes), schema)
     finished, covered = None, 2
     while True:
-        ranked = rerank(pairs)
+        ranked = rerank(pairs, store)
         done, growing = ranked.where(F.col("core_phrases") <= covered), ranked.where(F.col("core_phrases") > covered)
         finished = done if finished is None else finished.unionByName(done)
         if growing.isEmpty():
@@ -82,7 +82,7 @@ def repeated_cores(texts: DataFrame, min_bytes: int) -> DataFrame:
         covered *= 2
 
 
-def rerank(pairs: DataFrame) -> DataFrame:
+def rerank(pairs: DataFrame, store: Store) -> DataFrame:
     """Sort rows by (`rank`, `next`), drop those whose pair is unique, and replace the pair by a new `rank`.
 
     The other columns take part in choosing a row's partition, so a very common pair spreads over many. Runs that cross

@@ -86,7 +86,8 @@ class QualityGate:
             "kept": ~fails_base_rules(counts) & F.coalesce(_needed_step(counts, self.proposals) <= step, F.lit(True)),
             "guarantee": F.when(tested, "stratum").otherwise("none" if self.pooled_step is None else "pooled"),
         }
-        return with_column_once(joined, "counts", measure(F.col("text"))).withColumns(verdict).drop("_stratum", "_tested")
+        measured = with_column_once(joined, "counts", measure(F.col("text")))
+        return measured.withColumns(verdict).drop("_stratum", "_tested")
 
 
 def binomial_tail(successes: Column, trials: Column, chance: float) -> Column:
@@ -94,7 +95,8 @@ def binomial_tail(successes: Column, trials: Column, chance: float) -> Column:
 
     def add_term(state: Column, count: Column) -> Column:
         ratio = (trials - count) / (count + 1) * (chance / (1 - chance))
-        return F.struct((state["term"] + F.log(ratio)).alias("term"), (state["sum"] + F.exp(state["term"])).alias("sum"))
+        term, total = state["term"], state["sum"]
+        return F.struct((term + F.log(ratio)).alias("term"), (total + F.exp(term)).alias("sum"))
 
     first = F.struct((trials * math.log1p(-chance)).alias("term"), F.lit(0.0).alias("sum"))
     return F.aggregate(F.sequence(F.lit(0), successes), first, add_term)["sum"]

@@ -41,7 +41,8 @@ def measure(text: Column) -> Column:
         return F.struct(*(value.cast("long").alias(name) for name, value in counts.items()))
 
     worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return let(F.regexp_extract_all(text, F.lit(WORD), 0), lambda words: let(worded_lines, lambda lines: count(words, lines)))
+    all_words = F.regexp_extract_all(text, F.lit(WORD), 0)
+    return let(all_words, lambda words: let(worded_lines, lambda lines: count(words, lines)))
 
 
 def fails_base_rules(counts: Column) -> Column:
@@ -59,10 +60,9 @@ def _repeated_words(words: Column) -> Column:
     """The words that lie in a window found twice or more. Only texts in which two windows hash alike are sorted."""
     starts = F.sequence(F.lit(1), F.size(words) - (REPEAT_WINDOW - 1))
     hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, REPEAT_WINDOW)))
-    windows = F.transform(
-        starts,
-        lambda start: F.struct(F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW)).alias("text"), start.alias("start")),
-    )
+
+    def window_at(start: Column) -> Column:
+        return F.struct(F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW)).alias("text"), start.alias("start"))
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(window: Column, place: Column) -> Column:
@@ -77,5 +77,5 @@ def _repeated_words(words: Column) -> Column:
     return (
         F.when(F.size(words) <= REPEAT_WINDOW, 0)
         .when(F.size(F.array_distinct(hashes)) == F.size(words) - (REPEAT_WINDOW - 1), 0)
-        .otherwise(let(let(F.sort_array(windows), repeated_starts), covered))
+        .otherwise(let(let(F.sort_array(F.transform(starts, window_at)), repeated_starts), covered))
     )

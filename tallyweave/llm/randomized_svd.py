@@ -33,7 +33,8 @@ def _gram_product(rows: DataFrame, basis: np.ndarray) -> np.ndarray:
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         product = np.zeros_like(shared.value)
         for batch in batches:
-            for indices, values in zip(*(column.to_numpy(zero_copy_only=False) for column in batch.columns), strict=True):
+            columns = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+            for indices, values in zip(*columns, strict=True):
                 product[indices] += np.outer(values, values @ shared.value[indices])
         for number, strip in enumerate(np.array_split(product, _STRIPS)):
             if strip.any():
@@ -48,9 +49,10 @@ def _gram_product(rows: DataFrame, basis: np.ndarray) -> np.ndarray:
             yield pa.record_batch({"strip": [number], "cells": [strip.tobytes()]})
 
     shares = rows.select("indices", "values").mapInArrow(multiply, _STRIP)
+    totals = shares.repartitionById(_STRIPS, shares["strip"].cast("int")).mapInArrow(add_up, _STRIP)
     product = np.zeros_like(basis)
     strips = np.array_split(product, _STRIPS)
-    for number, cells in shares.repartitionById(_STRIPS, shares["strip"].cast("int")).mapInArrow(add_up, _STRIP).collect():
+    for number, cells in totals.collect():
         strips[number][:] = np.frombuffer(cells, np.float32).reshape(strips[number].shape)
     shared.destroy()
     return product

@@ -1,8 +1,8 @@
 """From trees of replies to the conversations that are worth training on.
 
 Messages have the columns `tree_id`, `message_id`, `parent_id`, `role`, `text` and `score`. Each path from a root to
-a leaf is a branch. Self-joins find every message's ancestor 1, 2, 4, ... replies up, so a depth of d takes log d rounds,
-and they move ids only. No tree is ever gathered: a message with very many replies is a skewed join key, which
+a leaf is a branch. Self-joins find every message's ancestor 1, 2, 4, ... replies up, so a depth of d takes log d
+rounds, and they move ids only. No tree is ever gathered: a message with very many replies is a skewed join key, which
 adaptive execution splits. Only a chosen path, which becomes one row, must fit in a task.
 """
 
@@ -24,7 +24,8 @@ def chain_turns(turns: DataFrame) -> DataFrame:
     without a `conv_id` form one conversation. Other columns are ignored.
     """
     order = Window.partitionBy("conv_id").orderBy(*map(F.asc_nulls_last, ["turn", "role", "text"]))
-    numbered = turns.select(F.col("conv_id").alias("tree_id"), F.row_number().over(order).alias("message_id"), "role", "text")
+    place = F.row_number().over(order).alias("message_id")
+    numbered = turns.select(F.col("conv_id").alias("tree_id"), place, "role", "text")
     return numbered.selectExpr("*", "nullif(message_id - 1, 0) AS parent_id", "double(NULL) AS score")
 
 

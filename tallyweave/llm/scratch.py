@@ -1,18 +1,38 @@
 """Intermediate tables in the shared folder, where they outlive any executor."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyweave.plans.workspace import new_folder
+from tallyweave.plans.workspace import new_folder, unique_name
+from tallyweave.sources.notes import hadoop_path
+
+# Takes rows and a word on their purpose, and returns the rows as stored.
+Store = Callable[[DataFrame, str], DataFrame]
 
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once, as Parquet in a new folder, so that later steps read only the columns they need."""
-    spark = rows.sparkSession
-    folder = new_folder(spark, purpose)
-    rows.write.parquet(folder, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _write(rows, new_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[Store]:
+    """A `store` for tables that no result depends on. They share a new folder, which is removed afterwards."""
+    folder = new_folder(spark, "scratch")
+    try:
+        yield lambda rows, purpose: _write(rows, f"{folder}/{unique_name(purpose)}")
+    finally:
+        files, location = hadoop_path(spark, folder)
+        files.delete(location, True)
 
 
 def release_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of finished steps now instead of at its half-hourly garbage collection."""
     spark.sparkContext._jvm.System.gc()
+
+
+def _write(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

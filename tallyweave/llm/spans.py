@@ -22,10 +22,16 @@ def running(values: Column, combine: Callable[[Column, Column], Column] = operat
     """Running totals of an array without nulls, by doubling the stride. Appending one by one would be quadratic."""
 
     def widen(totals: Column, level: Column) -> Column:
-        stride = F.call_function("shiftleft", F.lit(1), level)
-        return F.transform(totals, lambda total, place: F.coalesce(combine(F.get(totals, place - stride), total), total))
+        def reach_back(total: Column, place: Column) -> Column:
+            earlier = F.get(totals, place - F.call_function("shiftleft", F.lit(1), level))
+            return F.coalesce(combine(earlier, total), total)
 
-    return let(values, lambda first: F.aggregate(F.sequence(F.lit(0), F.log2(F.size(first) + 1).cast("int")), first, widen))
+        return F.transform(totals, reach_back)
+
+    def scan(first: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(first) + 1).cast("int")), first, widen)
+
+    return let(values, scan)
 
 
 def find_spans(text: Column, pattern: str, context: int = 0) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tallyweave.llm.prefix_doubling import cut_phrases, repeated_cores, rerank
-from tallyweave.llm.scratch import release_shuffles, store
+from tallyweave.llm.scratch import Store, passing_tables, release_shuffles
 from tallyweave.llm.texts import chunks, flat_bytes
 from tallyweave.plans.batches import arrow_schema, record_batch
 from tallyweave.plans.joins import Lookup
@@ -44,18 +44,14 @@ def remove_repeats(
         raise ValueError("min_bytes must be at least 4")
     carried = [name for name in carry if name not in ("n_bytes", "removed", "kept")]
     content = F.coalesce(F.col(text).cast("binary"), F.lit(b""))
-    rows = docs.select(F.struct(*carried).alias("row"), content.alias("content"), F.unhex(F.sha2(content, 256)).alias("digest"))
-    texts = store(
-        rows.where(F.length("content") >= min_bytes)
-        .groupBy("digest")
-        .agg(F.any_value("content").alias("content"), (F.count("*") > 1).alias("copied"))
-        .withColumns({"text_id": F.monotonically_increasing_id(), "end": F.length("content").cast("long")}),
-        "distinct_texts",
-    )
-    release_shuffles(docs.sparkSession)
-    copies = texts.where("copied").selectExpr("text_id", "0L AS start", "end")
-    removals = _merge(_repeated_spans(texts, min_bytes).unionByName(copies))
-    removals = Lookup(removals.join(texts.select("text_id", "digest"), "text_id").drop("text_id"), ["digest"])
+    digest = F.unhex(F.sha2(content, 256)).alias("digest")
+    rows = docs.select(F.struct(*carried).alias("row"), content.alias("content"), digest)
+    with passing_tables(docs.sparkSession) as store:
+        texts = store(_distinct_texts(rows.where(F.length("content") >= min_bytes)), "texts")
+        release_shuffles(docs.sparkSession)
+        copies = texts.where("copied").selectExpr("text_id", "0L AS start", "end")
+        runs = _merge(_repeated_spans(texts, min_bytes, store).unionByName(copies))
+        removals = Lookup(runs.join(texts.select("text_id", "digest"), "text_id").drop("text_id"), ["digest"])
     release_shuffles(docs.sparkSession)
     return (
         removals.join(rows, "left")
@@ -69,10 +65,19 @@ def remove_repeats(
     )
 
 
-def _repeated_spans(texts: DataFrame, min_bytes: int) -> DataFrame:
+def _distinct_texts(rows: DataFrame) -> DataFrame:
+    """Each `content` once, so that a group of copies costs no more than one text, with whether it is `copied`."""
+    return (
+        rows.groupBy("digest")
+        .agg(F.any_value("content").alias("content"), (F.count("*") > 1).alias("copied"))
+        .withColumns({"text_id": F.monotonically_increasing_id(), "end": F.length("content").cast("long")})
+    )
+
+
+def _repeated_spans(texts: DataFrame, min_bytes: int, store: Store) -> DataFrame:
     """Spans, which may overlap, that cover exactly the strings that distinct texts repeat."""
     suffixes = (
-        repeated_cores(texts, min_bytes)
+        repeated_cores(texts, min_bytes, store)
         .groupBy("text_id")
         .agg(F.collect_list(F.struct("phrase", "rank")).alias("suffixes"))
         .join(texts.select("text_id", "content"), "text_id")
@@ -91,7 +96,7 @@ def _repeated_spans(texts: DataFrame, min_bytes: int) -> DataFrame:
         "repeated_strings",
     )
     release_shuffles(texts.sparkSession)
-    across_blocks = rerank(found.where("rank IS NOT NULL")).drop("rank")
+    across_blocks = rerank(found.where("rank IS NOT NULL"), store).drop("rank")
     return found.where("rank IS NULL").drop("rank", "next").unionByName(across_blocks)
 
 
@@ -99,15 +104,9 @@ def _read_flanks(batches: Iterator[pa.RecordBatch], min_bytes: int, fields: pa.S
     """The bytes before (reversed) and after each core, as far as the strings with that core reach."""
     rows = []
     for chunk in chunks(batches, "content"):
-        for text_id, suffixes, content in zip(*(column.to_pylist() for column in chunk.columns), strict=True):
-            starts, leads, core_phrases = (values.tolist() for values in cut_phrases(content, min_bytes))
-            for suffix in suffixes:
-                phrase = suffix["phrase"]
-                first, last = leads[phrase], min(leads[phrase + 1] - 1, len(content) - min_bytes)
-                if first <= last:
-                    start, end = starts[phrase], starts[phrase + core_phrases[phrase]]
-                    left, right = content[first:start][::-1], content[end : last + min_bytes]
-                    rows.append((suffix["rank"], core_phrases[phrase], end - start, text_id, start, left, right))
+        for text_id, suffixes, content in zip(*chunk.columns, strict=True):
+            for row in _flanks_of(text_id.as_py(), suffixes.values, content.as_py(), min_bytes):
+                rows.append(row)
                 if len(rows) == _ROWS_AT_ONCE:
                     yield pa.record_batch(list(zip(*rows, strict=True)), schema=fields)
                     rows = []
@@ -115,6 +114,17 @@ def _read_flanks(batches: Iterator[pa.RecordBatch], min_bytes: int, fields: pa.S
         yield pa.record_batch(list(zip(*rows, strict=True)), schema=fields)
 
 
+def _flanks_of(text_id: int, suffixes: pa.StructArray, content: bytes, min_bytes: int) -> Iterator[tuple]:
+    starts, leads, core_phrases = cut_phrases(content, min_bytes)
+    for offset in range(0, len(suffixes), _ROWS_AT_ONCE):
+        phrases, ranks = (field.to_numpy() for field in suffixes.slice(offset, _ROWS_AT_ONCE).flatten())
+        sizes, stops = core_phrases[phrases], np.minimum(leads[phrases + 1] - 1 + min_bytes, len(content))
+        cores = np.column_stack([ranks, sizes, leads[phrases], starts[phrases], starts[phrases + sizes], stops])
+        for rank, size, first, start, end, stop in cores.tolist():
+            if stop - first >= min_bytes:
+                yield rank, size, end - start, text_id, start, content[first:start][::-1], content[end:stop]
+
+
 def _compare_flanks(block: pa.RecordBatch, min_bytes: int, fields: pa.Schema) -> Iterator[pa.RecordBatch]:
     """The spans that repeat within a block, and with a digest as pair, the strings that other blocks may repeat."""
     cores = np.stack([block[name].to_numpy() for name in _CORE], axis=1)
@@ -136,13 +146,16 @@ def _compare_flanks(block: pa.RecordBatch, min_bytes: int, fields: pa.Schema) ->
     text_ids, starts = block["text_id"].to_numpy(), block["start"].to_numpy()
     rows = np.flatnonzero(longest_lead >= 0)
     spans = {"start": starts[rows] - longest_lead[rows], "end": starts[rows] - shortest_lead[rows] + min_bytes}
-    yield record_batch({"rank": pa.nulls(len(rows)), "next": pa.nulls(len(rows)), "text_id": text_ids[rows], **spans}, fields)
+    no_pair = dict.fromkeys(["rank", "next"], pa.nulls(len(rows)))
+    yield record_batch({"text_id": text_ids[rows], **no_pair, **spans}, fields)
 
     lefts, rights, names = block["left"].to_pylist(), block["right"].to_pylist(), cores.tolist()
-    digests = b"".join(
-        xxh3_128_digest(struct.pack("<4q", *names[row], lead) + lefts[row][:lead] + rights[row][: flank_bytes[row] - lead])
-        for row, lead in zip(open_rows, open_leads, strict=True)
-    )
+
+    def digest(row: int, lead: int) -> bytes:
+        flanks = lefts[row][:lead] + rights[row][: flank_bytes[row] - lead]
+        return xxh3_128_digest(struct.pack("<4q", *names[row], lead) + flanks)
+
+    digests = b"".join(map(digest, open_rows, open_leads))
     pairs, first_bytes = np.frombuffer(digests, np.int64), starts[open_rows] - np.array(open_leads, np.int64)
     strings = {"text_id": text_ids[open_rows], "start": first_bytes, "end": first_bytes + min_bytes}
     yield record_batch({"rank": pairs[::2], "next": pairs[1::2], **strings}, fields)

@@ -1,6 +1,7 @@
 import hashlib
 import random
 from collections import defaultdict
+from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ def test_branches_match_a_walk_up_from_every_leaf(spark):
         for path in paths:
             while parents[path[0]] is not None:
                 path.insert(0, parents[path[0]])
-        merits = [(-round(sum(scores[node] for node in path) / len(path), 9), -len(path), path[-1], path) for path in paths]
+        merits = [(-round(fmean(scores[node] for node in path), 9), -len(path), path[-1], path) for path in paths]
         expected += [(tree, rank, " ".join(map(str, merit[-1]))) for rank, merit in enumerate(sorted(merits)[:5], 1)]
     assert_rows(branch_texts(spark, rows, 5), expected)
 
@@ -78,7 +79,8 @@ def test_any_conversation_is_read_back_exactly(spark):
         for turn in range(0, draw.randint(1, 12), 2)
     ]
     rows += [(None, 0, "user", "a"), (None, None, "assistant", None), (-1, 0, "user", "b"), (-1, 0, "user", "a")] * 2
-    rows += [(-2, 0, "assistant", "long </s> " * 100_000), *(tuple(row.values()) for row in stored_rows("conversations"))]
+    rows += [(-2, 0, "assistant", "long </s> " * 100_000)]
+    rows += [tuple(row.values()) for row in stored_rows("conversations")]
     conversations = defaultdict(list)
     for conv_id, _, role, text in sorted(rows, key=lambda row: [(value is None, value) for value in row[1:]]):
         conversations[conv_id].append((role or "", text or ""))

@@ -6,7 +6,8 @@ import pytest
 
 from tallyweave.llm import queries
 from tallyweave.llm.alignment import common_subsequence, match_masks, occurs_whole
-from tallyweave.llm.decontamination import LeakSearch
+from tallyweave.llm.decontamination import BenchmarkPassages, LatentIndex, LeakSearch
+from tallyweave.llm.passages import WordHasher, WordWeights
 from tallyweave.llm.randomized_svd import leading_directions
 from tallyweave.plans.batches import small_table
 from tests.compare import assert_rows, data_folder, tuples
@@ -30,7 +31,7 @@ def test_bit_vectors_agree_with_the_textbook_table():
     patterns = draw.integers(1, 4, (300, 32), np.uint32) * (np.arange(32) < lengths[:, None])
     regions = draw.integers(0, 5, (300, 64), np.uint32)
     regions[::5, 20:52] = patterns[::5]
-    pairs = [(pattern[pattern > 0].tolist(), region.tolist()) for pattern, region in zip(patterns, regions, strict=True)]
+    pairs = [(one[one > 0].tolist(), other.tolist()) for one, other in zip(patterns, regions, strict=True)]
     masks = match_masks(patterns, regions)
     assert common_subsequence(masks).tolist() == [table_subsequence(*pair) for pair in pairs]
     assert occurs_whole(masks, lengths).tolist() == [bool(one) and bytes(one) in bytes(other) for one, other in pairs]
@@ -39,7 +40,8 @@ def test_bit_vectors_agree_with_the_textbook_table():
 def test_the_distributed_decomposition_matches_numpy(spark):
     draw = np.random.default_rng(0)
     matrix = draw.normal(size=(300, 5)) @ draw.normal(size=(5, 80)) + 0.05 * draw.normal(size=(300, 80))
-    rows = small_table(spark, [(list(range(80)), row.tolist()) for row in matrix], "indices array<int>, values array<float>")
+    vectors = [(list(range(80)), row.tolist()) for row in matrix]
+    rows = small_table(spark, vectors, "indices array<int>, values array<float>")
     values, directions = leading_directions(rows.coalesce(3), 80, 5)
     exact = np.linalg.svd(matrix)
     assert values == pytest.approx(exact.S[:5], rel=1e-3)
@@ -53,9 +55,16 @@ def test_edited_items_are_retrieved_about_as_well_as_by_checking_every_pair(spar
     for (_, item), host in zip(items, hosts, strict=False):
         edited = [draw.choices([word, "other", "", f"{word} more"], [12, 2, 1, 1])[0] for word in item.upper().split()]
         texts.append(" ".join([*host[: draw.randint(0, 40)], *edited, *host[40:60]]))
-    docs, benchmark = numbered(spark, texts), small_table(spark, items, ITEMS)
-    found = set(tuples(LeakSearch().find(docs, benchmark).select("doc_id", "item_id")))
-    exhaustive = set(tuples(LeakSearch(rank=512, sample_passages=0, min_cosine=1e-6).find(docs, benchmark).select("doc_id", "item_id")))
+    docs, search = numbered(spark, texts), LeakSearch()
+    found = set(tuples(search.find(docs, small_table(spark, items, ITEMS)).select("doc_id", "item_id")))
+
+    passages, (blocks, owners) = BenchmarkPassages.cut([(*item, None) for item in items]), WordHasher().blocks(texts)
+    checker, rows = LatentIndex(search, WordWeights.learn(docs), passages, basis=None), np.flatnonzero(blocks[:, 0])
+    exhaustive = {
+        (owner, item_id)
+        for passage, item_id in enumerate(passages.item_ids)
+        for owner in owners[rows[checker.confirm(blocks, rows, np.full(len(rows), passage))[0]]].tolist()
+    }
     assert found <= exhaustive and len(found) >= 0.97 * len(exhaustive)
     assert sum((number, item_id) in found for number, (item_id, _) in enumerate(items)) >= 0.95 * len(items)
 
@@ -63,18 +72,22 @@ def test_edited_items_are_retrieved_about_as_well_as_by_checking_every_pair(spar
 def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
     words = [f"term{number}" for number in range(20)]
     loose = " ".join(word if number % 2 else f"new{number}" for number, word in enumerate(words))
-    texts = [f"{loose}? It is Port Blue.", f"{loose}? It is Port Red.", f"{' '.join(reversed(words))} Port Blue", prose(1, 900)]
-    benchmark = small_table(spark, [("a", " ".join(words), "port blue")], "item_id string, text string, solution string")
+    jumbled = " ".join(reversed(words))
+    texts = [f"{loose}? It is Port Blue.", f"{loose}? It is Port Red.", f"{jumbled} Port Blue", prose(1, 900)]
+    item = ("a", " ".join(words), "port blue")
+    benchmark = small_table(spark, [item], "item_id string, text string, solution string")
     found = LeakSearch().find(numbered(spark, texts), benchmark, answer="solution")
     assert_rows(found.drop("cosine"), [(0, "a", 0.5, True)])
 
 
 def test_awkward_rows_and_items_in_several_blocks(spark):
     ending, short = " ".join(prose(6, 40_000).split()[-20:]), " ".join(prose(4, 100).split()[30:35])
-    items = [(1, prose(1, 120)), (1, prose(1, 120)), (2, ending), (None, short), (3, None), (4, ""), (5, "?!"), (6, prose(99, 40))]
+    items = [(1, prose(1, 120)), (1, prose(1, 120)), (2, ending), (None, short)]
+    items += [(3, None), (4, ""), (5, "?!"), (6, prose(99, 40))]
     docs, benchmark = with_clashes(documents(spark, awkward_rows())), with_clashes(small_table(spark, items, ITEMS))
     found = LeakSearch(block_bytes=600).find(docs, benchmark, carry=["doc_id", "item_id"])
-    assert_rows(found.select("doc_id", "item_id", "overlap"), [(1, 1, 1.0), (1, 1, 1.0), (7, 2, 1.0), (None, None, 1.0)])
+    expected = [(1, 1, 1.0), (1, 1, 1.0), (7, 2, 1.0), (None, None, 1.0)]
+    assert_rows(found.select("doc_id", "item_id", "overlap"), expected)
 
 
 def test_an_empty_side_gives_no_leaks(spark):

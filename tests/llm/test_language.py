@@ -11,7 +11,8 @@ from tests.llm.corpus import SYLLABLES, awkward_rows, documents, prose, stored_r
 
 @pytest.fixture(scope="module")
 def learned(spark):
-    rows = [(seed, prose(100 + seed, 200, name), name) for name in SYLLABLES for seed in range(20 if name == "en" else 10)]
+    sizes = dict.fromkeys(SYLLABLES, 10) | {"en": 20}
+    rows = [(seed, prose(100 + seed, 200, name), name) for name, size in sizes.items() for seed in range(size)]
     return LanguageFilter.learn(with_clashes(documents(spark, rows + awkward_rows())))
 
 
@@ -51,7 +52,8 @@ def test_too_many_languages_are_refused(spark, monkeypatch):
 
 def test_empty_tables(spark, learned):
     assert learned.identify(documents(spark, [])).count() == 0
-    assert_rows(LanguageFilter.learn(documents(spark, [])).identify(documents(spark, [(1, "text", "en")])), [(1, "und", 0.0)])
+    untaught = LanguageFilter.learn(documents(spark, []))
+    assert_rows(untaught.identify(documents(spark, [(1, "text", "en")])), [(1, "und", 0.0)])
 
 
 def test_the_query_is_accurate_on_held_out_documents(spark):

@@ -18,6 +18,7 @@ from tests.compare import data_folder
 from tests.llm.corpus import awkward_rows, documents, numbered, stored_rows, with_clashes
 
 FRAGMENTS = [" ", "  ", "\n", "\x85", "\xa0", " ", "it", "'s", "é", "à", ".", ",", "!", "12", "漢", "<|endoftext|>"]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=20).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -48,7 +49,7 @@ def fills(pieces: list, window: int) -> list[int]:
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=20).map("".join), min_size=1, max_size=4))
+@given(st.lists(TEXTS, min_size=1, max_size=4))
 def test_encoding_by_word_gives_the_tokenizers_own_ids(encoders, texts):
     encoder, tokenizer = encoders
     ids, offsets = encoder.encode(pa.array(texts))

@@ -53,7 +53,8 @@ def gate(spark):
 
 def test_counts_follow_their_definitions(spark):
     draw = random.Random(0)
-    texts = ["".join(draw.choices(["a ", "b\t", "a\n", " ", "<\r\n", "😀\xa0 "], [9, 3, 2, 1, 1, 1], k=size)) for size in range(120)]
+    fragments = ["a ", "b\t", "a\n", " ", "<\r\n", "😀\xa0 "]
+    texts = ["".join(draw.choices(fragments, [9, 3, 2, 1, 1, 1], k=size)) for size in range(120)]
     texts += ["w " * 8, "w " * 9, "1 2 3 4 5 6 7 8 x 1 2 3 4 5 6 7 8", *(text for _, text, _ in awkward_rows())]
     counted = numbered(spark, texts).select("doc_id", F.inline(F.array(measure(F.col("text")))))
     assert_rows(counted.select("doc_id", *BASE), [(number, *plain_counts(text)) for number, text in enumerate(texts)])
@@ -74,21 +75,24 @@ def test_false_rejection_stays_limited_in_every_stratum_of_new_documents(spark,
     rejected = Counter(row[2:] for row in rows if not verdicts[row[0]].kept)
     assert all(rejected[stratum, 1] <= 0.05 * totals[stratum, 1] for stratum in ("en", "code", "rare"))
     assert all(rejected[stratum, 0] >= 0.85 * totals[stratum, 0] for stratum in ("en", "code", "rare"))
-    assert {(row.lang, row.guarantee) for row in verdicts.values()} == {("en", "stratum"), ("code", "stratum"), ("rare", "pooled")}
+    guarantees = {(row.lang, row.guarantee) for row in verdicts.values()}
+    assert guarantees == {("en", "stratum"), ("code", "stratum"), ("rare", "pooled")}
 
 
 @pytest.mark.parametrize("size", [0, 30])
 def test_nothing_is_rejected_on_too_few_labels(spark, size):
     rows = [(number, with_symbols(number, 500 * (number % 2)), "en") for number in range(size)]
     labels = small_table(spark, [(number, 1 - number % 2) for number in range(size)], LABELS)
-    assessed = QualityGate.calibrate(documents(spark, rows), labels).assess(numbered(spark, [with_symbols(0, 500), "short"]))
+    gate = QualityGate.calibrate(documents(spark, rows), labels)
+    assessed = gate.assess(numbered(spark, [with_symbols(0, 500), "short"]))
     assert_rows(assessed.select("doc_id", "kept", "guarantee"), [(0, True, "none"), (1, False, "none")])
 
 
 def test_awkward_rows_are_each_judged(spark, gate):
     rows = awkward_rows()
     assessed = gate.assess(with_clashes(documents(spark, rows))).select("doc_id", "base_failed", "kept")
-    assert_rows(assessed, [(doc_id, plain_counts(text)[0] < 20, plain_counts(text)[0] >= 20) for doc_id, text, _ in rows])
+    short = [(doc_id, plain_counts(text)[0] < 20) for doc_id, text, _ in rows]
+    assert_rows(assessed, [(doc_id, fails, not fails) for doc_id, fails in short])
     assert gate.assess(documents(spark, [])).count() == 0
 
 
@@ -100,5 +104,6 @@ def test_the_query_counts_exactly_agrees_with_the_labels_and_runs_no_python(spar
         counts, row = plain_counts(doc["text"]), found[doc["doc_id"]]
         assert row[1:7] == (*counts, counts[0] < 20 or 100 * counts[4] > 30 * counts[0])
         assert not (row.base_failed and row.kept)
-    judged = [found[label["doc_id"]].kept == label["quality"] for label in stored_rows("labels") if not found[label["doc_id"]].base_failed]
+    labelled = [(found[label["doc_id"]], label["quality"]) for label in stored_rows("labels")]
+    judged = [row.kept == quality for row, quality in labelled if not row.base_failed]
     assert sum(judged) >= 0.98 * len(judged)

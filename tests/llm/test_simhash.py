@@ -1,5 +1,6 @@
 import random
 import re
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -64,7 +65,7 @@ def test_a_clique_of_near_copies_gives_about_one_link_each(spark):
 
 def test_components_of_a_long_chain_and_a_large_star(spark):
     chain = random.Random(0).sample(range(1000, 1100), 100)
-    links = [(max(pair), min(pair)) for pair in zip(chain, chain[1:], strict=False)] + [(500, leaf) for leaf in range(300)]
+    links = [(max(pair), min(pair)) for pair in pairwise(chain)] + [(500, leaf) for leaf in range(300)]
     roots = component_roots(small_table(spark, links, "node long, parent long"))
     assert_rows(roots, [(node, 1000) for node in range(1001, 1100)] + [(node, 0) for node in [*range(1, 300), 500]])
 
@@ -73,7 +74,8 @@ def test_awkward_rows_are_grouped_by_their_own_texts(spark):
     rows = awkward_rows()
     found = group_near_duplicates(with_clashes(documents(spark, rows))).drop("component")
     names = [1, 1, 2, 2, None, 3, 3, 3, 3, 6, 7, 8, -9]
-    assert_rows(found, [(row[0], signed(plain_fingerprint(row[1])), name) for row, name in zip(rows, names, strict=True)])
+    prints = [(doc_id, signed(plain_fingerprint(text))) for doc_id, text, _ in rows]
+    assert_rows(found, [(*row, name) for row, name in zip(prints, names, strict=True)])
 
 
 def test_an_empty_table_has_no_groups(spark):

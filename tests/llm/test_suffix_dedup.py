@@ -7,6 +7,7 @@ import pytest
 
 from tallyweave.llm import queries
 from tallyweave.llm.prefix_doubling import cut_phrases, rerank
+from tallyweave.llm.scratch import store
 from tallyweave.llm.suffix_dedup import remove_repeats
 from tallyweave.plans.batches import small_table
 from tests.compare import assert_rows, data_folder, tuples
@@ -49,7 +50,7 @@ def test_reranking_joins_a_hot_pair_across_partitions_and_drops_unique_ones(spar
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
     pairs = [(5, 5)] * 300 + [(number % 60, number % 4) for number in range(90)]
     rows = small_table(spark, [(*pair, place) for place, pair in enumerate(pairs)], "rank long, next long, place long")
-    ranks = {place: rank for rank, place in tuples(rerank(rows))}
+    ranks = {place: rank for rank, place in tuples(rerank(rows, store))}
     assert set(ranks) == {place for place, pair in enumerate(pairs) if pairs.count(pair) > 1}
     assert len({(pairs[place], rank) for place, rank in ranks.items()}) == len(set(ranks.values())) == 31
 
@@ -67,7 +68,8 @@ def test_random_and_periodic_texts_match_brute_force_in_tiny_blocks(spark, confi
 
 def test_the_threshold_is_exact_and_awkward_rows_have_results(spark):
     passage, other, third = (prose(seed, 200) for seed in (11, 12, 13))
-    planted = [f"A{passage[:400]}B", f"C{passage[:400]}D", f"E{other[:399]}F", f"G{other[:399]}H", third[:250], third[250:500]]
+    planted = [f"A{passage[:400]}B", f"C{passage[:400]}D", f"E{other[:399]}F", f"G{other[:399]}H"]
+    planted += [third[:250], third[250:500]]
     rows = awkward_rows() + [(20 + number, text, "en") for number, text in enumerate([*planted, third[:500]])]
     expected = brute_force([text for _, text, _ in rows], 400)
     assert [kept for _, _, kept in expected[-7:]] == [b"AB", b"CD", *(text.encode() for _, text, _ in rows[-5:])]

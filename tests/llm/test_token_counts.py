@@ -11,7 +11,8 @@ from tallyweave.llm.vocabularies import read_vocabulary
 from tests.compare import assert_rows, data_folder
 from tests.llm.corpus import awkward_rows, documents, numbered, prose, stored_rows, with_clashes
 
-FRAGMENTS = [" ", "   ", "\n", "\t", "\r", "▁", "the", "tion", "al", "é", "漢", "😀", "<s>", "</s>", "<0x41>", "--", "=", "1"]
+FRAGMENTS = [" ", "   ", "\n", "\t", "\r", *"▁ the tion al é 漢 😀 <s> </s> <0x41> -- = 1".split()]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4), max_size=25).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +35,7 @@ def recount(library, text):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4), max_size=25).map("".join), min_size=1, max_size=3))
+@given(st.lists(TEXTS, min_size=1, max_size=3))
 def test_every_prefix_has_the_count_of_its_own_encoding(library, counter, texts):
     assert counter.count(pa.array(texts)).to_pylist() == [recount(library, text) for text in texts]
 
@@ -53,8 +54,8 @@ def test_budgets_and_cuts_are_answered_from_the_stored_counts(spark, library, mo
     table, limit = F.col("prefix_tokens"), F.col("limit")
     asked = count_prefixes(numbered(spark, [text]), model).withColumn("limit", F.explode(F.lit(list(range(-1, 70)))))
     expected = [
-        (limit, len(library.encode(text[: max(limit, 0)])), max((end for end, n in enumerate(counts) if n <= limit), default=None))
-        for limit in range(-1, 70)
+        (size, counts[: max(size, 0) + 1][-1], max((end for end, n in enumerate(counts) if n <= size), default=None))
+        for size in range(-1, 70)
     ]
     assert_rows(asked.select(limit, tokens_in(table, limit), longest_prefix(table, limit)), expected)
 
@@ -67,5 +68,6 @@ def test_every_row_is_counted(spark, library, model, rows):
 
 
 def test_the_query_matches_the_library(spark, library):
-    counts = [(doc["doc_id"], len(doc["text"].encode()), len(library.encode(doc["text"]))) for doc in stored_rows("documents")]
+    texts = {doc["doc_id"]: doc["text"] for doc in stored_rows("documents")}
+    counts = [(doc_id, len(text.encode()), len(library.encode(text))) for doc_id, text in texts.items()]
     assert_rows(queries.document_token_counts(spark, data_folder("sf0.01")), [(*row, row[2] > 4096) for row in counts])
