@@ -33,11 +33,11 @@ def merge_summaries(summaries: DataFrame, by: Sequence[str] = (), totals: Sequen
         "_total": F.expr("sum(n * mean)"),
         "_within": F.expr("if(count(variance) = count(mean), sum(n * variance), NULL)"),
     }
-    spread = F.expr("struct(count(*) * pow(2, _power) AS weight, avg(mean) AS centre, var_pop(mean) AS spread) AS _part")
+    part = F.expr("struct(count(*) * pow(2, _power) AS weight, avg(mean) AS centre, var_pop(mean) AS spread)")
     powers = (
         split.where("_power < 0 OR getbit(n, greatest(_power, 0)) = 1")
         .groupBy(*by, "_power")
-        .agg(spread, *(value.alias(name) for name, value in plain.items()))
+        .agg(part.alias("_part"), *(value.alias(name) for name, value in plain.items()))
     )
     groups = powers.groupBy(*by).agg(
         F.expr("collect_list(_part) FILTER (WHERE _power >= 0) AS _parts"),

@@ -71,7 +71,8 @@ def _term_vectors(texts: DataFrame, total: int, min_similarity: float) -> DataFr
 def _followers(vectors: DataFrame, min_similarity: float) -> DataFrame:
     """Every `member` that could have a partner in a `bucket`, except its `leader`, the one with the greatest reach."""
     members = vectors.select("member", F.inline("buckets"))
-    buckets = members.groupBy("bucket").agg(F.max(F.struct("reach", "member")).alias("best"), F.count("*").alias("members"))
+    best = F.max(F.struct("reach", "member")).alias("best")
+    buckets = members.groupBy("bucket").agg(best, F.count("*").alias("members"))
     return (
         Lookup(buckets.where("members > 1"), ["bucket"], weight="members")
         .join(members)

@@ -18,7 +18,7 @@ KIND = "hashed TF-IDF rating model"
 
 @dataclass(frozen=True)
 class RatingModel:
-    """Each bucket's IDF and weight, and the bias. Vectors are scaled to length 1, so long texts get no extreme ratings."""
+    """Each bucket's IDF and weight, and the bias. Vectors are scaled to length 1, so length alone moves no rating."""
 
     idf: list[float]
     weights: list[float]
@@ -33,9 +33,11 @@ class RatingModel:
         stage = HashedTfIdf(inputCol=text, numFeatures=buckets).fit(train)
         if not deviation:
             return cls(stage.getIdf(), [0.0] * buckets, mean)
-        examples = Normalizer(inputCol="features", outputCol="unit").transform(stage.transform(train.select(text, label)))
+        vectors = stage.transform(train.select(text, label))
+        examples = Normalizer(inputCol="features", outputCol="unit").transform(vectors)
         # The penalty weighs as much as one text per bucket, so it fades as the texts grow in number.
-        fitted = LinearRegression(featuresCol="unit", labelCol=label, regParam=deviation * buckets / count).fit(examples)
+        ridge = LinearRegression(featuresCol="unit", labelCol=label, regParam=deviation * buckets / count)
+        fitted = ridge.fit(examples)
         return cls(stage.getIdf(), fitted.coefficients.toArray().tolist(), fitted.intercept)
 
     @classmethod

@@ -113,11 +113,13 @@ def test_feed_statistics_resume_and_ignore_repeats(spark, tmp_path):
 def test_late_files_and_later_lines_count_as_in_one_fresh_run(spark, tmp_path):
     days = [datetime(2024, 1, day) for day in (1, 2, 3)]
     early = [(5, "a", 1, days[0], "1"), (6, "c", 1, days[2], "3")]
-    late = [(1, "b", 1, days[1], "100"), (2, "d", 2, days[2], "7"), (9, "c", 1, days[2], "4"), (3, "e", 3, days[0], "x")]
+    late = [(1, "b", 1, days[1], "100"), (2, "d", 2, days[2], "7")]
+    late += [(9, "c", 1, days[2], "4"), (3, "e", 3, days[0], "x")]
+    paths = [f"{tmp_path}/{name}" for name in ("history", "lines", "out")]
     small_table(spark, [], "chunk_id int, feed_id bigint, line string").write.parquet(f"{tmp_path}/history")
     for rows, batches in [(early, 2), (late, 1), ([], 3)]:
         small_table(spark, rows, PRICE_LINES).write.mode("append").parquet(f"{tmp_path}/lines")
-        table = prices.update_feed_statistics(spark, f"{tmp_path}/history", f"{tmp_path}/lines", f"{tmp_path}/out", batches)
+        table = prices.update_feed_statistics(spark, *paths, batches)
     assert_rows(table, [(1, 4, 4, 27.0, float(pvariance([1, 3, 100, 4]))), (2, 1, 1, 7.0, 0.0)])
 
 

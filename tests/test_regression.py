@@ -126,7 +126,8 @@ def test_progress_of_another_run_is_refused(spark, tmp_path):
     table, progress = f"{data_folder('sf0.001')}/observations.parquet", f"{tmp_path}/progress"
     jobs.train_resumably(spark, table, progress, 10, steps=100)
     spark.read.parquet(table).selectExpr("features", "-label AS label").write.parquet(f"{tmp_path}/negated")
-    for other, rate in [(table, 0.02), (f"{data_folder('sf0.01')}/observations.parquet", 0.01), (f"{tmp_path}/negated", 0.01)]:
+    larger = f"{data_folder('sf0.01')}/observations.parquet"
+    for other, rate in [(table, 0.02), (larger, 0.01), (f"{tmp_path}/negated", 0.01)]:
         with pytest.raises(ValueError, match="holds the progress of"):
             jobs.train_resumably(spark, other, progress, 10, rate=rate)
 
@@ -137,7 +138,8 @@ def test_a_published_model_scores_as_the_fitted_one(spark, tables, observations)
     found = {row.row_id: row for row in regression.linreg_publish_job(spark, tables).collect()}
     assert {row.model_id for row in found.values()} == {newest + 1}
     assert sorted(found) == [key for (key,) in tuples(run_sql("SELECT row_id FROM observations ORDER BY 1", tables))]
-    assert [found[row["row_id"]].prediction for row in rows] == pytest.approx(predict(descend(features, labels), features))
+    expected = predict(descend(features, labels), features)
+    assert [found[row["row_id"]].prediction for row in rows] == pytest.approx(expected)
 
 
 def test_publishing_starts_a_table_and_never_saves_a_diverged_model(spark, tmp_path):

@@ -224,6 +224,7 @@ def test_a_search_pushes_its_buckets_into_the_index_scan_while_they_are_few(spar
 def test_the_join_adds_missing_signatures_and_offers_the_scaled_distance(points):
     model, key = CosineLSHModel(PLANES), points.where("name = 'b'").selectExpr("*", "'own' AS signature")
     pairs = model.approxSimilarityJoin(points.where("name = 'a'"), key, 0.5, metric="scaled")
-    assert_rows(pairs.selectExpr("datasetA.signature AS added", "datasetB.signature", "distCol"), [([1, 1, -1], "own", -14.0)])
+    found = pairs.selectExpr("datasetA.signature AS added", "datasetB.signature", "distCol")
+    assert_rows(found, [([1, 1, -1], "own", 1 - 3.0 * 5)])
     with pytest.raises(ValueError, match="metric"):
         model.approxSimilarityJoin(points, key, 0.5, metric="euclidean")

@@ -67,10 +67,11 @@ def test_review_scores(spark, follow, expect, folder, tmp_path):
 
 
 def test_predictions(follow, expect, folder, observations):
-    [(bias, weights)] = expect("SELECT bias, weights FROM linear_models WHERE len(weights) = 10 ORDER BY -model_id LIMIT 1")
+    _, bias, weights = max(expect("SELECT model_id, bias, weights FROM linear_models WHERE len(weights) = 10"))
     rows, features, _ = usable([row | {"label": 0.0} for row in observations], "row_id")
     scored = follow(streams.follow_predictions, "observations", f"{folder}/linear_models.parquet", 10)
-    assert_rows(scored.drop("label"), zip([row["row_id"] for row in rows], predict([bias, *weights], features), strict=True))
+    expected = zip([row["row_id"] for row in rows], predict([bias, *weights], features), strict=True)
+    assert_rows(scored.drop("label"), expected)
 
 
 def test_model(follow, observations):
