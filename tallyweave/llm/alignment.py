@@ -4,6 +4,8 @@ import numpy as np
 
 from tallyweave.llm.passages import NO_WORD
 
+_WINDOW_STRIDE = 4
+
 
 def match_masks(patterns: np.ndarray, regions: np.ndarray) -> np.ndarray:
     """For each position of a region (rows) and each pair (columns), the bits of the 32 pattern words that equal it."""
@@ -21,6 +23,14 @@ def common_subsequence(masks: np.ndarray) -> np.ndarray:
     return np.bitwise_count(~unmatched).astype(np.int64)
 
 
+def best_windows(masks: np.ndarray, widths: np.ndarray) -> np.ndarray:
+    """The masks, blank outside the window of each pair's width that has the longest common subsequence."""
+    steps = np.arange(len(masks))[:, None, None] - np.arange(0, len(masks), _WINDOW_STRIDE)[:, None]
+    windows = masks[:, None, :] * ((steps >= 0) & (steps < widths + _WINDOW_STRIDE - 1))
+    best = common_subsequence(windows.reshape(len(masks), -1)).reshape(windows.shape[1:]).argmax(0)
+    return np.ascontiguousarray(windows[:, best, np.arange(len(best))])
+
+
 def occurs_whole(masks: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Whether each pattern, of the given length, stands in its region word for word. An empty one never does."""
     prefixes, reached = np.zeros((2, masks.shape[1]), np.uint32)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyweave.llm.alignment import common_subsequence, found_anywhere, match_masks, occurs_whole
+from tallyweave.llm.alignment import best_windows, common_subsequence, found_anywhere, match_masks, occurs_whole
 from tallyweave.llm.passages import (
     DIMENSIONS,
     NO_WORD,
@@ -53,6 +53,7 @@ class LeakSearch:
     min_overlap: float = 0.6  # The share of words in the common subsequence.
     min_overlap_with_answer: float = 0.4
     min_weight: float = 0.45  # The share of the word weights that must be present, so that common words prove nothing.
+    max_stretch: float = 1.5  # How much longer than the passage its paraphrase may be.
     min_words: int = 8  # The shortest subsequence that counts. Shorter items must be found word for word.
     block_bytes: int = 1 << 20  # About this much of the benchmark is broadcast at a time.
 
@@ -187,6 +188,9 @@ class LatentIndex:
         rules, lengths = self.settings, self._lengths[passages]
         regions = blocks[rows[:, None] + np.arange(-1, 3)].reshape(len(rows), -1)
         masks = match_masks(self.passages.words[passages], regions)
+        # Words scattered over a whole region can line up by chance, so only a stretch of fitting length counts.
+        hopeful = common_subsequence(masks) >= rules.min_words
+        masks[:, hopeful] = best_windows(masks[:, hopeful], lengths[hopeful] * rules.max_stretch)
         common = common_subsequence(masks)
         overlaps = common / lengths
         present = (found_anywhere(masks) * self._weight_shares[passages]).sum(1)

@@ -69,11 +69,12 @@ def test_edited_items_are_retrieved_about_as_well_as_by_checking_every_pair(spar
     assert sum((number, item_id) in found for number, (item_id, _) in enumerate(items)) >= 0.95 * len(items)
 
 
-def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
+def test_a_loose_paraphrase_counts_only_in_order_close_together_and_with_its_answer(spark):
     words = [f"term{number}" for number in range(20)]
     loose = " ".join(word if number % 2 else f"new{number}" for number, word in enumerate(words))
     jumbled = " ".join(reversed(words))
     texts = [f"{loose}? It is Port Blue.", f"{loose}? It is Port Red.", f"{jumbled} Port Blue", prose(1, 900)]
+    texts.append(" far far away ".join(words))
     item = ("a", " ".join(words), "port blue")
     benchmark = small_table(spark, [item], "item_id string, text string, solution string")
     found = LeakSearch().find(numbered(spark, texts), benchmark, answer="solution")
