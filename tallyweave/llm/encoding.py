@@ -7,14 +7,17 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from tallyweave.llm.texts import flat_bytes
+from tallyweave.llm.texts import cut_bytes, flat_bytes, offsets_of
 from tallyweave.llm.vocabularies import WordCache
 
 ID_BYTES = 4
 _BREAKS = "\n !,."
-_WORDS_AT_ONCE = 512
+_PLAIN_WORD = r"^ \pL+$"
+_WORDS_AT_ONCE = 128
 
 
 class Encoder:
@@ -30,26 +33,50 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts laid end to end, and their offsets."""
+        if not self._by_word:
+            return self._encode_each(texts.to_pylist())
         content, offsets = flat_bytes(texts)
-        cuts = _word_ends(content) if self._by_word else np.zeros(0, np.intp)
-        ids, offsets = self._words.replace(content, offsets, cuts)
+        ids, offsets = self._words.replace(content, offsets, _word_ends(content))
         return ids.view(np.uint32), offsets // ID_BYTES
 
+    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids, offsets = array("I"), [0]
+        for text in texts:
+            ids.extend(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+            offsets.append(len(ids))
+        return np.array(ids, np.uint32), np.array(offsets)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of each word as bytes. A call costs more than a word, so plain words go in as one running text."""
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        content, offsets = flat_bytes(words.filter(is_plain))
+        runs = cut_bytes(content, np.r_[offsets[:-1:_WORDS_AT_ONCE], len(content)])
+        plain_ids, _ = self._encode_each(runs.cast(pa.large_string()).to_pylist())
+        plain_offsets = np.searchsorted(offsets_of(self._token_bytes[plain_ids]), offsets)
+        other_ids, other_offsets = self._encode_each(words.filter(~is_plain).to_pylist())
+        ids, offsets = np.r_[plain_ids, other_ids], np.r_[plain_offsets[:-1], len(plain_ids) + other_offsets]
+        places = np.where(is_plain, np.cumsum(is_plain), is_plain.sum() + np.cumsum(~is_plain)) - 1
+        return cut_bytes(ids.view(np.uint8), offsets * ID_BYTES).take(places)
+
     @cached_property
     def _words(self) -> WordCache:
+        return WordCache(self._encode_words)
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # A task has one core.
         tokenizer = Tokenizer.from_buffer(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        return tokenizer
 
-        def encode(words: list[str]) -> list[bytes]:
-            return [
-                array("I", encoding.ids).tobytes()
-                for first in range(0, len(words), _WORDS_AT_ONCE)
-                for encoding in tokenizer.encode_batch_fast(words[first : first + _WORDS_AT_ONCE], add_special_tokens=False)
-            ]
-
-        return WordCache(encode)
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """The bytes that each id stands for. A byte-level vocabulary spells each as one character."""
+        vocabulary = self._tokenizer.get_vocab()
+        lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        lengths[list(vocabulary.values())] = list(map(len, vocabulary))
+        return lengths
 
 
 def _word_ends(content: np.ndarray) -> np.ndarray:
@@ -69,5 +96,7 @@ def _splits_at_breaks(definition: dict) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not any(set(_BREAKS) & set(token["content"]) or token["rstrip"] for token in added)
+        and set(ByteLevel.alphabet()) <= dict(definition["model"]["vocab"]).keys()
+        and all(token["content"].isascii() and set(token["content"]).isdisjoint(_BREAKS) for token in added)
+        and not any(token["rstrip"] for token in added)
     )

@@ -96,7 +96,7 @@ class PrefixCounter:
 
     @cached_property
     def _words(self) -> WordCache:
-        return WordCache(lambda words: [self._steps(word) for word in words])
+        return WordCache(lambda words: pa.array(map(self._steps, words.to_pylist()), pa.large_binary()))
 
     @cached_property
     def _encode(self) -> Callable[[str], list[int]]:

@@ -9,8 +9,7 @@ import pyarrow as pa
 
 from tallyweave.llm.texts import cut_bytes, flat_bytes
 
-CACHE_BYTES = 96 << 20
-_ENTRY_BYTES = 150
+CACHE_BYTES = 32 << 20
 
 
 def read_vocabulary(name: str, folder: str | None = None) -> bytes:
@@ -19,28 +18,27 @@ def read_vocabulary(name: str, folder: str | None = None) -> bytes:
 
 
 class WordCache:
-    """Replaces every word of some texts by the bytes that `encode` gives for it. It starts afresh when it is full."""
+    """Replaces every word of some texts by the bytes that `encode` gives for it.
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]]) -> None:
+    Words and values are kept in two Arrow arrays in order of first appearance. When they outgrow `CACHE_BYTES`, the
+    later half, which holds the rarer words, is forgotten.
+    """
+
+    def __init__(self, encode: Callable[[pa.Array], pa.Array]) -> None:
         self._encode = encode
-        self._known: dict[bytes, bytes] = {}
-        self._size = 0
+        self._words = self._values = pa.array([], pa.large_binary())
 
     def replace(self, content: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Texts and result are flat bytes with offsets. Words start with each text and at the positions `cuts`."""
         is_bound = np.zeros(len(content) + 1, bool)
         is_bound[cuts] = is_bound[offsets] = True
-        bounds = np.flatnonzero(is_bound)
-        words = cut_bytes(content, bounds).dictionary_encode()
-        replaced, word_offsets = flat_bytes(self._look_up(words.dictionary.to_pylist()).take(words.indices))
+        bounds, known = np.flatnonzero(is_bound), len(self._words)
+        # The known words come first, so they keep their numbers and the unseen ones follow them.
+        numbered = pa.concat_arrays([self._words, cut_bytes(content, bounds)]).dictionary_encode()
+        words = numbered.dictionary
+        values = pa.concat_arrays([self._values, self._encode(words[known:].cast(pa.large_string()))])
+        replaced, word_offsets = flat_bytes(values.take(numbered.indices[known:]))
+        while words.nbytes + values.nbytes > CACHE_BYTES:
+            words, values = words[: len(words) // 2], values[: len(words) // 2]
+        self._words, self._values = words, values
         return replaced, word_offsets[np.searchsorted(bounds, offsets)]
-
-    def _look_up(self, words: list[bytes]) -> pa.Array:
-        if self._size > CACHE_BYTES:
-            self._known, self._size = {}, 0
-        known = self._known
-        unseen = [word for word in words if word not in known]
-        for word, value in zip(unseen, self._encode([word.decode() for word in unseen]), strict=True):
-            known[word] = value
-            self._size += len(word) + len(value) + _ENTRY_BYTES
-        return pa.array([known[word] for word in words], pa.large_binary())
