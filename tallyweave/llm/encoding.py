@@ -30,13 +30,14 @@ class Encoder:
     def __init__(self, definition: bytes) -> None:
         self._definition = definition
         self._by_word = _splits_at_breaks(json.loads(definition))
+        self._words = WordCache()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts laid end to end, and their offsets."""
         if not self._by_word:
             return self._encode_each(texts.to_pylist())
         content, offsets = flat_bytes(texts)
-        ids, offsets = self._words.replace(content, offsets, _word_ends(content))
+        ids, offsets = self._words.replace(content, offsets, _word_ends(content), self._encode_words)
         return ids.view(np.uint32), offsets // ID_BYTES
 
     def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -58,10 +59,6 @@ class Encoder:
         places = np.where(is_plain, np.cumsum(is_plain), is_plain.sum() + np.cumsum(~is_plain)) - 1
         return cut_bytes(ids.view(np.uint8), offsets * ID_BYTES).take(places)
 
-    @cached_property
-    def _words(self) -> WordCache:
-        return WordCache(self._encode_words)
-
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # A task has one core.

@@ -61,6 +61,7 @@ class PrefixCounter:
 
     def __init__(self, model: bytes) -> None:
         self._model = model
+        self._words = WordCache()
 
     def check_model(self) -> None:
         """Refuse a model for which counts by word would be wrong."""
@@ -75,7 +76,8 @@ class PrefixCounter:
         spaced = pc.binary_replace_slice(pc.replace_substring(texts, _SPACE_MARK, " "), 0, 0, " ")
         content, offsets = flat_bytes(spaced)
         byte_pairs = np.ndarray(len(content) - 1, ">u2", content, strides=1)
-        steps, offsets = self._words.replace(content, offsets, np.flatnonzero(self._parts.take(byte_pairs)) + 1)
+        cuts = np.flatnonzero(self._parts.take(byte_pairs)) + 1
+        steps, offsets = self._words.replace(content, offsets, cuts, self._all_steps)
         counts = np.cumsum(steps.view(np.int8), dtype=np.int32)
         counts -= np.repeat(np.r_[np.int32(0), counts[offsets[1:-1] - 1]], np.diff(offsets))
         counts[offsets[:-1]] = 0  # The added space stands for the empty prefix.
@@ -94,9 +96,8 @@ class PrefixCounter:
             counts.append(counts[-len(token)] + (1 if token in tokens else len(token.encode())))
         return array("b", map(operator.sub, counts[1:], counts)).tobytes()
 
-    @cached_property
-    def _words(self) -> WordCache:
-        return WordCache(lambda words: pa.array(map(self._steps, words.to_pylist()), pa.large_binary()))
+    def _all_steps(self, words: pa.Array) -> pa.Array:
+        return pa.array(map(self._steps, words.to_pylist()), pa.large_binary())
 
     @cached_property
     def _encode(self) -> Callable[[str], list[int]]:
@@ -132,8 +133,10 @@ class PrefixCounter:
 
     @cached_property
     def _follows(self) -> Callable[[str, str], bool]:
+        encode, tokens = self._encode, self._tokens
+
         @lru_cache(_CACHED_PAIRS)
         def follows(previous: str, token: str) -> bool:
-            return self._encode(previous + token) == [*self._encode(previous), self._tokens[token]]
+            return encode(previous + token) == [*encode(previous), tokens[token]]
 
         return follows

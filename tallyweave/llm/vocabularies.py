@@ -18,17 +18,18 @@ def read_vocabulary(name: str, folder: str | None = None) -> bytes:
 
 
 class WordCache:
-    """Replaces every word of some texts by the bytes that `encode` gives for it.
+    """Replaces every word of some texts by the bytes that one and the same function gives for it.
 
     Words and values are kept in two Arrow arrays in order of first appearance. When they outgrow `CACHE_BYTES`, the
     later half, which holds the rarer words, is forgotten.
     """
 
-    def __init__(self, encode: Callable[[pa.Array], pa.Array]) -> None:
-        self._encode = encode
+    def __init__(self) -> None:
         self._words = self._values = pa.array([], pa.large_binary())
 
-    def replace(self, content: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def replace(
+        self, content: np.ndarray, offsets: np.ndarray, cuts: np.ndarray, encode: Callable[[pa.Array], pa.Array]
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Texts and result are flat bytes with offsets. Words start with each text and at the positions `cuts`."""
         is_bound = np.zeros(len(content) + 1, bool)
         is_bound[cuts] = is_bound[offsets] = True
@@ -36,7 +37,7 @@ class WordCache:
         # The known words come first, so they keep their numbers and the unseen ones follow them.
         numbered = pa.concat_arrays([self._words, cut_bytes(content, bounds)]).dictionary_encode()
         words = numbered.dictionary
-        values = pa.concat_arrays([self._values, self._encode(words[known:].cast(pa.large_string()))])
+        values = pa.concat_arrays([self._values, encode(words[known:].cast(pa.large_string()))])
         replaced, word_offsets = flat_bytes(values.take(numbered.indices[known:]))
         while words.nbytes + values.nbytes > CACHE_BYTES:
             words, values = words[: len(words) // 2], values[: len(words) // 2]
