@@ -4,8 +4,10 @@ Fingerprints within d bits of each other are cut into d // 2 + 1 segments, of wh
 Each segment is indexed once per bit with that bit as a wildcard, so two such fingerprints share a signature. For four
 bits this gives keys of 20 or 21 bits, where exactly matching segments would have 12 or 13.
 
-Copies are reduced to one fingerprint first. A crowded signature is cut into blocks that meet in separate tasks, and
-a task reports only enough links to connect what it found, never all pairs.
+Copies are reduced to one fingerprint first. In a corpus of billions every signature is crowded by chance, so a
+crowded one is narrowed by an exact match on a stripe of the other bits. What is still crowded then, a large group of
+near copies, is cut into blocks that meet in separate tasks. A task reports only enough links to connect what it found,
+never all pairs.
 """
 
 from collections.abc import Iterator, Sequence
@@ -18,15 +20,18 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tallyweave.llm.components import component_roots, spanning_links
-from tallyweave.llm.scratch import store
+from tallyweave.llm.scratch import passing_tables, store
 from tallyweave.llm.texts import map_texts
 from tallyweave.plans.joins import Lookup
+from tallyweave.plans.workspace import checkpoint
 
 SEED = 42
 BLOCK_SIZE = 512
+_GAUGE = 16
 _BITS = 64
 _SHINGLES_AT_ONCE = 1 << 15
 _PAIRS_AT_ONCE = 1 << 20
+_HELD_LINKS = 1 << 14
 
 
 def group_near_duplicates(
@@ -43,7 +48,7 @@ def group_near_duplicates(
     fingerprint and `component_id` the smallest key that a chain of links reaches.
 
     A null or wordless text has fingerprint 0 and is linked like any other. Texts are read whole. Rows with the same
-    key are grouped each by its own text. Null keys are skipped for `component_id`, which is null if a group has no other.
+    key are each grouped by their own text. `component_id` skips null keys, and is null if a group has no other.
     """
     if not 0 <= max_distance < _BITS:
         raise ValueError(f"max_distance must lie between 0 and {_BITS - 1}")
@@ -52,18 +57,19 @@ def group_near_duplicates(
         return [[fingerprint(content, shingle_words) for content in texts.cast(pa.large_binary()).to_pylist()]]
 
     prints = store(map_texts(docs, text, [key, *carry], "fingerprint long", hash_texts), "fingerprints")
-    distinct = store(prints.groupBy("fingerprint").agg(F.min(key).alias("least_key")), "distinct_fingerprints")
-    roots = component_roots(link_fingerprints(distinct, max_distance))
-    members = roots.selectExpr("explode(array(node, root)) AS fingerprint", "root AS _root").distinct()
-    members = store(members.join(distinct, "fingerprint"), "linked_fingerprints")
-    names = Lookup(members.groupBy("_root").agg(F.min("least_key").alias("_name")), ["_root"])
-    linked = names.join(members).select("fingerprint", "_root", "_name")
-    copied = prints.groupBy("fingerprint").agg(F.min(key).alias("_first"), F.count("*").alias("_rows")).where("_rows > 1")
-    groups = Lookup(linked.join(copied, "fingerprint", "full"), ["fingerprint"])
+    with passing_tables(docs.sparkSession) as store_briefly:
+        copies = prints.groupBy("fingerprint").agg(F.min(key).alias("_first"), F.count("*").alias("_rows"))
+        distinct = store_briefly(copies, "distinct")
+        roots = component_roots(link_fingerprints(distinct, max_distance))
+        members = roots.selectExpr("explode(array(node, root)) AS fingerprint", "root AS _root").distinct()
+        shared = distinct.join(members, "fingerprint", "left").where("_root IS NOT NULL OR _rows > 1")
+        shared = store_briefly(shared.withColumn("_root", F.coalesce("_root", "fingerprint")), "shared")
+        names = Lookup(shared.groupBy("_root").agg(F.min("_first").alias("_name")), ["_root"])
+        groups = Lookup(names.join(shared).drop("_first"), ["fingerprint"], weight="_rows")
     return groups.join(prints, "left").select(
         *[name for name in prints.columns if name not in ("component", "component_id")],
         F.coalesce("_root", "fingerprint").alias("component"),
-        F.coalesce("_name", "_first", key).alias("component_id"),
+        F.coalesce("_name", key).alias("component_id"),
     )
 
 
@@ -86,21 +92,56 @@ def fingerprint(content: bytes, shingle_words: int) -> int:
 
 def link_fingerprints(distinct: DataFrame, max_distance: int) -> DataFrame:
     """Links from a `node` to a smaller `parent` that connect all values of `fingerprint` within the distance."""
-    index = distinct.select("fingerprint", F.explode(_signatures(F.col("fingerprint"), max_distance)).alias("signature"))
-    sizes = index.groupBy("signature").agg(F.ceil(F.count("*") / BLOCK_SIZE).alias("blocks"))
-    crowded = Lookup(sizes.where("blocks > 1"), ["signature"], weight="blocks")
-    blocks = store(
-        crowded.join(index, "left")
-        .withColumn("block", F.expr("pmod(xxhash64(fingerprint), coalesce(blocks, 1))"))
-        .repartition("signature", "block")  # Most signatures are unique, so grouping before the shuffle gains nothing.
-        .groupBy("signature", "block", "blocks")
+    tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    signatures = F.explode(_signatures(F.col("fingerprint"), max_distance))
+    index = distinct.select("fingerprint").repartition(tasks, "fingerprint").withColumn("signature", signatures)
+    tiles = _tiles(index, _stripes(F.col("fingerprint"), max_distance))
+    return tiles.mapInArrow(lambda batches: _verify(batches, max_distance), "node long, parent long")
+
+
+def _tiles(index: DataFrame, stripes: Column) -> DataFrame:
+    """The index joined with itself on `signature`, as pairs of bounded lists of fingerprints: `ones` and `others`."""
+    crowded = Lookup(_crowds(index, stripes), ["signature"], weight="blocks")
+    tiles = (
+        crowded.join(index, "anti")
+        .repartition("signature")  # Most signatures are unique, so grouping before the shuffle gains nothing.
+        .groupBy("signature")
         .agg(F.collect_list("fingerprint").alias("ones"))
-        .where("blocks > 1 OR size(ones) > 1"),
-        "signature_blocks",
+        .where("size(ones) > 1")
+        .selectExpr("ones", "ones AS others")
     )
-    visitors = blocks.selectExpr("signature", "explode(sequence(0, block)) AS block", "ones AS others")
-    tiles = blocks.join(visitors, ["signature", "block"]).select("ones", "others")
-    return tiles.mapInArrow(lambda batches: _verify(batches, max_distance), "node long, parent long")
+    any_diverse, any_dense = crowded.table.selectExpr("any(diverse)", "any(NOT diverse)").first()
+    if any_diverse:
+        striped = crowded.join(index).where("diverse").select("*", F.posexplode(stripes).alias("stripe", "bits"))
+        finer = striped.select("fingerprint", F.xxhash64("signature", "stripe", "bits").alias("signature"))
+        tiles = tiles.union(_tiles(finer, stripes=F.lit([0])))
+    if any_dense:
+        block = F.expr("pmod(xxhash64(fingerprint), blocks) AS block")
+        dense = crowded.join(index).where("NOT diverse")
+        blocks = checkpoint(dense.groupBy("signature", block).agg(F.collect_list("fingerprint").alias("ones")))
+        visitors = blocks.selectExpr("signature", "explode(sequence(0, block)) AS block", "ones AS others")
+        tiles = tiles.union(blocks.join(visitors, ["signature", "block"]).select("ones", "others"))
+    return tiles
+
+
+def _crowds(index: DataFrame, stripes: Column) -> DataFrame:
+    """The signatures that need several `blocks`, and whether they are `diverse` enough for stripes to save work.
+
+    A sample of the fingerprints is enough for this, as it decides where pairs meet but not whether.
+    """
+    gauge = index.where(F.pmod(F.xxhash64(F.lit("gauge"), "fingerprint"), F.lit(_GAUGE)) == 0)
+    alike = gauge.groupBy("signature", stripes[0].alias("bits"), F.size(stripes).alias("stripes")).count()
+    sizes = alike.groupBy("signature").agg(
+        F.ceil(F.sum("count") * _GAUGE / BLOCK_SIZE).alias("blocks"),
+        F.expr("2 * sum(stripes * pow(count, 2)) < pow(sum(count), 2) AS diverse"),
+    )
+    return sizes.where("blocks > 1")
+
+
+def _stripes(fingerprints: Column, max_distance: int) -> Column:
+    """The bits dealt into one stripe more than can differ, so that linked fingerprints agree in a whole stripe."""
+    mask = sum(1 << bit for bit in range(0, _BITS - 1, max_distance + 1))
+    return F.array(*(F.shiftrightunsigned(fingerprints, first).bitwiseAND(mask) for first in range(max_distance + 1)))
 
 
 def _signatures(fingerprints: Column, max_distance: int) -> Column:
@@ -116,18 +157,22 @@ def _signatures(fingerprints: Column, max_distance: int) -> Column:
 
 def _verify(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
     """Compare the two blocks of each tile. Tiles of similar size are padded alike and compared together."""
+    nodes = parents = np.zeros(0, np.int64)
     for tiles in batches:
         ones, others = tiles["ones"], tiles["others"]
         widths = 1 << np.ceil(np.log2(np.maximum(ones.value_lengths(), others.value_lengths()))).astype(int)
-        nodes = parents = np.zeros(0, np.int64)
         for width in np.unique(widths):
             alike = np.flatnonzero(widths == width)
             for some in np.array_split(alike, min(len(alike), -(-len(alike) * width**2 // _PAIRS_AT_ONCE))):
                 left, right = _padded(ones, some, width), _padded(others, some, width)
                 distances = np.bitwise_count((left[:, :, None] ^ right[:, None, :]).view(np.uint64))
-                tile, row, column = np.nonzero(distances <= max_distance)
-                nodes, parents = spanning_links(np.r_[nodes, left[tile, row]], np.r_[parents, right[tile, column]])
-        yield pa.record_batch({"node": nodes, "parent": parents})
+                tile, row, column = np.nonzero((distances > 0) & (distances <= max_distance))
+                if len(tile):
+                    nodes, parents = spanning_links(np.r_[nodes, left[tile, row]], np.r_[parents, right[tile, column]])
+                if len(nodes) > _HELD_LINKS:
+                    yield pa.record_batch({"node": nodes, "parent": parents})
+                    nodes = parents = nodes[:0]
+    yield pa.record_batch({"node": nodes, "parent": parents})
 
 
 def _padded(lists: pa.ListArray, rows: np.ndarray, width: int) -> np.ndarray:

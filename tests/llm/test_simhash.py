@@ -44,8 +44,10 @@ def test_fingerprints_follow_their_definition(text):
 def test_links_connect_what_all_pairs_would_also_in_crowded_signatures(spark, monkeypatch, any_size, distance):
     monkeypatch.setattr(simhash, "BLOCK_SIZE", 16)
     draw = random.Random(distance)
-    centres = [draw.getrandbits(64) for _ in range(150)]
-    flips = [draw.sample(range(64), draw.choice([distance, distance + 1])) for _ in centres]
+    # The second kind shares its first segment as if by chance, and its partners differ in all other segments.
+    centres = [draw.getrandbits(64) for _ in range(150)] + [draw.getrandbits(32) << 32 for _ in range(300)]
+    flips = [draw.sample(range(64), draw.choice([distance, distance + 1])) for _ in range(150)]
+    flips += [(draw.sample(range(32, 42), 2) + draw.sample(range(42, 64), 2))[:distance] for _ in range(300)]
     values = {*centres, *(centre ^ sum(1 << bit for bit in bits) for centre, bits in zip(centres, flips, strict=True))}
     values = sorted(values | {centres[0] ^ draw.getrandbits(14) for _ in range(250)}, key=signed)
     table = small_table(spark, [(signed(value),) for value in values], "fingerprint long")
