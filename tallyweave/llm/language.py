@@ -81,7 +81,8 @@ class LanguageFilter:
         """The `carry` columns, `lang_pred`, and as `score` the share of the text's n-grams that this language has.
 
         Every row gets a result of its own from its whole text, whatever its id. A tie goes to the more common language.
-        A text that is null or has no letter gets `und` and 0, as do all texts if nothing was learned.
+        A text that is null or has no letter gets `und` and 0, as do all texts if nothing was learned. An empty table
+        gives no rows, and a result replaces a carried column of its name.
         """
         shared = share(docs.sparkSession, self)
         results = "lang_pred string, score double"

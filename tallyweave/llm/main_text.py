@@ -30,7 +30,8 @@ def extract_main_text(
 
     `surge` is the number of characters in `window` lines that marks running text. On a page that never reaches it,
     the highest sum does. Every row gets a result of its own from its whole page, whatever its id. A page that is null
-    or has only furniture gives an empty text, and of two equally long stretches the first is the article.
+    or has only furniture gives an empty text, and of two equally long stretches the first is the article. An empty
+    table gives no rows, and columns that are not carried, or are named `text`, are ignored.
     """
     if window < 1:
         raise ValueError("the window must hold at least one line")
@@ -72,11 +73,11 @@ def _lay_out(lines: list[Line], window: int) -> Iterator[Line | None]:
 
 
 def _flows(before: Element, after: Element, sizes: Counter) -> bool:
-    """Text flows within an article or a container, and on through a series of like sections or one-line boxes."""
+    """Text flows within an article or container, from a headline into its box, and through a series of like boxes."""
     if before.article or after.article:
         return before.article is after.article
     one, other = before.container, after.container
-    if one is other:
+    if one is other or (before.tag == "h1" and other.opened_at < one.opened_at + one.characters and one.tag != "body"):
         return True
     return one.look == other.look and (one.is_named or one.tag == "section" or sizes[one] == sizes[other] == 1)
 
@@ -84,8 +85,8 @@ def _flows(before: Element, after: Element, sizes: Counter) -> bool:
 def _lengths(column: list[Line | None]) -> list[int]:
     lengths, under_headline = [], False
     for line in column:
-        under_headline = line is not None and (under_headline or line.block.tag == "h1")
         lengths.append(len(line.text) * _EMPHASIS ** (under_headline + bool(line.block.article)) if line else 0)
+        under_headline = line is not None and (under_headline or line.block.tag == "h1")
     return lengths
 
 

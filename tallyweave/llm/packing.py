@@ -45,7 +45,8 @@ def pack_documents(
     ends, so only the last sequence can be emptier. With 0, a document that fits a window is never cut.
 
     Every row is a document, also if its id is null or repeated. A null or empty text is `end_id` alone, a long one
-    takes many sequences, and an empty table gives no pieces. Other columns are ignored.
+    takes many sequences, and an empty table gives no pieces. Pieces of equal length take their places in the order
+    in which they are read. Other columns are ignored.
     """
     spark = docs.sparkSession
     encoder = share(spark, Encoder(tokenizer))

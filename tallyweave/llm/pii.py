@@ -77,7 +77,8 @@ class PersonalDataModel:
 
         Every span of a checked format is listed, even if it overlaps another. A selected proposal is listed unless an
         earlier or a checked span holds all of it. Every row is searched on its own and in full, whatever its id; a
-        null or empty text has no spans.
+        null or empty text has no spans. Of spans that start together the longer comes first, and then the kind that
+        `KINDS` lists first. An empty table stays empty.
         """
         whole = F.coalesce(text, F.lit(""))
         limits = F.lit([self.thresholds.get(kind, float("inf")) for kind in POSSIBLE])

@@ -76,7 +76,7 @@ class QualityGate:
         cutoffs certified for all strata together (`pooled`). Failing that, only the base rules apply (`none`).
 
         Every row is judged on its own whole text, whatever its id. Null and empty texts fail the base rules, and a
-        score equal to its cutoff passes.
+        score equal to its cutoff passes. An empty table stays empty.
         """
         joined = self.steps.join(docs.drop("_tested").withColumn("_stratum", F.col(self.stratum)), "left")
         tested, counts = F.isnotnull("_tested"), F.col("counts")

@@ -49,6 +49,7 @@ def group_near_duplicates(
 
     A null or wordless text has fingerprint 0 and is linked like any other. Texts are read whole. Rows with the same
     key are each grouped by their own text. `component_id` skips null keys, and is null if a group has no other.
+    A tied vote leaves a bit 0, an empty table gives no rows, and results replace carried columns of their names.
     """
     if not 0 <= max_distance < _BITS:
         raise ValueError(f"max_distance must lie between 0 and {_BITS - 1}")

@@ -38,7 +38,8 @@ def remove_repeats(
     the same text or another; every occurrence goes, and strings never cross texts. A cut can fall inside a character.
 
     Every row is a text of its own, whatever its id, so repeated rows repeat each other. A null text is empty. A text
-    is never split and takes about 25 bytes of memory per byte. Results replace carried columns of the same name.
+    is never split and takes about 25 bytes of memory per byte. Results replace carried columns of the same name,
+    and an empty table gives no rows.
     """
     if min_bytes < 4:
         raise ValueError("min_bytes must be at least 4")

@@ -34,7 +34,8 @@ def count_prefixes(docs: DataFrame, model: bytes, text: str = "text", carry: Seq
 
     `model` is a SentencePiece BPE model with byte fallback that leaves text unnormalised. No begin or end token is
     counted, and strings such as `</s>` are ordinary text. Every row gets a result of its own, whatever its id; a null
-    or empty text gives `[0]`. A text is never cut, and takes about 30 bytes of memory per character.
+    or empty text gives `[0]`. A text is never cut, and takes about 30 bytes of memory per character. An empty
+    table gives no rows, and the result replaces a carried column of its name.
     """
     PrefixCounter(model).check_model()
     shared = share(docs.sparkSession, PrefixCounter(model))

@@ -34,6 +34,7 @@ LAYOUTS = {
     "teaser": "<div>" + STORY.replace("<p>Yes", f"<div>{NOISE} <a href=/buy>Buy</a></div><p>Yes") + "</div>",
     "sections": "<section>" + STORY.replace("<p>Yes", "</section><section><p>Yes") + f"</section><div>{NOISE}</div>",
     "topics": f'<article class="tag-social has-comments">{STORY}</article><div id=comments>{NOISE * 9}</div>',
+    "boxed body": f"<div>{NOISE}</div><main>{STORY.replace('</h1>', '</h1><div>')}</div></main>",
     "unclosed": "<ARTICLE>" + STORY.replace("</p>", "").replace("<p>", "<P title='a > b'><b>"),
 }
 
@@ -53,6 +54,7 @@ def test_paragraphs_in_boxes_of_their_own_stay_together():
     [
         ("<p> a\n\t b&nbsp;<i>c</i>d &amp;lt; &#233;&#x1F600; &lt;p&gt; 1 < 2 </p>", "a b cd &lt; é😀 <p> 1 < 2"),
         ("<p>one<br>two</p>", "one\ntwo"),
+        ("<div><h1>A headline</h1></div><div><p>A very short</p><p>story</p></div>", "A very short\nstory"),
         ("plain text", "plain text"),
         (f"<nav>{LINKS}</nav><footer>{NOISE}</footer>", ""),
         ("<div class=a>tie one</div><div class=b>tie two</div>", "tie one"),
