@@ -33,7 +33,7 @@ class PersonalDataModel:
 
     @classmethod
     def fit(
-        cls, examples: DataFrame, precision: float = 0.98, max_examples: int = 20_000, trees: int = 10, depth: int = 6
+        cls, examples: DataFrame, precision: float = 0.98, max_examples: int = 20_000, trees: int = 10, depth: int = 9
     ) -> "PersonalDataModel":
         """Learn from at most `max_examples` texts (`text`) with all their personal `spans` (`start`, `end`).
 

@@ -25,7 +25,7 @@ POSSIBLE = {
     "device": r"(?<![\w:])[0-9A-Fa-f]{1,4}+(?::[0-9A-Fa-f]{0,4}+){2,7}+(?![\w:])",
     "number": r"[(0-9](?<![0-9A-Za-z].)(?:[ ()./,-]{0,2}+[0-9]){6,}+(?![A-Za-z])",
     "key": r"(?<![\w/+-])(?=[\w/+-]{16})(?=[A-Za-z_/+-]*+[0-9]|[A-Z]{20})[\w/+-]++",
-    "secret": r"(?<=[=:]|[=:][ \"']|[=:] [\"'])[^\s\"'=/][^\s\"']{5,}+",
+    "secret": r"(?<==|[=:][ \"']|[=:] [\"'])[^\s\"'=/][^\s\"']{5,}+",
 }
 
 # A text without any of these cannot match, which is much quicker to see than to run the pattern.
@@ -35,13 +35,16 @@ _NEEDED = {"email": ["@"], "contact": ["[", "(", "{"], "device": [":"], "secret"
 _SHAPES = {
     "hexadecimal": r"^[0-9a-fA-F]+$",
     "plain_word": r"^\p{L}+\p{Punct}*$",
-    "date": r"^(?:(?:19|20)\d\d[-./]\d\d[-./]\d\d|\d\d[-./]\d\d[-./](?:19|20)\d\d)",
+    "date": r"(?<!\d)(?:(?:19|20)\d\d[-./]\d\d[-./]\d\d|\d\d[-./]\d\d[-./](?:19|20)\d\d)",
     "years": r"^\(?(?:1[5-9]|20)\d\d(?:\D{1,2}(?:1[5-9]|20)\d\d)++$",
     "amount": r"^(?:\d{1,3}(?:[, .]\d{3})++(?:[.,]\d\d)?|\d++\.\d++)$",
     "dialled": r"^(?:\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}|0\d{1,4}(?:[ ./-]\d{2,8}){1,4})$",
     "social_security": r"^\d{3}-\d\d-\d{4}$",
     "bank_account": r"^[A-Z]{2}\d\d[A-Z0-9]{11,30}$",
     "vendor_prefix": r"^(?:AKIA|ASIA|AIza|gh[pousr]_|sk[-_]|xox[abp]-)",
+    "clock": r"^\d\d?:\d\d:\d\d$",
+    "network": r"^(?=.*\d)\p{XDigit}++(?:(?::\p{XDigit}++){5}|(?::\p{XDigit}++){0,5}+::)",
+    "link": r"://",
     "uuid": r"^\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}$",
 }
 _CUES = {
@@ -73,7 +76,7 @@ def possible_spans(text: Column) -> Column:
 
 def describe(span: Column) -> Column:
     """The features of a possible span, as an array of doubles."""
-    value, context = span["value"], F.concat(span["before"], span["after"])
+    value = span["value"]
     length = F.length(value)
     features = [
         *(span["kind"] == kind for kind in POSSIBLE),
@@ -85,7 +88,6 @@ def describe(span: Column) -> Column:
         *(value.rlike(shape) for shape in _SHAPES.values()),
         *(span["before"].rlike(rf"(?i)(?<![a-z])(?:{words})(?:\W+\w{{1,6}})?\W*$") for words in _CUES.values()),
         span["before"].rlike(r"=\W*$"),
-        F.length(_digits(context)),
     ]
     return F.array(*(feature.cast("double") for feature in features))
 

@@ -11,10 +11,13 @@ _ALPHABETS = {
     "^": "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
     "&": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
     "*": "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789",
+    "%": "abcdefghijklmnopqrstuvwxyzABCD0123456789../-->=()[]",
 }
 
 _SECRET_LEADS = ["password=", "password: ", "pwd=", 'token = "', "api_key=", "secret: '", 'passphrase="', "auth: "]
-_PLAIN_LEADS = ["note: ", "name=", 'type = "', "said: '", "size="]
+_PLAIN_LEADS = ["note: ", "name=", 'type = "', "said: '", "size=", 'href="', "result = "]
+_PASSWORDS = ["^?????##!", "??????####", "********", "??#??_##"]
+_PATHS = ["???/??????/^?????/????/##", "???/??/#/???????/????", "????-?????-????#-??????", "???/????/" + "~" * 20]
 
 # Whether the value is personal, the words that may lead up to it, and its formats.
 _RECIPES = [
@@ -29,9 +32,10 @@ _RECIPES = [
     (True, ["", "", "key "], ["AKIA" + "&" * 16, "AKIA" + "^" * 16, "ghp_" + "*" * 36, "sk-" + "*" * 32]),
     (True, ["Bearer ", "token ", "key "], ["*" * 24, "*" * 40, "~" * 32, "~" * 40]),
     (True, _SECRET_LEADS, ["~" * 12, "~" * 20, "~" * 32, "~" * 40, "*" * 16, "*" * 32]),
-    (True, _SECRET_LEADS, ["^?????##!", "??????####", "********", "??#??_##"]),
+    (True, _SECRET_LEADS, _PASSWORDS),
     (False, ["", "at ", "time "], ["1#:3#:0#", "#:2#:4#"]),
     (False, ["", "on ", "date: "], ["20##-0#-1#", "1#/0#/20##", "2#.0#.19##", "19##-20##", "(19##, 20##"]),
+    (False, ["", "[", "from "], ["#.#.#) (20##-0#-1#", "##, ##, ##, ##", "#####-####", "###.###-####"]),
     (False, ["", "total ", "$"], ["#,###,###", "##,###.##", "### ### ###", "#.########", "##.###.###"]),
     (False, ["", "order ", "invoice no. ", "isbn "], ["#######", "#########", "##########", "978-#-###-#####-#"]),
     (False, ["", "page ", "version "], ["## ## ### # ##", "###-####", "#.##.####", "#### ### ##### ## ####", "#" * 16]),
@@ -40,6 +44,12 @@ _RECIPES = [
     (False, ["", "id=", "build "], ["?????-??????-20##-v#", "????/???#/????_?????"]),
     (False, [""], ["^" * 20, "^" * 23, "^" * 28, "????????????????##"]),
     (False, _PLAIN_LEADS, ["???????", "^????????,", "????_????", "####px", "??#???"]),
+    (False, _PLAIN_LEADS, [*_PASSWORDS, "~" * 12, "*" * 12, "#.##.#", "^^^-#.#", "_" * 12]),
+    (False, _PLAIN_LEADS, ["^????-^????", "????/????????", "^????????[???,", "?.?????()", "????,??????,?????"]),
+    (False, _PLAIN_LEADS, ["https://www.example.org/", *(f"https://example.{path}" for path in _PATHS)]),
+    (False, _PLAIN_LEADS, ["%" * length for length in (7, 10, 14, 20, 30, 50, 90)]),
+    (False, _PLAIN_LEADS, ["?????>=#.#.##", "??????==20##.#", "v#.##.#-???"]),
+    (False, ["", "example."], [*_PATHS, "^^^^_^^^^^_##_^^^^^", "????_?????##_????_???", "???^????##^?????^???"]),
     (False, ["password: ", "key: "], ["^???????", "????????."]),
 ]
 
@@ -47,7 +57,7 @@ _CONTEXTS = 500
 _CONTEXT_CHARACTERS = 40
 
 
-def planted_examples(docs: DataFrame, count: int = 6000, text: str = "text") -> DataFrame:
+def planted_examples(docs: DataFrame, count: int = 8000, text: str = "text") -> DataFrame:
     """`count` short texts with their personal `spans`. The same documents always give the same examples.
 
     The surroundings come from at most 500 documents, with all but their letters taken out so that they hold no

@@ -35,9 +35,9 @@ def running(values: Column, combine: Callable[[Column, Column], Column] = operat
 
 
 def find_spans(text: Column, pattern: str, context: int = 0) -> Column:
-    """The leftmost non-overlapping matches as spans with their `value`, and `context` characters `before` and `after`.
+    """The leftmost non-overlapping matches as spans with their `value`, and `context` characters `before`.
 
-    The context stops at the neighbouring match. The pattern must not match an empty string.
+    The context stops at the previous match. The pattern must not match an empty string.
     """
 
     def locate(values: Column, gaps: Column) -> Column:
@@ -47,7 +47,6 @@ def find_spans(text: Column, pattern: str, context: int = 0) -> Column:
                 end.alias("end"),
                 values[place].alias("value"),
                 F.right(gaps[place], F.lit(context)).alias("before"),
-                F.left(gaps[place + 1], F.lit(context)).alias("after"),
             )
 
         advances = F.transform(values, lambda value, place: F.length(gaps[place]) + F.length(value))
