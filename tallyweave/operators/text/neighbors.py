@@ -33,8 +33,7 @@ def estimate_labels(train: DataFrame, test: DataFrame, key: str, label: str) ->
         train.select(F.explode(F.array_distinct("words")).alias("word"), label)
         .groupBy("word")
         .agg(F.count("*").alias("df"), lean.alias("lean"))
-        .where(F.col("df") < total)
-        .withColumn("idf", smooth_idf(F.lit(total), "df"))
+        .withColumn("idf", F.when(F.col("df") < total, smooth_idf(F.lit(total), "df")))
     )
     vocabulary = Lookup(words, ["word"], weight="df")
     pools = (
@@ -65,5 +64,5 @@ def _pool_entries(texts: DataFrame, vocabulary: Lookup, key: str, *keep: str) ->
     own, weight = Window.partitionBy(key), F.col("tf") * F.col("idf")
     anchor = F.max(F.struct(F.col("df") > 1, weight * F.col("lean"), "word")).over(own)["word"]
     value = weight / F.sqrt(F.sum(weight * weight).over(own))
-    entries = vocabulary.join(term_counts(texts, key, *keep))
+    entries = vocabulary.join(term_counts(texts, key, *keep)).where("idf IS NOT NULL")
     return entries.select(key, *keep, "word", anchor.alias("anchor"), value.alias("value"))

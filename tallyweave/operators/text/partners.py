@@ -53,12 +53,13 @@ def find_partners(documents: DataFrame, key: str, min_similarity: float = 0.8) -
 
 def _term_vectors(texts: DataFrame, total: int, min_similarity: float) -> DataFrame:
     """Each vector that could have a partner: word hashes, `terms`, their `weights`, and the `buckets` to file it in."""
-    frequencies = Lookup(document_frequencies(texts).where(F.col("df") < total), ["word"], weight="df")
+    frequencies = Lookup(document_frequencies(texts), ["word"], weight="df")
     own, squares = Window.partitionBy("member"), F.sum(F.col("weight") * F.col("weight"))
     reach = F.sqrt(squares.over(own.orderBy(F.desc("df"), "term")) / squares.over(own)) + _MARGIN
     buckets = F.expr(f"collect_list(struct(term AS bucket, reach)) FILTER (WHERE df > 1 AND reach > {min_similarity})")
     return (
         frequencies.join(term_counts(texts, "member"))
+        .where(F.col("df") < total)
         .withColumns({"term": F.xxhash64("word"), "weight": F.col("tf") * smooth_idf(F.lit(total), "df")})
         .withColumn("reach", reach)
         .groupBy("member")
@@ -89,9 +90,9 @@ def _around_unsettled(followers: DataFrame, settled: DataFrame, min_similarity:
         F.expr("max(reach) FILTER (WHERE settled IS NULL) AS open_reach"),
         F.count("*").alias("members"),
     )
-    hopeful = Lookup(buckets.where("members > 1 AND open_reach IS NOT NULL"), ["bucket"], weight="members")
+    shared = Lookup(buckets.where("members > 1"), ["bucket"], weight="members")
     sides = "stack(2, true, open_reach, false, if(settled, NULL, any_reach)) AS (is_left, other_reach)"
-    seats = hopeful.join(marked).selectExpr("bucket", "member", "reach", sides)
+    seats = shared.join(marked).where("open_reach IS NOT NULL").selectExpr("bucket", "member", "reach", sides)
     return seats.where(F.col("reach") * F.col("other_reach") > min_similarity).select("bucket", "member", "is_left")
 
 

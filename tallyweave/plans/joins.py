@@ -22,7 +22,8 @@ MOST_PUSHED_KEYS = 10_000
 class Lookup:
     """A table with one row per key, computed once and then joined onto larger, possibly skewed tables.
 
-    `weight` names a column that says how common each key is on the other side, which saves counting that.
+    `weight` names a column that says how common each key is on the other side, which saves counting that. Give it
+    only if the table has every key that is common there.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], weight: str | None = None) -> None:
@@ -35,26 +36,30 @@ class Lookup:
         """Join `rows` on the left to this table; `how` is `inner`, `left`, `semi` or `anti`.
 
         A table too large to broadcast is split. A key is hot if it holds more than 1/`HOT_KEYS` of the rows, so there
-        are fewer than `HOT_KEYS` of them. The entries of the hottest are broadcast, up to `HOT_BYTES`, and only the
-        rows of other keys are shuffled.
+        are fewer than `HOT_KEYS` of them. The hottest are broadcast with their entries, if they have any, up to
+        `HOT_BYTES`, and only the rows of other keys are shuffled.
         """
         keys = self._keys
         if self._small:
             return join_null_safe(rows, F.broadcast(self.table), keys, how)
         entries = checkpoint(self._hot_entries(rows))
-        hot_keys, hot_entries = F.broadcast(entries.select(*keys)), F.broadcast(entries)
+        hot_keys = F.broadcast(entries.select(*keys))
+        hot_entries = F.broadcast(entries.where("_listed").drop("_listed"))
         hot = join_null_safe(join_null_safe(rows, hot_keys, keys, "semi"), hot_entries, keys, how)
         cold = join_null_safe(join_null_safe(rows, hot_keys, keys, "anti"), self.table.hint("merge"), keys, how)
         return hot.unionByName(cold)
 
     def _hot_entries(self, rows: DataFrame) -> DataFrame:
-        weight = self._weight or "_rows"
-        weighed = self.table if self._weight else checkpoint(rows.groupBy(*self._keys).agg(F.count("*").alias(weight)))
-        total = weighed.agg(F.sum(weight)).scalar()
-        heats = weighed.where(F.col(weight) > total / HOT_KEYS).select(*self._keys, F.col(weight).alias("_heat"))
-        sized = self.table.withColumn("_bytes", _variable_bytes(F.struct("*"), self.table.schema))
+        """The hottest keys, each with its entry if it is `_listed` in the table."""
+        listed = self.table.withColumn("_listed", F.lit(True))
+        if self._weight:
+            entries = _only_hot(listed.withColumn("_heat", F.col(self._weight)))
+        else:
+            heats = _only_hot(checkpoint(rows.groupBy(*self._keys).agg(F.count("*").alias("_heat"))))
+            entries = join_null_safe(heats, listed.hint("merge"), self._keys, "left")
+        sized = entries.withColumn("_bytes", _variable_bytes(F.struct("*"), entries.schema))
         so_far = Window.orderBy(F.desc("_heat")).rowsBetween(Window.unboundedPreceding, 0)
-        hottest = join_null_safe(sized, heats, self._keys).withColumn("_bytes", F.sum("_bytes").over(so_far))
+        hottest = sized.withColumn("_bytes", F.sum("_bytes").over(so_far))
         return hottest.where(F.col("_bytes") <= HOT_BYTES).drop("_heat", "_bytes")
 
 
@@ -115,6 +120,10 @@ def measure(table: DataFrame) -> tuple[int, int]:
     return rows, size or 0
 
 
+def _only_hot(keys: DataFrame) -> DataFrame:
+    return keys.where(F.col("_heat") > keys.agg(F.sum("_heat")).scalar() / HOT_KEYS)
+
+
 def _variable_bytes(value: Column, kind: DataType) -> Column:
     """The bytes that a value takes beyond its eight-byte slot in the row."""
     if isinstance(kind, (StringType, BinaryType)):

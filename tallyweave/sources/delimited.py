@@ -45,10 +45,10 @@ def infer_column_types(lines: DataFrame, file_keys: Sequence[str] = ("file_name"
     files = lines.groupBy(*file_keys).agg(
         F.min("line_id").alias("header_id"), F.min_by("line", "line_id").alias("header"), F.count("*").alias("length")
     )
-    readable = files.where(is_record("header") & ~is_blank("header"))
-    headers = Lookup(readable.withColumn("header", record_fields("header")), file_keys, weight="length")
+    names = F.when(is_record("header") & ~is_blank("header"), record_fields("header"))
+    headers = Lookup(files.withColumn("header", names), file_keys, weight="length")
 
-    records = headers.join(lines.where(is_record("line"))).where("line_id > header_id")
+    records = headers.join(lines.where(is_record("line"))).where("header IS NOT NULL AND line_id > header_id")
     fields = records.select(*file_keys, F.size("header").alias("width"), record_fields("line").alias("fields"))
     values = fields.selectExpr(*file_keys, "posexplode(if(size(fields) = width, fields, NULL)) AS (position, value)")
     inferred = (

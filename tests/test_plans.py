@@ -52,10 +52,11 @@ def test_lookup_joins_like_a_null_safe_join(spark, any_size, weight):
     assert ("SortMergeJoin" in plan_of(lookup.join(rows))) == (any_size == "large")
 
 
-def test_a_hot_key_stays_spread_when_the_lookup_is_too_large(spark, configure):
+@pytest.mark.parametrize(("first_key", "how"), [(0, "inner"), (1, "left"), (1, "anti")])
+def test_a_hot_key_stays_spread_whether_or_not_a_large_lookup_has_it(spark, configure, first_key, how):
     configure(BROADCAST_SETTING, 1000)
     rows = spark.range(300_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key")
-    joined = Lookup(spark.range(300_000).toDF("key"), ["key"]).join(rows)
+    joined = Lookup(spark.range(first_key, 300_000).toDF("key"), ["key"]).join(rows, how)
     per_task = joined.selectExpr("key", "spark_partition_id() AS task").groupBy("task").agg(F.expr("count_if(key = 0)"))
     hot_rows = [count for _, count in per_task.collect()]
     assert (sum(hot_rows), max(hot_rows)) == (100_000, 12_500)
