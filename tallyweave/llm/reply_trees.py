@@ -1,20 +1,24 @@
 """From trees of replies to the conversations that are worth training on.
 
 Messages have the columns `tree_id`, `message_id`, `parent_id`, `role`, `text` and `score`. Each path from a root to
-a leaf is a branch. Self-joins find every message's ancestor 1, 2, 4, ... replies up, so a depth of d takes log d
-rounds, and they move ids only. No tree is ever gathered: a message with very many replies is a skewed join key, which
-adaptive execution splits. Only a chosen path, which becomes one row, must fit in a task.
+a leaf is a branch. Self-joins find the jumps of 1, 2, 4, ... messages up from every message, with the scores that they
+pass, so a depth of d takes log d rounds and no text moves. Every leaf climbs these jumps to its root as one row, and
+only the branches that are chosen are spelled out message by message.
+
+No tree is ever gathered, and the rows that meet at a message with very many descendants stay spread over the tasks.
+Only a chosen path, which becomes one row, must fit in a task.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweave.llm.scratch import store
-from tallyweave.plans.joins import join_null_safe
+from tallyweave.operators.ranking import top_per_group
+from tallyweave.plans.joins import Lookup, join_null_safe
 from tallyweave.plans.workspace import checkpoint
 
 _MESSAGE = ["tree_id", "message_id"]
-_BRANCH = ["tree_id", "leaf_id"]
+_BRANCH = ["tree_id", "leaf_id", "rank", "score"]
 
 
 def chain_turns(turns: DataFrame) -> DataFrame:
@@ -42,46 +46,65 @@ def best_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     content = F.struct(F.expr("nanvl(double(score), NULL) AS score"), "parent_id", "role", "text")
     distinct = messages.where("message_id IS NOT NULL").groupBy(*_MESSAGE).agg(F.max(content).alias("content"))
     messages = store(distinct.select(*_MESSAGE, "content.*"), "messages")
-    paths = checkpoint(enumerate_paths(messages))
-    by_merit = Window.partitionBy("tree_id").orderBy(F.desc_nulls_last("score"), F.desc("length"), "leaf_id")
-    chosen = (
-        join_null_safe(paths, messages.select(*_MESSAGE, "score"), _MESSAGE)
-        .groupBy(*_BRANCH)
-        .agg(F.round(F.avg("score"), 9).alias("score"), F.count("*").alias("length"))
-        .withColumn("rank", F.row_number().over(by_merit))
-        .where(F.col("rank") <= per_tree)
-    )
+    jumps = _jumps(messages)
+    by_merit = [F.desc_nulls_last("score"), F.desc("length"), "leaf_id"]
+    chosen = top_per_group(_branches(messages, jumps), ["tree_id"], by_merit, per_tree, "rank")
     from_root = F.sort_array(F.collect_list(F.struct("height", F.struct("role", "text").alias("turn"))), asc=False)
     return (
-        join_null_safe(join_null_safe(paths, chosen, _BRANCH), messages.select(*_MESSAGE, "role", "text"), _MESSAGE)
-        .groupBy(*_BRANCH, "rank", "score")
+        join_null_safe(_spell_out(chosen, jumps), messages.select(*_MESSAGE, "role", "text"), _MESSAGE)
+        .groupBy(*_BRANCH)
         .agg(from_root["turn"].alias("turns"))
     )
 
 
-def enumerate_paths(messages: DataFrame) -> DataFrame:
-    """For each leaf, every `message_id` from it up to its root or missing parent, with its `height` above the leaf."""
-    jump = messages.where("parent_id IS NOT NULL").select(*_MESSAGE, F.col("parent_id").alias("ancestor"))
-    leaves = join_null_safe(messages.select(*_MESSAGE), _ancestors(jump).distinct(), _MESSAGE, "anti")
-    jumps, size = [], jump.count()
-    while size:
-        further = checkpoint(
-            join_null_safe(_ancestors(jump, "message_id AS origin"), jump, _MESSAGE).selectExpr(
-                "tree_id", "origin AS message_id", "ancestor"
-            )
+def _jumps(messages: DataFrame) -> dict[int, Lookup]:
+    """By falling length, the messages that start a path that long, with the `ancestor` just above that path.
+
+    `total` and `scored` are the sum and the number of its scores. Only messages that never reach a root have a jump
+    of the greatest length.
+    """
+    own = ["parent_id AS ancestor", "coalesce(score, 0) AS total", "bigint(score IS NOT NULL) AS scored"]
+    jumps = [Lookup(messages.selectExpr(*_MESSAGE, *own), _MESSAGE)]
+    previous_size, size = None, jumps[0].table.count()
+    while size not in (0, previous_size):  # In a forest every round loses messages.
+        lower_halves = jumps[-1].table.dropna(subset="ancestor").selectExpr(
+            "tree_id", "message_id AS origin", "ancestor AS message_id", "total AS low_total", "scored AS low_scored"
         )
-        previous_size, size = size, further.count()
-        if size == previous_size:  # In a forest every round loses messages, so these never reach a root.
-            leaves = join_null_safe(leaves, further.select(*_MESSAGE), _MESSAGE, "anti")
-            break
-        jumps.append(jump)
-        jump = further
-    paths = leaves.selectExpr("tree_id", "message_id AS leaf_id", "message_id", "0L AS height")
-    for level, jump in reversed(list(enumerate(jumps))):
-        reached = f"stack(2, message_id, height, ancestor, height + {1 << level}) AS (message_id, height)"
-        paths = join_null_safe(paths, jump, _MESSAGE, "left").selectExpr(*_BRANCH, reached).dropna(subset="message_id")
-    return paths
+        doubled = jumps[-1].join(lower_halves).selectExpr(
+            "tree_id", "origin AS message_id", "ancestor", "low_total + total AS total", "low_scored + scored AS scored"
+        )
+        jumps.append(Lookup(doubled, _MESSAGE))
+        previous_size, size = size, jumps[-1].table.count()
+    return {1 << level: jumps[level] for level in reversed(range(len(jumps)))}
+
+
+def _branches(messages: DataFrame, jumps: dict[int, Lookup]) -> DataFrame:
+    """Every path from a root to a leaf: `tree_id`, `leaf_id`, its `length` and its mean `score`."""
+    (_, endless), *finite = jumps.items()
+    parents = messages.selectExpr("tree_id", "parent_id AS message_id").union(endless.table.select(*_MESSAGE))
+    climbers = join_null_safe(messages.select(*_MESSAGE), parents.distinct(), _MESSAGE, "anti").selectExpr(
+        *_MESSAGE, "message_id AS leaf_id", "0L AS length", "0D AS path_total", "0L AS path_scored"
+    )
+    for length, jump in finite:
+        arrived, climbing = climbers.where("message_id IS NULL"), climbers.where("message_id IS NOT NULL")
+        higher = jump.join(climbing, "left").selectExpr(
+            "tree_id",
+            "if(scored IS NULL, message_id, ancestor) AS message_id",
+            "leaf_id",
+            f"length + if(scored IS NULL, 0, {length}) AS length",
+            "path_total + coalesce(total, 0) AS path_total",
+            "path_scored + coalesce(scored, 0) AS path_scored",
+        )
+        climbers = checkpoint(higher.unionByName(arrived))
+    mean = "round(nanvl(try_divide(path_total, path_scored), NULL), 9) AS score"
+    return climbers.selectExpr("tree_id", "leaf_id", "length", mean)
 
 
-def _ancestors(jump: DataFrame, *others: str) -> DataFrame:
-    return jump.selectExpr("tree_id", *others, "ancestor AS message_id")
+def _spell_out(branches: DataFrame, jumps: dict[int, Lookup]) -> DataFrame:
+    """For each branch, every `message_id` on it with its `height` above the leaf."""
+    paths = branches.selectExpr(*_BRANCH, "length", "leaf_id AS message_id", "0L AS height")
+    for length, jump in list(jumps.items())[1:]:
+        reached = f"stack(2, message_id, height, ancestor, height + {length}) AS (message_id, height)"
+        joined = join_null_safe(paths, jump.table.select(*_MESSAGE, "ancestor"), _MESSAGE, "left")
+        paths = joined.selectExpr(*_BRANCH, "length", reached).where("height < length")
+    return paths

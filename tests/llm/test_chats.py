@@ -38,7 +38,21 @@ def test_branches_match_a_walk_up_from_every_leaf(spark):
     assert_rows(branch_texts(spark, rows, 5), expected)
 
 
-def test_orphans_cycles_repeats_and_nulls_have_defined_results(spark):
+def test_a_deep_thread_with_a_crowd_of_replies_is_ranked_without_spelling_out_every_branch(spark):
+    depth, replies = 1000, 100_000  # Together the branches hold 10^8 messages.
+    messages = spark.range(depth + replies).selectExpr(
+        "0L AS tree_id",
+        "id AS message_id",
+        f"nullif(least(id, {depth}) - 1, -1) AS parent_id",
+        "'user' AS role",
+        "string(id) AS text",
+        f"if(id = 54321, {depth + 1}D, 0D) AS score",
+    )
+    (best,) = best_branches(messages).collect()
+    assert (best.score, [turn.text for turn in best.turns]) == (1.0, [*map(str, range(depth)), "54321"])
+
+
+def test_orphans_cycles_repeats_and_nulls_have_defined_results(spark, any_size):
     rows = [
         (1, 1, 99, "user", "orphan", None),
         (1, 2, 1, "assistant", "unscored", float("nan")),
