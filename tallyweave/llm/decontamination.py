@@ -8,7 +8,8 @@
 4. A candidate counts if its surroundings share a long common subsequence with the benchmark passage, or a shorter one
    and the item's answer.
 
-The corpus is never shuffled. The benchmark is searched for in blocks of bounded size, one scan each.
+The corpus is never shuffled. The benchmark is cut into blocks of bounded size, each with a latent space of its own.
+One scan of the corpus serves several blocks, and only those are broadcast while it runs.
 """
 
 from collections.abc import Iterator, Sequence
@@ -26,6 +27,7 @@ from tallyweave.llm.passages import (
     DIMENSIONS,
     NO_WORD,
     PASSAGE_WORDS,
+    Blocks,
     WordHasher,
     WordWeights,
     dimension_of,
@@ -55,7 +57,8 @@ class LeakSearch:
     min_weight: float = 0.45  # The share of the word weights that must be present, so that common words prove nothing.
     max_stretch: float = 1.5  # How much longer than the passage its paraphrase may be.
     min_words: int = 8  # The shortest subsequence that counts. Shorter items must be found word for word.
-    block_bytes: int = 1 << 20  # About this much of the benchmark is broadcast at a time.
+    block_bytes: int = 1 << 20  # About this much of the benchmark shares a latent space.
+    blocks_per_scan: int = 8  # Each takes about 15 MB in every Python worker.
 
     def find(
         self,
@@ -79,22 +82,28 @@ class LeakSearch:
         leak = StructType([benchmark.schema["item_id"], *StructType.fromDDL(_FIGURES)])
         carried, results = [name for name in carry if name not in leak.names], f"_leaks array<{leak.simpleString()}>"
 
-        def search(items: list[tuple]) -> DataFrame:
-            index = share(docs.sparkSession, self._index(items, weights, sample))
-            found = map_texts(docs, text, carried, results, lambda chunk: [index.value.leaks(chunk.to_pylist())])
-            return found.select(*carried, F.inline("_leaks"))
+        def search(blocks: list[list[tuple]]) -> DataFrame:
+            scanner = share(docs.sparkSession, LeakScanner([self._index(items, weights, sample) for items in blocks]))
+            found = map_texts(docs, text, carried, results, lambda chunk: [scanner.value.leaks(chunk.to_pylist())])
+            leaks = checkpoint(found.select(*carried, F.inline("_leaks")))
+            scanner.destroy()
+            return leaks
 
-        return reduce(DataFrame.union, map(search, self._blocks(benchmark, answer)))
+        return reduce(DataFrame.union, map(search, self._scans(benchmark, answer)))
 
-    def _blocks(self, benchmark: DataFrame, answer: str | None) -> Iterator[list[tuple]]:
+    def _scans(self, benchmark: DataFrame, answer: str | None) -> Iterator[list[list[tuple]]]:
+        """For each scan of the corpus, the (id, text, answer) of the items in each of its blocks."""
         given = F.coalesce(_valid(answer), F.lit("")) if answer else F.lit(None).cast("string")
         items = benchmark.select("item_id", _valid("text").alias("text"), given.alias("answer"))
         items = checkpoint(items.dropna(subset="text").distinct())
         size = items.agg(F.sum(F.octet_length(F.concat_ws("", "text", "answer")))).first()[0] or 1
         blocks = -(-size // self.block_bytes)
-        for block in range(blocks):
-            rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-            yield sorted(map(tuple, rows), key=str)
+        dealt = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)))
+        for first in range(0, blocks, self.blocks_per_scan):
+            held = {block: [] for block in range(first, min(first + self.blocks_per_scan, blocks))}
+            for *item, block in dealt.where(F.col("block").isin(list(held))).collect():
+                held[block].append(tuple(item))
+            yield [sorted(rows, key=str) for rows in held.values()]
 
     def _sample(self, texts: DataFrame, weights: WordWeights) -> DataFrame:
         """The vectors of at most `sample_passages` passages, from texts chosen by their hash."""
@@ -154,18 +163,16 @@ class LatentIndex:
     passages: BenchmarkPassages
     basis: np.ndarray
 
-    def leaks(self, texts: list[str]) -> list[list[tuple]]:
-        """For each text, the best confirmed match of each item."""
-        blocks, owners = self._hasher.blocks(texts)
+    def matches(self, texts: Blocks) -> Iterator[tuple]:
+        """The text's number, the item's id and the figures of every confirmed match."""
+        blocks, owners = texts
         candidates = self.candidates(blocks)
-        best: list[dict] = [{} for _ in texts]
         for first in range(0, len(candidates[0]), _CANDIDATES_AT_ONCE):
             rows, passages, cosines = (values[first : first + _CANDIDATES_AT_ONCE] for values in candidates)
             confirmed, overlaps, answered = self.confirm(blocks, rows, passages)
             for hit in np.flatnonzero(confirmed):
-                found, item = best[owners[rows[hit]]], self.passages.item_ids[passages[hit]]
-                found[item] = max(found.get(item, ()), (float(overlaps[hit]), bool(answered[hit]), float(cosines[hit])))
-        return [[(item, *figures) for item, figures in found.items()] for found in best]
+                figures = float(overlaps[hit]), bool(answered[hit]), float(cosines[hit])
+                yield owners[rows[hit]], self.passages.item_ids[passages[hit]], figures
 
     def candidates(self, blocks: np.ndarray) -> tuple[np.ndarray, ...]:
         """The first block, the benchmark passage and the estimated cosine of every pair that reaches its limit."""
@@ -228,6 +235,22 @@ class LatentIndex:
         weights = np.abs(self.weights.of(self.passages.words))
         return weights / weights.sum(1, keepdims=True)
 
+
+@dataclass(frozen=True)
+class LeakScanner:
+    """The blocks of the benchmark that one scan serves. Texts are cut and hashed once for all of them."""
+
+    indexes: list[LatentIndex]
+
+    def leaks(self, texts: list[str]) -> list[list[tuple]]:
+        """For each text, the best confirmed match of each item."""
+        blocks = self._hasher.blocks(texts)
+        best: list[dict] = [{} for _ in texts]
+        for index in self.indexes:
+            for owner, item, figures in index.matches(blocks):
+                best[owner][item] = max(best[owner].get(item, ()), figures)
+        return [[(item, *figures) for item, figures in found.items()] for found in best]
+
     @cached_property
     def _hasher(self) -> WordHasher:
         return WordHasher()

@@ -51,7 +51,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     """Drop every row whose text holds a benchmark item. Ids play no part, and null and empty texts stay."""
     rows = _set_aside(docs, "text").withColumn("digest", F.unhex(F.sha2("text", 256)))
     leaks = LeakSearch().find(rows, read_table(spark, folder, "benchmark"), carry=["digest"])
-    return _restored(Lookup(leaks.groupBy("digest").count(), ["digest"], weight="count").join(rows, "anti"), docs)
+    return _restored(Lookup(leaks.select("digest").distinct(), ["digest"]).join(rows, "anti"), docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

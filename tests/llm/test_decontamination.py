@@ -91,6 +91,25 @@ def test_awkward_rows_and_items_in_several_blocks(spark):
     assert_rows(found.select("doc_id", "item_id", "overlap"), expected)
 
 
+def test_blocks_of_the_benchmark_share_scans_of_the_corpus(spark):
+    items, rows_read = [(number, prose(number, 30)) for number in range(6)], spark.sparkContext.accumulator(0)
+    block_bytes = sum(len(text) for _, text in items) // 3 + 1
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    quotes = numbered(spark, [text for _, text in items])
+    docs, scans = quotes.mapInArrow(count_rows, quotes.schema), {}
+    for blocks_per_scan in (1, 3):
+        search, before = LeakSearch(rank=16, block_bytes=block_bytes, blocks_per_scan=blocks_per_scan), rows_read.value
+        found = search.find(docs, small_table(spark, items, ITEMS)).select("doc_id", "item_id")
+        assert_rows(found, [(number, number) for number, _ in items])
+        scans[blocks_per_scan] = (rows_read.value - before) / len(items)
+    assert scans[1] - scans[3] == 2
+
+
 def test_an_empty_side_gives_no_leaks(spark):
     assert LeakSearch().find(documents(spark, []), small_table(spark, [(1, "a b")], ITEMS)).count() == 0
     assert LeakSearch().find(numbered(spark, ["a b"]), small_table(spark, [], ITEMS)).count() == 0
