@@ -2,6 +2,7 @@
 
 import html
 import re
+import sys
 from collections import Counter
 from dataclasses import dataclass
 
@@ -19,7 +20,8 @@ _CONTAINERS = frozenset(
 _BLOCKS = _PARAGRAPHS | _CONTAINERS
 _SIBLINGS = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th")}
 
-# Elements, and words in `class`, `id` or `role`, that mark the furniture around an article.
+# Elements, and words in the attributes that name an element, that mark the furniture around an article.
+_NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 _FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer form menu nav object select svg video".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
@@ -27,6 +29,8 @@ _FURNITURE_WORDS = frozenset(
     "navbar navigation newsletter notice pager pagination popup promo related replies reply respond share sharing side "
     "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# An article has begun once it has more lines than a headline, a subtitle and a byline.
+_LEAD_LINES = 3
 
 _MARKUP = re.compile(
     rf"""<!--.*?(?:-->|\Z)
@@ -40,6 +44,12 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Generated names, and names that say what an element has or is about instead of what it is.
 _IDLE_NAME = re.compile(r"\b[a-z]*+\d++[a-z]\w*+|(?<![\w-])(?:has|no|tag|category)-[\w-]++", re.IGNORECASE)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Headings that announce what readers wrote, in English, German, French and Spanish, with or without a count.
+_COMMENTS_HEADING = re.compile(
+    r"(?:\d++ )?(?:(?:reader |user )?comments|kommentare|commentaires|comentarios)(?: ?\(\d++\))?:?"
+    r"|\d++ (?:comment|reply|replies)|leave a (?:comment|reply)",
+    re.IGNORECASE,
+)
 _OVERLONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
@@ -54,6 +64,8 @@ class Element:
     article: "Element | None" = None
     furniture: "Element | None" = None
     opened_at: int = 0
+    own_lines: int = 0  # Of an article, those so far that are not furniture.
+    end_line: int = sys.maxsize
     characters: int = 0
     holds_headline: bool = False
 
@@ -68,7 +80,11 @@ class Line:
 
 
 def content_lines(page: str) -> list[Line]:
-    """The lines of a page in order, without what its markup declares to be furniture and without lists of links."""
+    """The lines of a page in order, without what its markup declares to be furniture and without lists of links.
+
+    Reader comments are known by their element's name, by standing as articles inside an article that has already
+    begun, or by a subheading such as "3 comments", which takes the rest of its container with it, up to a headline.
+    """
     reader, position = _Reader(), 0
     for markup in _MARKUP.finditer(page):
         reader.add_text(page[position : markup.start()])
@@ -115,7 +131,8 @@ class _Reader:
         around = outer if outer.tag == "td" and tag in _BLOCKS else outer.container
         element.container = element if tag in _CONTAINERS else around
         element.article = outer.article or (element if tag == "article" else None)
-        element.furniture = element if _is_furniture(tag, named, outer) else outer.furniture
+        is_reply = tag == "article" and outer.article and outer.article.own_lines > _LEAD_LINES
+        element.furniture = element if is_reply or _is_furniture(tag, named, outer) else outer.furniture
         element.holds_headline = tag in ("h1", "main")
         self._open.append(element)
         self._open_tags[tag] += 1
@@ -133,12 +150,17 @@ class _Reader:
         self._end_line()
         while len(self._open) > 1:
             self._close_innermost()
-        lines = []
-        for block, parts in self._lines:
+        lines, comments_end = [], 0
+        for number, (block, parts) in enumerate(self._lines):
             shown = [(text, linked) for text, linked, furniture in parts if not furniture or self._wraps(furniture)]
             line = " ".join("".join(text for text, _ in shown).split())
-            if line and not _is_menu(block, shown):
-                lines.append(Line(line, block, any(linked for _, linked in shown)))
+            has_link = any(linked for _, linked in shown)
+            if block.tag == "h1":
+                comments_end = 0
+            elif block.tag in _HEADINGS and not has_link and _COMMENTS_HEADING.fullmatch(line):
+                comments_end = max(comments_end, block.container.end_line)
+            if line and number >= comments_end and not _is_menu(block, shown):
+                lines.append(Line(line, block, has_link))
         return lines
 
     def _wraps(self, element: Element) -> bool:
@@ -153,11 +175,15 @@ class _Reader:
         if element is self._blocks[-1]:
             self._end_line()
             self._blocks.pop()
+        element.end_line = len(self._lines)
         return element
 
     def _end_line(self) -> None:
         if self._parts:
-            self._lines.append((self._blocks[-1], self._parts))
+            block = self._blocks[-1]
+            if block.article and any(not furniture and not text.isspace() for text, _, furniture in self._parts):
+                block.article.own_lines += 1
+            self._lines.append((block, self._parts))
             self._parts = []
 
 
@@ -168,7 +194,7 @@ def _is_furniture(tag: str, attributes: dict[str, str], outer: Element) -> bool:
         return False
     if "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
         return True
-    names = _IDLE_NAME.sub(" ", " ".join(attributes.get(name, "") for name in ("class", "id", "role")))
+    names = _IDLE_NAME.sub(" ", " ".join(attributes.get(name, "") for name in _NAMING_ATTRIBUTES))
     words = {word.lower() for word in _NAME_WORD.findall(names)}
     return not words.isdisjoint(_FURNITURE_WORDS) or ("header" in words and not outer.article)
 

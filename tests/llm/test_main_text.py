@@ -34,6 +34,13 @@ LAYOUTS = {
     "teaser": "<div>" + STORY.replace("<p>Yes", f"<div>{NOISE} <a href=/buy>Buy</a></div><p>Yes") + "</div>",
     "sections": "<section>" + STORY.replace("<p>Yes", "</section><section><p>Yes") + f"</section><div>{NOISE}</div>",
     "topics": f'<article class="tag-social has-comments">{STORY}</article><div id=comments>{NOISE * 9}</div>',
+    "nested comments": f"<article>{STORY}<section><article><p>{NOISE * 9}</p></article></section></article>",
+    "marked comments": f'<article>{STORY}<div itemprop="comment"><p>{NOISE * 9}</p></div></article>',
+    "announced comments": f"<article>{STORY}<h3>2 Comments</h3><p>{NOISE}</p><div>{NOISE * 9}</div></article>",
+    "comments midway": "<article>"
+    + STORY.replace("<p>Yes", f"<section><h2>Comments (1)</h2><p>{NOISE}</p></section><p>Yes"),
+    "comments first": f"<h2>Comments</h2><p>{NOISE}</p>{STORY}",
+    "wrapped article": f"<article>\n<nav>{LINKS}</nav>\n<div>\n<article>{STORY.replace('h1', 'h2')}</article></div>",
     "boxed body": f"<div>{NOISE}</div><main>{STORY.replace('</h1>', '</h1><div>')}</div></main>",
     "unclosed": "<ARTICLE>" + STORY.replace("</p>", "").replace("<p>", "<P title='a > b'><b>"),
 }
@@ -56,6 +63,7 @@ def test_paragraphs_in_boxes_of_their_own_stay_together():
         ("<p>one<br>two</p>", "one\ntwo"),
         ("<div><h1>A headline</h1></div><div><p>A very short</p><p>story</p></div>", "A very short\nstory"),
         ("plain text", "plain text"),
+        ("<article><h1>Comments</h1><h2>Comments in C</h2><p>Use few.", "Comments\nComments in C\nUse few."),
         (f"<nav>{LINKS}</nav><footer>{NOISE}</footer>", ""),
         ("<div class=a>tie one</div><div class=b>tie two</div>", "tie one"),
         ("<p>cut off<a href='x", "cut off"),
