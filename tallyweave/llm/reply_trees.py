@@ -86,8 +86,7 @@ def _branches(messages: DataFrame, jumps: dict[int, Lookup]) -> DataFrame:
         *_MESSAGE, "message_id AS leaf_id", "0L AS length", "0D AS path_total", "0L AS path_scored"
     )
     for length, jump in finite:
-        arrived, climbing = climbers.where("message_id IS NULL"), climbers.where("message_id IS NOT NULL")
-        higher = jump.join(climbing, "left").selectExpr(
+        higher = jump.join(climbers, "left").selectExpr(
             "tree_id",
             "if(scored IS NULL, message_id, ancestor) AS message_id",
             "leaf_id",
@@ -95,7 +94,7 @@ def _branches(messages: DataFrame, jumps: dict[int, Lookup]) -> DataFrame:
             "path_total + coalesce(total, 0) AS path_total",
             "path_scored + coalesce(scored, 0) AS path_scored",
         )
-        climbers = checkpoint(higher.unionByName(arrived))
+        climbers = checkpoint(higher)
     mean = "round(nanvl(try_divide(path_total, path_scored), NULL), 9) AS score"
     return climbers.selectExpr("tree_id", "leaf_id", "length", mean)
 
