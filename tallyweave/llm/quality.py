@@ -23,8 +23,8 @@ _FIRST_STEP, _LAST_STEP = -8, 40
 _SHARE_BINS = 200
 # In choosing among cutoffs, one good document lost weighs as much as this many bad ones kept.
 _REJECTION_COST = 4
-# A rule is proposed only if it removes at least this share of the bad texts, net of that cost.
-_MIN_GAIN = 0.05
+# A rule is proposed if it removes this many bad texts, net of that cost, however small a share of all junk they are.
+_MIN_GAIN = 2
 
 
 @dataclass(frozen=True)
@@ -109,12 +109,12 @@ def _propose(labelled: DataFrame) -> dict[str, float]:
     best = (
         labelled.select("good", F.inline(F.array(*bins)).alias("rule", "bin"))
         .groupBy("rule", "bin")
-        .agg(F.expr(f"sum(if(good, -{_REJECTION_COST}, 1)) AS gain"), F.expr("count_if(NOT good) AS bad"))
+        .agg(F.expr(f"sum(if(good, -{_REJECTION_COST}, 1)) AS gain"))
         .withColumn("gain", F.sum("gain").over(downwards))
         .withColumn("cutoff", (F.col("bin") - 1 + F.lead("bin").over(downwards)) / (2 * _SHARE_BINS))
         .groupBy("rule")
-        .agg(F.expr("max(struct(gain, cutoff)) FILTER (WHERE cutoff > 0) AS best"), F.sum("bad").alias("bad"))
-        .where(F.col("best.gain") >= F.greatest(_MIN_GAIN * F.col("bad"), F.lit(2)))
+        .agg(F.expr("max(struct(gain, cutoff)) FILTER (WHERE cutoff > 0) AS best"))
+        .where(F.col("best.gain") >= _MIN_GAIN)
     )
     return dict(sorted(best.select("rule", "best.cutoff").collect()))
 

@@ -79,6 +79,20 @@ def test_false_rejection_stays_limited_in_every_stratum_of_new_documents(spark,
     assert guarantees == {("en", "stratum"), ("code", "stratum"), ("rare", "pooled")}
 
 
+def test_a_kind_of_junk_that_is_two_percent_of_the_bad_labels_is_rejected(spark):
+    # The junk is made up for the test.
+    def stuttering(seed: int) -> str:
+        return " ".join(word for word in prose(seed, 15).split() for _ in range(4))
+
+    texts = [prose(seed, 60) for seed in range(1000)] + [with_symbols(seed, 200) for seed in range(980)]
+    texts += map(stuttering, range(20))
+    labels = small_table(spark, [(number, int(number < 1000)) for number in range(len(texts))], LABELS)
+    gate = QualityGate.calibrate(numbered(spark, texts), labels)
+    assessed = gate.assess(numbered(spark, [prose(5000, 60), with_symbols(5001, 200), stuttering(5002)]))
+    expected = [(0, False, True), (1, False, False), (2, False, False)]
+    assert_rows(assessed.select("doc_id", "base_failed", "kept"), expected)
+
+
 @pytest.mark.parametrize("size", [0, 30])
 def test_nothing_is_rejected_on_too_few_labels(spark, size):
     rows = [(number, with_symbols(number, 500 * (number % 2)), "en") for number in range(size)]
