@@ -40,6 +40,13 @@ def occurs_whole(masks: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return (np.bitwise_count(reached) == lengths) & (lengths > 0)
 
 
+def shares_run(masks: np.ndarray, length: int) -> np.ndarray:
+    """Whether any `length` pattern words in a row stand in each region word for word."""
+    for _ in range(length - 1):
+        masks = (masks[:-1] << 1) & masks[1:]
+    return masks.any(0)
+
+
 def found_anywhere(masks: np.ndarray) -> np.ndarray:
     """For each pair and each pattern word, whether the region has it."""
     return np.unpackbits(np.bitwise_or.reduce(masks).view(np.uint8), bitorder="little").reshape(-1, 32)

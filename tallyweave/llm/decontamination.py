@@ -4,9 +4,9 @@
 2. A distributed randomised SVD of TF-IDF passages, those of the benchmark and a bounded sample of the corpus's with the
    same total weight, gives a latent space.
 3. Every passage of every document is projected into it, and those with a high cosine to a benchmark passage are
-   candidates. Their number is not limited.
-4. A candidate counts if its surroundings share a long common subsequence with the benchmark passage, or a shorter one
-   and the item's answer.
+   candidates. So are those that quote 13 words in a row, which the cosine alone can miss. Their number is not limited.
+4. A candidate counts if its surroundings share a long common subsequence with the benchmark passage, a shorter one
+   and the item's answer, or 13 words in a row.
 
 The corpus is never shuffled. The benchmark is cut into blocks of bounded size, each with a latent space of its own.
 One scan of the corpus serves several blocks, and only those are broadcast while it runs.
@@ -22,7 +22,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyweave.llm.alignment import best_windows, common_subsequence, found_anywhere, match_masks, occurs_whole
+from tallyweave.llm.alignment import (
+    best_windows,
+    common_subsequence,
+    found_anywhere,
+    match_masks,
+    occurs_whole,
+    shares_run,
+)
 from tallyweave.llm.passages import (
     DIMENSIONS,
     NO_WORD,
@@ -32,15 +39,18 @@ from tallyweave.llm.passages import (
     WordWeights,
     dimension_of,
     distinct_words,
+    run_hashes,
 )
 from tallyweave.llm.randomized_svd import leading_directions
-from tallyweave.llm.texts import chunks, map_texts, share
+from tallyweave.llm.texts import chunks, map_texts, offsets_of, owners_of, share
 from tallyweave.plans.batches import small_table
 from tallyweave.plans.workspace import checkpoint
 
 _VECTOR = "indices array<int>, values array<float>"
 _FIGURES = "overlap double, answer_found boolean, cosine double"
 _CLOSING_WORDS = 4
+# This many words of an item in a row are a leak, wherever in the item they lie.
+_QUOTE_WORDS = 13
 _BLOCKS_AT_ONCE = 256
 _CANDIDATES_AT_ONCE = 1024
 
@@ -71,7 +81,7 @@ class LeakSearch:
         """One row per document and item found in it: `carry`, `item_id`, `overlap`, `answer_found` and `cosine`.
 
         `benchmark` has `item_id` and `text`. Without an `answer` column, an item's last four words are its answer, as
-        in completion tasks. The figures are those of the best match.
+        in completion tasks. The figures are those of the best match. A quote of 13 words or more is always found.
 
         Every row is searched on its own and in full, whatever its id. Null and wordless texts match nothing, repeated
         items count once, an empty table on either side gives no rows, and other columns are ignored.
@@ -142,12 +152,12 @@ class BenchmarkPassages:
 
     @classmethod
     def cut(cls, items: list[tuple]) -> "BenchmarkPassages":
-        """Cut each (id, text, answer) into passages of nearly equal length. Answers count up to 32 words."""
+        """Cut each (id, text, answer) into overlapping passages. Answers count up to 32 words."""
         hasher, item_ids, passages, answers = WordHasher(), [], [], []
         for item_id, text, answer in items:
             words = hasher.words([text])[0]
             expected = words[-_CLOSING_WORDS:] if answer is None else hasher.words([answer])[0][:PASSAGE_WORDS]
-            for part in np.array_split(words, -(-len(words) // PASSAGE_WORDS)) if len(words) else []:
+            for part in _overlapping_parts(words) if len(words) else []:
                 item_ids.append(item_id)
                 passages.append(np.pad(part, (0, PASSAGE_WORDS - len(part))))
                 answers.append(np.pad(expected, (0, PASSAGE_WORDS - len(expected))))
@@ -175,19 +185,21 @@ class LatentIndex:
                 yield owners[rows[hit]], self.passages.item_ids[passages[hit]], figures
 
     def candidates(self, blocks: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The first block, the benchmark passage and the estimated cosine of every pair that reaches its limit."""
+        """The first block, the benchmark passage and the estimated cosine of every close or quoting pair."""
         words = distinct_words(blocks)
         norms = np.where(blocks[:-1, 0] == NO_WORD, np.inf, self.weights.passage_norms(words))
         weights, dimensions = self.weights.of(words)[:, None, :], dimension_of(words)
-        found = []
+        found, width = [], len(self._lengths)
         for first in range(0, len(norms), _BLOCKS_AT_ONCE):
             some = slice(first, first + _BLOCKS_AT_ONCE + 1)
             latent = (weights[some] @ self.basis.take(dimensions[some], axis=0))[:, 0]
             scores = (latent[:-1] + latent[1:]) @ self._queries
             rows = np.flatnonzero(scores.max(1, initial=0) >= norms[first : first + _BLOCKS_AT_ONCE])
-            ratios = scores[rows] / norms[first + rows, None]
-            hits, passages = np.nonzero(ratios >= 1)
-            found.append((first + rows[hits], passages, np.minimum(ratios[hits, passages] * self._limits[passages], 1)))
+            hits, passages = np.nonzero(scores[rows] >= norms[first + rows, None])
+            pairs = (rows[hits], passages), self._quotes(blocks[some])
+            rows, passages = np.divmod(np.union1d(*(row * width + passage for row, passage in pairs)), width)
+            cosines = scores[rows, passages] / norms[first + rows] * self._limits[passages]
+            found.append((first + rows, passages, np.minimum(cosines, 1)))
         return tuple(map(np.concatenate, zip(*found, strict=True)))
 
     def confirm(self, blocks: np.ndarray, rows: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -195,6 +207,7 @@ class LatentIndex:
         rules, lengths = self.settings, self._lengths[passages]
         regions = blocks[rows[:, None] + np.arange(-1, 3)].reshape(len(rows), -1)
         masks = match_masks(self.passages.words[passages], regions)
+        quoted = shares_run(masks, _QUOTE_WORDS)
         # Words scattered over a whole region can line up by chance, so only a stretch of fitting length counts.
         hopeful = common_subsequence(masks) >= rules.min_words
         masks[:, hopeful] = best_windows(masks[:, hopeful], lengths[hopeful] * rules.max_stretch)
@@ -203,10 +216,30 @@ class LatentIndex:
         present = (found_anywhere(masks) * self._weight_shares[passages]).sum(1)
         close = (common >= rules.min_words) & (present >= rules.min_weight)
         close &= overlaps >= rules.min_overlap_with_answer
-        close |= occurs_whole(masks, lengths)
+        close |= quoted | occurs_whole(masks, lengths)
         answers, answered = self.passages.answers[passages[close]], np.zeros(len(rows), bool)
         answered[close] = occurs_whole(match_masks(answers, regions[close]), np.count_nonzero(answers, axis=1))
-        return close & ((overlaps >= rules.min_overlap) | answered), overlaps, answered
+        return close & ((overlaps >= rules.min_overlap) | answered | quoted), overlaps, answered
+
+    def _quotes(self, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The block and the benchmark passage of every quote that begins before the last block."""
+        known, passages = self._runs
+        hashes = run_hashes(blocks.reshape(-1), _QUOTE_WORDS)[: blocks[:-1].size]
+        firsts = np.searchsorted(known, hashes)
+        places = np.flatnonzero(firsts < len(known))
+        places = places[known[firsts[places]] == hashes[places]]
+        offsets = offsets_of(np.searchsorted(known, hashes[places], "right") - firsts[places])
+        quotes = owners_of(offsets)
+        entries = firsts[places[quotes]] + np.arange(len(quotes)) - offsets[quotes]
+        return places[quotes] // blocks.shape[1], passages[entries]
+
+    @cached_property
+    def _runs(self) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted hashes of all that can be quoted from the passages, and the passage of each."""
+        passages, starts = np.nonzero(self.passages.words[:, _QUOTE_WORDS - 1 :])
+        hashes = run_hashes(self.passages.words, _QUOTE_WORDS)[passages, starts]
+        order = np.argsort(hashes)
+        return hashes[order], passages[order]
 
     @cached_property
     def _queries(self) -> np.ndarray:
@@ -256,5 +289,15 @@ class LeakScanner:
         return WordHasher()
 
 
+def _overlapping_parts(words: np.ndarray) -> Iterator[np.ndarray]:
+    """Parts of nearly equal length, and so many more across each cut that the shortest quote lies whole in one."""
+    parts, start = np.array_split(words, -(-len(words) // PASSAGE_WORDS)), 0
+    for part in parts[:-1]:
+        stride = min(-(-len(part) // 2), len(part) - _QUOTE_WORDS + 1)
+        yield from (words[first : first + len(part)] for first in range(start, start + len(part), stride))
+        start += len(part)
+    yield parts[-1]
+
+
 def _valid(name: str) -> Column:
     return F.make_valid_utf8(F.col(name).cast("string"))

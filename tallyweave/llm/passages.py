@@ -112,6 +112,12 @@ def distinct_words(blocks: np.ndarray) -> np.ndarray:
     return words
 
 
+def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """A hash of every `length` words in a row, along the last axis."""
+    factors = mix(np.arange(1, length + 1, dtype=np.uint64)) | 1
+    return np.lib.stride_tricks.sliding_window_view(words.astype(np.uint64), length, axis=-1) @ factors
+
+
 def _fold(character: str) -> int:
     if not character.isalnum():
         return _GAP

@@ -81,6 +81,24 @@ def test_a_loose_paraphrase_counts_only_in_order_close_together_and_with_its_ans
     assert_rows(found.drop("cosine"), [(0, "a", 0.5, True)])
 
 
+def test_a_quote_counts_wherever_it_lies_in_its_item_and_its_document(spark):
+    items = {size: [f"item{size}word{number}" for number in range(size)] for size in (32, 33, 44, 59, 64, 100)}
+    quotes = [(size, words[first : first + 13]) for size, words in items.items() for first in range(size - 12)]
+    quotes += [(59, items[59][15:45]), (64, items[64][13:51])]
+    texts = [" ".join([prose(at, at % 37), *quote, prose(-at, at % 23)]) for at, (_, quote) in enumerate(quotes)]
+    texts += [" ".join(items[64][26:38]), " ".join([*items[64][25:32], "other", *items[64][32:39]])]
+    benchmark = small_table(spark, [(size, " ".join(words)) for size, words in items.items()], ITEMS)
+    found = LeakSearch().find(numbered(spark, texts), benchmark)
+    assert_rows(found.select("doc_id", "item_id"), [(number, size) for number, (size, _) in enumerate(quotes)])
+
+
+def test_an_edited_quote_from_the_middle_of_a_long_item_counts(spark):
+    words = [f"term{number}" for number in range(59)]
+    edited = " ".join(word if number % 6 else "other" for number, word in enumerate(words[15:45]))
+    docs, benchmark = numbered(spark, [edited, prose(1, 900)]), small_table(spark, [(1, " ".join(words))], ITEMS)
+    assert_rows(LeakSearch().find(docs, benchmark).select("doc_id", "item_id", "overlap"), [(0, 1, 25 / 30)])
+
+
 def test_awkward_rows_and_items_in_several_blocks(spark):
     ending, short = " ".join(prose(6, 40_000).split()[-20:]), " ".join(prose(4, 100).split()[30:35])
     items = [(1, prose(1, 120)), (1, prose(1, 120)), (2, ending), (None, short)]
