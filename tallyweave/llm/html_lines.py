@@ -61,6 +61,7 @@ class Element:
     look: int = 0  # Equal for elements that are nested and named alike.
     is_named: bool = False
     container: "Element | None" = None
+    parent: "Element | None" = None  # The nearest container around it.
     article: "Element | None" = None
     furniture: "Element | None" = None
     opened_at: int = 0
@@ -130,6 +131,7 @@ class _Reader:
         # A table cell with paragraphs of its own lays out the page, as a `div` would.
         around = outer if outer.tag == "td" and tag in _BLOCKS else outer.container
         element.container = element if tag in _CONTAINERS else around
+        element.parent = around
         element.article = outer.article or (element if tag == "article" else None)
         is_reply = tag == "article" and outer.article and outer.article.own_lines > _LEAD_LINES
         element.furniture = element if is_reply or _is_furniture(tag, named, outer) else outer.furniture

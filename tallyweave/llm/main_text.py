@@ -2,7 +2,8 @@
 
 With the markup stripped, a page is a column of lines, with empty ones wherever its layout changes. Text lengths are
 summed over a sliding window of lines. The sum surges where running text begins and dives to zero where it ends, and
-the article is what lies between the surge and the dive that enclose the most text.
+the article is what lies between the surge and the dive that enclose the most text. Where no `article` element bounds
+it, the sections beside that stretch and under the same headline belong to it too.
 """
 
 from collections import Counter
@@ -17,6 +18,7 @@ from tallyweave.llm.texts import map_texts
 
 # Text counts this many times inside an `article` element, and again under the page's headline.
 _EMPHASIS = 4
+_WHOLE_PAGE = ("", "html", "body")
 
 
 def extract_main_text(
@@ -52,17 +54,65 @@ def main_text(page: str, window: int = 3, surge: int = 80) -> str:
     start, stop = max(stretches, key=lambda bounds: sum(lengths[slice(*bounds)]))
     # A figure or a box can interrupt an article, so it runs on as far as its own container has text. A box that
     # links elsewhere is a teaser or an advert.
-    home = column[max(range(start, stop), key=lengths.__getitem__)].block.container
+    peak = max(range(start, stop), key=lengths.__getitem__)
+    home = column[peak].block.container
     at_home = [number for number, line in enumerate(column) if line and line.block.container is home]
     kept = set(range(start, stop))
-    if home.tag not in ("", "html", "body"):
+    if home.tag not in _WHOLE_PAGE:
         for _, run in groupby(range(at_home[0], at_home[-1] + 1), lambda number: column[number] is None):
             box = [number for number in run if column[number]]
             if not any(column[number].has_link and column[number].block.container is not home for number in box):
                 kept.update(box)
+    if not column[peak].block.article:
+        kept.update(_divided_article(column, stretches, peak, surge))
     return "\n".join(column[number].text for number in sorted(kept) if column[number])
 
 
+def _divided_article(column: list[Line | None], stretches: list[tuple[int, int]], peak: int, surge: int) -> list[int]:
+    """The lines of an article in several parts, from its headline to the last part with running text."""
+    frame = column[peak].block.container
+    while frame.parent and (not frame.holds_headline or frame.tag == "section" and frame.parent.tag not in _WHOLE_PAGE):
+        frame = frame.parent
+    parts = dict(_parts(column, frame))
+    own = parts[peak]
+    headlines = [number for number in parts if column[number].block.tag == "h1" and number <= peak][-1:]
+    titled = frame.tag not in _WHOLE_PAGE and any(parts[number] is frame for number in headlines)
+
+    def belongs(number: int, part: Element) -> bool:
+        alike = part.tag == own.tag and part.parent is own.parent
+        if titled and number > headlines[0]:
+            return alike or part is frame or part.tag == "section"
+        return number in headlines or (alike and part.tag == "section")
+
+    def is_teaser(box: list[int]) -> bool:
+        plain = [number for number in box if not column[number].has_link or parts[number].tag == "section"]
+        return len(plain) < len(box) and sum(len(column[number].text) for number in plain) < surge
+
+    members = {number for number, part in parts.items() if belongs(number, part)}
+    boxes = [[number for number in range(*bounds) if number in members] for bounds in stretches]
+    members.difference_update(*filter(is_teaser, boxes))
+    others = [number for box in boxes if peak not in box for number in box if number in members]
+    ends = [peak, *headlines, *others]
+    return [number for number in range(min(ends), max(ends) + 1) if number in members] if others else []
+
+
+def _parts(column: list[Line | None], frame: Element) -> Iterator[tuple[int, Element]]:
+    """Each line in `frame` and in no `article`, with its outermost section there, else outermost box, else `frame`."""
+    known = {None: None, frame: frame}
+    for number, line in enumerate(column):
+        path, box = [], line.block.container if line and not line.block.article else None
+        while box not in known:
+            path.append(box)
+            box = box.parent
+        part = known[box]
+        for box in reversed(path):
+            if part is frame or (part and part.tag != "section" and box.tag == "section"):
+                part = box
+            known[box] = part
+        if part:
+            yield number, part
+
+
 def _lay_out(lines: list[Line], window: int) -> Iterator[Line | None]:
     """The lines, with a window of empty ones wherever two of them are not part of one flow of text."""
     sizes = Counter(line.block.container for line in lines)

@@ -51,6 +51,25 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert main_text(LAYOUTS[layout]) == ARTICLE
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<main>{0}<section id=a>{1}</section><section id=b>{2}</section><section id=c>{3}</section>{4}</main>",
+        "<body>{0}<section id=a>{1}{2}</section><section id=b>{3}</section>{4}</body>",
+        "<main><section id=a>{0}{1}{2}</section><section id=b><div>{3}</div></section>{4}</main>",
+        "<div><div class=t>{0}</div><div><section id=a>{1}{2}</section><section id=b>{3}</section></div>{4}</div>",
+        "<div>{0}{1}{2}<section>{3}</section>{4}</div>",
+        "<main>{0}<div class=a>{1}{2}</div>{5}<div class=b>{3}</div></main>",
+    ],
+)
+@pytest.mark.parametrize("repeats", [1, 20])
+def test_all_sections_under_the_headline_are_kept_whichever_is_longest(layout, repeats):
+    parts = "<h1>Flood</h1>", f"<p>{FIRST}</p>", "<p>Yes.</p>", f"<p>{SECOND * repeats}</p><p>See <a href=/m>a map</a>."
+    page = layout.format(*parts, f"<div class=x>{NOISE}</div>", f"<div>{NOISE} <a href=/buy>Buy</a></div>")
+    expected = f"Flood\n{FIRST}\nYes.\n{SECOND * repeats}\nSee a map."
+    assert main_text(f"{page}<section id=z>{NOISE}</section>") == expected
+
+
 def test_paragraphs_in_boxes_of_their_own_stay_together():
     assert main_text("".join(f'<div class="para">{line}</div>' for line in ARTICLE.split("\n"))) == ARTICLE
     assert main_text(f"<div>{STORY.replace('<p>Yes.</p>', '<div>Yes.</div>')}</div><div>{NOISE}</div>") == ARTICLE
