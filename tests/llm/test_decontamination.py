@@ -141,3 +141,10 @@ def test_the_query_flags_exactly_the_documents_that_quote_an_item(spark):
     texts = {doc["doc_id"]: spaced(doc["text"]) for doc in stored_rows("documents")}
     expected = [(doc_id, any(item in text for item in items)) for doc_id, text in texts.items()]
     assert_rows(queries.benchmark_leaks(spark, data_folder("sf0.01")).select("doc_id", "contaminated"), expected)
+
+
+def test_every_passage_of_the_corpus_shapes_the_latent_space(spark):
+    texts = spark.range(20_000).selectExpr("if(id < 100, 'seldom seen words', 'the usual text') AS text")
+    summary = LeakSearch()._summary(texts, WordWeights.learn(texts)).collect()
+    energies = np.linalg.svd([row["values"] for row in summary]).S ** 2
+    assert energies == pytest.approx([19_900, 100], rel=1e-2)

@@ -4,6 +4,7 @@ from itertools import pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tallyweave.llm import queries, simhash
@@ -89,3 +90,10 @@ def test_the_query_matches_all_pairs(spark):
     groups = all_pairs_groups([value for _, value in docs], 4)
     expected = [(doc_id, f"{value:016x}", docs[first][0]) for (doc_id, value), first in zip(docs, groups, strict=True)]
     assert_rows(queries.near_duplicate_groups(spark, data_folder("sf0.01")), expected)
+
+
+def test_crowded_signatures_are_sized_by_all_their_fingerprints(spark):
+    sizes = spark.range(40).selectExpr("id AS signature", f"{simhash.BLOCK_SIZE} + id % 2 AS size")
+    index = sizes.selectExpr("signature", "explode(sequence(signature + 1, signature + size)) AS fingerprint")
+    crowds = simhash._crowds(index, F.lit([0]))
+    assert_rows(crowds.select("signature", "blocks"), [(signature, 2) for signature in range(1, 40, 2)])
