@@ -13,7 +13,7 @@ import pyarrow as pa
 
 from tallyweave.functions.vectors import ZERO_DISTANCE
 from tallyweave.operators.vectors.hyperplanes import Hyperplanes
-from tallyweave.plans.batches import to_matrix
+from tallyweave.plans.batches import stored_matrix
 
 # Blocks are multiplied, and the vectors of pairs gathered, in pieces that stay in the processor's cache.
 _STRIP_ROWS = 256
@@ -33,9 +33,9 @@ class Block:
     @classmethod
     def read(cls, rows: pa.RecordBatch, side: str, planes: Hyperplanes) -> "Block":
         """The block in a batch, hashed now unless it came with its buckets."""
-        vectors = to_matrix(rows[f"{side}_vector"], planes.dimension)
-        norms = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
-        directions = (vectors / np.where(norms > 0, norms, 1)[:, None]).astype(np.float32)
+        vectors = stored_matrix(rows[f"{side}_vector"], planes.dimension)
+        norms = np.sqrt(np.einsum("ij,ij->i", vectors, vectors, dtype=np.float64))
+        directions = np.divide(vectors, np.where(norms > 0, norms, 1)[:, None], np.empty(vectors.shape, np.float32))
         hashed = "buckets" in rows.schema.names
         buckets = rows["buckets"].flatten().to_numpy().reshape(len(rows), -1) if hashed else planes.buckets(vectors)
         return cls(rows[side], vectors, norms, directions, buckets)
@@ -139,10 +139,10 @@ class Comparison:
     def _dots(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         # Gathering a pair's vectors costs about as much as 32 cells of the whole product.
         if 32 * len(left) > len(self.left) * len(self.right):
-            return (self.right.vectors @ self.left.vectors.T)[right, left]
-        dots, step = np.empty(len(left)), max(_GATHER_BYTES // self.left.vectors[0].nbytes, 1)
+            return (_doubles(self.right.vectors) @ _doubles(self.left.vectors).T)[right, left]
+        dots, step = np.empty(len(left)), max(_GATHER_BYTES // (8 * self.left.vectors.shape[1]), 1)
         for part in np.split(left.argsort(), range(step, len(left), step)):
-            dots[part] = np.einsum("ij,ij->i", self.left.vectors[left[part]], self.right.vectors[right[part]])
+            dots[part] = np.vecdot(_doubles(self.left.vectors[left[part]]), _doubles(self.right.vectors[right[part]]))
         return dots
 
 
@@ -172,3 +172,7 @@ def collisions(left_buckets: np.ndarray, right_buckets: np.ndarray) -> np.ndarra
     for left, right in zip(np.ascontiguousarray(left_buckets.T), right_buckets.T, strict=True):
         shared |= right[:, None] == left
     return shared
+
+
+def _doubles(vectors: np.ndarray) -> np.ndarray:
+    return vectors.astype(np.float64, copy=False)

@@ -4,7 +4,9 @@ A cell, such as a hash bucket, can hold any share of a table. A crowded cell is
 blocks becomes a tile of its own, so the cell's work spreads over the cluster and nothing in it is left out.
 """
 
+import math
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,6 +18,44 @@ from tallyweave.plans.joins import Lookup
 
 # Gets the cell and the tile's two blocks. The second is None when a block meets itself.
 TileFunction = Callable[[int, pa.RecordBatch, pa.RecordBatch | None], Iterator[pa.RecordBatch]]
+# Gets a tile's left batches as they arrive, and all its right batches.
+GridFunction = Callable[[Iterator[pa.RecordBatch], list[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+# A grid's left blocks are up to this many times as long as its right ones, which Spark can still sort in memory.
+_PASSING_BLOCKS = 3
+
+
+def grid_shape(left_rows: int, right_rows: int, held_rows: int) -> tuple[int, int]:
+    """Into how many blocks to cut each side, so that a tile has at most about `held_rows` right rows."""
+    return max(math.ceil(left_rows / (_PASSING_BLOCKS * held_rows)), 1), max(math.ceil(right_rows / held_rows), 1)
+
+
+def map_grid(sides: DataFrame, shape: tuple[int, int], function: GridFunction, schema: StructType) -> DataFrame:
+    """Apply `function` so that each left row meets each right row in exactly one tile, each tile being a task.
+
+    `sides` has the columns `is_left` and a well-spread integer `spread`, besides those for `function`. A task holds
+    only its right block; the left one streams past it.
+    """
+
+    def run_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            right_rows = batch["is_left"].false_count
+            if right_rows:
+                held.append(batch.slice(0, right_rows))
+            if held and right_rows < len(batch):
+                yield from function(chain([batch.slice(right_rows)], batches), held)
+
+    left_blocks, right_blocks = shape
+    placed = sides.selectExpr(
+        "*",
+        f"pmod(spread, if(is_left, {left_blocks}, {right_blocks})) AS own",
+        f"explode(sequence(0, if(is_left, {right_blocks}, {left_blocks}) - 1)) AS other",
+    )
+    tile = F.expr(f"int(if(is_left, own * {right_blocks} + other, other * {right_blocks} + own))")
+    tiles = placed.withColumn("tile", tile).drop("spread", "own", "other")
+    in_order = tiles.repartitionById(left_blocks * right_blocks, "tile").sortWithinPartitions("is_left")
+    return in_order.mapInArrow(run_tile, schema)
 
 
 def map_tiles_between(members: DataFrame, block_rows: int, function: TileFunction, schema: StructType) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from tallyweave.plans import joins
 from tallyweave.plans.batches import small_table
 from tallyweave.plans.joins import BROADCAST_SETTING, Lookup, fits_broadcast, join_many
-from tallyweave.plans.tiles import map_tiles_between, map_tiles_within
+from tallyweave.plans.tiles import map_grid, map_tiles_between, map_tiles_within
 from tallyweave.plans.workspace import new_folder, shared_folder
 from tallyweave.sources.numeric import parse_numbers
 from tests.compare import assert_rows, plan_of, tuples
@@ -109,3 +109,18 @@ def test_tiles_pair_the_rows_within_a_cell_once(spark):
     expected = [(a, b) for a, b in combinations_with_replacement(range(300), 2) if cell_of(a) == cell_of(b)]
     assert Counter((min(a, b), max(a, b)) for a, b, _ in met) == Counter(expected)
     assert max(size for _, _, size in met) < 70
+
+
+def test_a_grid_pairs_both_sides_once_and_holds_only_a_right_block(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    list_pairs = pair_lister()
+
+    def stream_pairs(passing, held):
+        for batch in passing:
+            yield from list_pairs(0, batch, pa.concat_batches(held))
+
+    sided = spark.range(300).selectExpr("id", "id AS spread", "id % 3 > 0 AS is_left")
+    met = tuples(map_grid(sided, (2, 5), stream_pairs, StructType.fromDDL(TILE_SCHEMA)))
+    expected = [(a, b) for a, b in product(range(300), repeat=2) if a % 3 and not b % 3]
+    assert Counter((a, b) for a, b, _ in met) == Counter(expected)
+    assert max(size for _, _, size in met) == 20 + 7
