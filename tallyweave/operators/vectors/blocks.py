@@ -17,6 +17,7 @@ from tallyweave.plans.batches import stored_matrix
 
 # Blocks are multiplied, and the vectors of pairs gathered, in pieces that stay in the processor's cache.
 _STRIP_ROWS = 256
+_PIECE_ROWS = 512
 _GATHER_BYTES = 120 << 10
 
 
@@ -117,7 +118,11 @@ class Comparison:
 
     def closer_than(self, max_distance: float) -> Pairs:
         """This comparison's pairs at a cosine distance strictly below `max_distance`."""
-        pairs = self.measure(self.maybe_above(1 - max_distance))
+        wanted, limit = np.empty((len(self.right), len(self.left)), bool), 1 - max_distance - self.slack
+        for start in range(0, len(self.left), _PIECE_ROWS):
+            piece = slice(start, start + _PIECE_ROWS)
+            np.greater(self.right.directions @ self.left.directions[piece].T, limit, out=wanted[:, piece])
+        pairs = self.measure(wanted)
         return pairs.where(pairs.distance < max_distance)
 
     def columns(self, pairs: Pairs) -> dict[str, pa.Array]:

@@ -25,9 +25,16 @@ GridFunction = Callable[[Iterator[pa.RecordBatch], list[pa.RecordBatch]], Iterat
 _PASSING_BLOCKS = 3
 
 
-def grid_shape(left_rows: int, right_rows: int, held_rows: int) -> tuple[int, int]:
-    """Into how many blocks to cut each side, so that a tile has at most about `held_rows` right rows."""
-    return max(math.ceil(left_rows / (_PASSING_BLOCKS * held_rows)), 1), max(math.ceil(right_rows / held_rows), 1)
+def grid_shape(left_rows: int, right_rows: int, held_rows: int, cores: int) -> tuple[int, int]:
+    """Into how many blocks to cut each side, so that a tile has at most about `held_rows` right rows.
+
+    Tiles are equally costly, so they fill their last wave on the `cores` as far as whole blocks can. Blocks of both
+    sides are of similar length where the limit allows, which copies the fewest rows.
+    """
+    balanced = min(round(math.sqrt(cores * right_rows / max(left_rows, 1))), cores)
+    right_blocks = max(math.ceil(right_rows / held_rows), balanced, 1)
+    left_blocks = max(math.ceil(left_rows / (_PASSING_BLOCKS * held_rows)), 1)
+    return math.ceil(left_blocks * right_blocks / cores) * cores // right_blocks, right_blocks
 
 
 def map_grid(sides: DataFrame, shape: tuple[int, int], function: GridFunction, schema: StructType) -> DataFrame:

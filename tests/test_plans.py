@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from tallyweave.plans import joins
 from tallyweave.plans.batches import small_table
 from tallyweave.plans.joins import BROADCAST_SETTING, Lookup, fits_broadcast, join_many
-from tallyweave.plans.tiles import map_grid, map_tiles_between, map_tiles_within
+from tallyweave.plans.tiles import grid_shape, map_grid, map_tiles_between, map_tiles_within
 from tallyweave.plans.workspace import new_folder, shared_folder
 from tallyweave.sources.numeric import parse_numbers
 from tests.compare import assert_rows, plan_of, tuples
@@ -124,3 +124,10 @@ def test_a_grid_pairs_both_sides_once_and_holds_only_a_right_block(spark, config
     expected = [(a, b) for a, b in product(range(300), repeat=2) if a % 3 and not b % 3]
     assert Counter((a, b) for a, b, _ in met) == Counter(expected)
     assert max(size for _, _, size in met) == 20 + 7
+
+
+@pytest.mark.parametrize("right_rows", [20_000, 200_000, 1_200_000, 50_000_000])
+def test_a_grid_keeps_all_cores_busy_with_bounded_blocks(right_rows):
+    left_blocks, right_blocks = grid_shape(4 * right_rows, right_rows, held_rows=200_000, cores=12)
+    tiles = left_blocks * right_blocks
+    assert right_rows / right_blocks <= 200_000 and -tiles % 12 <= 0.01 * tiles
