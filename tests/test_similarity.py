@@ -8,6 +8,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.linalg import Vectors
 
 from tallyweave.operators.vectors import comparison, similarity
+from tallyweave.operators.vectors.blocks import Block, Comparison
 from tallyweave.operators.vectors.comparison import BLOCK_SETTING
 from tallyweave.operators.vectors.hyperplanes import Hyperplanes
 from tallyweave.operators.vectors.lsh import CosineLSH, CosineLSHModel
@@ -228,3 +229,22 @@ def test_the_join_adds_missing_signatures_and_offers_the_scaled_distance(points)
     assert_rows(found, [([1, 1, -1], "own", 1 - 3.0 * 5)])
     with pytest.raises(ValueError, match="metric"):
         model.approxSimilarityJoin(points, key, 0.5, metric="euclidean")
+
+
+def test_many_partners_of_a_vector_are_measured_exactly_without_a_copy_of_it_for_each():
+    class Counted(np.ndarray):
+        def __getitem__(self, rows):
+            gathered.append(np.size(rows))
+            return np.asarray(self)[rows]
+
+    def block(values, kind):
+        norms = np.linalg.norm(values.astype(float), axis=1)
+        directions = (values / norms[:, None]).astype(np.float32)
+        return Block(None, values.view(kind), norms, directions, np.zeros((len(values), 1), int))
+
+    values, gathered = np.random.default_rng(0).normal(size=(8100, 128)).astype(np.float32), []
+    left, right = block(values[100:], np.ndarray), block(values[:100], Counted)
+    pairs = Comparison(left, right).closer_than(0.8)
+    distances = 1 - (values[:100] / right.norms[:, None]) @ (values[100:] / left.norms[:, None]).T
+    assert pairs.distance == pytest.approx(distances[distances < 0.8], abs=1e-14)
+    assert sum(gathered) <= 100
