@@ -248,3 +248,25 @@ def test_many_partners_of_a_vector_are_measured_exactly_without_a_copy_of_it_for
     distances = 1 - (values[:100] / right.norms[:, None]) @ (values[100:] / left.norms[:, None]).T
     assert pairs.distance == pytest.approx(distances[distances < 0.8], abs=1e-14)
     assert sum(gathered) <= 100
+
+
+@pytest.mark.parametrize("bits", [6, 12])
+def test_many_tables_share_one_copy_of_a_vector_and_miss_no_neighbour(spark, configure, monkeypatch, bits):
+    configure(BROADCAST_SETTING, -1)
+    configure(BLOCK_SETTING, 8 * 16 * 100)
+    monkeypatch.setattr(comparison, "map_tiles_between", None)
+    values = np.random.default_rng(5).normal(size=(3000, 16))
+    values[:600] += 9 * values[0]
+    planes, is_test = Hyperplanes.draw(16, tables=16, bits=bits), np.arange(3000) % 5 == 0
+    buckets, units = planes.buckets(values), values / np.linalg.norm(values, axis=1, keepdims=True)
+    cosines = units[is_test] @ units.T
+    weights = cosines * ((cosines > 0.3) & ~is_test & (buckets[is_test, None] == buckets).any(axis=2))
+    expected = [
+        (key, key % 7, np.count_nonzero(row), np.average(np.arange(3000) % 7, weights=row))
+        for key, row in zip(range(0, 3000, 5), weights, strict=True)
+        if row.any()
+    ]
+
+    rows = small_table(spark, enumerate(values), "id int, features array<double>").selectExpr("*", "id % 7 AS label")
+    train, test = rows.where("id % 5 > 0"), rows.where("id % 5 = 0")
+    assert_rows(predict_from_neighbors(train, test, "id", "label", planes, 0.7), expected)
