@@ -18,6 +18,10 @@ MOST_BITS = 30
 _ROWS_PER_BUCKET = 1024
 # Pairs that resemble each other are found or lost together, so a small table must not hang on two or three draws.
 _FEWEST_TABLES = 6
+# Inside a task a table costs no shuffle, so smaller buckets and more tables pay off.
+_ROWS_PER_INNER_BUCKET = 128
+# The chance that the inner tables find a pair at the distance limit, once it is in one task.
+_INNER_RECALL = 0.9
 
 
 def tables_for_recall(chance: float, recall: float) -> int:
@@ -59,8 +63,7 @@ class Hyperplanes:
         +1 and -1 part close vectors far more often where a few entries dominate.
         """
         bits = min(math.ceil(math.log2(max(rows / _ROWS_PER_BUCKET, 2))), MOST_BITS)
-        same_sign = 1 - math.acos(1 - max_distance) / math.pi
-        tables = max(tables_for_recall(same_sign**bits, recall), _FEWEST_TABLES)
+        tables = max(tables_for_recall(_same_sign(max_distance) ** bits, recall), _FEWEST_TABLES)
         return cls(np.random.default_rng(seed).standard_normal((tables * bits, dimension)), tables, bits)
 
     @classmethod
@@ -99,3 +102,47 @@ class Hyperplanes:
             return to_lists(self.buckets(to_matrix(values, self.dimension)))
 
         return buckets(vectors)
+
+
+@dataclass(frozen=True, eq=False)
+class NestedHyperplanes(Hyperplanes):
+    """A few coarse tables that route rows to tasks, and for each, many `inner` tables that split its buckets there.
+
+    Two vectors collide if they agree in a coarse table and in one of its inner tables. All `inner` planes begin with
+    the same table, which is searched only under the first coarse table, so that copies are paired once.
+    """
+
+    inner: tuple[Hyperplanes, ...]
+
+
+def planes_for_tasks(
+    dimension: int, rows: int, task_rows: int, max_distance: float, recall: float, seed: int = DEFAULT_SEED
+) -> Hyperplanes:
+    """`Hyperplanes.for_recall`, or nested planes of the same recall if these shuffle a row at most half as often.
+
+    A coarse bucket is meant to fit the `task_rows` that a task can hold, with a quarter to spare for uneven ones.
+    """
+
+    def coarse_tables(bits: int) -> int:
+        return max(tables_for_recall(_INNER_RECALL * _same_sign(max_distance) ** bits, recall), _FEWEST_TABLES)
+
+    flat = Hyperplanes.for_recall(dimension, rows, max_distance, recall, seed)
+    bits = min(math.ceil(math.log2(max(1.25 * rows / task_rows, 2))), flat.bits)
+    while bits < flat.bits and coarse_tables(bits + 1) == coarse_tables(bits):
+        bits += 1
+    tables = coarse_tables(bits)
+    if 2 * tables > flat.tables:
+        return flat
+
+    inner_bits = min(max(round(math.log2(rows / _ROWS_PER_INNER_BUCKET)) - bits, 1), MOST_BITS - bits)
+    inner_tables = tables_for_recall(_same_sign(max_distance) ** inner_bits, _INNER_RECALL)
+    draw = np.random.default_rng(seed).standard_normal
+    first, others = draw((inner_bits, dimension)), draw((tables, inner_tables * inner_bits, dimension))
+    inner = (np.vstack([first, own], dtype=np.float32) for own in others)
+    inner = tuple(Hyperplanes(normals, inner_tables + 1, inner_bits) for normals in inner)
+    return NestedHyperplanes(draw((tables * bits, dimension)), tables, bits, inner)
+
+
+def _same_sign(distance: float) -> float:
+    """The chance that a Gaussian plane does not part two vectors at this cosine distance."""
+    return 1 - math.acos(1 - distance) / math.pi

@@ -18,7 +18,8 @@ from tallyweave.functions.draws import DEFAULT_SEED
 from tallyweave.functions.vectors import has_direction
 from tallyweave.operators.ranking import billionths, top_per_group
 from tallyweave.operators.vectors.blocks import Comparison, Pairs, collisions
-from tallyweave.operators.vectors.comparison import compare, compare_within, with_fields
+from tallyweave.operators.vectors.buckets import Shortlist
+from tallyweave.operators.vectors.comparison import compare, compare_within, planes_for_table, with_fields
 from tallyweave.operators.vectors.hyperplanes import Hyperplanes
 from tallyweave.plans.batches import small_table, vector_values
 from tallyweave.plans.generators import with_column_once
@@ -72,7 +73,8 @@ def close_pairs(rows: DataFrame, key: str, planes: Hyperplanes, max_distance: fl
     def select(blocks: Comparison) -> dict[str, Any]:
         return _id_pairs(blocks, blocks.closer_than(max_distance), key)
 
-    return _each_once(compare_within(rows.select(key, "features"), planes, select, _id_pair_schema(rows, key)))
+    schema = _id_pair_schema(rows, key)
+    return _each_once(compare_within(rows.select(key, "features"), planes, select, schema, max_distance=max_distance))
 
 
 def self_join(rows: DataFrame, key: str, planes: Hyperplanes, max_distance: float) -> DataFrame:
@@ -85,7 +87,7 @@ def find_close_pairs(
     rows: DataFrame, key: str, dimension: int, max_distance: float, recall: float = 0.99, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """`close_pairs` with hashing sized to the table. A pair at the limit is found with probability `recall`."""
-    planes = Hyperplanes.for_recall(dimension, rows.count(), max_distance, recall, seed)
+    planes = planes_for_table(rows, dimension, max_distance, recall, seed)
     return close_pairs(rows, key, planes, max_distance)
 
 
@@ -123,9 +125,11 @@ def neighbor_lists(
     vectors = rows.select(key, "features", F.xxhash64("features").alias("_digest"))
     same_vector = ["_digest", "features"]
     searched = checkpoint(top_per_group(vectors, same_vector, [key], k + 1))
-    planes = Hyperplanes.for_recall(dimension, searched.count(), max_distance, recall, seed)
+    planes = planes_for_table(searched, dimension, max_distance, recall, seed)
 
     def select(blocks: Comparison) -> dict[str, Any]:
+        if isinstance(blocks, Shortlist):
+            return _id_pairs(blocks, blocks.closer_than(max_distance), key)
         near, cosines = blocks.maybe_above(1 - max_distance) & blocks.colliding(), blocks.rough_cosines
         # A row may meet itself here, which takes up one place.
         leading = _leaders(near, cosines, k + 1, blocks.slack) | _leaders(near.T, cosines.T, k + 1, blocks.slack).T
@@ -133,12 +137,17 @@ def neighbor_lists(
         return _id_pairs(blocks, pairs.where(pairs.distance < max_distance), key)
 
     def condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = []
+        kept, added = [], 0
         for batch in batches:
-            kept = [_nearest_of_each(pa.concat_batches([*kept, batch]), k)]
-        return iter(kept)
-
-    contenders = compare_within(searched.select(key, "features"), planes, select, _id_pair_schema(rows, key), condense)
+            kept.append(batch)
+            added += len(batch)
+            if added > len(kept[0]):
+                kept, added = [_nearest_of_each(pa.concat_batches(kept), k)], 0
+        if kept:
+            yield _nearest_of_each(pa.concat_batches(kept), k)
+
+    schema = _id_pair_schema(rows, key)
+    contenders = compare_within(searched.select(key, "features"), planes, select, schema, condense, max_distance)
     nearest = top_per_group(_both_orders(_each_once(contenders)), ["id_a"], [billionths("distance"), "id_b"], k)
     found = nearest.drop("place").toDF(key, "neighbor_id", "distance")
 

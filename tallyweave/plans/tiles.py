@@ -80,13 +80,16 @@ def map_tiles_between(members: DataFrame, block_rows: int, function: TileFunctio
         "pmod(spread, greatest(if(is_left, left_blocks, right_blocks), 1)) AS own",
         "explode(sequence(0, greatest(if(is_left, right_blocks, left_blocks), 1) - 1)) AS other",
     )
-    return _apply(placed, function, schema, within=False)
+    return _apply(placed, function, schema, None, within=False)
 
 
-def map_tiles_within(members: DataFrame, block_rows: int, function: TileFunction, schema: StructType) -> DataFrame:
+def map_tiles_within(
+    members: DataFrame, block_rows: int, function: TileFunction, schema: StructType, tasks: int | None = None
+) -> DataFrame:
     """Apply `function` so that any two rows of a cell meet in exactly one tile.
 
-    `members` has the columns `cell` and a well-spread integer `spread`, besides those for `function`.
+    `members` has the columns `cell` and a well-spread integer `spread`, besides those for `function`. The tiles are
+    dealt over so many `tasks`, or else over the session's shuffle partitions.
     """
     blocks = members.groupBy("cell").agg(F.expr(f"int(ceil(count(*) / {block_rows})) AS blocks"))
     sized = Lookup(blocks.where("blocks > 1"), ["cell"], weight="blocks").join(members, "left")
@@ -95,20 +98,21 @@ def map_tiles_within(members: DataFrame, block_rows: int, function: TileFunction
         "pmod(spread, coalesce(blocks, 1)) AS own",
         "explode(sequence(0, coalesce(blocks, 1) - 1)) AS other",
     )
-    return _apply(placed.withColumn("is_left", F.expr("own <= other")), function, schema, within=True)
+    return _apply(placed.withColumn("is_left", F.expr("own <= other")), function, schema, tasks, within=True)
 
 
-def _apply(placed: DataFrame, function: TileFunction, schema: StructType, within: bool) -> DataFrame:
+def _apply(placed: DataFrame, function: TileFunction, schema: StructType, tasks: int | None, within: bool) -> DataFrame:
     def run_tile(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cell, left_block, right_block = (part.as_py() for part in key)
-        rows = pa.concat_batches(list(batches))
         if within and left_block == right_block:
-            yield from function(cell, rows, None)
+            yield from function(cell, pa.concat_batches(list(batches)), None)
             return
-        left, right = rows.filter(rows["is_left"]), rows.filter(pc.invert(rows["is_left"]))
+        halves = ((batch.filter(batch["is_left"]), batch.filter(pc.invert(batch["is_left"]))) for batch in batches)
+        left, right = map(pa.concat_batches, zip(*halves, strict=True))
         if left.num_rows and right.num_rows:
             yield from function(cell, left, right)
 
     tile = {"left_block": F.expr("if(is_left, own, other)"), "right_block": F.expr("if(is_left, other, own)")}
     tiles = placed.withColumns(tile).drop("spread", "own", "other", "blocks", "left_blocks", "right_blocks")
+    tiles = tiles.repartition(tasks, "cell", *tile) if tasks else tiles
     return tiles.groupBy("cell", *tile).applyInArrow(run_tile, schema)

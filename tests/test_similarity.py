@@ -10,7 +10,7 @@ from pyspark.ml.linalg import Vectors
 from tallyweave.operators.vectors import comparison, similarity
 from tallyweave.operators.vectors.blocks import Block, Comparison
 from tallyweave.operators.vectors.comparison import BLOCK_SETTING
-from tallyweave.operators.vectors.hyperplanes import Hyperplanes
+from tallyweave.operators.vectors.hyperplanes import Hyperplanes, planes_for_tasks
 from tallyweave.operators.vectors.lsh import CosineLSH, CosineLSHModel
 from tallyweave.operators.vectors.neighbors import grid_search, predict_from_neighbors
 from tallyweave.plans import joins
@@ -270,3 +270,29 @@ def test_many_tables_share_one_copy_of_a_vector_and_miss_no_neighbour(spark, con
     rows = small_table(spark, enumerate(values), "id int, features array<double>").selectExpr("*", "id % 7 AS label")
     train, test = rows.where("id % 5 > 0"), rows.where("id % 5 = 0")
     assert_rows(predict_from_neighbors(train, test, "id", "label", planes, 0.7), expected)
+
+
+def test_neighbour_lists_shuffle_few_copies_of_a_vector_and_keep_their_recall(spark, monkeypatch):
+    tile, sent = comparison.map_tiles_within, []
+
+    def counting(members, *arguments):
+        sent.append(members.count())
+        return tile(members, *arguments)
+
+    monkeypatch.setattr(comparison, "map_tiles_within", counting)
+    frames = np.linalg.qr(np.random.default_rng(0).normal(size=(20_000, 96, 2))).Q
+    values = (frames @ [[1, 0.71], [0, (1 - 0.71**2) ** 0.5]]).transpose(0, 2, 1).reshape(-1, 96).astype(np.float32)
+    rows = small_table(spark, enumerate(values), "id int, features array<float>")
+    found = tuples(similarity.neighbor_lists(rows, "id", 96, 0.3))
+    assert all(neighbor == key ^ 1 and abs(distance - 0.29) < 1e-6 for key, neighbor, distance in found)
+    assert len(found) >= 0.95 * len(values) and sent == [6 * len(values)]
+
+
+def test_nested_planes_pair_a_crowd_that_spans_several_tiles_once(spark, configure):
+    configure(BLOCK_SETTING, 8 * 32 * 20)
+    values = np.random.default_rng(2).normal(size=(1000, 32))
+    values[:700] = values[0]
+    rows = small_table(spark, enumerate(values), "id int, features array<double>")
+    planes = planes_for_tasks(32, 40_000, 40_000, 0.3, 0.95)
+    found = similarity.close_pairs(rows, "id", planes, 0.05).orderBy("id_a", "id_b").toArrow()
+    assert planes.inner and np.array_equal([found["id_a"], found["id_b"]], np.triu_indices(700, 1))
