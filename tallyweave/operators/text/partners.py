@@ -4,20 +4,24 @@ This is prefix filtering with a bound on the norm (Anastasiu and Karypis, 2014),
 ordered from rare to common, and a word's reach in a document is the length of the unit vector from that word on. The
 cosine of two documents is at most the product of their reaches at the first word they share. So a document is filed
 only under its first few words, and within such a bucket it meets only those whose reach is great enough for its own.
+
+Bucket mates first meet as sketches, of three bytes for each of their rarer words. Two sketches bound the cosine from
+above, and a whole vector travels to a bucket only if that bound leaves it a possible partner there.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyweave.functions.text import smooth_idf
 from tallyweave.operators.text.tfidf import document_frequencies, term_counts
-from tallyweave.plans.batches import arrow_schema, record_batch
+from tallyweave.plans.batches import arrow_schema, from_records, record_batch, to_records
 from tallyweave.plans.joins import Lookup
-from tallyweave.plans.tiles import map_tiles_between
+from tallyweave.plans.tiles import TileFunction, map_tiles_between
 from tallyweave.plans.workspace import checkpoint
 
 # An odd 64-bit constant (2^64 over the golden ratio) for combining hashes.
@@ -25,8 +29,22 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15).view(np.int64)
 # Reaches are raised by this much, which is more than rounding can take from them.
 _MARGIN = 1e-9
 _BLOCK_ROWS = 512
+_SKETCH_BLOCK_ROWS = 2048
 # An entry can match one in every row of the other block, so only this many are expanded at a time.
-_CHUNK_ENTRIES = 2048
+_CHUNK_ENTRIES = 1024
+# A sketch leaves out the common words whose reach is at most this share of the least similarity.
+_UNSKETCHED = 0.35
+# About this many vectors or sketches go to one task, so that it sorts them in memory.
+_TASK_VECTORS = 100_000
+_TASK_SKETCHES = 500_000
+
+_ENTRY = np.dtype([("term", "i8"), ("weight", "f8"), ("df", "i8")])
+# The low bits of a word's hash, and its value in the unit vector in steps of 1/_LEVELS, rounded up.
+_SKETCH_ENTRY = np.dtype([("term", "u2"), ("level", "u1")])
+_LEVELS = 254
+
+# Gives the row, the term and the value of every entry of a block.
+_Entries = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 def find_partners(documents: DataFrame, key: str, min_similarity: float = 0.8) -> DataFrame:
@@ -52,23 +70,64 @@ def find_partners(documents: DataFrame, key: str, min_similarity: float = 0.8) -
 
 
 def _term_vectors(texts: DataFrame, total: int, min_similarity: float) -> DataFrame:
-    """Each vector that could have a partner: word hashes, `terms`, their `weights`, and the `buckets` to file it in."""
+    """Each vector that could have a partner: word hashes, `terms`, their `weights`, its `sketch` and its `buckets`.
+
+    A document's entries are packed before they are shuffled, so it travels as a row or two and not as one per word.
+    """
+    packed = _with_member(texts, "entries binary")
+    fields = "terms array<long>, weights array<double>, sketch binary, buckets array<struct<bucket long, reach double>>"
+    schema = _with_member(texts, fields)
+    output = arrow_schema(schema)
+
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (record_batch(_assembled(batch, min_similarity), output) for batch in batches)
+
     frequencies = Lookup(document_frequencies(texts), ["word"], weight="df")
-    own, squares = Window.partitionBy("member"), F.sum(F.col("weight") * F.col("weight"))
-    reach = F.sqrt(squares.over(own.orderBy(F.desc("df"), "term")) / squares.over(own)) + _MARGIN
-    buckets = F.expr(f"collect_list(struct(term AS bucket, reach)) FILTER (WHERE df > 1 AND reach > {min_similarity})")
+    weight = F.col("tf") * smooth_idf(F.lit(total), "df")
     return (
         frequencies.join(term_counts(texts, "member"))
         .where(F.col("df") < total)
-        .withColumns({"term": F.xxhash64("word"), "weight": F.col("tf") * smooth_idf(F.lit(total), "df")})
-        .withColumn("reach", reach)
+        .select("member", F.xxhash64("word").alias("term"), weight.alias("weight"), "df")
+        .mapInArrow(_pack_runs, packed)
+        .repartition(_tasks(texts, total, _TASK_VECTORS), "member")
         .groupBy("member")
-        .agg(F.collect_list(F.struct("term", "weight")).alias("entries"), buckets.alias("buckets"))
+        .agg(F.collect_list("entries").alias("entries"))
+        .mapInArrow(assemble, schema)
         .where("size(buckets) > 0")
-        .selectExpr("member", "entries.term AS terms", "entries.weight AS weights", "buckets")
     )
 
 
+def _pack_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each run of entries of the same member."""
+    for batch in batches:
+        members = batch["member"].dictionary_encode(null_encoding="encode").indices.to_numpy()
+        offsets = np.flatnonzero(np.diff(members, prepend=-1, append=-1))
+        entries = np.rec.fromarrays([batch[name].to_numpy() for name in _ENTRY.names], _ENTRY)
+        yield pa.record_batch({"member": batch["member"].take(offsets[:-1]), "entries": from_records(entries, offsets)})
+
+
+def _assembled(batch: pa.RecordBatch, min_similarity: float) -> dict[str, pa.Array]:
+    entries, run_offsets = to_records(batch["entries"].flatten(), _ENTRY)
+    offsets = run_offsets[np.r_[0, np.cumsum(batch["entries"].value_lengths())]]
+    order = np.lexsort((entries["term"], -entries["df"], np.arange(len(batch)).repeat(np.diff(offsets))))
+    terms, weights, frequencies = (entries[name][order] for name in _ENTRY.names)
+    sums = (squares.cumsum() for squares in np.split(weights * weights, offsets[1:-1]))
+    reach = np.sqrt(np.concatenate([running / running[-1] for running in sums])) + _MARGIN
+    norms = np.sqrt(np.add.reduceat(weights * weights, offsets[:-1])).repeat(np.diff(offsets))
+
+    filed = np.flatnonzero((frequencies > 1) & (reach > min_similarity))
+    sketched = np.flatnonzero((frequencies > 1) & (reach > _UNSKETCHED * min_similarity))
+    sketch = np.rec.fromarrays([terms[sketched], np.floor(weights / norms * _LEVELS)[sketched] + 1], _SKETCH_ENTRY)
+    buckets = pa.StructArray.from_arrays([terms[filed], reach[filed]], ["bucket", "reach"])
+    return {
+        "member": batch["member"],
+        "terms": pa.ListArray.from_arrays(offsets, terms),
+        "weights": pa.ListArray.from_arrays(offsets, weights),
+        "sketch": from_records(sketch, sketched.searchsorted(offsets)),
+        "buckets": pa.ListArray.from_arrays(filed.searchsorted(offsets), buckets),
+    }
+
+
 def _followers(vectors: DataFrame, min_similarity: float) -> DataFrame:
     """Every `member` that could have a partner in a `bucket`, except its `leader`, the one with the greatest reach."""
     members = vectors.select("member", F.inline("buckets"))
@@ -99,30 +158,65 @@ def _around_unsettled(followers: DataFrame, settled: DataFrame, min_similarity:
 def _best_matches(seats: DataFrame, vectors: DataFrame, min_similarity: float) -> DataFrame:
     """Compare the left and right members of each bucket, given as rows of `bucket`, `member` and `is_left`.
 
-    Each tile reports only the best partner of each of its members.
+    Each tile reports only the best partner of each of its members, ties going to the greater key.
     """
-    seats = checkpoint(seats)
+    seats = checkpoint(_promising(checkpoint(seats), vectors, min_similarity))
     schema = seats.selectExpr("member", "member AS similar_id", "1D AS similarity").schema
     output = arrow_schema(schema)
 
     def match(_: int, left: pa.RecordBatch, right: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        cosines = _cosines_within_buckets(left, right)
+        left, right = (side.sort_by([("member", "descending")]) for side in (left, right))
+        cosines = _cosines_within_buckets(left, right, _vector_entries)
         for own, others, scores in ((left, right, cosines), (right, left, cosines.T)):
             similar, similarity = others["member"].take(scores.argmax(axis=1)), scores.max(axis=1).clip(max=1)
             best = record_batch({"member": own["member"], "similar_id": similar, "similarity": similarity}, output)
             yield best.filter(similarity > min_similarity)
 
+    wanted = Lookup(seats.select("member").distinct(), ["member"])
+    payloads = wanted.join(vectors.select("member", "terms", "weights"), "semi")
+    return _map_buckets(seats, payloads, _BLOCK_ROWS, _TASK_VECTORS, match, schema)
+
+
+def _promising(seats: DataFrame, vectors: DataFrame, min_similarity: float) -> DataFrame:
+    """The seats whose sketch does not rule out all on the other side of their bucket.
+
+    Up to the word at which the first of two sketches ends, their product is at least that of the vectors, as rounding
+    and equal hashes only add to it. The words beyond add at most the reach that this sketch left out.
+    """
+    names = seats.columns
+
+    def screen(_: int, left: pa.RecordBatch, right: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        possible = _cosines_within_buckets(left, right, _sketch_entries) > (1 - _UNSKETCHED) * min_similarity - _MARGIN
+        yield left.select(names).filter(possible.any(axis=1))
+        yield right.select(names).filter(possible.any(axis=0))
+
+    sketches = vectors.select("member", "sketch")
+    return _map_buckets(seats, sketches, _SKETCH_BLOCK_ROWS, _TASK_SKETCHES, screen, seats.schema).distinct()
+
+
+def _map_buckets(
+    seats: DataFrame, payloads: DataFrame, block_rows: int, task_rows: int, function: TileFunction, schema: StructType
+) -> DataFrame:
+    """Apply `function` to tiles of stored seats, each with its member's payload."""
+    count = seats.count()
     # Most buckets are tiny, so they share cells.
-    cell = F.pmod("bucket", F.lit(seats.count() // _BLOCK_ROWS + 1))
-    placed = seats.withColumns({"cell": cell, "spread": F.xxhash64("member")})
-    members = placed.join(vectors.select("member", "terms", "weights"), "member")
-    return map_tiles_between(members, _BLOCK_ROWS, match, schema)
+    cell = F.pmod("bucket", F.lit(count // _BLOCK_ROWS + 1))
+    members = seats.join(payloads, "member").withColumns({"cell": cell, "spread": F.xxhash64("member")})
+    return map_tiles_between(members, block_rows, function, schema, _tasks(seats, count, task_rows))
+
 
+def _tasks(table: DataFrame, rows: int, task_rows: int) -> int:
+    return max(rows // task_rows, table.sparkSession.sparkContext.defaultParallelism)
 
-def _cosines_within_buckets(left: pa.RecordBatch, right: pa.RecordBatch) -> np.ndarray:
-    """Per left and right row their cosine, or 0 if they are one document or sit in different buckets."""
-    left_rows, left_keys, left_values = _sorted_entries(left)
-    right_rows, right_keys, right_values = _sorted_entries(right)
+
+def _with_member(table: DataFrame, fields: str) -> StructType:
+    return StructType([table.schema["member"], *StructType.fromDDL(fields)]).toNullable()
+
+
+def _cosines_within_buckets(left: pa.RecordBatch, right: pa.RecordBatch, entries: _Entries) -> np.ndarray:
+    """Per left and right row the product of their entries, or 0 if they are one document or in different buckets."""
+    left_rows, left_keys, left_values = _sorted_entries(left, entries)
+    right_rows, right_keys, right_values = _sorted_entries(right, entries)
     firsts = np.searchsorted(right_keys, left_keys)
     matches = np.searchsorted(right_keys, left_keys, side="right") - firsts
 
@@ -137,11 +231,20 @@ def _cosines_within_buckets(left: pa.RecordBatch, right: pa.RecordBatch) -> np.n
     return cosines.reshape(different.shape) * different
 
 
-def _sorted_entries(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _sorted_entries(block: pa.RecordBatch, entries: _Entries) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row, the key made of bucket and term, and the value in the unit vector of every entry, in key order."""
-    rows = np.arange(block.num_rows).repeat(block["terms"].value_lengths())
-    keys = block["terms"].flatten().to_numpy() + block["bucket"].to_numpy()[rows] * _MIXER
-    weights = block["weights"].flatten().to_numpy()
-    values = weights / np.sqrt(np.bincount(rows, weights * weights))[rows]
+    rows, terms, values = entries(block)
+    keys = terms + block["bucket"].to_numpy()[rows] * _MIXER
     order = keys.argsort()
     return rows[order], keys[order], values[order]
+
+
+def _vector_entries(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    rows = np.arange(block.num_rows).repeat(block["terms"].value_lengths())
+    weights = block["weights"].flatten().to_numpy()
+    return rows, block["terms"].flatten().to_numpy(), weights / np.sqrt(np.bincount(rows, weights * weights))[rows]
+
+
+def _sketch_entries(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    entries, offsets = to_records(block["sketch"], _SKETCH_ENTRY)
+    return np.arange(block.num_rows).repeat(np.diff(offsets)), entries["term"], entries["level"] / _LEVELS

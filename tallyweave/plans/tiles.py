@@ -65,10 +65,13 @@ def map_grid(sides: DataFrame, shape: tuple[int, int], function: GridFunction, s
     return in_order.mapInArrow(run_tile, schema)
 
 
-def map_tiles_between(members: DataFrame, block_rows: int, function: TileFunction, schema: StructType) -> DataFrame:
+def map_tiles_between(
+    members: DataFrame, block_rows: int, function: TileFunction, schema: StructType, tasks: int | None = None
+) -> DataFrame:
     """Apply `function` so that each left row meets each right row of its cell in exactly one tile.
 
-    `members` has the columns `cell`, `is_left` and a well-spread integer `spread`, besides those for `function`.
+    `members` has the columns `cell`, `is_left` and a well-spread integer `spread`, besides those for `function`. The
+    tiles are dealt over so many `tasks`, or else over the session's shuffle partitions.
     """
     blocks = members.groupBy("cell").agg(
         F.expr(f"int(ceil(count_if(is_left) / {block_rows})) AS left_blocks"),
@@ -80,7 +83,7 @@ def map_tiles_between(members: DataFrame, block_rows: int, function: TileFunctio
         "pmod(spread, greatest(if(is_left, left_blocks, right_blocks), 1)) AS own",
         "explode(sequence(0, greatest(if(is_left, right_blocks, left_blocks), 1) - 1)) AS other",
     )
-    return _apply(placed, function, schema, None, within=False)
+    return _apply(placed, function, schema, tasks, within=False)
 
 
 def map_tiles_within(

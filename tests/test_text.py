@@ -155,6 +155,20 @@ def test_comparisons_grow_linearly_with_a_group_on_one_template(spark, monkeypat
     assert comparisons[12_000] < 2.3 * comparisons[6000]
 
 
+def test_whole_vectors_travel_only_to_buckets_with_a_possible_partner(spark, monkeypatch):
+    tile, travelling = partners_module.map_tiles_between, set()
+
+    def recording(members, *arguments):
+        if "weights" in members.columns:
+            travelling.update(key for (key,) in tuples(members.select("member")))
+        return tile(members, *arguments)
+
+    monkeypatch.setattr(partners_module, "map_tiles_between", recording)
+    words = "transform(sequence(1, 40), word -> string(pmod(xxhash64(greatest(id, 1), word), 5000))) AS words"
+    assert_rows(find_partners(spark.range(2000).selectExpr("id", words), "id"), [(0, 1, 1.0), (1, 0, 1.0)])
+    assert travelling == {0, 1}
+
+
 def test_the_matrix_of_csv_files_keeps_lines_of_different_files_apart(spark, tmp_path):
     for name, line in {"a.csv": '"Nice, nice",5', "b.csv": "room,1"}.items():
         (tmp_path / name).write_text(f'Review,Rating\n{line}\n"cut off\n')
